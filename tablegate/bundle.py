@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import as_id
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, spread
 from tablegate.runtime import concurrently, materialize
 
 SYSTEM_ID = "system_id"
@@ -19,173 +20,128 @@ SYSTEM_ID = "system_id"
 TABLE_KEY = ["submission_id", "table_name"]
 COLUMN_KEY = [*TABLE_KEY, "column_name"]
 ROW_KEY = [*TABLE_KEY, "row_no"]
+VALUE_KEY = [*ROW_KEY, "column_name"]
 
-# Sheets are shuffled in blocks of this many rows, so that a huge one is shared by many tasks.
-BLOCK_ROWS = 2048
-
-
-def cell(text: str, kind: str = "'number'") -> str:
-    """SQL for an entry of a row's ``cells`` map."""
-    return f"named_struct('text', {text}, 'kind', {kind})"
+# Values are stored in this order, so that a scan for keys or lookups can skip the bulk by Parquet statistics.
+_SECTION = "4 * int(in_lookup) + 2 * int(is_key) + int(is_fk)"
 
 
 def submitted_cells(sheet_cells: DataFrame, catalog: Catalog, table_names: Iterable[str] | None = None) -> DataFrame:
     """The cells of the sheets that the catalog names, with the ``table_name`` that each sheet stands for."""
-    names = {table.excel_sheet: table.table_name for table in catalog.select(table_names)}
-    known = sheet_cells.where(one_of("sheet_name", names))
-    return define(known, table_name=f"{constant(names, 'map<string, string>')}[sheet_name]")
+    tables = catalog.select(table_names)
+    aliases = {table.excel_sheet: table.table_name for table in tables if table.excel_sheet != table.table_name}
+    known = sheet_cells.where(one_of("sheet_name", [table.excel_sheet for table in tables]))
+    return define(known, table_name=f"coalesce({constant(aliases, 'map<string, string>')}[sheet_name], sheet_name)")
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """The tables of many submissions, held in a few frames whose shape does not depend on the catalog.
+    """The tables of many submissions, held in three flat frames whose shape does not depend on the catalog.
 
-    Every submission has its own set of tables and columns, so each job runs over all of them in one plan
-    rather than once per table.
+    Every submission has its own set of tables and columns. In this form a job covers all of them in one plan,
+    and no table or submission has to fit in one task.
 
     Attributes:
         tables: ``submission_id, table_name, columns``. It remembers empty tables and all-null columns.
-        rows: ``submission_id, table_name, row_no, columns, cells`` and the row's ``system_id``, ``public_id``
-            and ``has_key``. ``cells`` maps a column name to ``(text, kind)`` and omits nulls.
-        identities: ``submission_id, table_name, id``, or None. Rows that repair added to say that an id is both
-            the system id and the public id of a row in the target. They hold no other values.
-        source: the cells that the bundle was loaded from, for as long as its rows are unchanged. They answer
-            narrow questions without assembling rows first.
+        rows: ``submission_id, table_name, row_no, system_id, public_id``, and ``has_system_id`` and ``has_key``,
+            which say that the column holds any text, an id or not. An identity row, which repair adds to
+            stand for a row of the target, has no ``row_no`` and nothing in ``values``.
+        values: the non-null values, as ``submission_id, table_name, row_no, column_name, text, kind``, with the
+            ``id`` that the text spells, if any, and the flags ``in_lookup``, ``is_fk`` and ``is_key``.
     """
 
     catalog: Catalog
     tables: DataFrame
     rows: DataFrame
-    identities: DataFrame | None = None
-    source: DataFrame | None = None
+    values: DataFrame
+    has_identities: bool = False
 
     @classmethod
     def from_cells(cls, sheet_cells: DataFrame, catalog: Catalog, table_names: Iterable[str] | None = None) -> Bundle:
-        """Assemble ``submission_id, sheet_name, row_no, col_no, column_header, cell_type, cell_text`` into tables.
+        """Read ``submission_id, sheet_name, row_no, col_no, column_header, cell_type, cell_text`` as tables.
 
         Row 1 is the header row. Sheets outside the catalog, or outside ``table_names``, are not loaded.
         """
         cells = submitted_cells(sheet_cells, catalog, table_names).selectExpr(
-            *ROW_KEY,
-            f"row_no DIV {BLOCK_ROWS} AS block",
-            "col_no",
-            "column_header AS column_name",
-            "cell_text AS text",
-            "cell_type AS kind",
+            *ROW_KEY, "col_no", "column_header AS column_name", "cell_text AS text", "cell_type AS kind"
         )
         headers = aggregate(cells, COLUMN_KEY, col_no="min(col_no)")
-        tables = aggregate(
-            headers, TABLE_KEY, columns="sort_array(collect_list(struct(col_no, column_name))).column_name"
-        )
-        block_key = [*TABLE_KEY, "block"]
-        data = cells.where("row_no > 1")
-        block_headers = lookup(data.select(block_key).distinct(), tables, TABLE_KEY)
-        entry = f"CASE WHEN text IS NOT NULL THEN struct(column_name, {cell('text', 'kind')}) END"
-        rows = aggregate(
-            data.repartition(*block_key), [*block_key, "row_no"], cells=f"map_from_entries(collect_list({entry}))"
-        )
-        rows = rows.join(block_headers, block_key, "left").select(*ROW_KEY, "columns", "cells")
-        return cls(catalog, tables, _with_ids(rows, catalog), source=data)
+        in_order = "sort_array(collect_list(struct(col_no, column_name))).column_name"
+        data = _described(cells.where("row_no > 1"), catalog)
+        return cls(catalog, aggregate(headers, TABLE_KEY, columns=in_order), _rows(data), data.where("text IS NOT NULL"))
 
-    @cached_property
-    def values(self) -> DataFrame:
-        """The non-null values: ``submission_id, table_name, row_no, column_name, text, kind``.
+    def with_values(self, values: DataFrame) -> Bundle:
+        """Replace the values by ``submission_id, table_name, row_no, column_name, text, kind``.
 
-        Identity rows are left out; see :attr:`all_values`.
+        This is how a custom repair rule edits data. Null texts are dropped and the rows' ids are derived anew.
         """
-        if self.source is not None:
-            return self.source.where("text IS NOT NULL").select(*ROW_KEY, "column_name", "text", "kind")
-        exploded = self.rows.selectExpr(*ROW_KEY, "explode_outer(cells) AS (column_name, cell)")
-        return exploded.where("column_name IS NOT NULL").select(*ROW_KEY, "column_name", "cell.*")
+        values = _described(values.where("text IS NOT NULL"), self.catalog)
+        numbered = self.rows.select(ROW_KEY).unionByName(values, allowMissingColumns=True).where("row_no IS NOT NULL")
+        return replace(self, rows=_rows(numbered).unionByName(self.rows.where("row_no IS NULL")), values=values)
+
+    def with_added_values(self, added: DataFrame) -> Bundle:
+        """Add values for cells that were empty. Unlike :meth:`with_values` it leaves :attr:`rows` to the caller."""
+        return replace(self, values=self.values.unionByName(_described(added, self.catalog)))
+
+    def with_identities(self, identities: DataFrame) -> Bundle:
+        """Add a row per ``submission_id, table_name, id`` that has this id as its system id and its public id."""
+        rows = identities.selectExpr(
+            *TABLE_KEY, "id AS system_id", "id AS public_id", "true AS has_system_id", "true AS has_key"
+        )
+        return replace(self, rows=self.rows.unionByName(rows, allowMissingColumns=True), has_identities=True)
 
-    @cached_property
     def all_values(self) -> DataFrame:
-        """:attr:`values` plus the two values of each identity row, which have no ``row_no``."""
-        if self.identities is None:
+        """:attr:`values` plus the two values that each identity row stands for."""
+        if not self.has_identities:
             return self.values
-        id_columns = f"array_distinct(array('{SYSTEM_ID}', coalesce({self.catalog.pk_name()}, '{SYSTEM_ID}')))"
-        added = self.identities.selectExpr(
-            *TABLE_KEY, f"explode({id_columns}) AS column_name", "string(id) AS text", "'number' AS kind"
+        ids = self.rows.where("row_no IS NULL").selectExpr(
+            *ROW_KEY, f"explode({self.id_columns()}) AS column_name", "string(system_id) AS text", "'number' AS kind"
         )
-        return self.values.unionByName(added, allowMissingColumns=True)
-
-    @cached_property
-    def ids(self) -> DataFrame:
-        """Every row's ``submission_id, table_name, row_no, system_id, public_id, has_key``.
-
-        ``has_key`` says that the key column holds any text, an id or not. Identity rows have no ``row_no``.
-        """
-        if self.source is None:
-            given = self.rows.select(*ROW_KEY, "system_id", "public_id", "has_key")
-        else:
-            given = aggregate(
-                define(self.source, is_key=f"column_name <=> {self.catalog.pk_name()}"),
-                ROW_KEY,
-                system_id=f"max(CASE WHEN column_name = '{SYSTEM_ID}' THEN {as_id('text')} END)",
-                public_id=f"max(CASE WHEN is_key THEN {as_id('text')} END)",
-                has_key="bool_or(is_key AND text IS NOT NULL)",
-            )
-        if self.identities is None:
-            return given
-        added = self.identities.selectExpr(*TABLE_KEY, "id AS system_id", "id AS public_id", "true AS has_key")
-        return given.unionByName(added, allowMissingColumns=True)
-
-    @cached_property
-    def all_rows(self) -> DataFrame:
-        """:attr:`rows` plus the identity rows, spelled out under their table's columns."""
-        if self.identities is None:
-            return self.rows
-        id_columns = f"array_intersect(columns, array('{SYSTEM_ID}', {self.catalog.pk_name()}))"
-        cells = f"map_from_arrays({id_columns}, array_repeat({cell('string(id)')}, size({id_columns})))"
-        added = define(lookup(self.identities, self.tables, TABLE_KEY), cells=cells).drop("id")
-        return self.rows.unionByName(_with_ids(added, self.catalog), allowMissingColumns=True)
-
-    def with_rows(self, rows: DataFrame) -> Bundle:
-        """Replace the rows. Their ids are derived anew from their cells."""
-        return replace(self, rows=_with_ids(rows, self.catalog), source=None)
-
-    def with_cells(self, cells: str) -> Bundle:
-        """Replace each row's ``cells`` by a SQL expression over the row."""
-        # As a generator the expression runs once per row. As a projection it would be copied into every filter
-        # that is pushed past it, and the copies would multiply along a chain of rules.
-        return self.with_rows(define(self.rows, cells=f"explode(array({cells}))"))
+        return self.with_added_values(ids).values
 
     def with_columns(self, columns: str) -> Bundle:
         """Replace each table's list of ``columns`` by a SQL expression over it and ``table_name``."""
-        return replace(self, tables=define(self.tables, columns=columns), rows=define(self.rows, columns=columns))
-
-    def keep_columns(self, condition: str) -> Bundle:
-        """Keep the columns, and their values, that meet a SQL condition on ``table_name`` and ``column_name``."""
-        kept = self.with_columns(f"filter(columns, column_name -> {condition})")
-        kept = kept.with_cells(f"map_filter(cells, (column_name, cell) -> {condition})")
-        if self.source is None:
-            return kept
-        return replace(kept, source=define(self.source, text=f"CASE WHEN {condition} THEN text END"))
+        return replace(self, tables=define(self.tables, columns=columns))
 
-    def with_identities(self, identities: DataFrame) -> Bundle:
-        """Add identity rows, given as ``submission_id, table_name, id``."""
-        added = identities.select(*TABLE_KEY, "id")
-        return replace(self, identities=added if self.identities is None else self.identities.union(added))
+    def id_columns(self) -> str:
+        """SQL for the names of a table's two id columns, as an array."""
+        return f"array_distinct(array('{SYSTEM_ID}', coalesce({self.catalog.pk_name()}, '{SYSTEM_ID}')))"
 
     def map_frames(self, step: Callable[[DataFrame], DataFrame]) -> Bundle:
-        """Apply the same step, such as a filter by submission, to each frame of the bundle."""
-        return Bundle(self.catalog, *map(step, self._frames))
+        """Apply the same step, such as a filter by submission, to each of the three frames."""
+        return replace(self, tables=step(self.tables), rows=step(self.rows), values=step(self.values))
 
     def stored(self) -> Bundle:
-        """The same bundle, computed once. Worth it before a job that reads the rows several times."""
-        writes = [partial(materialize, frame) for frame in self._frames]
-        return Bundle(self.catalog, *concurrently(self.rows.sparkSession, writes))
-
-    @property
-    def _frames(self) -> list[DataFrame]:
-        return [frame for frame in (self.tables, self.rows, self.identities) if frame is not None]
-
-
-def _with_ids(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    key_text = f"cells[{catalog.pk_name()}].text"
-    return define(
-        rows,
-        system_id=as_id(f"cells['{SYSTEM_ID}'].text"),
-        public_id=as_id(key_text),
-        has_key=f"{key_text} IS NOT NULL",
+        """The same bundle, computed once. Worth it before a job that comes back to the values several times."""
+        values = spread(self.values, *TABLE_KEY, "row_no DIV 1024").sortWithinPartitions(F.expr(_SECTION))
+        writes = [partial(materialize, frame) for frame in (self.tables, self.rows, values)]
+        tables, rows, values = concurrently(self.values.sparkSession, writes)
+        return replace(self, tables=tables, rows=rows, values=values)
+
+
+def _described(cells: DataFrame, catalog: Catalog) -> DataFrame:
+    # Testing the name alone first settles most cells with one hash lookup, and can be pushed into a scan.
+    foreign_keys = sorted({key.column_name for table in catalog.tables for key in table.foreign_keys})
+    keys = sorted({table.pk_name for table in catalog.tables} - {None})
+    is_foreign_key = f"array_contains({catalog.column_names(lambda column: column.is_fk)}, column_name)"
+    return cells.selectExpr(
+        *VALUE_KEY,
+        "text",
+        "kind",
+        f"{as_id('text')} AS id",
+        f"{catalog.is_lookup()} AS in_lookup",
+        f"{one_of('column_name', foreign_keys)} AND {is_foreign_key} AS is_fk",
+        f"{one_of('column_name', keys)} AND column_name <=> {catalog.pk_name()} AS is_key",
+    )
+
+
+def _rows(cells: DataFrame) -> DataFrame:
+    # The ids are parsed here rather than taken from ``id``, so that only these two columns are parsed.
+    return aggregate(
+        cells,
+        ROW_KEY,
+        system_id=f"max(CASE WHEN column_name = '{SYSTEM_ID}' THEN {as_id('text')} END)",
+        public_id=f"max(CASE WHEN is_key THEN {as_id('text')} END)",
+        has_system_id=f"bool_or(column_name = '{SYSTEM_ID}' AND text IS NOT NULL)",
+        has_key="bool_or(is_key AND text IS NOT NULL)",
     )

@@ -89,6 +89,17 @@ class Catalog:
         ]
         return cls(tuple(sorted(specs, key=lambda table: table.table_name)), tuple(ignore))
 
+    @property
+    def lookup_names(self) -> list[str]:
+        """The names of the lookup tables."""
+        return [table.table_name for table in self.tables if table.is_lookup]
+
+    @property
+    def parent_names(self) -> list[str]:
+        """The names of the tables that some foreign key points at."""
+        parents = {key.fk_table_name for table in self.tables for key in table.foreign_keys}
+        return [table.table_name for table in self.tables if table.table_name in parents]
+
     def find(self, name: str) -> TableSpec:
         """The table with this name, class or sheet alias."""
         for attribute in ("table_name", "java_class", "excel_sheet"):
@@ -137,7 +148,7 @@ class Catalog:
 
     def is_lookup(self, table: str = "table_name") -> str:
         """SQL that is true for lookup tables."""
-        return one_of(table, [spec.table_name for spec in self.tables if spec.is_lookup])
+        return one_of(table, self.lookup_names)
 
     def column_names(self, wanted: Callable[[ColumnSpec], bool] = lambda column: True) -> str:
         """SQL for the names of the table's catalog columns, as an array."""

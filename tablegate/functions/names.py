@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import fnmatch
+import re
 from collections.abc import Iterable
 
 from tablegate.functions.sql import literal
 
-_GLOB_TO_LIKE = str.maketrans({"*": "%", "?": "_", "%": "\\%", "_": "\\_", "\\": "\\\\"})
-
 
 def underscored(name: str) -> str:
     """``PhysicalSamples`` as ``physical_samples``."""
@@ -33,7 +32,8 @@ def matches_any(name: str, patterns: Iterable[str]) -> str:
 
 
 def _matches(name: str, pattern: str) -> str:
-    if "[" not in pattern:
-        return f"{name} LIKE {literal(pattern.translate(_GLOB_TO_LIKE))}"
+    if plain := re.fullmatch(r"(\*?)([^*?\[]*)(\*?)", pattern):
+        test = {("", ""): "equal_null", ("", "*"): "startswith", ("*", ""): "endswith", ("*", "*"): "contains"}
+        return f"{test[plain[1], plain[3]]}({name}, {literal(plain[2])})"
     anchored = r"\A" + fnmatch.translate(pattern) + r"\z"
     return f"{name} RLIKE {literal(anchored)}"

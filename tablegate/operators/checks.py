@@ -47,7 +47,7 @@ _TESTED = "in_catalog AND NOT ignored"
 # Foreign keys do not matter in an empty table, nor in a lookup that only lists rows the target already has.
 _LIVE_FK = "is_fk AND NOT ignored AND n_rows > 0 AND NOT (is_lookup AND n_without_key = 0)"
 # A table of just the two ids maps system ids to public ids, and is not expected to have anything else.
-_FULL_TABLE = f"NOT ignored AND NOT sort_array(columns) <=> sort_array(array('{SYSTEM_ID}', pk_name))"
+_FULL_TABLE = "NOT ignored AND NOT ids_only"
 _SYSTEM_ID = f"column_name = '{SYSTEM_ID}'"
 _FIRST_BAD_ROW = "coalesce(concat('; see row ', first_bad_row), '')"
 
@@ -162,7 +162,7 @@ REQUIRED_VALUES = (
     Check(
         "required_value_null",
         ERROR,
-        f"{_TESTED} AND required AND present AND NOT is_pk AND NOT is_fk AND n_inserted_nulls > 0",
+        f"{_TESTED} AND present AND n_inserted_nulls > 0",
         "concat('Required value is empty in ', n_inserted_nulls, ' new row(s)')",
         "n_inserted_nulls",
     ),
@@ -195,15 +195,21 @@ STANDARD_CHECKS = (
 
 def run_checks(bundle: Bundle, checks: Iterable[Check], ignore: Sequence[str] | None = None) -> DataFrame:
     """One row per finding: the column's profile plus ``code``, ``severity``, ``message`` and the check's ``n_rows``."""
-    outcomes = [
-        f"""CASE WHEN {check.condition} THEN named_struct(
-            'code', {literal(check.code)}, 'severity', {literal(check.severity)},
-            'message', {check.message}, 'n_rows', bigint({check.n_rows})) END"""
-        for check in dict.fromkeys(checks)
-    ]
-    shape = "array<struct<code: string, severity: string, message: string, n_rows: bigint>>"
-    found = define(profile_columns(bundle, ignore), finding=f"explode(CAST(array({', '.join(outcomes)}) AS {shape}))")
-    return found.where("finding IS NOT NULL").selectExpr("* EXCEPT (finding, n_rows)", "finding.*")
+    checks = list(dict.fromkeys(checks))
+
+    def of_failed_check(choices: Iterable[str]) -> str:
+        return f"elt(failed, {', '.join([*choices, 'NULL'])})"
+
+    outcomes = (f"if({check.condition}, {number}, 0)" for number, check in enumerate(checks, start=1))
+    # filter() keeps this out of whole-stage codegen, where all the conditions make one method too large to JIT.
+    failures = f"filter(array({', '.join([*outcomes, '0'])}), number -> number > 0)"
+    return define(
+        define(profile_columns(bundle, ignore), failed=f"explode({failures})"),
+        code=of_failed_check(literal(check.code) for check in checks),
+        severity=of_failed_check(literal(check.severity) for check in checks),
+        message=of_failed_check(check.message for check in checks),
+        n_rows=f"bigint(array({', '.join(['NULL', *(check.n_rows for check in checks)])})[failed])",
+    ).drop("failed")
 
 
 def validate(

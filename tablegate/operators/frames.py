@@ -7,8 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tablegate.runtime import materialize
+from tablegate.runtime import estimated_bytes, materialize
+
+# By default Spark gives a task no less than this much of a file.
+MIN_SPLIT_BYTES = 4 * 2**20
+# Rows are dealt into parts by hash. With this many per part on average, the chance of an empty part is 2e-22.
+MIN_PART_ROWS = 50
 
 
 def define(frame: DataFrame, /, **expressions: str) -> DataFrame:
@@ -34,6 +40,17 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a frame by these SQL expressions, but only if it is read by too few tasks to occupy the cluster.
+
+    Spark splits files by their compressed size, and cells compress so well that a few megabytes are a lot of work.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(frame) >= cores * MIN_SPLIT_BYTES or len(frame.inputFiles()) >= cores:
+        return frame
+    return frame.repartition(cores, *map(F.expr, keys))
+
+
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key with a frame that has few rows per key.
 
@@ -42,9 +59,7 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     or after the join silently rules that out. Joining on a hash of the keys as well gives the join a
     partitioning of its own, so it can always be split. Small sides are still broadcast, by measured size.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_hash", key_hash).join(other.withColumn("_hash", key_hash), ["_hash", *keys], how)
-    return joined.drop("_hash")
+    return _hashed(rows, keys).join(_hashed(other, keys), ["_hash", *keys], how).drop("_hash")
 
 
 def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -76,7 +91,14 @@ def split_by_size(rows: DataFrame, groups: Sequence[str], text: str, row_key: Se
     Only the groups that need splitting are looked up. They are stored first, so that Spark knows their true
     size and joins them without shuffling the rows whenever they are few.
     """
-    sizes = aggregate(rows, groups, n_parts=f"int(ceil(sum(octet_length({text})) / {size}))")
+    by_size = f"ceil(sum(octet_length({text})) / {size})"
+    sizes = aggregate(rows, groups, n_parts=f"int(least({by_size}, count(*) DIV {MIN_PART_ROWS}))")
     counted = lookup(rows, materialize(sizes.where("n_parts > 1")), groups, "left")
     counted = define(counted, n_parts="coalesce(n_parts, 1)")
     return define(counted, part=f"int(pmod(xxhash64({', '.join(row_key)}), n_parts)) + 1")
+
+
+def _hashed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Equal integers of different widths hash differently.
+    widened = (f"bigint({key})" if isinstance(frame.schema[key].dataType, IntegralType) else key for key in keys)
+    return frame.selectExpr("*", f"xxhash64({', '.join(widened)}) AS _hash")

@@ -50,7 +50,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     its own steps, so edges never multiply. A node is settled when it has no open step left.
     """
     steps = materialize(edges.distinct().selectExpr("child", "parent", "1L AS length"))
-    settled, n_closed = [], None
+    settled = []
     while True:
         nodes = materialize(
             aggregate(
@@ -61,13 +61,13 @@ def longest_paths(edges: DataFrame) -> DataFrame:
                 step="max(CASE WHEN parent IS NOT NULL THEN struct(parent, length) END)",
             )
         )
-        first_pass = n_closed is None
-        n_closed, n_waiting = nodes.selectExpr("count_if(n_open = 0)", "count_if(n_open > 0)").first()
-        if not n_waiting or not (n_closed or first_pass):
-            last = nodes.selectExpr("child AS node", "CASE WHEN n_open = 0 THEN known END AS length")
-            return union_all([*settled, last])
-        settled.append(nodes.where("n_open = 0").selectExpr("child AS node", "known AS length"))
-        above = nodes.withColumnRenamed("child", "parent")
+        everyone = union_all([*settled, nodes])
+        n_settled, n_waiting = nodes.selectExpr("count_if(n_open = 0)", "count_if(n_open > 0)").first()
+        # Each pass settles at least one node, unless all that wait are behind a cycle.
+        if not n_waiting or (settled and not n_settled):
+            return everyone.selectExpr("child AS node", "CASE WHEN n_open = 0 THEN known END AS length")
+        settled.append(nodes.where("n_open = 0"))
+        above = everyone.withColumnRenamed("child", "parent")
         advanced = lookup(steps.where("parent IS NOT NULL"), above, ["parent"], "left").selectExpr(
             "child",
             """inline(CASE WHEN n_open > 1 THEN array(struct(parent, length)) ELSE array(

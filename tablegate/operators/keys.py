@@ -6,12 +6,13 @@ row of the target database. Foreign keys hold system ids, and the target needs b
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from tablegate.bundle import ROW_KEY, TABLE_KEY, Bundle
+from tablegate.bundle import ROW_KEY, TABLE_KEY, VALUE_KEY, Bundle
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import one_of
-from tablegate.functions.values import as_id
 from tablegate.operators.frames import aggregate, define, lookup
 
 PARENT_KEY = ["submission_id", "parent_table", "key_id"]
@@ -21,7 +22,7 @@ IS_NEW = "system_id IS NOT NULL AND public_id IS NULL"
 
 def classify_rows(bundle: Bundle) -> DataFrame:
     """Label each row ``existing`` (it has a public id), ``new`` (only a system id) or ``skipped`` (neither)."""
-    return bundle.ids.selectExpr(
+    return bundle.rows.selectExpr(
         *ROW_KEY,
         f"CASE WHEN public_id IS NOT NULL THEN 'existing' WHEN {IS_NEW} THEN 'new' ELSE 'skipped' END AS row_kind",
         "coalesce(system_id, public_id) AS local_id",
@@ -31,28 +32,19 @@ def classify_rows(bundle: Bundle) -> DataFrame:
 
 def foreign_key_values(bundle: Bundle) -> DataFrame:
     """Each non-null foreign key value, with its ``parent_table`` and its ``key_id`` (null if it is no id)."""
-    catalog = bundle.catalog
-    names = {key.column_name for table in catalog.tables for key in table.foreign_keys}
-    return (
-        bundle.values.where(one_of("column_name", sorted(names)))
-        .where(f"array_contains({catalog.column_names(lambda column: column.is_fk)}, column_name)")
-        .selectExpr(
-            *ROW_KEY,
-            "column_name",
-            f"{catalog.column_facts('fk_table_name')}.fk_table_name AS parent_table",
-            f"{as_id('text')} AS key_id",
-        )
-    )
+    parent_table = f"{bundle.catalog.column_facts('fk_table_name')}.fk_table_name"
+    return bundle.values.where("is_fk").selectExpr(*VALUE_KEY, f"{parent_table} AS parent_table", "id AS key_id")
 
 
 def referenced_keys(bundle: Bundle) -> DataFrame:
     """The distinct ids that a submission's foreign keys point at in each parent table, with ``n_references``."""
-    return aggregate(foreign_key_values(bundle).where("key_id IS NOT NULL"), PARENT_KEY, n_references="count(*)")
+    return aggregate(foreign_key_values(bundle), PARENT_KEY, n_references="count(key_id)").where("n_references > 0")
 
 
-def referenced_ids(bundle: Bundle) -> DataFrame:
-    """:func:`referenced_keys` as seen from the parent: ``submission_id, table_name, id``."""
-    return referenced_keys(bundle).selectExpr("submission_id", "parent_table AS table_name", "key_id AS id")
+def referenced_ids(bundle: Bundle, parents: Iterable[str]) -> DataFrame:
+    """:func:`referenced_keys` as seen from these parent tables: ``submission_id, table_name, id``."""
+    keys = referenced_keys(bundle).where(one_of("parent_table", parents))
+    return keys.selectExpr("submission_id", "parent_table AS table_name", "key_id AS id")
 
 
 def resolve(references: DataFrame, bundle: Bundle) -> DataFrame:
@@ -62,8 +54,8 @@ def resolve(references: DataFrame, bundle: Bundle) -> DataFrame:
     id already. Parents are reduced to one row per id first, so repeated ids never multiply the references.
     """
     parents = aggregate(
-        bundle.ids.selectExpr("submission_id", "table_name AS parent_table", "system_id AS key_id", "public_id").where(
-            one_of("parent_table", parent_tables(bundle.catalog))
+        bundle.rows.selectExpr("submission_id", "table_name AS parent_table", "system_id AS key_id", "public_id").where(
+            one_of("parent_table", bundle.catalog.parent_names)
         ),
         PARENT_KEY,
         _parents="count(*)",
@@ -82,11 +74,10 @@ def resolve(references: DataFrame, bundle: Bundle) -> DataFrame:
 
 def resolve_foreign_keys(bundle: Bundle) -> DataFrame:
     """One row per row and foreign key column of its table, with the local and the public id of the parent."""
-    references = (
-        bundle.rows.selectExpr("*", f"inline({bundle.catalog.foreign_keys()})")
-        .where("array_contains(columns, column_name)")
-        .selectExpr(*ROW_KEY, "column_name", "parent_table", f"{as_id('cells[column_name].text')} AS key_id")
-    )
+    names = bundle.catalog.column_names(lambda column: column.is_fk)
+    columns = bundle.tables.selectExpr(*TABLE_KEY, f"explode(array_intersect(columns, {names})) AS column_name")
+    cells = lookup(bundle.rows.select(ROW_KEY), columns, TABLE_KEY)
+    references = lookup(cells, foreign_key_values(bundle), VALUE_KEY, "left")
     return resolve(references, bundle).selectExpr(
         *ROW_KEY, "column_name", "key_id AS fk_system_id", "fk_public_id", "resolution"
     )
@@ -97,9 +88,10 @@ def dangling_references(bundle: Bundle) -> DataFrame:
 
     An export adds a stub record for each, so that every foreign key in it finds a record.
     """
-    rows = bundle.ids.where(one_of("table_name", parent_tables(bundle.catalog)))
+    parents = bundle.catalog.parent_names
+    rows = bundle.rows.where(one_of("table_name", parents))
     present = rows.selectExpr(*TABLE_KEY, "coalesce(system_id, public_id) AS id").distinct()
-    missing = referenced_ids(bundle).join(present, [*TABLE_KEY, "id"], "left_anti")
+    missing = referenced_ids(bundle, parents).join(present, [*TABLE_KEY, "id"], "left_anti")
     return lookup(missing, rows.select(TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
 
 
@@ -113,7 +105,7 @@ def public_keys(target_rows: DataFrame, catalog: Catalog) -> DataFrame:
 def unknown_public_keys(bundle: Bundle, target_rows: DataFrame) -> DataFrame:
     """Referenced ids that are taken to be public, as their table was not submitted, but are not in the target."""
     submitted = bundle.tables.selectExpr("submission_id", "table_name AS parent_table")
-    known = target_rows.selectExpr("table_name AS parent_table", "bigint(public_id) AS key_id")
+    known = target_rows.selectExpr("table_name AS parent_table", "public_id AS key_id")
     assumed = lookup(referenced_keys(bundle), submitted, ["submission_id", "parent_table"], "left_anti")
     return lookup(assumed, known, ["parent_table", "key_id"], "left_anti").select(*PARENT_KEY, "n_references")
 
@@ -141,9 +133,3 @@ def foreign_key_coverage(bundle: Bundle) -> DataFrame:
 def with_submitted_tables(tables: DataFrame) -> DataFrame:
     """Tell each table the names of all tables in its submission, of which there are at most the catalog's."""
     return define(tables, submitted_tables="collect_list(table_name) OVER (PARTITION BY submission_id)")
-
-
-def parent_tables(catalog: Catalog) -> list[str]:
-    """The names of the tables that some foreign key points at."""
-    parents = {key.fk_table_name for table in catalog.tables for key in table.foreign_keys}
-    return [table.table_name for table in catalog.tables if table.table_name in parents]

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from tablegate.bundle import COLUMN_KEY, ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import one_of
-from tablegate.functions.values import INTEGER_LIMITS, as_id, fits_integer_type, is_number, is_whole
-from tablegate.operators.frames import aggregate, define
+from tablegate.functions.values import INTEGER_LIMITS, fits_integer_type, is_number, is_whole
+from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.operators.keys import with_submitted_tables
 
 # Rows that the target inserts: those without a public id, and those with a provisional one.
@@ -36,7 +36,7 @@ def profile_tables(bundle: Bundle) -> DataFrame:
     ``n_without_key``, ``n_without_system_id``, ``n_sharing_system_id`` and ``n_inserted``.
     """
     counts = aggregate(
-        bundle.ids,
+        bundle.rows,
         TABLE_KEY,
         n_rows="count(*)",
         n_without_key="count_if(NOT has_key)",
@@ -48,14 +48,14 @@ def profile_tables(bundle: Bundle) -> DataFrame:
 
 
 def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> DataFrame:
-    """One row per column that a submitted table has or ought to have. It extends :func:`profile_tables` with:
-
-    * where the column stands: ``present``, ``in_catalog``, ``ignored``, ``is_key`` (the table's key column, which
-      is named ``''`` if there is none) and ``parent_submitted``;
-    * its catalog entry: ``data_type``, ``spark_type``, ``required``, ``is_pk``, ``is_fk`` and ``parent_table``;
-    * its table: ``pk_name``, ``is_lookup`` and ``catalog_has_pk``;
-    * its content: ``n_values``, ``n_nulls``, ``n_inserted_nulls``, ``n_not_numeric``, ``n_not_integer``,
-      ``found_type`` and, to point submitters at a bad number, ``first_bad_row``.
+    """One row per column that a submitted table has or ought to have, with the counts of :func:`profile_tables`.
+
+    * Where the column stands: ``present``, ``in_catalog``, ``ignored``, ``is_key`` (the table's key column, which
+      is named ``''`` if there is none) and ``parent_submitted``.
+    * Its catalog entry: ``data_type``, ``spark_type``, ``required``, ``is_pk``, ``is_fk`` and ``parent_table``.
+    * Its table: ``pk_name``, ``is_lookup``, ``catalog_has_pk`` and ``ids_only`` (it has just the two id columns).
+    * Its content: ``n_values``, ``n_nulls``, ``found_type``, ``n_not_numeric``, ``n_not_integer``, the
+      ``first_bad_row`` among those, and for a required data column ``n_inserted_nulls``.
     """
     catalog = bundle.catalog
     tables = define(
@@ -63,10 +63,10 @@ def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> Data
         pk_name=catalog.pk_name(),
         is_lookup=catalog.is_lookup(),
         catalog_has_pk=catalog.per_table(lambda table: any(column.is_pk for column in table.columns), "boolean"),
+        ids_only=f"sort_array(columns) <=> sort_array(array('{SYSTEM_ID}', {catalog.pk_name()}))",
     )
     expected = f"concat({catalog.column_names()}, array('{SYSTEM_ID}', coalesce(pk_name, '')))"
     columns = define(tables, column_name=f"explode(array_union(columns, {expected}))")
-    columns = _with_counts(columns, COLUMN_KEY, _value_counts(bundle), _inserted_value_counts(bundle))
     facts = catalog.column_facts("data_type", "spark_type", "is_nullable", "is_pk", "is_fk", "fk_table_name")
     described = define(
         define(columns, spec=facts),
@@ -81,8 +81,11 @@ def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> Data
         is_pk="coalesce(spec.is_pk, false)",
         is_fk="coalesce(spec.is_fk, false)",
         parent_table="spec.fk_table_name",
+    ).drop("spec", "columns", "submitted_tables")
+    return define(
+        _with_counts(described, COLUMN_KEY, _value_counts(bundle), _existing_value_counts(bundle)),
         n_nulls="n_rows - n_values",
-        n_inserted_nulls="n_inserted - n_inserted_values",
+        n_inserted_nulls="if(required AND NOT is_pk AND NOT is_fk, n_inserted - n_values + n_existing_values, NULL)",
         found_type="""CASE n_values
             WHEN 0 THEN NULL
             WHEN n_integers THEN 'integer'
@@ -91,23 +94,21 @@ def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> Data
             WHEN n_booleans THEN 'boolean'
             ELSE 'text' END""",
     )
-    return described.drop("spec")
 
 
 def repeated_system_ids(bundle: Bundle) -> DataFrame:
     """The system ids that several rows of a table share, with ``n_rows``."""
-    uses = aggregate(bundle.ids.where("system_id IS NOT NULL"), [*TABLE_KEY, "system_id"], n_rows="count(*)")
+    uses = aggregate(bundle.rows.where("system_id IS NOT NULL"), [*TABLE_KEY, "system_id"], n_rows="count(*)")
     return uses.where("n_rows > 1")
 
 
 def typed_values(bundle: Bundle) -> DataFrame:
-    """All values with their catalog ``data_type``, the ``id`` they spell and their ``number_problem``, if any."""
-    values = define(
-        bundle.all_values, data_type=f"{bundle.catalog.column_facts('data_type')}.data_type", id=as_id("text")
-    )
+    """The values with their catalog ``data_type`` and their ``number_problem``, if they have one."""
+    values = define(bundle.all_values(), data_type=f"{bundle.catalog.column_facts('data_type')}.data_type")
     return define(
         values,
         number_problem=f"""CASE
+            WHEN id BETWEEN 0 AND {min(INTEGER_LIMITS.values())} THEN NULL
             WHEN NOT coalesce({one_of("data_type", ["numeric", *INTEGER_LIMITS])}, false) THEN NULL
             WHEN id IS NULL AND NOT {is_number("text")} THEN 'not_numeric'
             WHEN data_type != 'numeric' AND NOT {fits_integer_type("id", "data_type")} THEN 'not_integer' END""",
@@ -169,9 +170,12 @@ def _value_counts(bundle: Bundle) -> DataFrame:
     )
 
 
-def _inserted_value_counts(bundle: Bundle) -> DataFrame:
-    filled = bundle.rows.where(IS_INSERTED).selectExpr(*TABLE_KEY, "explode(map_keys(cells)) AS column_name")
-    return aggregate(filled, COLUMN_KEY, n_inserted_values="count(*)")
+def _existing_value_counts(bundle: Bundle) -> DataFrame:
+    """The values of required data columns in the rows that are not inserted, as those are usually the fewer."""
+    required = bundle.catalog.column_names(lambda column: not column.is_nullable)
+    values = bundle.values.where(f"NOT is_fk AND NOT is_key AND array_contains({required}, column_name)")
+    existing = lookup(values, bundle.rows.where(f"NOT {IS_INSERTED}"), ROW_KEY, "left_semi")
+    return aggregate(existing, COLUMN_KEY, n_existing_values="count(*)")
 
 
 def _with_counts(frame: DataFrame, keys: list[str], *counts: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
-"""Repair rules: fix the omissions that are common in hand-made workbooks before they are validated."""
+"""Repair rules: fix the omissions that are common in hand-made workbooks before they are validated.
+
+The bulk of the values is stored once and from then on only projected and filtered. A rule that needs a join
+stores just what it adds or replaces, so the plan stays flat however long the chain is.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from fnmatch import fnmatchcase
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from tablegate.bundle import SYSTEM_ID, TABLE_KEY, Bundle, cell
+from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, VALUE_KEY, Bundle
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import constant, one_of
-from tablegate.functions.values import INTEGER_LIMITS, as_id
+from tablegate.functions.values import INTEGER_LIMITS
 from tablegate.operators.frames import aggregate, define, lookup, union_all
 from tablegate.operators.keys import referenced_ids
 from tablegate.runtime import materialize
@@ -25,17 +30,16 @@ Step = Callable[[Bundle], Bundle]
 
 
 class Rule(ABC):
-    """A repair step that can also say what it would change. Any function on bundles is a step without a log."""
+    """A repair step that also says what it changed. Any function on bundles is a step without a log."""
 
     name: ClassVar[str]
 
-    @abstractmethod
     def __call__(self, bundle: Bundle) -> Bundle:
-        """The repaired bundle."""
+        return self.apply(bundle)[0]
 
     @abstractmethod
-    def changes(self, bundle: Bundle) -> DataFrame:
-        """One row, with ``submission_id`` and ``table_name``, per value, row or column that the rule changes."""
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
+        """The repaired bundle, and a row with ``submission_id, table_name`` per changed value, row or column."""
 
 
 @dataclass(frozen=True)
@@ -44,44 +48,37 @@ class AddMissingKey(Rule):
 
     name = "add_missing_pk"
 
-    def __call__(self, bundle: Bundle) -> Bundle:
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
         key = bundle.catalog.pk_name()
-        return bundle.with_columns(f"if({self.applies(bundle)}, array_append(columns, {key}), columns)")
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        return bundle.tables.where(self.applies(bundle))
-
-    def applies(self, bundle: Bundle) -> str:
-        """SQL that is true for a table, or a row of one, that lacks its key column."""
-        return f"NOT array_contains(columns, {bundle.catalog.pk_name()})"
+        absent = f"NOT array_contains(columns, {key})"
+        return bundle.with_columns(f"if({absent}, array_append(columns, {key}), columns)"), bundle.tables.where(absent)
 
 
 @dataclass(frozen=True)
 class FillDefaultForeignKeys(Rule):
-    """Fill absent or empty foreign keys with the defaults given as ``{table: {column: id}}``."""
+    """Fill absent or empty foreign keys of submitted rows with the defaults given as ``{table: {column: id}}``."""
 
     name = "fill_default_fk"
     defaults: Mapping[str, Mapping[str, int]] = field(default_factory=DEFAULT_FOREIGN_KEYS.copy)
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        filled = bundle.with_columns(f"coalesce(array_union(columns, {self._entries()}.key), columns)")
-        return filled.with_cells(f"coalesce(map_concat(cells, map_from_entries({self.missing()})), cells)")
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        configured = bundle.rows.where(one_of("table_name", self.defaults))
-        return configured.selectExpr(*TABLE_KEY, f"explode({self.missing()})")
-
-    def missing(self) -> str:
-        """SQL for the default cells that a row lacks."""
-        return f"filter({self._entries()}, entry -> cells[entry.key] IS NULL)"
-
-    def _entries(self) -> str:
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
+        configured = f"{one_of('table_name', self.defaults)} AND row_no IS NOT NULL"
         entries = {
-            table: [{"key": name, "value": {"text": str(value), "kind": "number"}} for name, value in columns.items()]
+            table: [{"column_name": name, "text": str(value)} for name, value in columns.items()]
             for table, columns in self.defaults.items()
         }
-        data_type = "map<string, array<struct<key: string, value: struct<text: string, kind: string>>>>"
-        return f"{constant(entries, data_type)}[table_name]"
+        defaults = f"{constant(entries, 'map<string, array<struct<column_name: string, text: string>>>')}[table_name]"
+        wanted = bundle.rows.where(configured).selectExpr(*ROW_KEY, f"inline({defaults})", "'number' AS kind")
+        given = bundle.values.where(configured).where("is_fk" if self._all_foreign_keys(bundle) else "true")
+        filled = materialize(wanted.join(given, VALUE_KEY, "left_anti"))
+        widened = bundle.with_columns(f"coalesce(array_union(columns, {defaults}.column_name), columns)")
+        return widened.with_added_values(filled), filled
+
+    def _all_foreign_keys(self, bundle: Bundle) -> bool:
+        return all(
+            set(self.defaults.get(table.table_name, ())) <= {key.column_name for key in table.foreign_keys}
+            for table in bundle.catalog.tables
+        )
 
 
 @dataclass(frozen=True)
@@ -92,17 +89,12 @@ class AddMissingParents(Rule):
     include: Sequence[str] | None = None
     exclude: Sequence[str] = ()
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        identities = materialize(self.changes(bundle))
-        columns = f"array_distinct(array_compact(array('{SYSTEM_ID}', {bundle.catalog.pk_name()})))"
-        created = define(identities.select(TABLE_KEY).distinct(), columns=columns)
-        return replace(bundle, tables=bundle.tables.unionByName(created)).with_identities(identities)
-
-    def changes(self, bundle: Bundle) -> DataFrame:
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
         excluded = bundle.catalog.select(self.exclude)
         allowed = [table.table_name for table in bundle.catalog.select(self.include) if table not in excluded]
-        referenced = referenced_ids(bundle).where(one_of("table_name", allowed))
-        return lookup(referenced, bundle.tables, TABLE_KEY, "left_anti")
+        identities = materialize(lookup(referenced_ids(bundle, allowed), bundle.tables, TABLE_KEY, "left_anti"))
+        created = define(identities.select(TABLE_KEY).distinct(), columns=bundle.id_columns())
+        return replace(bundle, tables=bundle.tables.unionByName(created)).with_identities(identities), identities
 
 
 @dataclass(frozen=True)
@@ -111,39 +103,31 @@ class CastIntegers(Rule):
 
     name = "cast_to_catalog"
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        whole = as_id("cell.text")
-        rewritten = f"CASE WHEN {self._applies(bundle)} AND {whole} IS NOT NULL THEN {cell(f'string({whole})')}"
-        return bundle.with_cells(f"transform_values(cells, (column_name, cell) -> {rewritten} ELSE cell END)")
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        return bundle.values.where(f"{self._applies(bundle)} AND string({as_id('text')}) != text")
-
-    def _applies(self, bundle: Bundle) -> str:
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
         integers = bundle.catalog.column_names(lambda column: column.data_type in INTEGER_LIMITS)
-        return f"(column_name = '{SYSTEM_ID}' OR array_contains({integers}, column_name))"
+        marked = define(
+            bundle.values,
+            whole=f"id IS NOT NULL AND (column_name = '{SYSTEM_ID}' OR array_contains({integers}, column_name))",
+        )
+        values = define(marked, text="if(whole, string(id), text)", kind="if(whole, 'number', kind)").drop("whole")
+        return replace(bundle, values=values), marked.where("whole AND string(id) != text")
 
 
 @dataclass(frozen=True)
 class BackfillSystemId(Rule):
-    """Give rows that lack a system id the content of their key column as system id."""
+    """Where a table has a system id column, fill its empty cells with the content of the key column."""
 
     name = "backfill_system_id"
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        filled = f"map_concat(cells, map('{SYSTEM_ID}', cells[{bundle.catalog.pk_name()}]))"
-        return bundle.with_cells(f"if({self.status()} = 'filled', {filled}, cells)")
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        return bundle.rows.where(f"{self.status()} = 'filled'")
-
-    def status(self) -> str:
-        """SQL for what the rule does to a row: ``no_column``, ``kept``, ``filled`` or ``still_null``."""
-        return f"""CASE
-            WHEN NOT array_contains(columns, '{SYSTEM_ID}') THEN 'no_column'
-            WHEN cells['{SYSTEM_ID}'] IS NOT NULL THEN 'kept'
-            WHEN has_key THEN 'filled'
-            ELSE 'still_null' END"""
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
+        only_key = "has_key AND NOT has_system_id"
+        tables = bundle.tables.selectExpr(*TABLE_KEY, f"array_contains(columns, '{SYSTEM_ID}') AS fillable")
+        keys = bundle.values.where("is_key").select(*ROW_KEY, "text", "kind")
+        candidates = materialize(lookup(bundle.rows.where(only_key), tables, TABLE_KEY).join(keys, ROW_KEY))
+        updated = define(candidates, system_id="if(fillable, public_id, NULL)", has_system_id="fillable")
+        rows = bundle.rows.where(f"NOT ({only_key})").union(updated.select(bundle.rows.columns))
+        filled = define(candidates.where("fillable"), column_name=f"'{SYSTEM_ID}'")
+        return replace(bundle.with_added_values(filled), rows=rows), filled
 
 
 @dataclass(frozen=True)
@@ -152,14 +136,12 @@ class CompleteLookupKeys(Rule):
 
     name = "complete_lookup_keys"
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        return bundle.with_identities(self.changes(bundle))
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        is_lookup = bundle.catalog.is_lookup()
-        present = bundle.ids.where(is_lookup).selectExpr(*TABLE_KEY, "system_id AS id").distinct()
-        missing = referenced_ids(bundle).where(is_lookup).join(present, [*TABLE_KEY, "id"], "left_anti")
-        return lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi")
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
+        catalog = bundle.catalog
+        present = bundle.rows.where(catalog.is_lookup()).selectExpr(*TABLE_KEY, "system_id AS id").distinct()
+        missing = referenced_ids(bundle, catalog.lookup_names).join(present, [*TABLE_KEY, "id"], "left_anti")
+        identities = materialize(lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi"))
+        return bundle.with_identities(identities), identities
 
     def tables(self, bundle: Bundle) -> DataFrame:
         """The tables that the rule completes: lookups that have a system id column."""
@@ -173,11 +155,14 @@ class DropColumns(Rule):
     name = "drop_ignored_columns"
     patterns: Sequence[str] = DROPPED_COLUMNS
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        return bundle.keep_columns(f"NOT {matches_any('column_name', self.patterns)}")
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        return define(bundle.tables, column_name="explode(columns)").where(matches_any("column_name", self.patterns))
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
+        matches = matches_any("column_name", self.patterns)
+        narrowed = bundle.with_columns(f"filter(columns, column_name -> NOT {matches})")
+        values = bundle.values.where(f"NOT {matches}")
+        id_columns = {SYSTEM_ID, *(table.pk_name for table in bundle.catalog.tables)} - {None}
+        drops_ids = any(fnmatchcase(name, pattern) for name in id_columns for pattern in self.patterns)
+        dropped = define(bundle.tables, column_name="explode(columns)").where(matches)
+        return narrowed.with_values(values) if drops_ids else replace(narrowed, values=values), dropped
 
 
 @dataclass(frozen=True)
@@ -186,40 +171,25 @@ class PruneUnchangedLookups(Rule):
 
     name = "prune_unchanged_lookups"
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        others = f"NOT {bundle.catalog.is_lookup()}"
-        tables = define(self._judged(bundle.tables, bundle), columns=self._kept_columns(bundle))
-        return replace(
-            bundle,
-            tables=bundle.tables.where(others).unionByName(tables.drop("pruned")),
-            rows=bundle.rows.where(others).unionByName(self.lookup_rows(bundle).drop("pruned")),
-            source=None,
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
+        judged = materialize(self.judge(bundle))
+        tables = judged.selectExpr(
+            *TABLE_KEY, f"if(unchanged, array_intersect(columns, {bundle.id_columns()}), columns) AS columns"
         )
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        columns = define(self._judged(bundle.tables, bundle), column_name="explode(columns)")
-        return columns.where(f"NOT {self._keeps(bundle)}")
-
-    def lookup_rows(self, bundle: Bundle) -> DataFrame:
-        """The rows of the lookups afterwards, each with a flag ``pruned`` for its table."""
-        return define(
-            self._judged(bundle.rows, bundle),
-            columns=self._kept_columns(bundle),
-            cells=f"map_filter(cells, (column_name, cell) -> {self._keeps(bundle)})",
+        dropped = judged.where("unchanged").selectExpr(
+            *TABLE_KEY, f"explode(array_except(columns, {bundle.id_columns()})) AS column_name"
         )
+        kept = lookup(bundle.values.where("in_lookup"), dropped, dropped.columns, "left_anti")
+        return replace(bundle, tables=tables, values=bundle.values.where("NOT in_lookup").unionByName(kept)), dropped
 
-    def _judged(self, frame: DataFrame, bundle: Bundle) -> DataFrame:
-        is_lookup = bundle.catalog.is_lookup()
-        keyed = aggregate(bundle.ids.where(is_lookup), TABLE_KEY, pruned="bool_and(has_key)")
-        has_key_column = f"coalesce(array_contains(columns, {bundle.catalog.pk_name()}), false)"
-        judged = lookup(frame.where(is_lookup), keyed, TABLE_KEY, "left")
-        return define(judged, pruned=f"{has_key_column} AND coalesce(pruned, true)")
-
-    def _keeps(self, bundle: Bundle) -> str:
-        return f"(NOT pruned OR column_name IN ('{SYSTEM_ID}', {bundle.catalog.pk_name()}))"
-
-    def _kept_columns(self, bundle: Bundle) -> str:
-        return f"filter(columns, column_name -> {self._keeps(bundle)})"
+    def judge(self, bundle: Bundle) -> DataFrame:
+        """The tables, with ``unchanged`` set for the lookups that have a key in every row."""
+        catalog = bundle.catalog
+        keyless = bundle.rows.where(f"{catalog.is_lookup()} AND NOT has_key")
+        with_new_rows = keyless.selectExpr(*TABLE_KEY, "true AS has_new").distinct()
+        keyed_lookup = f"{catalog.is_lookup()} AND coalesce(array_contains(columns, {catalog.pk_name()}), false)"
+        tables = bundle.tables.join(with_new_rows, TABLE_KEY, "left")
+        return tables.selectExpr(*TABLE_KEY, "columns", f"{keyed_lookup} AND has_new IS NULL AS unchanged")
 
 
 @dataclass(frozen=True)
@@ -231,18 +201,30 @@ class AssignProvisionalIds(Rule):
 
     name = "provisional_ids"
 
-    def __call__(self, bundle: Bundle) -> Bundle:
-        entry = f"map({bundle.catalog.pk_name()}, {cell('string(-CAST(system_id AS decimal(20)))')})"
-        return bundle.with_cells(f"if({self.applies(bundle)}, map_concat(cells, {entry}), cells)")
-
-    def changes(self, bundle: Bundle) -> DataFrame:
-        return bundle.rows.where(self.applies(bundle))
+    def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
+        catalog = bundle.catalog
+        new_lookup_row = f"{catalog.is_lookup()} AND NOT has_key AND system_id IS NOT NULL"
+        keyed = self.tables(bundle).selectExpr(*TABLE_KEY, "true AS keyed")
+        updated = materialize(
+            define(
+                lookup(bundle.rows.where(new_lookup_row), keyed, TABLE_KEY, "left"),
+                public_id="if(keyed, try_subtract(0L, system_id), NULL)",
+                has_key="keyed IS NOT NULL",
+            ).select(bundle.rows.columns)
+        )
+        assigned = define(
+            updated.where("has_key"),
+            column_name=catalog.pk_name(),
+            text="string(-CAST(system_id AS decimal(20)))",
+            kind="'number'",
+        )
+        rows = bundle.rows.where(f"NOT ({new_lookup_row})").union(updated)
+        return replace(bundle.with_added_values(assigned), rows=rows), assigned
 
-    def applies(self, bundle: Bundle) -> str:
-        """SQL that is true for a lookup row with a system id and an empty key column."""
+    def tables(self, bundle: Bundle) -> DataFrame:
+        """The tables that the rule applies to: lookups that have their key column."""
         catalog = bundle.catalog
-        keyed_lookup = f"{catalog.is_lookup()} AND array_contains(columns, {catalog.pk_name()})"
-        return f"({keyed_lookup} AND NOT has_key AND system_id IS NOT NULL)"
+        return bundle.tables.where(f"{catalog.is_lookup()} AND array_contains(columns, {catalog.pk_name()})")
 
 
 SHIPPED_RULES: tuple[Rule, ...] = (
@@ -265,12 +247,14 @@ def repair(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> Bundle:
     return bundle
 
 
-def repair_log(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> DataFrame:
-    """What :func:`repair` changes: ``submission_id, table_name, rule, n_changed``."""
+def repair_with_log(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> tuple[Bundle, DataFrame]:
+    """:func:`repair`, and what it changed as ``submission_id, table_name, rule, n_changed``."""
     bundle = bundle.stored()
-    changes = [bundle.tables.selectExpr(*TABLE_KEY, "'' AS rule").limit(0)]
+    log = [bundle.tables.selectExpr(*TABLE_KEY, "'' AS rule").limit(0)]
     for rule in rules:
         if isinstance(rule, Rule):
-            changes.append(rule.changes(bundle).selectExpr(*TABLE_KEY, f"'{rule.name}' AS rule"))
-        bundle = rule(bundle)
-    return aggregate(union_all(changes), [*TABLE_KEY, "rule"], n_changed="count(*)")
+            bundle, changes = rule.apply(bundle)
+            log.append(changes.selectExpr(*TABLE_KEY, f"'{rule.name}' AS rule"))
+        else:
+            bundle = rule(bundle)
+    return bundle, aggregate(union_all(log), [*TABLE_KEY, "rule"], n_changed="count(*)")

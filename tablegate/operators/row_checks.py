@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tablegate.bundle import COLUMN_KEY, ROW_KEY, TABLE_KEY, Bundle
+from tablegate.bundle import COLUMN_KEY, ROW_KEY, TABLE_KEY, VALUE_KEY, Bundle
 from tablegate.catalog import Catalog
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import TIME_TYPES, as_boolean, as_time, overflows_decimal
 from tablegate.operators.checks import ERROR, FINDING_KEY, SYSTEM_IDS, WARNING, run_checks
 from tablegate.operators.frames import aggregate, define, lookup
-from tablegate.operators.keys import PARENT_KEY, foreign_key_values, parent_tables
+from tablegate.operators.keys import PARENT_KEY, foreign_key_values
 from tablegate.operators.profile import profile_tables, repeated_system_ids, typed_values
 
 # Findings quote their offenders up to this many characters.
@@ -46,11 +46,11 @@ def bad_system_ids(bundle: Bundle) -> DataFrame:
 def orphan_keys(bundle: Bundle) -> DataFrame:
     """Foreign key values without a row in their parent, where that parent is submitted and is no lookup."""
     catalog = bundle.catalog
-    parents = [name for name in parent_tables(catalog) if not catalog.find(name).is_lookup]
+    parents = [name for name in catalog.parent_names if name not in catalog.lookup_names]
     tested = foreign_key_values(bundle).where(
         f"{one_of('parent_table', parents)} AND NOT {matches_any('column_name', catalog.ignore)}"
     )
-    known = bundle.ids.where(one_of("table_name", parents)).selectExpr(
+    known = bundle.rows.where(one_of("table_name", parents)).selectExpr(
         "submission_id", "table_name AS parent_table", "system_id AS key_id"
     )
     uses = aggregate(tested, [*COLUMN_KEY, "parent_table", "key_id"], n_rows="count(*)")
@@ -71,15 +71,11 @@ def orphan_keys(bundle: Bundle) -> DataFrame:
 def values_over_limits(bundle: Bundle) -> DataFrame:
     """Values of rows without a public id that are too long, overflow their decimal, or are no date or boolean."""
     catalog = bundle.catalog
-    values = (
-        bundle.rows.where("public_id IS NULL")
-        .selectExpr(*ROW_KEY, "explode_outer(cells) AS (column_name, cell)")
-        .where(f"NOT {matches_any('column_name', catalog.ignore)}")
-    )
+    values = bundle.values.where(f"NOT {matches_any('column_name', catalog.ignore)}")
     facts = catalog.column_facts("data_type", "numeric_precision", "numeric_scale", "character_maximum_length")
     overflows = overflows_decimal("text", "spec.numeric_precision", "spec.numeric_scale")
     coded = define(
-        define(values, spec=facts, text="cell.text"),
+        define(values, spec=facts),
         code=f"""explode(array(
             CASE WHEN length(text) > spec.character_maximum_length THEN 'too_long' END,
             CASE
@@ -88,20 +84,20 @@ def values_over_limits(bundle: Bundle) -> DataFrame:
                 WHEN spec.data_type = 'boolean' AND {as_boolean("text")} IS NULL THEN 'bad_boolean'
             END))""",
     )
-    offending = define(coded.where("code IS NOT NULL"), severity=f"'{ERROR}'")
+    offending = coded.where("code IS NOT NULL").selectExpr(*VALUE_KEY, "code", f"'{ERROR}' AS severity")
+    offending = lookup(offending, bundle.values.where("is_key AND id IS NOT NULL"), ROW_KEY, "left_anti")
     return aggregate(offending, FINDING_KEY, n_rows="count(*)", first_row_no="min(row_no)")
 
 
 def unknown_existing_ids(bundle: Bundle, target_rows: DataFrame) -> DataFrame:
     """Public ids that rows claim but the target does not have. The fields of such rows would be discarded."""
     claims = aggregate(
-        bundle.ids.where("public_id IS NOT NULL"),
+        bundle.values.where("is_key AND id IS NOT NULL").withColumnRenamed("id", "public_id"),
         [*TABLE_KEY, "public_id"],
         n_rows="count(*)",
         first_row_no="min(row_no)",
     )
-    known = target_rows.selectExpr("table_name", "bigint(public_id) AS public_id")
-    return lookup(claims, known, ["table_name", "public_id"], "left_anti").select(claims.columns)
+    return lookup(claims, target_rows, ["table_name", "public_id"], "left_anti").select(claims.columns)
 
 
 def absent_tables(sheet_cells: DataFrame, catalog: Catalog, required: Sequence[str]) -> DataFrame:

@@ -89,18 +89,24 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     ).drop("records", "texts")
 
 
+def assembled(documents: DataFrame) -> DataFrame:
+    """Per document with any well-formed part: ``sent_at, file_name, n_parts`` and ``n_found`` such parts."""
+    return aggregate(
+        documents.where("status = 'ok'"),
+        ["submission_id", "document_id"],
+        sent_at="max(sent_at)",
+        file_name="min(file_name)",
+        n_parts="max(n_parts)",
+        n_found="count(*)",
+    )
+
+
 def current_versions(documents: DataFrame) -> DataFrame:
     """Each submission's newest document whose parts are all there and well-formed.
 
     Columns: ``submission_id, sent_at, document_id, file_name``.
     """
-    whole = aggregate(
-        documents.where("status = 'ok'"),
-        ["submission_id", "document_id"],
-        sent_at="max(sent_at)",
-        file_name="min(file_name)",
-        complete="count(*) = max(n_parts)",
-    ).where("complete")
+    whole = assembled(documents).where("n_found = n_parts")
     newest = aggregate(whole, ["submission_id"], newest="max(struct(sent_at, document_id, file_name))")
     return newest.select("submission_id", "newest.*")
 

@@ -7,13 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablegate.bundle import ROW_KEY, TABLE_KEY, Bundle, submitted_cells
+from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle, submitted_cells
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import literal, one_of
-from tablegate.functions.values import as_id
 from tablegate.operators.frames import aggregate, define, lookup, union_all
 from tablegate.operators.graph import reachable
-from tablegate.operators.keys import parent_tables
+from tablegate.operators.keys import foreign_key_values
 from tablegate.runtime import materialize
 
 
@@ -50,63 +49,68 @@ SITE_SLICE = (
 
 def lowest_ids(bundle: Bundle, table_name: str) -> DataFrame:
     """``submission_id, system_id`` of each submission's lowest system id in a table."""
-    rows = bundle.ids.where(f"table_name = {literal(table_name)}")
+    rows = bundle.rows.where(f"table_name = {literal(table_name)}")
     return aggregate(rows, ["submission_id"], system_id="min(system_id)")
 
 
 def follow_links(bundle: Bundle, start: DataFrame, links: Sequence[Link] = SITE_SLICE) -> DataFrame:
     """Follow the links in order and return ``submission_id, table_name, row_no, system_id`` of the kept rows.
 
-    ``start`` holds ``submission_id, system_id`` of the rows to keep in the first link's source. The bundle is
-    read once per link, so it should be stored.
+    ``start`` holds ``submission_id, system_id`` of the rows to keep in the first link's source.
     """
-    by_id = ["submission_id", "id"]
-
-    def matching(table_name: str, own_id: str, ids: DataFrame) -> DataFrame:
-        rows = define(bundle.rows.where(f"table_name = {literal(table_name)}"), id=own_id)
-        return lookup(rows, ids.distinct(), by_id, "left_semi").select(*ROW_KEY, "system_id", "cells")
-
-    start_ids = start.selectExpr("submission_id", "bigint(system_id) AS id")
-    kept = {links[0].source: materialize(matching(links[0].source, "system_id", start_ids))}
+    columns = list(dict.fromkeys([SYSTEM_ID, *(link.column for link in links)]))
+    tables = {name for link in links for name in (link.source, link.target)}
+    involved = bundle.values.where(f"{one_of('table_name', sorted(tables))} AND {one_of('column_name', columns)}")
+    ids = {f"id_{n}": f"max(CASE WHEN column_name = {literal(name)} THEN id END)" for n, name in enumerate(columns)}
+    rows = aggregate(involved.where("row_no IS NOT NULL"), ROW_KEY, **ids).hint("rebalance", "table_name")
+    rows = materialize(rows, partition_by=["table_name"])
+
+    def matching(table_name: str, own_id: str, wanted: DataFrame) -> DataFrame:
+        candidates = define(rows.where(f"table_name = {literal(table_name)}"), id=own_id)
+        return lookup(candidates, wanted.distinct(), ["submission_id", "id"], "left_semi").drop("id")
+
+    start_ids = start.selectExpr("submission_id", "system_id AS id")
+    kept = {links[0].source: materialize(matching(links[0].source, "id_0", start_ids))}
     for position, link in enumerate(links):
-        foreign_key = as_id(f"cells[{literal(link.column)}].text")
-        source_id, target_id = (foreign_key, "system_id") if link.upward else ("system_id", foreign_key)
-        rows = matching(link.target, target_id, kept[link.source].selectExpr("submission_id", f"{source_id} AS id"))
+        foreign_key = f"id_{columns.index(link.column)}"
+        source_id, target_id = (foreign_key, "id_0") if link.upward else ("id_0", foreign_key)
+        found = matching(link.target, target_id, kept[link.source].selectExpr("submission_id", f"{source_id} AS id"))
         if link.limit is not None:
-            ranked = define(rows, rank="row_number() OVER (PARTITION BY submission_id ORDER BY row_no)")
-            rows = ranked.where(f"rank <= {link.limit}").drop("rank")
+            ranked = define(found, rank="row_number() OVER (PARTITION BY submission_id ORDER BY row_no)")
+            found = ranked.where(f"rank <= {link.limit}").drop("rank")
         if link.target in kept:
-            rows = rows.unionByName(kept[link.target]).dropDuplicates(ROW_KEY)
+            found = found.unionByName(kept[link.target]).distinct()
         followed_later = any(later.source == link.target for later in links[position + 1 :])
-        kept[link.target] = materialize(rows) if followed_later else rows
-    return union_all(rows.drop("cells") for rows in kept.values())
+        kept[link.target] = materialize(found) if followed_later else found
+    return union_all(kept.values()).selectExpr(*ROW_KEY, "id_0 AS system_id")
 
 
-def closure(bundle: Bundle, start: str) -> DataFrame:
+def closure(bundle: Bundle, start: DataFrame) -> DataFrame:
     """A self-contained slice: the starting rows, all that depends on them, and all that those rows need.
 
-    ``start`` is a SQL condition on :attr:`Bundle.rows`. Returns ``submission_id, table_name, row_no`` and
-    ``role``: ``start``, ``descendant`` or ``ancestor``. The walk runs over ids rather than rows, so rows that
-    share an id do not multiply the edges.
+    ``start`` and the result hold ``submission_id, table_name, row_no``; the result also has the ``role``:
+    ``start``, ``descendant`` or ``ancestor``. The walk runs over ids rather than rows, so rows that share an id
+    do not multiply the edges.
     """
     catalog = bundle.catalog
 
     def node(table: str, system_id: str) -> str:
-        return f"struct(submission_id, {catalog.table_no(table)} AS table_no, {system_id} AS id)"
+        fields = f"submission_id, {catalog.table_no(table)} AS table_no, {system_id} AS id"
+        return f"CASE WHEN {system_id} IS NOT NULL THEN struct({fields}) END"
 
-    references = define(bundle.rows, is_start=f"coalesce({start}, false)").selectExpr(
-        "*", f"inline_outer({catalog.foreign_keys()})"
-    )
     references = materialize(
-        define(references, key_id=as_id("cells[column_name].text")).selectExpr(
+        bundle.rows.where("row_no IS NOT NULL")
+        .join(start.selectExpr(*ROW_KEY, "true AS chosen").distinct(), ROW_KEY, "left")
+        .join(foreign_key_values(bundle), ROW_KEY, "left")
+        .selectExpr(
             *ROW_KEY,
-            "is_start",
-            f"CASE WHEN system_id IS NOT NULL THEN {node('table_name', 'system_id')} END AS child",
-            f"CASE WHEN key_id IS NOT NULL THEN {node('parent_table', 'key_id')} END AS parent",
+            "chosen IS NOT NULL AS is_start",
+            f"{node('table_name', 'system_id')} AS child",
+            f"{node('parent_table', 'key_id')} AS parent",
         )
     )
     edges = references.where(
-        f"child IS NOT NULL AND parent IS NOT NULL AND {one_of('table_name', parent_tables(catalog))}"
+        f"child IS NOT NULL AND parent IS NOT NULL AND {one_of('table_name', catalog.parent_names)}"
     ).select("child", "parent")
     chains = edges.where("child.table_no = parent.table_no")
 

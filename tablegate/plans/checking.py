@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -43,9 +43,12 @@ class Checked:
     def passed(self) -> Batch:
         return self.verdicts.where("verdict = 'passed'")
 
-    def accepted(self) -> Bundle:
-        """The repaired tables of the submissions that passed."""
-        return self.repaired.map_frames(self.passed.keep)
+    def for_export(self) -> Bundle:
+        """The repaired tables and rows of the submissions that passed.
+
+        Exports start from the rows and look their values up, so filtering the values too would only add a shuffle.
+        """
+        return replace(self.repaired.map_frames(self.passed.keep), values=self.repaired.values)
 
 
 def load_workbooks(store: Store, catalog: Catalog, uploads: DataFrame) -> Workbooks:

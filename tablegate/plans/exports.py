@@ -7,21 +7,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tablegate.bundle import ROW_KEY, TABLE_KEY, Bundle
+from tablegate.bundle import Bundle
 from tablegate.functions.sql import one_of
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
-from tablegate.operators.encode import DOCUMENT_BYTES, assemble_documents, encode_records
-from tablegate.operators.keys import classify_rows
+from tablegate.operators.encode import DOCUMENT_BYTES, assemble_documents, encode_records, encoding_problems
 from tablegate.operators.shred import shred
 from tablegate.operators.staging import Staging
 from tablegate.plans.staging import screen_documents
-from tablegate.runtime import concurrently, materialize
+from tablegate.runtime import claim_folder, concurrently, materialize
 from tablegate.sources.documents import write_documents
 from tablegate.sources.tsv import read_tsv, write_tsv
 from tablegate.store import Store
 
 # Readers of a folder skip names that start with an underscore, so the report can lie among the documents.
-REPORT_FOLDER = "_report"
+REPORT_FOLDER = "_report/problems"
 
 
 def export_xml(
@@ -37,14 +36,16 @@ def export_xml(
     which a character that XML forbids was replaced. The bundle is read several times, so it should be stored.
     """
     wanted = one_of("table_name", [table.table_name for table in bundle.catalog.select(table_names)])
-    records = materialize(encode_records(bundle, wire).where(wanted))
-    write_documents(assemble_documents(records, wire, document_bytes), folder)
-    skipped = classify_rows(bundle).where(f"row_kind = 'skipped' AND {wanted}").selectExpr(*ROW_KEY, "'no_id' AS problem")
-    altered = records.selectExpr(
-        *TABLE_KEY, "row_key AS row_no", "'forbidden_character' AS problem", "explode(altered_fields) AS field"
-    )
-    skipped.unionByName(altered, allowMissingColumns=True).write.parquet(f"{folder}/{REPORT_FOLDER}/problems")
-    return records
+    spark = bundle.values.sparkSession
+    claim_folder(spark, folder)
+
+    def write() -> DataFrame:
+        records = materialize(encode_records(bundle, wire).where(wanted))
+        write_documents(assemble_documents(records, wire, document_bytes), folder)
+        return records
+
+    problems = encoding_problems(bundle).where(wanted)
+    return concurrently(spark, [write, lambda: problems.write.parquet(f"{folder}/{REPORT_FOLDER}")])[0]
 
 
 def upload_as_tsv(store: Store, documents: DataFrame, folder: str, wire: ExchangeFormat = DEFAULT_FORMAT) -> Staging:

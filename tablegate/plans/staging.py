@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
-from tablegate.operators.frames import aggregate, lookup
-from tablegate.operators.shred import VERSION, current_versions, shred
+from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.shred import VERSION, assembled, current_versions, shred
 from tablegate.operators.staging import Staging, adopt, annotate
 from tablegate.runtime import concurrently, materialize
 from tablegate.sources.documents import DOCUMENT_KEY, distinct_documents, parse_documents
@@ -35,9 +35,16 @@ def adopt_staged(store: Store, records: DataFrame, values: DataFrame, wire: Exch
 
 
 def screen_documents(store: Store, documents: DataFrame, keep_content: bool = False) -> DataFrame:
-    """Parse documents once, quarantine the missing and malformed ones, and return them all with their status."""
+    """Parse documents once, quarantine the missing, malformed and incomplete ones, and return them all."""
     parsed = materialize(parse_documents(documents, keep_content))
-    store.quarantine.insert_new(parsed.where("status != 'ok'"), DOCUMENT_KEY)
+    incomplete = define(
+        assembled(parsed.where("n_parts > 1")).where("n_found != n_parts"),
+        part="0",
+        status="'incomplete'",
+        error="concat('Only ', n_found, ' of its ', n_parts, ' parts are there and well-formed')",
+    )
+    rejected = parsed.where("status != 'ok'").unionByName(incomplete, allowMissingColumns=True)
+    store.quarantine.insert_new(rejected, DOCUMENT_KEY)
     return parsed
 
 

@@ -36,8 +36,7 @@ class Inputs:
     def lookup_bundle(self) -> Bundle:
         """Only the lookup tables of the loaded sheets."""
         catalog = self.catalog(columns=False)
-        lookups = [table.table_name for table in catalog.tables if table.is_lookup]
-        return Bundle.from_cells(self.table("sheet_cells"), catalog, lookups)
+        return Bundle.from_cells(self.table("sheet_cells"), catalog, catalog.lookup_names)
 
     def documents(self) -> DataFrame:
         return documents_from_table(self.table("exchange_documents"))

@@ -64,8 +64,7 @@ def allocate_ids(spark: SparkSession, folder: str) -> DataFrame:
 def subset_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """A small related slice of each submission, from its first site. The slices are also written as cells."""
     inputs = Inputs(spark, folder)
-    involved = {name for link in subset.SITE_SLICE for name in (link.source, link.target)}
-    bundle = inputs.bundle(columns=False, table_names=sorted(involved)).stored()
+    bundle = inputs.bundle(columns=False)
     kept = materialize(subset.follow_links(bundle, subset.lowest_ids(bundle, "sites")))
     subset.reduced_cells(inputs.table("sheet_cells"), bundle.catalog, kept).write.parquet(scratch_output(spark))
     return kept.select(*ROW_KEY, "system_id")
@@ -73,11 +72,11 @@ def subset_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 def subset_closure(spark: SparkSession, folder: str) -> DataFrame:
     """A self-contained slice of each submission around its Arctic sites, those at latitude 66.5 or more."""
-    latitude = "cells['latitude'].text"
+    bundle = Inputs(spark, folder).bundle()
+    latitudes = bundle.values.where("table_name = 'sites' AND column_name = 'latitude'")
     # Cutting after the first decimal keeps the comparison exact however many digits follow.
-    tenths = f"double(regexp_extract({latitude}, '^[^.]*([.].)?', 0))"
-    arctic = f"table_name = 'sites' AND CASE WHEN {is_number(latitude)} THEN {tenths} >= 66.5 END"
-    return subset.closure(Inputs(spark, folder).bundle(), arctic)
+    tenths = "double(regexp_extract(text, '^[^.]*([.].)?', 0))"
+    return subset.closure(bundle, latitudes.where(f"CASE WHEN {is_number('text')} THEN {tenths} >= 66.5 END"))
 
 
 def _helper_columns(inputs: Inputs) -> Bundle:

@@ -2,54 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle
+from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, VALUE_KEY
 from tablegate.operators import repair as rules
-from tablegate.operators.frames import define, lookup
+from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.operators.profile import cast_integers, empty_columns
 from tablegate.queries.inputs import Inputs
 
 
 def repair(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-null value after the whole repair chain. An ``added`` row is keyed by its id, others by number."""
-    values = rules.repair(Inputs(spark, folder).bundle()).all_values
-    return values.selectExpr(
-        *TABLE_KEY, "row_no IS NULL AS added", "coalesce(row_no, bigint(text)) AS row_key", "column_name", "text AS value"
+    return rules.repair(Inputs(spark, folder).bundle()).all_values().selectExpr(
+        *TABLE_KEY, "row_no IS NULL AS added", "coalesce(row_no, id) AS row_key", "column_name", "text AS value"
     )
 
 
 def repair_log(spark: SparkSession, folder: str) -> DataFrame:
     """How much each rule of the chain changed in each table, for curators to review."""
-    return rules.repair_log(Inputs(spark, folder).bundle())
+    _, log = rules.repair_with_log(Inputs(spark, folder).bundle())
+    return log
 
 
 def add_missing_pk(spark: SparkSession, folder: str) -> DataFrame:
     """The key of each row of a keyed table, once absent key columns are added as all null."""
-    bundle, rule = Inputs(spark, folder).bundle(columns=False), rules.AddMissingKey()
-    rows = define(rule(_noting(bundle, column_added=rule.applies(bundle))).rows, pk_name=bundle.catalog.pk_name())
-    return rows.where("pk_name IS NOT NULL").selectExpr(
-        *ROW_KEY, "pk_name", "cells[pk_name].text AS pk_value", "column_added"
+    bundle, widened = rules.AddMissingKey().apply(Inputs(spark, folder).bundle(columns=False))
+    rows = define(bundle.rows, pk_name=bundle.catalog.pk_name()).where("pk_name IS NOT NULL")
+    keyed = rows.join(bundle.values.where("is_key"), ROW_KEY, "left")
+    return lookup(keyed, widened.selectExpr(*TABLE_KEY, "true AS widened"), TABLE_KEY, "left").selectExpr(
+        *ROW_KEY, "pk_name", "text AS pk_value", "widened IS NOT NULL AS column_added"
     )
 
 
 def fill_default_fk(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset contacts, once their absent or empty foreign keys have taken the defaults."""
-    bundle = Inputs(spark, folder).bundle(columns=False, table_names=["dataset_contacts"])
     rule = rules.FillDefaultForeignKeys()
-    filled = rule(_noting(bundle, n_filled=f"size({rule.missing()})"))
-    keys = (f"cells['{name}'].text AS {name}" for name in rule.defaults["dataset_contacts"])
-    return filled.rows.selectExpr("submission_id", "row_no", *keys, "n_filled")
+    bundle, filled = rule.apply(Inputs(spark, folder).bundle(columns=False, table_names=["dataset_contacts"]))
+    texts = {name: f"max(CASE WHEN column_name = '{name}' THEN text END)" for name in rule.defaults["dataset_contacts"]}
+    rows = aggregate(bundle.values, ROW_KEY, **texts).join(aggregate(filled, ROW_KEY, n="count(*)"), ROW_KEY, "left")
+    return rows.selectExpr("submission_id", "row_no", *texts, "int(coalesce(n, 0)) AS n_filled")
 
 
 def add_missing_parents(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the tables that are created because they are referenced but were not submitted."""
-    bundle = Inputs(spark, folder).bundle()
-    return rules.AddMissingParents().changes(bundle).selectExpr(
-        *TABLE_KEY, "id AS system_id", f"{bundle.catalog.pk_name()} AS pk_name", "id AS public_id"
-    )
+    bundle, created = rules.AddMissingParents().apply(Inputs(spark, folder).bundle())
+    return created.selectExpr(*TABLE_KEY, "id AS system_id", f"{bundle.catalog.pk_name()} AS pk_name", "id AS public_id")
 
 
 def cast_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,17 +56,22 @@ def cast_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_system_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's system id once empty ones are filled from the key column, and what happened to it."""
-    rule = rules.BackfillSystemId()
-    filled = rule(_noting(Inputs(spark, folder).bundle(columns=False), status=rule.status()))
-    return filled.rows.selectExpr(*ROW_KEY, f"cells['{SYSTEM_ID}'].text AS system_id", "status")
+    bundle = Inputs(spark, folder).bundle(columns=False)
+    _, filled = rules.BackfillSystemId().apply(bundle)
+    kept = bundle.values.where(f"column_name = '{SYSTEM_ID}'").selectExpr(*ROW_KEY, "text", "'kept' AS origin")
+    rows = bundle.rows.join(kept.union(filled.selectExpr(*ROW_KEY, "text", "'filled'")), ROW_KEY, "left")
+    tables = bundle.tables.selectExpr(*TABLE_KEY, f"array_contains(columns, '{SYSTEM_ID}') AS has_column")
+    return lookup(rows, tables, TABLE_KEY).selectExpr(
+        *ROW_KEY, "text AS system_id", "coalesce(origin, if(has_column, 'still_null', 'no_column')) AS status"
+    )
 
 
 def complete_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The id pairs of the submitted lookups, once identity rows are appended for the referenced ids they lack."""
     rule = rules.CompleteLookupKeys()
-    completed = rule(Inputs(spark, folder).bundle())
-    ids = lookup(completed.ids.where(completed.catalog.is_lookup()), rule.tables(completed), TABLE_KEY, "left_semi")
-    return ids.selectExpr(
+    bundle = rule(Inputs(spark, folder).bundle())
+    rows = lookup(bundle.rows.where(bundle.catalog.is_lookup()), rule.tables(bundle), TABLE_KEY, "left_semi")
+    return rows.selectExpr(
         *TABLE_KEY, "row_no IS NULL AS added", "coalesce(row_no, system_id) AS row_key", "system_id", "public_id"
     )
 
@@ -81,26 +83,22 @@ def type_null_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_ignored_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The values that are left once the audit and uuid columns are dropped."""
-    kept = rules.DropColumns()(Inputs(spark, folder).bundle(columns=False))
-    return kept.values.selectExpr(*ROW_KEY, "column_name", "text AS value")
+    bundle = rules.DropColumns()(Inputs(spark, folder).bundle(columns=False))
+    return bundle.values.selectExpr(*VALUE_KEY, "text AS value")
 
 
 def prune_unchanged_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """The values that are left in the lookups once those without new rows are reduced to their ids."""
-    rows = rules.PruneUnchangedLookups().lookup_rows(Inputs(spark, folder).lookup_bundle())
-    return rows.selectExpr(*ROW_KEY, "inline(map_entries(cells))", "pruned").selectExpr(
-        *ROW_KEY, "key AS column_name", "value.text AS value", "pruned"
-    )
+    bundle = rules.PruneUnchangedLookups()(Inputs(spark, folder).lookup_bundle())
+    tables = aggregate(bundle.rows, TABLE_KEY, pruned="bool_and(has_key)")
+    return lookup(bundle.values, tables, TABLE_KEY).selectExpr(*VALUE_KEY, "text AS value", "pruned")
 
 
 def provisional_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The id pairs of the keyed lookups, once new rows have the negative of their system id as public id."""
-    bundle, rule = Inputs(spark, folder).lookup_bundle(), rules.AssignProvisionalIds()
-    rows = rule(_noting(bundle, provisional=rule.applies(bundle))).rows
-    keyed = rows.where(f"array_contains(columns, {bundle.catalog.pk_name()})")
-    return keyed.select(*ROW_KEY, "system_id", "public_id", "provisional")
-
-
-def _noting(bundle: Bundle, **facts: str) -> Bundle:
-    """Note facts about each row before a rule changes it. Rules pass such columns through."""
-    return replace(bundle, rows=define(bundle.rows, **facts))
+    rule = rules.AssignProvisionalIds()
+    bundle, assigned = rule.apply(Inputs(spark, folder).lookup_bundle())
+    rows = lookup(bundle.rows, rule.tables(bundle), TABLE_KEY, "left_semi")
+    return rows.join(assigned.select(*ROW_KEY, "text"), ROW_KEY, "left").selectExpr(
+        *ROW_KEY, "system_id", "public_id", "text IS NOT NULL AS provisional"
+    )

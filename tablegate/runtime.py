@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # An import compiles a projection per entity table, which is more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans carry the catalog as constants, and are rendered as text again after every adaptive stage.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.maxPlanStringLength": "65536",
 }
 
 
@@ -37,9 +40,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents."""
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Create an output folder. One that exists is refused, so that old files are neither lost nor mixed with new."""
     file_system, location = _hadoop_path(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"The folder {path} exists already.")
     file_system.mkdirs(location)
 
 
@@ -71,6 +76,11 @@ def materialize(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """What Catalyst expects a frame's size to be, without running anything."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

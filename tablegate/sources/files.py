@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tablegate.functions.sql import literal
 from tablegate.operators.frames import define
-from tablegate.runtime import make_folder, path_exists, qualified_path
+from tablegate.runtime import qualified_path
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PREFIX = r"\A(-?[0-9]+)~(?:(-?[0-9]+)~)?(?:([0-9]{8}T[0-9]{6,12})~)?"
@@ -29,9 +29,15 @@ _TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 
 
 def upload_name(submission_id: str, file_name: str, document_id: str = "NULL", sent_at: str | None = None) -> str:
-    """SQL for the name under which a file is put into an upload folder."""
+    """SQL for the name under which a file is put into an upload folder. A file name that is too long is hashed."""
     time = "NULL" if sent_at is None else f"date_format({sent_at}, {literal(_TIME_FORMAT)})"
-    return f"concat_ws('~', {submission_id}, {document_id}, {time}, {safe_name(file_name)})"
+    stored = f"if({is_too_long(file_name)}, md5({file_name}), {safe_name(file_name)})"
+    return f"concat_ws('~', {submission_id}, {document_id}, {time}, {stored})"
+
+
+def is_too_long(file_name: str) -> str:
+    """SQL that is true if a file name, with two ids and a time before it, could exceed the usual 255 bytes."""
+    return f"length({safe_name(file_name)}) > 190"
 
 
 def safe_name(name: str) -> str:
@@ -66,17 +72,13 @@ def accept_late_files(reader: DataStreamReader) -> DataStreamReader:
     return reader.option("maxFileAge", "36500d")
 
 
-def write_files(files: DataFrame, folder: str, exist_ok: bool = False) -> None:
-    """Write each row's ``content`` to the file ``name`` under a folder, by default a new one, from the executors.
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` to the file ``name`` under a folder, from the executors.
 
     Spark's own writers choose the file names themselves. Here a file appears whole or not at all, under a name
     that depends only on the data, so a task that is run again just puts the same files in place again.
     """
-    spark = files.sparkSession
-    if not exist_ok and path_exists(spark, folder):
-        raise FileExistsError(f"The folder {folder} exists already.")
-    make_folder(spark, folder)
-    uri = qualified_path(spark, folder).replace("s3a://", "s3://", 1)
+    uri = qualified_path(files.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
