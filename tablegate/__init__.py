@@ -5,6 +5,7 @@ from tablegate.catalog import Catalog
 from tablegate.functions.wire import ExchangeFormat
 from tablegate.operators.checks import validate
 from tablegate.operators.repair import repair
+from tablegate.operators.wide import tables_as_cells, typed_table
 from tablegate.plans.checking import Policy, ValidationError
 from tablegate.plans.explode import explode_submissions
 from tablegate.plans.imports import ImportOptions, import_cells, import_documents, import_workbooks, resume_import
@@ -36,5 +37,7 @@ __all__ = [
     "remove",
     "repair",
     "resume_import",
+    "tables_as_cells",
+    "typed_table",
     "validate",
 ]

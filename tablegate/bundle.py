@@ -67,8 +67,9 @@ class Bundle:
         )
         headers = aggregate(cells, COLUMN_KEY, col_no="min(col_no)")
         in_order = "sort_array(collect_list(struct(col_no, column_name))).column_name"
+        tables = aggregate(headers, TABLE_KEY, columns=in_order)
         data = _described(cells.where("row_no > 1"), catalog)
-        return cls(catalog, aggregate(headers, TABLE_KEY, columns=in_order), _rows(data), data.where("text IS NOT NULL"))
+        return cls(catalog, tables, _rows(data), data.where("text IS NOT NULL"))
 
     def with_values(self, values: DataFrame) -> Bundle:
         """Replace the values by ``submission_id, table_name, row_no, column_name, text, kind``.
@@ -121,7 +122,6 @@ class Bundle:
 
 def _described(cells: DataFrame, catalog: Catalog) -> DataFrame:
     # Testing the name alone first settles most cells with one hash lookup, and can be pushed into a scan.
-    foreign_keys = sorted({key.column_name for table in catalog.tables for key in table.foreign_keys})
     keys = sorted({table.pk_name for table in catalog.tables} - {None})
     is_foreign_key = f"array_contains({catalog.column_names(lambda column: column.is_fk)}, column_name)"
     return cells.selectExpr(
@@ -130,7 +130,7 @@ def _described(cells: DataFrame, catalog: Catalog) -> DataFrame:
         "kind",
         f"{as_id('text')} AS id",
         f"{catalog.is_lookup()} AS in_lookup",
-        f"{one_of('column_name', foreign_keys)} AND {is_foreign_key} AS is_fk",
+        f"{catalog.is_named_like(lambda column: column.is_fk)} AND {is_foreign_key} AS is_fk",
         f"{one_of('column_name', keys)} AND column_name <=> {catalog.pk_name()} AS is_key",
     )
 

@@ -120,13 +120,18 @@ class Catalog:
         """The tables that have a foreign key to this one."""
         return [table for table in self.tables if any(key.fk_table_name == table_name for key in table.foreign_keys)]
 
+    def ignores(self, column: ColumnSpec) -> bool:
+        """Whether an ignore pattern matches a column."""
+        return any(fnmatchcase(column.column_name, pattern) for pattern in self.ignore)
+
     def active_columns(self, table: TableSpec) -> list[ColumnSpec]:
-        """The columns of a table that no ignore pattern matches."""
-        return [
-            column
-            for column in table.columns
-            if not any(fnmatchcase(column.column_name, pattern) for pattern in self.ignore)
-        ]
+        """The columns of a table that are not ignored."""
+        return [column for column in table.columns if not self.ignores(column)]
+
+    def data_columns(self, table: TableSpec) -> list[str]:
+        """The names of a table's active columns that are neither its key nor foreign keys."""
+        keyless = (column for column in self.active_columns(table) if not (column.is_pk or column.is_fk))
+        return [column.column_name for column in keyless]
 
     def per_table(self, fact: Callable[[TableSpec], object], data_type: str, table: str = "table_name") -> str:
         """SQL for any fact about the table that the ``table`` expression names."""
@@ -141,6 +146,11 @@ class Catalog:
         """SQL for the name that a table goes by in XML and in staging."""
         return self.per_table(lambda spec: spec.java_class, "string", table)
 
+    def table_of_class(self) -> str:
+        """SQL for the name of the table that ``class_name`` stands for; null for a class outside the catalog."""
+        names = {spec.java_class: spec.table_name for spec in self.tables}
+        return f"{constant(names, 'map<string, string>')}[class_name]"
+
     def table_no(self, table: str = "table_name") -> str:
         """SQL for a table's rank by name, from 1."""
         ranks = {spec.table_name: rank for rank, spec in enumerate(self.tables, start=1)}
@@ -154,6 +164,15 @@ class Catalog:
         """SQL for the names of the table's catalog columns, as an array."""
         return self.per_table(lambda spec: [c.column_name for c in spec.columns if wanted(c)], "array<string>")
 
+    def is_named_like(self, wanted: Callable[[ColumnSpec], bool]) -> str:
+        """SQL that is true if some table has a wanted column of this name: a cheap test that a scan can apply."""
+        names = {column.column_name for spec in self.tables for column in spec.columns if wanted(column)}
+        return one_of("column_name", sorted(names))
+
+    def active_column_names(self) -> str:
+        """SQL for the names of the table's catalog columns that are not ignored, as an array."""
+        return self.per_table(lambda spec: [c.column_name for c in self.active_columns(spec)], "array<string>")
+
     def column_facts(self, *names: str) -> str:
         """SQL for a struct of these :class:`ColumnSpec` fields; null for a column outside the catalog."""
         shape = ", ".join(f"{name}: {_COLUMN_FACTS[name]}" for name in names)

@@ -80,7 +80,8 @@ def _remove(spark: SparkSession, arguments: Namespace) -> int:
 
 def _load_csv(spark: SparkSession, arguments: Namespace) -> int:
     """Load delimited files into a plain table with inferred types."""
-    source = DelimitedSource(arguments.path, arguments.delimiter, Quoting[arguments.quoting.upper()], arguments.multiline)
+    quoting = Quoting[arguments.quoting.upper()]
+    source = DelimitedSource(arguments.path, arguments.delimiter, quoting, arguments.multiline)
     table = load_table(spark, [source], arguments.warehouse, arguments.table, arguments.overwrite)
     describe_table(table).show(len(table.columns), truncate=False)
     return 0

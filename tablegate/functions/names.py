@@ -5,18 +5,32 @@ from __future__ import annotations
 import fnmatch
 import re
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from tablegate.functions.sql import literal
 
 
+def lower_case(text: str, like: str | None = None) -> str:
+    """``lower``, with a shortcut for ASCII text, or text made ``like`` ASCII text.
+
+    The first call of Spark's own function spends seconds on Unicode tables in each JVM, and names rarely need them.
+    """
+    return f"if({_is_ascii(like or text)}, translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), lower({text}))"
+
+
+def upper_case(text: str) -> str:
+    """``upper``, with the shortcut of :func:`lower_case`."""
+    return f"if({_is_ascii(text)}, translate({text}, '{ascii_lowercase}', '{ascii_uppercase}'), upper({text}))"
+
+
 def underscored(name: str) -> str:
     """``PhysicalSamples`` as ``physical_samples``."""
-    return f"lower(regexp_replace({name}, '(?!^)([A-Z])', '_$1'))"
+    return lower_case(f"regexp_replace({name}, '(?!^)([A-Z])', '_$1')", like=name)
 
 
 def pascal_case(name: str) -> str:
     """``physical_samples`` as ``PhysicalSamples``."""
-    capitalised = "concat(upper(left(word, 1)), lower(substring(word, 2)))"
+    capitalised = f"concat({upper_case('left(word, 1)')}, {lower_case('substring(word, 2)')})"
     return f"array_join(transform(split({name}, '_'), word -> {capitalised}), '')"
 
 
@@ -31,6 +45,10 @@ def matches_any(name: str, patterns: Iterable[str]) -> str:
     return "(" + " OR ".join(["false", *(_matches(name, pattern) for pattern in patterns)]) + ")"
 
 
+def _is_ascii(text: str) -> str:
+    return f"length({text}) = octet_length({text})"
+
+
 def _matches(name: str, pattern: str) -> str:
     if plain := re.fullmatch(r"(\*?)([^*?\[]*)(\*?)", pattern):
         test = {("", ""): "equal_null", ("", "*"): "startswith", ("*", ""): "endswith", ("*", "*"): "contains"}

@@ -10,10 +10,12 @@ from tablegate.functions.sql import literal
 
 NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+(?:\.0+)?\z"
+BOOLEAN = r"\A(?i:true|false)\z"
 DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # The catalog's integer types, each with its largest value.
 INTEGER_LIMITS = {"smallint": 2**15 - 1, "integer": 2**31 - 1, "bigint": 2**63 - 1}
+NUMBER_TYPES = (*INTEGER_LIMITS, "numeric")
 # The catalog's types that hold a point in time.
 TIME_TYPES = ("date", "timestamp without time zone", "timestamp with time zone")
 
@@ -66,7 +68,7 @@ def overflows_decimal(text: str, precision: str, scale: str) -> str:
 
 def as_boolean(text: str) -> str:
     """The value of ``true`` or ``false`` in any case."""
-    return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"CASE WHEN {text} RLIKE {literal(BOOLEAN)} THEN length({text}) = length('true') END"
 
 
 def as_time(text: str, spark_type: str = "timestamp_ntz") -> str:

@@ -170,7 +170,7 @@ REQUIRED_VALUES = (
 
 # For closed vocabularies. Not one of the standard checks.
 NO_NEW_LOOKUPS = (
-    Check("lookup_key_absent", ERROR, "is_lookup AND is_key AND NOT present", "'Lookup lacks its key column'", "n_rows"),
+    Check("lookup_key_absent", ERROR, "is_lookup AND is_key AND NOT present", "'Lookup has no key column'", "n_rows"),
     Check(
         "new_lookup_rows",
         ERROR,
@@ -219,12 +219,26 @@ def validate(
 
     A submission passes unless it has an error. ``ignore`` replaces the catalog's patterns of exempt columns.
     """
-    reports = [run_checks(bundle, [check for check in checks if isinstance(check, Check)], ignore)]
-    reports += [check(bundle) for check in checks if not isinstance(check, Check)]
-    findings = aggregate(union_all(map(_as_findings, reports)), FINDING_KEY, message="min(message)")
+    conditions = list(dict.fromkeys(check for check in checks if isinstance(check, Check)))
+    reports = [check(bundle) for check in checks if not isinstance(check, Check)]
+    findings = union_all(map(_as_findings, [run_checks(bundle, conditions, ignore), *reports]))
+    may_repeat = reports or len({(check.code, check.severity) for check in conditions}) < len(conditions)
+    if may_repeat:
+        findings = aggregate(findings, FINDING_KEY, message="min(message)")
     return define(findings, passed=f"bool_and(severity != '{ERROR}') OVER (PARTITION BY submission_id)")
 
 
+def summarize_findings(findings: DataFrame) -> DataFrame:
+    """Per distinct finding: ``n_submissions`` that have it, and ``n_blocked`` for which it is the only error."""
+    n_errors = f"count_if(severity = '{ERROR}') OVER (PARTITION BY submission_id)"
+    return aggregate(
+        define(findings, n_errors=n_errors),
+        FINDING_KEY[1:],
+        n_submissions="count(*)",
+        n_blocked=f"count_if(severity = '{ERROR}' AND n_errors = 1)",
+    )
+
+
 def _as_findings(report: DataFrame) -> DataFrame:
     defaults = {"column_name": "''", "message": "replace(code, '_', ' ')"}
     complete = define(report, **{name: sql for name, sql in defaults.items() if name not in report.columns})

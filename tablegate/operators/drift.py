@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tablegate.functions.names import camel_case, pascal_case
+from tablegate.functions.names import camel_case, lower_case, pascal_case
 from tablegate.functions.sql import constant, one_of
 
 # The wire type of each database type.
@@ -41,7 +41,7 @@ def catalog_drift(live: DataFrame, declared: DataFrame, skip: Sequence[str] = UN
     return (
         derived.alias("live")
         .join(declared.alias("declared"), ["table_name", "column_name"])
-        .where("lower(declared.class_name) != lower(live_class)")
+        .where(f"{lower_case('declared.class_name')} != {lower_case('live_class')}")
         .where(f"NOT {constant(ACCEPTED_SPELLINGS, 'map<string, string>')}[declared.class_name] <=> live_class")
         .selectExpr(
             "table_name",

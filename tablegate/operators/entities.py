@@ -12,7 +12,7 @@ from tablegate.functions.names import underscored
 from tablegate.functions.sql import constant, identifier, literal, one_of
 from tablegate.functions.values import as_type
 from tablegate.functions.wire import DEFAULT_FORMAT, TRAILER_NAME, ExchangeFormat, has_content
-from tablegate.operators.frames import aggregate, define
+from tablegate.operators.frames import aggregate
 from tablegate.operators.staging import VALUE_ORDER
 
 # Lists the columns of an entity row whose staged text could not be given the catalog's type.
@@ -108,12 +108,13 @@ def pivot_entities(values: DataFrame, table: TableSpec, wire: ExchangeFormat = D
 
 def uncatalogued_fields(values: DataFrame, catalog: Catalog) -> DataFrame:
     """``table_name, column_name`` of the staged fields that their catalog table has no column for."""
-    table_names = {table.java_class: table.table_name for table in catalog.tables}
     tags = catalog.per_table(lambda table: [column.xml_column_name for column in table.columns], "array<string>")
     return (
-        values.where(f"system_id IS NOT NULL AND {one_of('class_name', table_names)}")
-        .selectExpr(f"{constant(table_names, 'map<string, string>')}[class_name] AS table_name", "column_name AS tag")
-        .where(f"tag != '{TRAILER_NAME}' AND NOT array_contains({tags}, tag)")
+        values.where("system_id IS NOT NULL")
+        .select("class_name", "column_name")
+        .distinct()
+        .selectExpr(f"{catalog.table_of_class()} AS table_name", "column_name AS tag")
+        .where(f"NOT array_contains({tags}, tag)")
         .selectExpr("table_name", f"{underscored('tag')} AS column_name")
         .where(f"column_name != {underscored(literal(TRAILER_NAME))}")
         .where(f"NOT array_contains({catalog.column_names()}, column_name)")

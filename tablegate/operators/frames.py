@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tablegate.functions.sql import constant
 from tablegate.runtime import estimated_bytes, materialize
 
 # By default Spark gives a task no less than this much of a file.
@@ -32,6 +33,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows that Catalyst knows to be empty, so that it drops the joins and unions with it."""
+    return spark.sql(f"SELECT blank.* FROM (SELECT {constant({}, schema)} AS blank) WHERE false")
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect schema-sized facts, and fail rather than cut them short if there are more than expected."""
     rows = frame.limit(limit + 1).collect()

@@ -113,7 +113,7 @@ def unknown_public_keys(bundle: Bundle, target_rows: DataFrame) -> DataFrame:
 def foreign_key_coverage(bundle: Bundle) -> DataFrame:
     """Each foreign key of each submitted table, and whether its column and its parent table came along."""
     catalog = bundle.catalog
-    n_referencing = catalog.per_table(lambda table: len(catalog.referencing(table.table_name)), "bigint", "parent_table")
+    n_referencing = catalog.per_table(lambda spec: len(catalog.referencing(spec.table_name)), "bigint", "parent_table")
     return (
         with_submitted_tables(bundle.tables)
         .selectExpr("*", f"inline({catalog.foreign_keys()})")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tablegate.bundle import COLUMN_KEY, ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import one_of
-from tablegate.functions.values import INTEGER_LIMITS, fits_integer_type, is_number, is_whole
+from tablegate.functions.values import INTEGER_LIMITS, NUMBER_TYPES, fits_integer_type, is_number, is_whole
 from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.operators.keys import with_submitted_tables
 
@@ -109,7 +109,7 @@ def typed_values(bundle: Bundle) -> DataFrame:
         values,
         number_problem=f"""CASE
             WHEN id BETWEEN 0 AND {min(INTEGER_LIMITS.values())} THEN NULL
-            WHEN NOT coalesce({one_of("data_type", ["numeric", *INTEGER_LIMITS])}, false) THEN NULL
+            WHEN NOT coalesce({one_of("data_type", NUMBER_TYPES)}, false) THEN NULL
             WHEN id IS NULL AND NOT {is_number("text")} THEN 'not_numeric'
             WHEN data_type != 'numeric' AND NOT {fits_integer_type("id", "data_type")} THEN 'not_integer' END""",
     )
@@ -117,9 +117,8 @@ def typed_values(bundle: Bundle) -> DataFrame:
 
 def cast_integers(bundle: Bundle) -> DataFrame:
     """Each value of an integer column with its exact ``int_value``, or a ``status`` that says why it has none."""
-    catalog = bundle.catalog
-    names = {c.column_name for table in catalog.tables for c in table.columns if c.data_type in INTEGER_LIMITS}
-    values = typed_values(bundle).where(one_of("column_name", sorted(names))).where(one_of("data_type", INTEGER_LIMITS))
+    may_be_integer = bundle.catalog.is_named_like(lambda column: column.data_type in INTEGER_LIMITS)
+    values = typed_values(bundle).where(f"{may_be_integer} AND {one_of('data_type', INTEGER_LIMITS)}")
     return define(values, fits=fits_integer_type("id", "data_type")).selectExpr(
         *ROW_KEY,
         "column_name",
@@ -141,10 +140,7 @@ def empty_columns(bundle: Bundle) -> DataFrame:
 
 def column_cardinality(bundle: Bundle) -> DataFrame:
     """Each catalog column over all submissions, with estimated distinct texts to tell vocabularies from free text."""
-    catalog = bundle.catalog
-    values = bundle.values.where(
-        f"array_contains({catalog.column_names()}, column_name) AND NOT {matches_any('column_name', catalog.ignore)}"
-    )
+    values = bundle.values.where(f"array_contains({bundle.catalog.active_column_names()}, column_name)")
     return aggregate(
         values,
         ["table_name", "column_name"],

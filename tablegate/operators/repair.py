@@ -1,7 +1,7 @@
 """Repair rules: fix the omissions that are common in hand-made workbooks before they are validated.
 
-The bulk of the values is stored once and from then on only projected and filtered. A rule that needs a join
-stores just what it adds or replaces, so the plan stays flat however long the chain is.
+The bulk of the values is stored once and from then on only projected and filtered. The joins touch only keys
+and lookups, and a rule whose additions later rules read again stores just those, which keeps the plan flat.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ class CompleteLookupKeys(Rule):
         catalog = bundle.catalog
         present = bundle.rows.where(catalog.is_lookup()).selectExpr(*TABLE_KEY, "system_id AS id").distinct()
         missing = referenced_ids(bundle, catalog.lookup_names).join(present, [*TABLE_KEY, "id"], "left_anti")
-        identities = materialize(lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi"))
+        identities = lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi")
         return bundle.with_identities(identities), identities
 
     def tables(self, bundle: Bundle) -> DataFrame:
@@ -172,7 +172,7 @@ class PruneUnchangedLookups(Rule):
     name = "prune_unchanged_lookups"
 
     def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
-        judged = materialize(self.judge(bundle))
+        judged = self._judge(bundle)
         tables = judged.selectExpr(
             *TABLE_KEY, f"if(unchanged, array_intersect(columns, {bundle.id_columns()}), columns) AS columns"
         )
@@ -182,7 +182,7 @@ class PruneUnchangedLookups(Rule):
         kept = lookup(bundle.values.where("in_lookup"), dropped, dropped.columns, "left_anti")
         return replace(bundle, tables=tables, values=bundle.values.where("NOT in_lookup").unionByName(kept)), dropped
 
-    def judge(self, bundle: Bundle) -> DataFrame:
+    def _judge(self, bundle: Bundle) -> DataFrame:
         """The tables, with ``unchanged`` set for the lookups that have a key in every row."""
         catalog = bundle.catalog
         keyless = bundle.rows.where(f"{catalog.is_lookup()} AND NOT has_key")

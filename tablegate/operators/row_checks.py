@@ -7,28 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablegate.bundle import COLUMN_KEY, ROW_KEY, TABLE_KEY, VALUE_KEY, Bundle
-from tablegate.catalog import Catalog
+from tablegate.catalog import Catalog, ColumnSpec
 from tablegate.functions.names import matches_any
-from tablegate.functions.sql import constant, one_of
-from tablegate.functions.values import TIME_TYPES, as_boolean, as_time, overflows_decimal
-from tablegate.operators.checks import ERROR, FINDING_KEY, SYSTEM_IDS, WARNING, run_checks
+from tablegate.functions.sql import constant, literal, one_of
+from tablegate.functions.values import NUMBER_TYPES, TIME_TYPES, as_boolean, as_time, overflows_decimal
+from tablegate.operators.checks import ERROR, FINDING_KEY, INFO, SYSTEM_IDS, WARNING, run_checks
 from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.operators.keys import PARENT_KEY, foreign_key_values
 from tablegate.operators.profile import profile_tables, repeated_system_ids, typed_values
+from tablegate.runtime import materialize
 
 # Findings quote their offenders up to this many characters.
 SAMPLE_CHARS = 200
 
+_SMALL = r"\A[0-9]{1,4}\z"
+
 
 def bad_numbers(bundle: Bundle) -> DataFrame:
     """Number columns with values that are no numbers or fit no integer type, with a sample of ``offenders``."""
     keys = [*COLUMN_KEY, "code"]
-    offending = (
-        typed_values(bundle)
-        .where(f"number_problem IS NOT NULL AND NOT {matches_any('column_name', bundle.catalog.ignore)}")
-        .selectExpr(*COLUMN_KEY, "number_problem AS code", "text AS offender")
-    )
-    counted = aggregate(offending, [*keys, "offender"], n_rows="count(*)")
+    catalog = bundle.catalog
+    numeric = catalog.is_named_like(lambda column: column.data_type in NUMBER_TYPES and not catalog.ignores(column))
+    # Short runs of digits fit any number type, and one cheap test keeps them away from the full diagnosis.
+    suspects = typed_values(bundle).where(f"{numeric} AND NOT text RLIKE {literal(_SMALL)}")
+    diagnosed = suspects.selectExpr(*COLUMN_KEY, "explode(array(number_problem)) AS code", "text AS offender")
+    counted = materialize(aggregate(diagnosed.where("code IS NOT NULL"), [*keys, "offender"], n_rows="count(*)"))
     totals = aggregate(counted, keys, n_rows="sum(n_rows)")
     return totals.join(_sample(counted, keys), keys).selectExpr(*keys, f"'{ERROR}' AS severity", "n_rows", "offenders")
 
@@ -61,21 +64,22 @@ def orphan_keys(bundle: Bundle) -> DataFrame:
         n_keys="count(key_id)",
     )
     children = profile_tables(bundle).where(f"NOT ({catalog.is_lookup()} AND n_without_key = 0)")
+    findings = define(orphans, code="'orphan_keys'", severity=f"'{WARNING}'")
     return (
-        orphans.join(children.select(*TABLE_KEY, "submitted_tables"), TABLE_KEY)
+        findings.join(children.select(*TABLE_KEY, "submitted_tables"), TABLE_KEY)
         .where("array_contains(submitted_tables, parent_table)")
-        .selectExpr(*COLUMN_KEY, "'orphan_keys' AS code", f"'{WARNING}' AS severity", "parent_table", "n_rows", "n_keys")
+        .select(*FINDING_KEY, "parent_table", "n_rows", "n_keys")
     )
 
 
 def values_over_limits(bundle: Bundle) -> DataFrame:
     """Values of rows without a public id that are too long, overflow their decimal, or are no date or boolean."""
     catalog = bundle.catalog
-    values = bundle.values.where(f"NOT {matches_any('column_name', catalog.ignore)}")
+    limited = catalog.is_named_like(lambda column: _has_limit(column) and not catalog.ignores(column))
     facts = catalog.column_facts("data_type", "numeric_precision", "numeric_scale", "character_maximum_length")
     overflows = overflows_decimal("text", "spec.numeric_precision", "spec.numeric_scale")
     coded = define(
-        define(values, spec=facts),
+        define(bundle.values.where(limited), spec=facts),
         code=f"""explode(array(
             CASE WHEN length(text) > spec.character_maximum_length THEN 'too_long' END,
             CASE
@@ -100,6 +104,15 @@ def unknown_existing_ids(bundle: Bundle, target_rows: DataFrame) -> DataFrame:
     return lookup(claims, target_rows, ["table_name", "public_id"], "left_anti").select(claims.columns)
 
 
+def discarded_values(bundle: Bundle) -> DataFrame:
+    """Values in rows that have a public id. Only the ids of such rows are exported, so edits to them are lost."""
+    catalog = bundle.catalog
+    values = bundle.values.where(f"NOT is_key AND array_contains({catalog.active_column_names()}, column_name)")
+    lost = lookup(values, bundle.values.where("is_key AND id IS NOT NULL"), ROW_KEY, "left_semi")
+    coded = define(lost, code="'discarded_values'", severity=f"'{INFO}'")
+    return aggregate(coded, FINDING_KEY, n_rows="count(*)", first_row_no="min(row_no)")
+
+
 def absent_tables(sheet_cells: DataFrame, catalog: Catalog, required: Sequence[str]) -> DataFrame:
     """The required tables that a submission lacks. It reads cells, so as to see submissions with no known sheet."""
     sheets = {table.excel_sheet: table.table_name for table in catalog.select(required)}
@@ -132,6 +145,10 @@ def misnamed_tables(sheet_cells: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def _has_limit(column: ColumnSpec) -> bool:
+    return column.character_maximum_length is not None or column.data_type in ("numeric", "boolean", *TIME_TYPES)
+
+
 def _sample(offenders: DataFrame, keys: list[str]) -> DataFrame:
     """The start of each group's sorted list of distinct offenders.
 
@@ -140,4 +157,5 @@ def _sample(offenders: DataFrame, keys: list[str]) -> DataFrame:
     """
     ranked = define(offenders, rank=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY offender)")
     listed = "array_join(CAST(sort_array(collect_list(offender)) AS array<string>), ' ')"
-    return aggregate(ranked.where(f"rank <= {SAMPLE_CHARS // 2 + 1}"), keys, offenders=f"left({listed}, {SAMPLE_CHARS})")
+    visible = ranked.where(f"rank <= {SAMPLE_CHARS // 2 + 1}")
+    return aggregate(visible, keys, offenders=f"left({listed}, {SAMPLE_CHARS})")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tablegate.bundle import COLUMN_KEY, SYSTEM_ID, Bundle
-from tablegate.catalog import Catalog, TableSpec
+from tablegate.catalog import Catalog
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import literal, one_of
 from tablegate.functions.values import DATE_TEXT, as_type
@@ -24,7 +24,7 @@ _PATTERNS = (DATE_TEXT, r"\A\p{Lu}", r"\p{Lu}\p{Lu}", r"\p{Ll}", "[0-9]", "-", "
 
 def candidates(catalog: Catalog) -> str:
     """SQL for the columns of a table that can be suggested: those that hold data rather than keys."""
-    return catalog.per_table(lambda table: _candidate_names(catalog, table), "array<string>")
+    return catalog.per_table(catalog.data_columns, "array<string>")
 
 
 def column_traits(bundle: Bundle) -> DataFrame:
@@ -33,7 +33,7 @@ def column_traits(bundle: Bundle) -> DataFrame:
     It covers the columns that are named as a candidate, and those outside the catalog, of tables with a choice.
     """
     catalog = bundle.catalog
-    with_choice = [table.table_name for table in catalog.tables if len(_candidate_names(catalog, table)) > 1]
+    with_choice = [table.table_name for table in catalog.tables if len(catalog.data_columns(table)) > 1]
     unknown = f"""NOT array_contains({catalog.column_names()}, column_name) AND column_name != '{SYSTEM_ID}'
         AND NOT {matches_any("column_name", catalog.ignore)}"""
     values = define(
@@ -84,7 +84,3 @@ def suggest(traits: DataFrame, model: DataFrame, catalog: Catalog) -> DataFrame:
         "array_max(options).name AS suggestion",
         "array_max(options.odds) / aggregate(options.odds, 0D, (total, odds) -> total + odds) AS confidence",
     )
-
-
-def _candidate_names(catalog: Catalog, table: TableSpec) -> list[str]:
-    return [column.column_name for column in catalog.active_columns(table) if not (column.is_pk or column.is_fk)]

@@ -27,7 +27,13 @@ MEASUREMENTS = {
     "ceramics": "ceramic_count",
     "dendro": "dendro_count",
 }
-COUNTS = ("dataset_count", "analysis_count", "sample_count", *(link[-1] for link in PLACE_LINKS), *MEASUREMENTS.values())
+COUNTS = (
+    "dataset_count",
+    "analysis_count",
+    "sample_count",
+    *(link[-1] for link in PLACE_LINKS),
+    *MEASUREMENTS.values(),
+)
 
 
 def category_summary(rows: DataFrame, lookups: DataFrame, approximate: bool = False) -> DataFrame:

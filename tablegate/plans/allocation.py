@@ -52,7 +52,8 @@ def allocate_ids(store: Store, catalog: Catalog, cells: DataFrame, target_rows:
 
 def _insert_rows(store: Store, table: TableSpec, allocations: DataFrame) -> None:
     typed = {c.column_name: as_type(f"attributes[{literal(c.column_name)}]", c.spark_type) for c in table.columns}
-    typed |= {table.pk_name: "public_id", "submission_id": "submission_id", "allocation": "struct(table_name, public_id)"}
+    typed[table.pk_name] = "public_id"
+    typed |= {"submission_id": "submission_id", "allocation": "struct(table_name, public_id)"}
     rows = allocations.where(f"table_name = {literal(table.table_name)}")
     rows = define(rows, attributes="from_json(row_json, 'map<string, string>')")
     store.lookup_table(table).append(rows.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in typed.items())))

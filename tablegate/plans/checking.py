@@ -54,9 +54,7 @@ class Checked:
 def load_workbooks(store: Store, catalog: Catalog, uploads: DataFrame) -> Workbooks:
     """Decode workbooks, quarantine the unreadable ones, and list the sheets that were ignored."""
     books = decode_workbooks(uploads, catalog)
-    unreadable = define(
-        books.files.where("error IS NOT NULL"), document_id="xxhash64(file_name, content)", part="1", status="'unreadable'"
-    )
+    unreadable = define(books.unreadable, document_id="xxhash64(file_name, content)", part="1", status="'unreadable'")
     ignored = define(books.files, sheet_name="explode(ignored_sheets)")
     concurrently(
         store.spark,
@@ -71,8 +69,7 @@ def load_workbooks(store: Store, catalog: Catalog, uploads: DataFrame) -> Workbo
 def check_workbooks(store: Store, catalog: Catalog, uploads: DataFrame, policy: Policy = Policy()) -> Checked:
     """Check uploaded workbooks. An unreadable file gets a single finding that says so."""
     books = load_workbooks(store, catalog, uploads)
-    files = books.files.select("submission_id", "file_name", "sent_at", "error")
-    return _check(store, Bundle.from_cells(books.cells, catalog), files, policy)
+    return _check(store, Bundle.from_cells(books.cells, catalog), books.files.drop("ignored_sheets"), policy)
 
 
 def check_cells(store: Store, catalog: Catalog, sheet_cells: DataFrame, policy: Policy = Policy()) -> Checked:
@@ -82,9 +79,10 @@ def check_cells(store: Store, catalog: Catalog, sheet_cells: DataFrame, policy:
 
 
 def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Checked:
-    repaired = repair(bundle, policy.rules).stored()
+    first_steps = [lambda: repair(bundle, policy.rules).stored(), lambda: Batch.of(files)]
+    repaired, batch = concurrently(store.spark, first_steps)
     findings = materialize(validate(repaired, policy.checks, policy.ignore).drop("passed"))
-    unreadable = files.where("error IS NOT NULL").selectExpr(
+    unreadable = batch.submissions.where("error IS NOT NULL").selectExpr(
         "submission_id",
         "'' AS table_name",
         "'' AS column_name",
@@ -92,22 +90,22 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
         f"'{ERROR}' AS severity",
         "concat('The file cannot be read as xlsx. ', error) AS message",
     )
-    counts = {f"n_{severity}s": f"count_if(severity = '{severity}')" for severity in (ERROR, WARNING, INFO)}
-
-    def judge() -> Batch:
-        verdicts = Batch.of(
-            define(
-                files.join(aggregate(findings, ["submission_id"], **counts), "submission_id", "left"),
-                verdict="CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN n_errors > 0 THEN 'failed' ELSE 'passed' END",
-                **{name: f"coalesce({name}, 0)" for name in counts},
-            )
-        )
-        store.verdicts.replace(verdicts, verdicts.submissions)
-        return verdicts
-
-    verdicts, _ = concurrently(
-        store.spark, [judge, lambda: store.findings.replace(Batch(files), findings.unionByName(unreadable))]
-    )
+    judged = _judge(batch.submissions, findings)
+    writes = [
+        lambda: Batch.of(judged),
+        lambda: store.verdicts.replace(batch, judged),
+        lambda: store.findings.replace(batch, findings.unionByName(unreadable)),
+    ]
+    verdicts = concurrently(store.spark, writes)[0]
     if policy.fail_on_errors and (n_failed := verdicts.where("verdict != 'passed'").submissions.count()):
         raise ValidationError(f"{n_failed} submission(s) did not pass; the findings are in {store.findings.path}.")
     return Checked(verdicts, repaired)
+
+
+def _judge(files: DataFrame, findings: DataFrame) -> DataFrame:
+    counts = {f"n_{severity}s": f"count_if(severity = '{severity}')" for severity in (ERROR, WARNING, INFO)}
+    return define(
+        files.join(aggregate(findings, ["submission_id"], **counts), "submission_id", "left"),
+        verdict="CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN n_errors > 0 THEN 'failed' ELSE 'passed' END",
+        **{name: f"coalesce({name}, 0)" for name in counts},
+    )

@@ -16,6 +16,14 @@ from tablegate.store import Batch, Store
 # The states of a submission: registered, and completely stored and waiting for review.
 NEW, PENDING = 1, 2
 _STATUS_TEXT = f"CASE state_id WHEN {NEW} THEN 'New' WHEN {PENDING} THEN 'Pending' END"
+# The header columns that a register event sets, each with its field in the event.
+_REGISTERED_FIELDS = {
+    "submission_name": "submission_name",
+    "source_name": "source_name",
+    "data_types": "data_types",
+    "upload_user_id": "user_id",
+    "upload_date": "happened_at",
+}
 
 
 @dataclass(frozen=True)
@@ -57,32 +65,11 @@ def record_events(store: Store, events: DataFrame) -> None:
     mentioned = Batch.of(events.select("submission_id").distinct())
     store.events.insert_new(events.dropDuplicates(["event_id"]), ["event_id"], mentioned)
     folded = materialize(fold_events(store.events.read(mentioned)))
-
-    from_registration = {
-        "submission_name": "submission_name",
-        "source_name": "source_name",
-        "data_types": "data_types",
-        "upload_user_id": "user_id",
-        "upload_date": "happened_at",
-    }
-    joined = folded.join(store.headers.read(mentioned), "submission_id", "left")
-    headers = define(
-        joined.where("registration IS NOT NULL OR state_id IS NOT NULL"),
-        **{name: f"if(registration IS NULL, {name}, registration.{field})" for name, field in from_registration.items()},
-        claim_user_id="claim.user_id",
-        claim_date_time="claim.happened_at",
-    )
-    headers = _in_state(headers, f"if(pending, {PENDING}, coalesce(state_id, {NEW}))")
-    activity = define(
-        folded,
-        submission_name="registration.submission_name",
-        registered_at="registration.happened_at",
-        state_id=f"CASE WHEN registration IS NOT NULL THEN if(pending, {PENDING}, {NEW}) END",
-    )
-    concurrently(
-        store.spark,
-        [lambda: store.headers.update(mentioned, headers), lambda: store.activity.update(mentioned, activity)],
-    )
+    updates = [
+        lambda: store.headers.update(mentioned, _headers(folded, store.headers.read(mentioned))),
+        lambda: store.activity.update(mentioned, _activity(folded)),
+    ]
+    concurrently(store.spark, updates)
 
 
 def unregistered_events(store: Store) -> DataFrame:
@@ -96,5 +83,24 @@ def registrations(store: Store) -> DataFrame:
     return union_all(source.select("submission_id", "submission_name") for source in sources)
 
 
+def _headers(folded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Where the log has no registration, a header that an import wrote stands in for it."""
+    registered = {
+        name: f"if(registration IS NULL, {name}, registration.{field})" for name, field in _REGISTERED_FIELDS.items()
+    }
+    known = folded.join(stored, "submission_id", "left").where("registration IS NOT NULL OR state_id IS NOT NULL")
+    headers = define(known, **registered, claim_user_id="claim.user_id", claim_date_time="claim.happened_at")
+    return _in_state(headers, f"if(pending, {PENDING}, coalesce(state_id, {NEW}))")
+
+
+def _activity(folded: DataFrame) -> DataFrame:
+    return define(
+        folded,
+        submission_name="registration.submission_name",
+        registered_at="registration.happened_at",
+        state_id=f"CASE WHEN registration IS NOT NULL THEN if(pending, {PENDING}, {NEW}) END",
+    )
+
+
 def _in_state(headers: DataFrame, state: str) -> DataFrame:
     return define(define(headers, state_id=state), status_text=_STATUS_TEXT)

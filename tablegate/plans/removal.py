@@ -49,6 +49,7 @@ def apply_removals(store: Store, catalog: Catalog, requests: DataFrame) -> DataF
     store.versions.delete(removed)
     deletions = [clear_headers]
     deletions += [partial(table.delete, removed) for table in (*store.staging.values(), store.archive)]
-    deletions += [partial(store.entity_table(layout).delete, without_entities) for layout in store.entity_layouts(catalog)]
+    entity_tables = map(store.entity_table, store.entity_layouts(catalog))
+    deletions += [partial(table.delete, without_entities) for table in entity_tables]
     concurrently(store.spark, deletions)
     return resolved.where("n_matches = 0")

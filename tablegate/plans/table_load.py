@@ -44,8 +44,9 @@ def load_table(
     types = _infer_types(fitting, integers=all(source.quoting != Quoting.NON_NUMERIC for source in sources))
     if not types:
         raise ValueError(f"No file of the table {name!r} has a header.")
+    by_header = {column: f"get(fields, int(array_position(header, {literal(column)})) - 1)" for column in types}
     texts = fitting.where("fields IS NOT NULL").selectExpr(
-        *(f"get(fields, int(array_position(header, {literal(column)})) - 1) AS {identifier(column)}" for column in types)
+        *(f"{text} AS {identifier(column)}" for column, text in by_header.items())
     )
     typed = texts.selectExpr(
         *(f"{as_type(identifier(column), data_type)} AS {identifier(column)}" for column, data_type in types.items())

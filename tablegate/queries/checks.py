@@ -1,4 +1,4 @@
-"""Profiles and checks of the loaded sheets. All but :func:`validate` see them as they were submitted."""
+"""Profiles and checks of the loaded sheets. The single checks see them as they were submitted."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.bundle import COLUMN_KEY, TABLE_KEY
 from tablegate.operators import checks, row_checks, suggest
 from tablegate.operators.profile import column_cardinality, profile_columns
+from tablegate.operators.repair import repair
 from tablegate.plans.checking import check_cells
 from tablegate.queries.inputs import Inputs, scratch_store
 from tablegate.runtime import materialize
@@ -25,6 +26,11 @@ def validate(spark: SparkSession, folder: str) -> DataFrame:
     return store.findings.read().join(verdicts, "submission_id")
 
 
+def finding_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many submissions each finding affects or alone blocks, to show which template fix would help most."""
+    return checks.summarize_findings(checks.validate(repair(Inputs(spark, folder).bundle()).stored()))
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and nulls of every submitted column, and whether its table brings new rows."""
     profile = profile_columns(Inputs(spark, folder).bundle(columns=False))
@@ -122,6 +128,11 @@ def check_existing_ids(spark: SparkSession, folder: str) -> DataFrame:
     return row_checks.unknown_existing_ids(inputs.bundle(columns=False), inputs.target_rows())
 
 
+def check_discarded_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns with values in rows that exist in the target, where an edit would silently be lost."""
+    return row_checks.discarded_values(Inputs(spark, folder).bundle())
+
+
 def suggest_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog column that each ``extra`` column probably is, judging by its values.
 

@@ -86,7 +86,8 @@ bad_fk_targets AS (
     WHERE NOT present
        OR NOT EXISTS (FROM {stage}_tables p WHERE p.submission_id = k.submission_id AND p.table_name = fk_table_name)),
 bad_columns AS (
-    FROM (SELECT submission_id, table_name, column_name, if(is_nullable, 'missing_nullable', 'missing_required') AS code,
+    FROM (SELECT submission_id, table_name, column_name,
+                 if(is_nullable, 'missing_nullable', 'missing_required') AS code,
                  if(is_nullable, 'info', 'error') AS severity
           FROM expected WHERE NOT present
           UNION ALL
@@ -105,7 +106,8 @@ empty_required AS (
 
 
 _CHECKED = f"{SUBMITTED}, {_checks('given')}"
-_ALL_FINDINGS = " UNION ".join(f"SELECT submission_id, table_name, column_name, code, severity FROM {c}" for c in _CHECKS)
+_FINDING = "submission_id, table_name, column_name, code, severity"
+_ALL_FINDINGS = " UNION ".join(f"SELECT {_FINDING} FROM {check}" for check in _CHECKS)
 
 # The repaired tables and their findings.
 VALIDATED = f"{REPAIRED}, {_checks('repaired')}, findings AS ({_ALL_FINDINGS})"
@@ -115,6 +117,13 @@ VALIDATION_FINDINGS = f"""{VALIDATED}
 SELECT *, submission_id NOT IN (SELECT submission_id FROM findings WHERE severity = 'error') AS passed FROM findings
 """
 
+FINDING_SUMMARY = f"""{VALIDATED}
+SELECT table_name, column_name, code, severity, count(*) AS n_submissions,
+       count(*) FILTER (severity = 'error' AND submission_id IN (
+           SELECT submission_id FROM findings WHERE severity = 'error' GROUP BY ALL HAVING count(*) = 1)) AS n_blocked
+FROM findings GROUP BY ALL
+"""
+
 CHECK_COLUMN_TYPES = f"{_CHECKED} FROM type_clashes"
 CHECK_NUMERIC_VALUES = f"{_CHECKED} FROM bad_numbers"
 CHECK_PRIMARY_KEY = f"{_CHECKED} FROM bad_keys"
@@ -196,3 +205,10 @@ CHECK_EXISTING_IDS = f"""{SUBMITTED}
 SELECT submission_id, table_name, public_id, count(*) AS n_rows, min(row_no) AS first_row_no
 FROM given_ids ANTI JOIN {TARGET_ROWS} USING (table_name, public_id) WHERE public_id IS NOT NULL GROUP BY ALL
 """
+
+CHECK_DISCARDED_VALUES = f"""{_CHECKED}
+SELECT submission_id, table_name, column_name, 'discarded_values' AS code, 'info' AS severity, count(*) AS n_rows,
+       min(row_no) AS first_row_no
+FROM typed JOIN given_ids USING (submission_id, table_name, added, row_no) JOIN catalog_tables USING (table_name)
+WHERE public_id IS NOT NULL AND column_name != pk_name GROUP BY ALL
+"""

@@ -49,7 +49,8 @@ elements AS (
     FROM fields)
 SELECT submission_id, java_class AS class_name, false AS is_stub, row_no AS row_key,
        '<org.example.db.' || java_class || ' id="' || system_id || '">'
-           || string_agg(element, '' ORDER BY ordinal_position) || '</org.example.db.' || java_class || '>' AS record_xml
+           || string_agg(element, '' ORDER BY ordinal_position)
+           || '</org.example.db.' || java_class || '>' AS record_xml
 FROM elements GROUP BY submission_id, java_class, row_no, system_id
 UNION ALL
 SELECT submission_id, class_name, is_stub, row_key,
@@ -60,6 +61,14 @@ FROM (SELECT submission_id, java_class AS class_name, false AS is_stub, row_no A
       UNION ALL SELECT submission_id, class_name, true, system_id, system_id, public_id FROM stubs)
 """
 
+EXPORT_PROBLEMS = f"""{SUBMITTED}, {_fields("given")}
+SELECT submission_id, table_name, row_no, column_name, 'forbidden_character' AS problem
+FROM fields JOIN catalog_tables USING (java_class) JOIN catalog_columns USING (table_name, ordinal_position)
+WHERE regexp_matches(raw, '{_FORBIDDEN}')
+UNION ALL
+SELECT submission_id, table_name, row_no, NULL, 'no_id' FROM given_ids WHERE system_id IS NULL AND public_id IS NULL
+"""
+
 CONVERT_SUBMISSIONS_TO_XML = f"""{VALIDATED}, {_fields("repaired")}
 SELECT submission_id, java_class AS class_name, count(*) FILTER (item = 'new') AS n_new,
        count(*) FILTER (item = 'existing') AS n_existing, count(*) FILTER (item LIKE 'field%') AS n_fields,

@@ -43,8 +43,8 @@ class Inputs:
 
     def target_rows(self) -> DataFrame:
         """``table_name, public_id`` of all rows in the target database."""
-        rows, lookups = (self.table(name).select("table_name", "public_id") for name in ("public_rows", "public_lookups"))
-        return rows.union(lookups)
+        columns = ["table_name", "public_id"]
+        return self.table("public_rows").select(columns).union(self.table("public_lookups").select(columns))
 
 
 def scratch_store(spark: SparkSession) -> Store:

@@ -25,8 +25,15 @@ def import_loaded_submissions(spark: SparkSession, folder: str) -> DataFrame:
     catalog = inputs.catalog()
     import_cells(store, catalog, inputs.table("sheet_cells"))
     return store.entities(catalog, "abundances").select(
-        *("submission_id", "local_db_id", "abundance", "analysis_entity_id", "analysis_entity_public_id"),
-        *("taxon_id", "taxon_public_id", "abundance_element_id", "abundance_element_public_id"),
+        "submission_id",
+        "local_db_id",
+        "abundance",
+        "analysis_entity_id",
+        "analysis_entity_public_id",
+        "taxon_id",
+        "taxon_public_id",
+        "abundance_element_id",
+        "abundance_element_public_id",
     )
 
 

@@ -47,7 +47,8 @@ links AS (
     SELECT f.submission_id, f.table_name AS child_table, f.row_no AS child_row, f.column_name,
            p.table_name AS parent_table, p.row_no AS parent_row
     FROM given_resolved f JOIN catalog_columns c USING (table_name, column_name)
-    JOIN given_ids p ON p.submission_id = f.submission_id AND p.system_id = f.fk_system_id AND p.table_name = {parent})"""
+    JOIN given_ids p
+        ON p.submission_id = f.submission_id AND p.system_id = f.fk_system_id AND p.table_name = {parent})"""
 
 
 def _down(parent: str, column: str, *children: str) -> str:

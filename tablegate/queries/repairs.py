@@ -46,7 +46,8 @@ def fill_default_fk(spark: SparkSession, folder: str) -> DataFrame:
 def add_missing_parents(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the tables that are created because they are referenced but were not submitted."""
     bundle, created = rules.AddMissingParents().apply(Inputs(spark, folder).bundle())
-    return created.selectExpr(*TABLE_KEY, "id AS system_id", f"{bundle.catalog.pk_name()} AS pk_name", "id AS public_id")
+    pk_name = bundle.catalog.pk_name()
+    return created.selectExpr(*TABLE_KEY, "id AS system_id", f"{pk_name} AS pk_name", "id AS public_id")
 
 
 def cast_to_catalog(spark: SparkSession, folder: str) -> DataFrame:

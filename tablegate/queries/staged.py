@@ -18,9 +18,17 @@ def pivot_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The physical samples as typed wide rows, rebuilt from their staged values."""
     samples = entities.pivot_entities(_values(spark, folder), Inputs(spark, folder).catalog().find("physical_samples"))
     return samples.select(
-        *("submission_id", "local_db_id"),
-        *("sample_group_id", "sample_group_public_id", "sample_type_id", "sample_type_public_id"),
-        *("sample_name", "date_sampled", "depth_cm", "weight_g", "is_sieved"),
+        "submission_id",
+        "local_db_id",
+        "sample_group_id",
+        "sample_group_public_id",
+        "sample_type_id",
+        "sample_type_public_id",
+        "sample_name",
+        "date_sampled",
+        "depth_cm",
+        "weight_g",
+        "is_sieved",
     )
 
 

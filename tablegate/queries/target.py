@@ -15,8 +15,16 @@ def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog's columns, without the ignored ones, each with its table and its Spark type."""
     inputs = Inputs(spark, folder)
     return describe_columns(inputs.table("catalog_tables"), inputs.table("catalog_columns")).select(
-        *("table_name", "column_name", "column_no", "java_class", "excel_sheet", "is_lookup"),
-        *("is_nullable", "is_pk", "fk_table_name", "spark_type"),
+        "table_name",
+        "column_name",
+        "column_no",
+        "java_class",
+        "excel_sheet",
+        "is_lookup",
+        "is_nullable",
+        "is_pk",
+        "fk_table_name",
+        "spark_type",
     )
 
 

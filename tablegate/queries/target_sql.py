@@ -43,7 +43,8 @@ WHERE lower(d.class_name) != lower(live_class)
 """
 
 DISTINCT_PRIMARY_KEYS = f"""
-SELECT table_name, public_id, pk_name FROM {TARGET_ROWS} JOIN catalog_tables USING (table_name) WHERE pk_name IS NOT NULL
+SELECT table_name, public_id, pk_name
+FROM {TARGET_ROWS} JOIN catalog_tables USING (table_name) WHERE pk_name IS NOT NULL
 """
 
 CATEGORY_SUMMARY = """
@@ -55,7 +56,8 @@ WITH analyses AS (
     WHERE m.table_name = 'dataset_masters'),
 places AS (
     SELECT category, count(DISTINCT dataset) AS dataset_count, count(DISTINCT analysis) AS analysis_count,
-           count(DISTINCT a.physical_sample_id) AS sample_count, count(DISTINCT s.sample_group_id) AS sample_group_count,
+           count(DISTINCT a.physical_sample_id) AS sample_count,
+           count(DISTINCT s.sample_group_id) AS sample_group_count,
            count(DISTINCT g.site_id) AS site_count, count(DISTINCT l.location_id) AS location_count
     FROM analyses a
     LEFT JOIN public_rows s ON s.table_name = 'physical_samples' AND s.public_id = a.physical_sample_id

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,8 @@ SETTINGS = {
     "spark.sql.maxPlanStringLength": "65536",
 }
 
+_enclosing_scratch: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def build_session(name: str = "tablegate", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Any session works as long as adaptive execution is on."""
@@ -55,14 +59,30 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors can reach. It is removed when the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/tablegate-{uuid.uuid4().hex}"
+    """A new folder that all executors can reach. It lasts for the :func:`scratch_scope`, or else the application."""
+    enclosing = _enclosing_scratch.get()
+    folder = f"{enclosing or _shared_root(spark).rstrip('/')}/tablegate-{uuid.uuid4().hex}"
     file_system, location = _hadoop_path(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if enclosing is None:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside the block when it ends, for applications that run long."""
+    folder = scratch_folder(spark)
+    token = _enclosing_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_scratch.reset(token)
+        file_system, location = _hadoop_path(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def materialize(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     """Compute a frame once into a shared scratch table and return a scan of it.
 
@@ -84,7 +104,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]
 
 

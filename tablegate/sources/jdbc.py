@@ -34,8 +34,8 @@ class Database:
         return spark.read.jdbc(self.url, source, properties=properties)
 
     def read_sorted(self, spark: SparkSession, query: str, key: str) -> DataFrame:
-        """:meth:`read` with each row's position by ascending key in ``line_no``. The query is fetched once."""
-        return number_rows(materialize(self.read(spark, query, key)), [], [key], "line_no")
+        """:meth:`read`, sorted by the key and with each row's position in ``line_no``. The query is fetched once."""
+        return number_rows(materialize(self.read(spark, query, key)), [], [key], "line_no").orderBy("line_no")
 
     def write(self, frame: DataFrame, table: str, replace: bool = False, as_text: bool = False) -> None:
         """Create and fill a table. An existing one is an error, and is left as it is, unless ``replace`` is set.

@@ -20,6 +20,13 @@ MAX_ADDED_COLUMNS = 5_000
 _ORIGIN = "submission_id bigint, document_id bigint, part int, table_no int, table_id bigint, class_name string"
 _RECORD = "record_no bigint, system_id bigint, public_id bigint"
 _FIELD = "field_no int, column_name string, column_type string"
+_STAGING_SCHEMAS = {
+    "tables": f"{_ORIGIN}, table_name string, record_count bigint, n_found bigint",
+    "columns": f"""{_ORIGIN}, {_FIELD},
+        table_name string, column_name_underscored string, fk_flag boolean, fk_table string""",
+    "records": f"{_ORIGIN}, {_RECORD}, is_new boolean",
+    "values": f"{_ORIGIN}, {_RECORD}, {_FIELD}, fk_system_id bigint, fk_public_id bigint, column_value string",
+}
 _ALLOCATION = "struct<table_name: string, public_id: bigint>"
 
 
@@ -77,7 +84,8 @@ class Store:
         )
         self.verdicts = self._table(
             "verdicts",
-            "submission_id bigint, file_name string, verdict string, n_errors bigint, n_warnings bigint, n_infos bigint",
+            """submission_id bigint, file_name string, verdict string,
+            n_errors bigint, n_warnings bigint, n_infos bigint""",
         )
         self.ignored_sheets = self._table("ignored_sheets", "submission_id bigint, file_name string, sheet_name string")
         self.quarantine = self._table(
@@ -91,18 +99,7 @@ class Store:
             file_name string, encoding string, content binary""",
         )
         self.deliveries = self._table("deliveries", "submission_id bigint, document_id bigint")
-        self.staging = {
-            "tables": self._table("staging/tables", f"{_ORIGIN}, table_name string, record_count bigint, n_found bigint"),
-            "columns": self._table(
-                "staging/columns",
-                f"{_ORIGIN}, {_FIELD}, table_name string, column_name_underscored string, fk_flag boolean, fk_table string",
-            ),
-            "records": self._table("staging/records", f"{_ORIGIN}, {_RECORD}, is_new boolean"),
-            "values": self._table(
-                "staging/values",
-                f"{_ORIGIN}, {_RECORD}, {_FIELD}, fk_system_id bigint, fk_public_id bigint, column_value string",
-            ),
-        }
+        self.staging = {name: self._table(f"staging/{name}", schema) for name, schema in _STAGING_SCHEMAS.items()}
         self.versions = self._table("versions", "submission_id bigint, document_id bigint, sent_at timestamp_ntz")
         self.allocations = self._table(
             "allocations",
@@ -133,7 +130,8 @@ class Store:
         layouts = []
         for table in catalog.tables:
             catalogued = {column.column_name for column in table.columns}
-            layouts.append(EntityLayout(table, tuple(name for name in added[table.table_name] if name not in catalogued)))
+            beyond_catalog = tuple(name for name in added[table.table_name] if name not in catalogued)
+            layouts.append(EntityLayout(table, beyond_catalog))
         return layouts
 
     def add_entity_columns(self, columns: DataFrame) -> None:

@@ -15,8 +15,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablegate.functions.sql import identifier, one_of
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.functions.sql import one_of
+from tablegate.operators.frames import aggregate, define, empty_frame, lookup
 from tablegate.runtime import concurrently, materialize, path_exists
 
 # These two fix where rows lie, so they must not change for an existing store.
@@ -45,6 +45,7 @@ class Batch:
 
     @cached_property
     def shards(self) -> list[int]:
+        """The shards that these submissions fall into."""
         return [row[0] for row in self.submissions.selectExpr(SHARD).distinct().take(SHARDS)]
 
     @property
@@ -55,6 +56,7 @@ class Batch:
         return self.submissions.isEmpty()
 
     def where(self, condition: str) -> Batch:
+        """Those of the submissions that meet a SQL condition."""
         return Batch(self.submissions.where(condition))
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -114,22 +116,14 @@ class SubmissionTable:
             rows = rows.join(stored, list(key), "left_anti")
         self.append(rows)
 
-    @cached_property
-    def _struct(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
     def _scan(self, shards: Sequence[int] | None = None) -> DataFrame:
         if not self.exists():
-            return self._nothing()
+            return empty_frame(self.spark, self.schema)
         stored = self.spark.read.schema(f"{self.schema}, shard int").parquet(self.path)
         return (stored if shards is None else stored.where(one_of("shard", shards))).drop("shard")
 
-    def _nothing(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {identifier(field.name)}" for field in self._struct)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._struct)
+        return rows.to(StructType.fromDDL(self.schema))
 
     def _others(self, batch: Batch, shards: Sequence[int]) -> DataFrame:
         return lookup(self._scan(shards), batch.ids, ["submission_id"], "left_anti")
@@ -146,7 +140,7 @@ class SubmissionTable:
 
     def _clear(self, shard: int) -> None:
         """Dynamic overwrite skips a shard that receives no rows, so one that must end empty is written by name."""
-        self._nothing().write.mode("overwrite").parquet(f"{self.path}/shard={shard}")
+        empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/shard={shard}")
 
     def _write(self, rows: DataFrame, mode: str, clustered: bool = False) -> None:
         rows = define(rows, shard=SHARD)

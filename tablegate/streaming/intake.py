@@ -8,6 +8,7 @@ folder goes on from there.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.plans.checking import Policy, check_workbooks
 from tablegate.plans.ledger import record_events
 from tablegate.plans.staging import stage_documents
+from tablegate.runtime import scratch_scope
 from tablegate.sources.documents import documents_from_table
 from tablegate.sources.files import accept_late_files, empty_uploads, stream_uploads
 from tablegate.sources.schemas import SCHEMAS
@@ -39,12 +41,12 @@ def stream_documents(
     wire: ExchangeFormat = DEFAULT_FORMAT,
 ) -> StreamingQuery:
     """Keep each submission's newest well-formed document staged, from a stream of ``exchange_documents`` rows."""
-    return _start(documents_from_table(documents), lambda batch: stage_documents(store, batch, wire), checkpoint, interval)
+    return _start(documents_from_table(documents), partial(stage_documents, store, wire=wire), checkpoint, interval)
 
 
 def stream_ledger(store: Store, events: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep headers and activity current, from a stream of ``submission_log`` rows."""
-    return _start(events, lambda batch: record_events(store, batch), checkpoint, interval)
+    return _start(events, partial(record_events, store), checkpoint, interval)
 
 
 def stream_workbook_checks(
@@ -59,15 +61,19 @@ def stream_workbook_checks(
     """Check the workbooks that are moved into an upload folder, and keep the findings and a verdict for each."""
 
     def check(uploads: DataFrame) -> None:
-        empty = empty_uploads(store.spark, folder).join(store.quarantine.read(), ["submission_id", "file_name"], "left_anti")
+        seen = store.quarantine.read()
+        empty = empty_uploads(store.spark, folder).join(seen, ["submission_id", "file_name"], "left_anti")
         check_workbooks(store, catalog, uploads.unionByName(empty), policy)
 
     return _start(stream_uploads(store.spark, folder, files_per_batch), check, checkpoint, interval)
 
 
-def _start(stream: DataFrame, job: Callable[[DataFrame], object], checkpoint: str, interval: str | None) -> StreamingQuery:
+def _start(
+    stream: DataFrame, job: Callable[[DataFrame], object], checkpoint: str, interval: str | None
+) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
-        job(batch)
+        with scratch_scope(batch.sparkSession):
+            job(batch)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

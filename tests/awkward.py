@@ -70,7 +70,8 @@ _MARKUP = """<?xml version="1.0" encoding="ISO-8859-1"?><!-- before --><x:root>
 <Sites length="1.0"><!-- no record --><r id="1" clonedId="NULL"><siteName>ruled out</siteName></r>
 <r id="2.0"><siteName class="java.lang.String"> a<!-- c -->&amp;<![CDATA[<b>]]>&#13;\r\n\t"\\å </siteName>
 <latitude class="java.lang.Integer">-0.75</latitude><regionId class="org.example.db.Regions" id="nan" clonedId="8"/>
-<clonedId>12.0</clonedId><clonedId>13</clonedId></r><r/></Sites><Empty length="x"/><Sites><r/><r id="2"><a>NA</a></r></Sites>
+<clonedId>12.0</clonedId><clonedId>13</clonedId></r><r/></Sites>
+<Empty length="x"/><Sites><r/><r id="2"><a>NA</a></r></Sites>
 </x:root>"""
 
 _DOCUMENTS = [

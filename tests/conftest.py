@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tablegate import Catalog, Store, build_session
 from tests import samples
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,7 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={folder / 'derby.log'}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -108,7 +108,10 @@ def workbook(sheets: Sheets) -> bytes:
             return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return "<c/>" if value is None else f"<c><v>{value}</v></c>"
 
-    return xlsx({name: "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows) for name, rows in sheets.items()})
+    def sheet(rows: list[list]) -> str:
+        return "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows)
+
+    return xlsx({name: sheet(rows) for name, rows in sheets.items()})
 
 
 def xlsx(sheet_rows: dict[str, str], strings: str = "", styles: str = "", options: str = "") -> bytes:
@@ -128,7 +131,8 @@ def xlsx(sheet_rows: dict[str, str], strings: str = "", styles: str = "", option
         "xl/styles.xml": f"<styleSheet {main}>{styles}</styleSheet>",
     }
     for name, rows in sheet_rows.items():
-        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+        path = f"xl/worksheets/sheet{numbers[name]}.xml"
+        parts[path] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for path, xml in parts.items():

@@ -7,8 +7,9 @@ from tests.helpers import data_files, frame, listed
 
 HEADER = ["(system_id, species, is_extinct)"]
 # The third cell is malformed on purpose.
-FIRST = {5: {"taxa_sheet": [HEADER, ["(2, 'Tor''s, red', true),"], ["(1, 'Betula', NULL)"], ["(3, 'cut"], ["(1, x, y)"]]}}
-LATER = {4: {"taxa_sheet": [HEADER, ["(1, Salix, false)"]], "regions": [["(system_id, region_name)"], ["(9, 'North')"]]}}
+CELLS = ["(2, 'Tor''s, red', true),", "(1, 'Betula', NULL)", "(3, 'cut", "(1, x, y)"]
+FIRST = {5: {"taxa_sheet": [HEADER, *zip(CELLS)]}}
+LATER = {4: {"taxa_sheet": [HEADER, ["(1, Salix, false)"]], "regions": [["(system_id, region_name)"], ["(9, North)"]]}}
 
 
 def test_ids_are_new_dense_and_stable_and_rows_are_inserted_once(spark, catalog, store):
@@ -16,7 +17,8 @@ def test_ids_are_new_dense_and_stable_and_rows_are_inserted_once(spark, catalog,
 
     def run(submissions) -> list[tuple]:
         cells = screen_helper_cells(store, Bundle.from_cells(samples.cells(spark, submissions), catalog))
-        return listed(allocate_ids(store, catalog, cells, target_rows), "table_name", "public_id", "submission_id", "system_id")
+        allocations = allocate_ids(store, catalog, cells, target_rows)
+        return listed(allocations, "table_name", "public_id", "submission_id", "system_id")
 
     assert run(FIRST) == [("taxa", 41, 5, 1), ("taxa", 42, 5, 2)]
     grown = run(FIRST | LATER)

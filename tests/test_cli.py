@@ -29,5 +29,6 @@ def test_check_import_explode_and_remove(spark, data_dir, store, tmp_path, capsy
 
 def test_load_csv(spark, tmp_path):
     (tmp_path / "depths.csv").write_text("core;depth\nA;1.5\n")
-    assert main(["load-csv", str(tmp_path / "depths.csv"), "depths", "--warehouse", str(tmp_path), "--delimiter", ";"], spark) == 0
+    options = ["--warehouse", str(tmp_path), "--delimiter", ";"]
+    assert main(["load-csv", str(tmp_path / "depths.csv"), "depths", *options], spark) == 0
     assert listed(spark.read.parquet(str(tmp_path / "tables" / "depths"))) == [("A", 1.5)]

@@ -22,7 +22,8 @@ CLUSTER_IN_MINIATURE = {
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0."""
-    return spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
+    numbers = spark.range(0, 30_000, 1, 8)
+    return numbers.selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -80,6 +81,17 @@ def test_materialized_frames_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def exists(table) -> bool:
+        return runtime.path_exists(spark, table.inputFiles()[0])
+
+    outside = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.concurrently(spark, [lambda: runtime.materialize(outside)])
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -42,7 +42,10 @@ CASES = {
     ),
     "clean untyped": (DEFAULT_FORMAT.clean("x", "string(NULL)"), {"3.0": "3.0", " NA ": " NA ", "null": "null"}),
     "parent class": (ExchangeFormat(class_prefix="a.b.").parent_class("x"), {"a.b.Sites": "Sites", "aXb.Sites": None}),
-    "xml": (xml_escape("x"), {"&amp; <'\">": "&amp;amp; &lt;'\"&gt;", "\r\n\t": "&#13;\n\t", "\0\x1f": 2 * chr(0xFFFD)}),
+    "xml": (
+        xml_escape("x"),
+        {"&amp; <'\">": "&amp;amp; &lt;'\"&gt;", "\r\n\t": "&#13;\n\t", "\0\x1f": 2 * chr(0xFFFD)},
+    ),
 }
 
 

@@ -57,6 +57,6 @@ def test_a_reduced_submission_keeps_whole_rows_and_their_headers(spark, catalog)
 
 
 def test_records_are_looked_up_by_submission_table_and_id(spark):
-    rows = [(1, 1, "FieldFinds", 5, None), (2, 1, "FieldFinds", 6, 60), (3, 1, "Sites", 6, None), (4, 2, "FieldFinds", 6, 1)]
+    rows = [(1, 1, "FieldFinds", 5), (2, 1, "FieldFinds", 6, 60), (3, 1, "Sites", 6), (4, 2, "FieldFinds", 6, 1)]
     found = inventory.list_records(frame(spark, "staged_records", rows), 1, "field_finds", 6, ["record_id"])
     assert listed(found, "record_id", "public_id", "line_no") == [(2, 60, 1)]

@@ -81,7 +81,8 @@ def test_defaults_fill_nulls_and_absent_columns_but_no_text(spark, catalog):
 
 
 @pytest.mark.parametrize(
-    ("options", "created"), [({}, ["sites", "taxa"]), ({"include": ["Taxa"]}, ["taxa"]), ({"exclude": ["taxa"]}, ["sites"])]
+    ("options", "created"),
+    [({}, ["sites", "taxa"]), ({"include": ["Taxa"]}, ["taxa"]), ({"exclude": ["taxa"]}, ["sites"])],
 )
 def test_missing_parents_can_be_limited(spark, catalog, options, created):
     bundle = samples.bundle(spark, catalog, field_finds=[["site_id", "taxon_id"], [1, 2], ["1.0", None]])

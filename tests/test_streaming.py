@@ -24,7 +24,8 @@ def test_the_ledger_takes_events_early_late_and_twice(spark, store, tmp_path):
 
     def deliver(*events: tuple) -> list[tuple]:
         frame(spark, "submission_log", events).write.parquet(inbox, "append")
-        intake.stream_ledger(store, intake.parquet_stream(spark, inbox, "submission_log"), checkpoint).awaitTermination()
+        log = intake.parquet_stream(spark, inbox, "submission_log")
+        intake.stream_ledger(store, log, checkpoint).awaitTermination()
         return listed(store.activity.read(), "submission_id", "submission_name", "state_id", "n_events")
 
     pending = event(1, "pending", 9, 1)
@@ -55,9 +56,9 @@ def test_a_document_batch_that_is_replayed_doubles_nothing(spark, store, tmp_pat
         documents = intake.parquet_stream(spark, inbox, "exchange_documents", files_per_batch=1)
         intake.stream_documents(store, documents, checkpoint).awaitTermination()
 
-    def stage_then_fail(*arguments):
+    def stage_then_fail(*arguments, **options):
         monkeypatch.undo()
-        intake.stage_documents(*arguments)
+        intake.stage_documents(*arguments, **options)
         raise OSError("made-up failure before the batch is committed")
 
     monkeypatch.setattr(intake, "stage_documents", stage_then_fail)
@@ -74,7 +75,8 @@ def test_workbooks_get_one_verdict_each_even_if_empty_or_old(spark, catalog, sto
 
     def run() -> list[tuple]:
         policy = Policy(rules=(), checks=SYSTEM_IDS)
-        intake.stream_workbook_checks(store, catalog, str(inbox), str(tmp_path / "checkpoint"), policy=policy).awaitTermination()
+        query = intake.stream_workbook_checks(store, catalog, str(inbox), str(tmp_path / "checkpoint"), policy=policy)
+        query.awaitTermination()
         return listed(store.verdicts.read(), "submission_id", "verdict")
 
     (inbox / "1~a.xlsx").write_bytes(b"")

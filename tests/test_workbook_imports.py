@@ -57,7 +57,8 @@ def test_only_the_valid_workbook_is_stored_and_it_ends_pending(imported, root):
         (3, "unreadable", 0),
     ]
     assert listed(imported.findings.read().where("submission_id = 3"), "code") == [("unreadable_file",)]
-    assert listed(imported.headers.read().drop("upload_date")) == [(1, "bog", "bog.xlsx", "pollen", 7, 2, "Pending", None, None)]
+    headers = imported.headers.read().drop("upload_date")
+    assert listed(headers) == [(1, "bog", "bog.xlsx", "pollen", 7, 2, "Pending", None, None)]
     assert all(set(bag(relation, "submission_id")) == {(1,)} for relation in imported.staged())
     assert {path.name for path in (root / "csv").iterdir()} == {"regions", "taxa", "sites", "field_finds"}
 
