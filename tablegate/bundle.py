@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import as_id
-from tablegate.operators.frames import aggregate, define, spread
+from tablegate.operators.frames import aggregate, define, leaves_cores_idle
 from tablegate.runtime import concurrently, materialize
 
 SYSTEM_ID = "system_id"
@@ -114,7 +114,12 @@ class Bundle:
 
     def stored(self) -> Bundle:
         """The same bundle, computed once. Worth it before a job that comes back to the values several times."""
-        values = spread(self.values, *TABLE_KEY, "row_no DIV 1024").sortWithinPartitions(F.expr(_SECTION))
+        values = self.values
+        if leaves_cores_idle(values):
+            # Cells compress so well that a few megabytes are a lot of work. It is shared out before it is done.
+            cores = values.sparkSession.sparkContext.defaultParallelism
+            values = _described(values.repartition(cores, *TABLE_KEY, F.expr("row_no DIV 1024")), self.catalog)
+        values = values.sortWithinPartitions(F.expr(_SECTION))
         writes = [partial(materialize, frame) for frame in (self.tables, self.rows, values)]
         tables, rows, values = concurrently(self.values.sparkSession, writes)
         return replace(self, tables=tables, rows=rows, values=values)

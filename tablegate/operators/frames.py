@@ -46,15 +46,10 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a frame by these SQL expressions, but only if it is read by too few tasks to occupy the cluster.
-
-    Spark splits files by their compressed size, and cells compress so well that a few megabytes are a lot of work.
-    """
+def leaves_cores_idle(frame: DataFrame) -> bool:
+    """Whether a frame comes from files that are too few and too small for Spark to give every core a share."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * MIN_SPLIT_BYTES or len(frame.inputFiles()) >= cores:
-        return frame
-    return frame.repartition(cores, *map(F.expr, keys))
+    return estimated_bytes(frame) < cores * MIN_SPLIT_BYTES and len(frame.inputFiles()) < cores
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,15 +6,46 @@ Chains are skipped over in strides that double, so a chain of a million links ta
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablegate.operators.frames import aggregate, lookup, union_all
 from tablegate.runtime import materialize
 
 # Most walks end within the depth of the schema. Shortcuts are only worth building for those that do not.
 PASSES_WITHOUT_SHORTCUTS = 6
+# The most edges of one submission that a single task walks in memory.
+TASK_EDGES = 100_000
+
+
+def walk_submissions(
+    edges: DataFrame,
+    in_task: Callable[[list[dict]], list[dict]],
+    by_passes: Callable[[DataFrame], DataFrame],
+    schema: str,
+    task_edges: int = TASK_EDGES,
+) -> DataFrame:
+    """Run a walk whose edges never leave their ``submission_id``, choosing the method by measured size.
+
+    Nearly all submissions are small. Each of those is handed to ``in_task`` whole, which costs one shuffle
+    however deep it is. Only submissions with more than ``task_edges`` edges go through ``by_passes``.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def walk(submission: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(in_task(submission.to_pylist()), arrow_schema)
+
+    edges = materialize(edges)
+    large = materialize(aggregate(edges, ["submission_id"], n_edges="count(*)").where(f"n_edges > {task_edges}"))
+    if large.isEmpty():
+        return edges.groupBy("submission_id").applyInArrow(walk, schema)
+    small = lookup(edges, large, ["submission_id"], "left_anti").groupBy("submission_id").applyInArrow(walk, schema)
+    return small.unionByName(by_passes(materialize(lookup(edges, large, ["submission_id"], "left_semi"))))
 
 
 def chain_roots(links: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
 
-from tablegate import Batch, ImportOptions, explode_submissions, import_documents, remove, resume_import
+from tablegate import Batch, ImportOptions, Store, explode_submissions, import_documents, remove, resume_import
 from tablegate.plans.explode import evolve_entities
 from tablegate.plans.reports import stored_counts
 from tablegate.plans.staging import archive_documents
@@ -23,10 +24,18 @@ def states(store) -> list[tuple]:
     return listed(store.headers.read(), "submission_id", "status_text")
 
 
-@pytest.fixture
-def filled(spark, catalog, store):
+@pytest.fixture(scope="module")
+def first_import(spark, catalog, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("first_import")
     first = documents(spark, (1, 1, 5, site_document("old", "gone", more=TAXA)), (2, 2, 5, site_document("other")))
-    import_documents(store, catalog, first)
+    import_documents(Store(spark, str(folder)), catalog, first)
+    return folder
+
+
+@pytest.fixture
+def filled(first_import, store):
+    """A store of its own that holds two imported submissions."""
+    shutil.copytree(first_import, store.path)
     return store
 
 
