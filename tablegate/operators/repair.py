@@ -69,17 +69,10 @@ class FillDefaultForeignKeys(Rule):
         }
         defaults = f"{constant(entries, 'map<string, array<struct<column_name: string, text: string>>>')}[table_name]"
         wanted = bundle.rows.where(configured).selectExpr(*ROW_KEY, f"inline({defaults})", "'number' AS kind")
-        given = bundle.values.where(configured).where("is_fk" if self._all_foreign_keys(bundle) else "true")
-        filled = materialize(wanted.join(given, VALUE_KEY, "left_anti"))
+        filled = materialize(wanted.join(bundle.values.where(configured), VALUE_KEY, "left_anti"))
         widened = bundle.with_columns(f"coalesce(array_union(columns, {defaults}.column_name), columns)")
         return widened.with_added_values(filled), filled
 
-    def _all_foreign_keys(self, bundle: Bundle) -> bool:
-        return all(
-            set(self.defaults.get(table.table_name, ())) <= {key.column_name for key in table.foreign_keys}
-            for table in bundle.catalog.tables
-        )
-
 
 @dataclass(frozen=True)
 class AddMissingParents(Rule):

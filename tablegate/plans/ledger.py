@@ -61,9 +61,9 @@ def record_events(store: Store, events: DataFrame) -> None:
     The events are stored, and each submission that they mention is folded anew from all of its events. So the
     result does not depend on how the log is cut into batches, and an event may precede its registration.
     """
-    events = state_events(events)
-    mentioned = Batch.of(events.select("submission_id").distinct())
-    store.events.insert_new(events.dropDuplicates(["event_id"]), ["event_id"], mentioned)
+    events = materialize(state_events(events).dropDuplicates(["event_id"]))
+    store.events.insert_new(events, ["event_id"])
+    mentioned = Batch.mentioned_in(events)
     folded = materialize(fold_events(store.events.read(mentioned)))
     updates = [
         lambda: store.headers.update(mentioned, _headers(folded, store.headers.read(mentioned))),

@@ -50,7 +50,7 @@ def screen_documents(store: Store, documents: DataFrame, keep_content: bool = Fa
 
 def select_newer(store: Store, parsed: DataFrame) -> tuple[Batch, DataFrame]:
     """The submissions for which a parsed document is newer than what is staged, and those documents."""
-    batch = _newer(current_versions(parsed), store.versions.read())
+    batch = _newer(current_versions(parsed), store.versions.read(Batch.mentioned_in(parsed)))
     return batch, _documents_of(batch, parsed)
 
 
@@ -77,7 +77,8 @@ def archive_documents(store: Store, documents: DataFrame) -> Batch:
     """
     documents = documents.where("content IS NOT NULL")
     delivered = materialize(aggregate(documents, ["submission_id", "document_id"], sent_at="max(sent_at)"))
-    batch = _newer(_latest(delivered).select("submission_id", "version.*"), store.archive.read())
+    offered = _latest(delivered).select("submission_id", "version.*")
+    batch = _newer(offered, store.archive.read(Batch.mentioned_in(delivered)))
     concurrently(
         store.spark,
         [

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+# Parquet looks at the size of what it buffers only every 100 rows, which is too late when rows are whole documents.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 1}
 # Small row groups let a later scan split a scratch file even though its rows expand a lot when decoded.
-SCRATCH_ROW_GROUP_BYTES = 16 * 2**20
+SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.block.size": 16 * 2**20}
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -27,7 +29,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Plans carry the catalog as constants, and are rendered as text again after every adaptive stage.
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.maxPlanStringLength": "65536",
 }
 
 _enclosing_scratch: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
@@ -91,8 +92,7 @@ def materialize(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    writer = frame.write.mode("append").option("parquet.block.size", SCRATCH_ROW_GROUP_BYTES)
-    writer.partitionBy(*partition_by).parquet(folder)
+    frame.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(folder, "append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -149,7 +149,7 @@ class Store:
 
     def entity_ids(self) -> DataFrame:
         """``submission_id, local_db_id`` of the rows of all entity tables, in one scan."""
-        return self._across("entities", "submission_id bigint, local_db_id bigint")
+        return self._table("entities", "submission_id bigint, local_db_id bigint").read()
 
     def lookup_table(self, table: TableSpec) -> SubmissionTable:
         """The rows that were inserted into a target table under allocated ids."""
@@ -161,13 +161,7 @@ class Store:
 
     def inserted_ids(self) -> DataFrame:
         """``table_name, public_id`` of the rows of all lookup tables, in one scan."""
-        return self._across("lookups", f"allocation {_ALLOCATION}").select("allocation.*")
-
-    def _across(self, folder: str, shared_columns: str) -> DataFrame:
-        tables = self._table(folder, shared_columns)
-        if not tables.exists():
-            return tables.read()
-        return self.spark.read.schema(shared_columns).parquet(tables.path, recursiveFileLookup=True)
+        return self._table("lookups", f"allocation {_ALLOCATION}").read().select("allocation.*")
 
     @property
     def _added_columns(self) -> str:

@@ -15,9 +15,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablegate.functions.sql import one_of
 from tablegate.operators.frames import aggregate, define, empty_frame, lookup
-from tablegate.runtime import concurrently, materialize, path_exists
+from tablegate.runtime import PARQUET_OPTIONS, concurrently, materialize, path_exists
 
 # These two fix where rows lie, so they must not change for an existing store.
 SHARDS = 1024
@@ -29,7 +28,7 @@ _LANE = "pmod(submission_id DIV 64, 8)"
 
 @dataclass(frozen=True)
 class Batch:
-    """The submissions that a job works on: a stored frame with one row per ``submission_id``."""
+    """The submissions that a job works on: a frame with one row per ``submission_id``."""
 
     submissions: DataFrame
 
@@ -43,6 +42,11 @@ class Batch:
         """A batch of submissions that the caller lists."""
         return cls.of(spark.createDataFrame([(value,) for value in set(ids)], "submission_id bigint"))
 
+    @classmethod
+    def mentioned_in(cls, rows: DataFrame) -> Batch:
+        """The submissions that some rows belong to. It is not stored, so the rows should be cheap to read."""
+        return cls(rows.select("submission_id").distinct())
+
     @cached_property
     def shards(self) -> list[int]:
         """The shards that these submissions fall into."""
@@ -109,18 +113,21 @@ class SubmissionTable:
         rows = self._conform(rows)
         self._write(self._others(batch, batch.shards).union(rows) if self.exists() else rows, "overwrite")
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Append those of the distinct rows whose key is not stored yet. ``batch`` narrows the search."""
-        if self.exists():
-            stored = self._scan(None if batch is None else batch.shards)
-            rows = rows.join(stored, list(key), "left_anti")
-        self.append(rows)
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append those of the distinct rows whose key is not yet stored for their submission."""
+        stored = self.read(Batch.mentioned_in(rows))
+        self.append(rows.join(stored, list(key), "left_anti"))
 
     def _scan(self, shards: Sequence[int] | None = None) -> DataFrame:
-        if not self.exists():
+        # Naming the shards' folders, rather than filtering on the partition column, spares listing all the others.
+        folders = [self.path] if shards is None else map(self._folder, shards)
+        present = [folder for folder in folders if path_exists(self.spark, folder)]
+        if not present:
             return empty_frame(self.spark, self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, shard int").parquet(self.path)
-        return (stored if shards is None else stored.where(one_of("shard", shards))).drop("shard")
+        return self.spark.read.schema(self.schema).parquet(*present, recursiveFileLookup=True)
+
+    def _folder(self, shard: int) -> str:
+        return f"{self.path}/shard={shard}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
@@ -140,11 +147,11 @@ class SubmissionTable:
 
     def _clear(self, shard: int) -> None:
         """Dynamic overwrite skips a shard that receives no rows, so one that must end empty is written by name."""
-        empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/shard={shard}")
+        empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(self._folder(shard))
 
     def _write(self, rows: DataFrame, mode: str, clustered: bool = False) -> None:
         rows = define(rows, shard=SHARD)
         if not clustered:
             rows = define(rows, _lane=_LANE).hint("rebalance", "shard", "_lane").drop("_lane")
         writer = rows.sortWithinPartitions("shard", "submission_id", *self.order).write.mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(self.path)
+        writer.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS).partitionBy("shard").parquet(self.path)

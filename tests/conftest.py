@@ -18,7 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session = SparkSession.getActiveSession() or build_session(
         "tablegate-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can let the first one fail.
+            "spark.master": "local[*,2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
