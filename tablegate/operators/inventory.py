@@ -68,7 +68,7 @@ def audit_references(records: DataFrame, values: DataFrame, wire: ExchangeFormat
         n_targets="count(*)",
         target_public_id="max(public_id)",
     )
-    judged = define(
+    audited = define(
         lookup(uses, targets, target, "left"),
         problem="""CASE
             WHEN n_targets IS NULL THEN 'missing'
@@ -76,7 +76,7 @@ def audit_references(records: DataFrame, values: DataFrame, wire: ExchangeFormat
             WHEN NOT target_public_id <=> fk_public_id THEN 'public_id_differs' END""",
     )
     return aggregate(
-        judged.where("problem IS NOT NULL"),
+        audited.where("problem IS NOT NULL"),
         [*column, "problem"],
         n_values="sum(n_values)",
         n_keys="count(DISTINCT fk_system_id)",

@@ -165,17 +165,17 @@ class PruneUnchangedLookups(Rule):
     name = "prune_unchanged_lookups"
 
     def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
-        judged = self._judge(bundle)
-        tables = judged.selectExpr(
+        flagged = self._flag_unchanged(bundle)
+        tables = flagged.selectExpr(
             *TABLE_KEY, f"if(unchanged, array_intersect(columns, {bundle.id_columns()}), columns) AS columns"
         )
-        dropped = judged.where("unchanged").selectExpr(
+        dropped = flagged.where("unchanged").selectExpr(
             *TABLE_KEY, f"explode(array_except(columns, {bundle.id_columns()})) AS column_name"
         )
         kept = lookup(bundle.values.where("in_lookup"), dropped, dropped.columns, "left_anti")
         return replace(bundle, tables=tables, values=bundle.values.where("NOT in_lookup").unionByName(kept)), dropped
 
-    def _judge(self, bundle: Bundle) -> DataFrame:
+    def _flag_unchanged(self, bundle: Bundle) -> DataFrame:
         """The tables, with ``unchanged`` set for the lookups that have a key in every row."""
         catalog = bundle.catalog
         keyless = bundle.rows.where(f"{catalog.is_lookup()} AND NOT has_key")

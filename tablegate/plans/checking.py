@@ -24,7 +24,7 @@ class ValidationError(Exception):
 
 @dataclass(frozen=True)
 class Policy:
-    """How submissions are repaired and judged. ``ignore`` replaces the catalog's patterns of exempt columns."""
+    """How submissions are repaired and checked. ``ignore`` replaces the catalog's patterns of exempt columns."""
 
     rules: Sequence[Step] = SHIPPED_RULES
     checks: Sequence[Check | RowCheck] = STANDARD_CHECKS
@@ -90,10 +90,10 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
         f"'{ERROR}' AS severity",
         "concat('The file cannot be read as xlsx. ', error) AS message",
     )
-    judged = _judge(batch.submissions, findings)
+    outcomes = _with_verdicts(batch.submissions, findings)
     writes = [
-        lambda: Batch.of(judged),
-        lambda: store.verdicts.replace(batch, judged),
+        lambda: Batch.of(outcomes),
+        lambda: store.verdicts.replace(batch, outcomes),
         lambda: store.findings.replace(batch, findings.unionByName(unreadable)),
     ]
     verdicts = concurrently(store.spark, writes)[0]
@@ -102,7 +102,7 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
     return Checked(verdicts, repaired)
 
 
-def _judge(files: DataFrame, findings: DataFrame) -> DataFrame:
+def _with_verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:
     counts = {f"n_{severity}s": f"count_if(severity = '{severity}')" for severity in (ERROR, WARNING, INFO)}
     return define(
         files.join(aggregate(findings, ["submission_id"], **counts), "submission_id", "left"),

@@ -10,7 +10,7 @@ from tablegate.functions.sql import one_of
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.operators.entities import EntityLayout, entity_rows, gather_records, uncatalogued_fields
 from tablegate.operators.frames import collect_bounded, define
-from tablegate.plans.ledger import set_pending
+from tablegate.plans.ledger import reopen, set_pending
 from tablegate.runtime import concurrently, materialize
 from tablegate.store import Batch, Store
 from tablegate.store.layout import MAX_ADDED_COLUMNS
@@ -30,11 +30,12 @@ def explode_submissions(
     Submissions that are not completely staged are left alone. Returns the names of the tables that got rows;
     a dry run returns them without writing anything.
     """
-    batch = Batch.of(store.versions.read(batch))
+    batch = Batch.of(store.complete_versions(batch))
     if dry_run:
         classes = {table.java_class: table.table_name for table in catalog.tables}
         values = store.staging["values"].read(batch).where(f"system_id IS NOT NULL AND {one_of('class_name', classes)}")
         return sorted(classes[name] for (name,) in values.select("class_name").distinct().take(len(classes)))
+    reopen(store, batch)
     return finish_submissions(store, catalog, batch, add_missing_columns, wire)
 
 

@@ -13,7 +13,7 @@ from tablegate.operators.frames import define, lookup, union_all
 from tablegate.runtime import concurrently, materialize
 from tablegate.store import Batch, Store
 
-# The states of a submission: registered, and completely stored and waiting for review.
+# The states of a submission: registered, and completely stored and waiting for a curator.
 NEW, PENDING = 1, 2
 _STATUS_TEXT = f"CASE state_id WHEN {NEW} THEN 'New' WHEN {PENDING} THEN 'Pending' END"
 # The header columns that a register event sets, each with its field in the event.
@@ -50,6 +50,13 @@ def register(store: Store, batch: Batch, registration: Registration = Registrati
     store.headers.update(batch, _in_state(headers, str(NEW)))
 
 
+def reopen(store: Store, batch: Batch) -> None:
+    """Put registered submissions back in state New, before their stored rows are changed."""
+    headers = store.headers.read(batch)
+    if not headers.where(f"state_id != {NEW}").isEmpty():
+        store.headers.update(batch, _in_state(headers, str(NEW)))
+
+
 def set_pending(store: Store, batch: Batch) -> None:
     """Mark registered submissions as completely stored. This is the last step of any import."""
     store.headers.update(batch, _in_state(store.headers.read(batch), str(PENDING)))

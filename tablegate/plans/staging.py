@@ -10,6 +10,7 @@ from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.operators.shred import VERSION, assembled, current_versions, shred
 from tablegate.operators.staging import Staging, adopt, annotate
+from tablegate.plans.ledger import reopen
 from tablegate.runtime import concurrently, materialize
 from tablegate.sources.documents import DOCUMENT_KEY, distinct_documents, parse_documents
 from tablegate.store import Batch, Store
@@ -18,13 +19,13 @@ from tablegate.store import Batch, Store
 def write_staging(store: Store, batch: Batch, staging: Staging, wire: ExchangeFormat = DEFAULT_FORMAT) -> None:
     """Replace all four relations of a batch.
 
-    The batch is missing from ``store.versions`` for as long as this takes, so that a later run can tell complete
-    relations from those of a run that stopped midway.
+    Its versions are marked incomplete for as long as this takes. So if the run stops midway, the next one neither
+    trusts the half-written rows nor lets an older document take their place.
     """
-    store.versions.delete(batch)
+    store.versions.update(batch, define(batch.submissions, complete="false"))
     relations = annotate(staging, wire)._asdict()
     concurrently(store.spark, [partial(store.staging[name].replace, batch, rows) for name, rows in relations.items()])
-    store.versions.append(batch.submissions)
+    store.versions.update(batch, define(batch.submissions, complete="true"))
 
 
 def adopt_staged(store: Store, records: DataFrame, values: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> Batch:
@@ -57,7 +58,8 @@ def select_newer(store: Store, parsed: DataFrame) -> tuple[Batch, DataFrame]:
 def stage_documents(store: Store, documents: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> Batch:
     """Stage each submission's newest well-formed document, unless the store has one that is as new.
 
-    So the order in which documents arrive, and how often, makes no difference. Returns what was staged.
+    So the order in which documents arrive, and how often, makes no difference. A registered submission that
+    is staged again becomes New until its entity rows are rebuilt. Returns what was staged.
     """
     return stage_parsed(store, screen_documents(store, documents), wire)
 
@@ -66,6 +68,7 @@ def stage_parsed(store: Store, parsed: DataFrame, wire: ExchangeFormat = DEFAULT
     """:func:`stage_documents` for documents that were screened already."""
     batch, current = select_newer(store, parsed)
     if not batch.is_empty():
+        reopen(store, batch)
         write_staging(store, batch, shred(current, wire), wire)
     return batch
 
@@ -77,8 +80,8 @@ def archive_documents(store: Store, documents: DataFrame) -> Batch:
     """
     documents = documents.where("content IS NOT NULL")
     delivered = materialize(aggregate(documents, ["submission_id", "document_id"], sent_at="max(sent_at)"))
-    offered = _latest(delivered).select("submission_id", "version.*")
-    batch = _newer(offered, store.archive.read(Batch.mentioned_in(delivered)))
+    archived = _latest(store.archive.read(Batch.mentioned_in(delivered)))
+    batch = _newer(_latest(delivered), define(archived, complete="true"))
     concurrently(
         store.spark,
         [
@@ -90,12 +93,13 @@ def archive_documents(store: Store, documents: DataFrame) -> Batch:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    return aggregate(versions, ["submission_id"], version=f"max({VERSION})")
+    return aggregate(versions, ["submission_id"], version=f"max({VERSION})").select("submission_id", "version.*")
 
 
 def _newer(offered: DataFrame, stored: DataFrame) -> Batch:
-    compared = offered.join(_latest(stored), "submission_id", "left")
-    return Batch.of(compared.where(f"version IS NULL OR {VERSION} > version").drop("version"))
+    held = stored.selectExpr("submission_id", f"{VERSION} AS held", "complete")
+    wins = f"held IS NULL OR if(complete, {VERSION} > held, {VERSION} >= held)"
+    return Batch.of(offered.join(held, "submission_id", "left").where(wins).select(offered.columns))
 
 
 def _documents_of(batch: Batch, documents: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_log(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each rule of the chain changed in each table, for curators to review."""
+    """How much each rule of the chain changed in each table, to tell curators."""
     _, log = rules.repair_with_log(Inputs(spark, folder).bundle())
     return log
 

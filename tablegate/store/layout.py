@@ -53,7 +53,7 @@ class Store:
         archive: each submission's newest document, as it was sent.
         deliveries: every distinct document that was offered to the archive.
         staging: the four staging relations, by name.
-        versions: the submissions whose staging relations are complete, and the document that they came from.
+        versions: the document that each submission's staging relations come from, and whether they are complete.
         allocations: the public ids handed out to new lookup rows.
         malformed_cells: helper cells that could not be parsed.
     """
@@ -100,7 +100,9 @@ class Store:
         )
         self.deliveries = self._table("deliveries", "submission_id bigint, document_id bigint")
         self.staging = {name: self._table(f"staging/{name}", schema) for name, schema in _STAGING_SCHEMAS.items()}
-        self.versions = self._table("versions", "submission_id bigint, document_id bigint, sent_at timestamp_ntz")
+        self.versions = self._table(
+            "versions", "submission_id bigint, document_id bigint, sent_at timestamp_ntz, complete boolean"
+        )
         self.allocations = self._table(
             "allocations",
             """submission_id bigint, table_name string, system_id bigint, row_no bigint, pk_name string,
@@ -114,6 +116,10 @@ class Store:
         """The staging relations of all submissions, or of a batch."""
         return Staging(**{name: table.read(batch) for name, table in self.staging.items()})
 
+    def complete_versions(self, batch: Batch | None = None) -> DataFrame:
+        """The versions of the submissions, or those of a batch, that are completely staged."""
+        return self.versions.read(batch).where("complete").drop("complete")
+
     def replace_upload(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole content of an upload table, and return that table."""
         path = f"{self.path}/uploads/{folder_name(name)}"

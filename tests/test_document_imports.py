@@ -8,7 +8,7 @@ import pytest
 from tablegate import Batch, ImportOptions, Store, explode_submissions, import_documents, remove, resume_import
 from tablegate.plans.explode import evolve_entities
 from tablegate.plans.reports import stored_counts
-from tablegate.plans.staging import archive_documents
+from tablegate.plans.staging import archive_documents, stage_documents
 from tablegate.store import SubmissionTable
 from tests.helpers import data_files, frame, listed
 from tests.samples import documents, site_document
@@ -61,7 +61,7 @@ def test_an_interrupted_import_is_never_pending_and_can_be_resumed(spark, catalo
     def write_or_fail(table, *arguments):
         if table.path.endswith(failing_table):
             calls.append(table.path)
-            # The first write to the versions only takes the old version out.
+            # The first write to the versions only marks them incomplete.
             if failing_table != "versions" or len(calls) > 1:
                 raise OSError("made-up failure")
         write(table, *arguments)
@@ -71,6 +71,7 @@ def test_an_interrupted_import_is_never_pending_and_can_be_resumed(spark, catalo
         import_documents(filled, catalog, documents(spark, (3, 1, 6, site_document("new")), (4, 3, 1, "<empty/>")))
     assert states(filled) == [(1, "New"), (2, "Pending"), (3, "New")]
 
+    assert stage_documents(filled, documents(spark, (0, 1, 1, site_document("stale")))).is_empty()
     assert listed(resume_import(filled, catalog).ids) == [(1,), (3,)]
     assert site_names(filled, catalog) == [(1, "new"), (2, "other")]
     counts = stored_counts(filled, filled.versions.read().select("submission_id"))
@@ -80,6 +81,13 @@ def test_an_interrupted_import_is_never_pending_and_can_be_resumed(spark, catalo
     assert data_files(filled.path) == before
 
 
+def test_staging_a_pending_submission_again_reopens_it(spark, catalog, filled):
+    stage_documents(filled, documents(spark, (3, 1, 6, site_document("new"))))
+    assert states(filled) == [(1, "New"), (2, "Pending")]
+    resume_import(filled, catalog)
+    assert site_names(filled, catalog) == [(1, "new"), (2, "other")]
+
+
 def test_exploding_by_id_and_a_dry_run(spark, catalog, store):
     sent = documents(spark, (1, 1, 1, site_document("a", more=TAXA)), (2, 2, 1, site_document("b")))
     import_documents(store, catalog, sent, ImportOptions(explode=False))
