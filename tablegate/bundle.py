@@ -112,14 +112,17 @@ class Bundle:
         """Apply the same step, such as a filter by submission, to each of the three frames."""
         return replace(self, tables=step(self.tables), rows=step(self.rows), values=step(self.values))
 
+    def spread(self) -> Bundle:
+        """Share a small input out over all cores. Cells compress so well that a few megabytes are a lot of work."""
+        if not leaves_cores_idle(self.values):
+            return self
+        cores = self.values.sparkSession.sparkContext.defaultParallelism
+        shared_out = self.values.repartition(cores, *TABLE_KEY, F.expr("row_no DIV 1024"))
+        return replace(self, values=_described(shared_out, self.catalog))
+
     def stored(self) -> Bundle:
         """The same bundle, computed once. Worth it before a job that comes back to the values several times."""
-        values = self.values
-        if leaves_cores_idle(values):
-            # Cells compress so well that a few megabytes are a lot of work. It is shared out before it is done.
-            cores = values.sparkSession.sparkContext.defaultParallelism
-            values = _described(values.repartition(cores, *TABLE_KEY, F.expr("row_no DIV 1024")), self.catalog)
-        values = values.sortWithinPartitions(F.expr(_SECTION))
+        values = self.values.sortWithinPartitions(F.expr(_SECTION))
         writes = [partial(materialize, frame) for frame in (self.tables, self.rows, values)]
         tables, rows, values = concurrently(self.values.sparkSession, writes)
         return replace(self, tables=tables, rows=rows, values=values)

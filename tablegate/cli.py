@@ -80,8 +80,7 @@ def _remove(spark: SparkSession, arguments: Namespace) -> int:
 
 def _load_csv(spark: SparkSession, arguments: Namespace) -> int:
     """Load delimited files into a plain table with inferred types."""
-    quoting = Quoting[arguments.quoting.upper()]
-    source = DelimitedSource(arguments.path, arguments.delimiter, quoting, arguments.multiline)
+    source = DelimitedSource(arguments.path, arguments.delimiter, Quoting[arguments.quoting.upper()])
     table = load_table(spark, [source], arguments.warehouse, arguments.table, arguments.overwrite)
     describe_table(table).show(len(table.columns), truncate=False)
     return 0
@@ -155,6 +154,5 @@ def _parser() -> ArgumentParser:
     load.add_argument("--warehouse", required=True, help="folder that holds the tables")
     load.add_argument("--delimiter", default=",")
     load.add_argument("--quoting", choices=[mode.name.lower() for mode in Quoting], default="minimal")
-    load.add_argument("--multiline", action=BooleanOptionalAction, default=True, help="fields may hold line ends")
     load.add_argument("--overwrite", action="store_true")
     return parser

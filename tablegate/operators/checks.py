@@ -225,6 +225,7 @@ def validate(
     may_repeat = reports or len({(check.code, check.severity) for check in conditions}) < len(conditions)
     if may_repeat:
         findings = aggregate(findings, FINDING_KEY, message="min(message)")
+    # The window is small however many rows a submission has: distinct findings are at most a few per column.
     return define(findings, passed=f"bool_and(severity != '{ERROR}') OVER (PARTITION BY submission_id)")
 
 

@@ -234,7 +234,7 @@ SHIPPED_RULES: tuple[Rule, ...] = (
 
 def repair(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> Bundle:
     """Apply the rules in order. Leave one out to disable it, or add any function from bundle to bundle."""
-    bundle = bundle.stored()
+    bundle = bundle.spread().stored()
     for rule in rules:
         bundle = rule(bundle)
     return bundle
@@ -242,7 +242,7 @@ def repair(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> Bundle:
 
 def repair_with_log(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> tuple[Bundle, DataFrame]:
     """:func:`repair`, and what it changed as ``submission_id, table_name, rule, n_changed``."""
-    bundle = bundle.stored()
+    bundle = bundle.spread().stored()
     log = [bundle.tables.selectExpr(*TABLE_KEY, "'' AS rule").limit(0)]
     for rule in rules:
         if isinstance(rule, Rule):

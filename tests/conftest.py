@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tablegate import Catalog, Store, build_session
 from tests import samples
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+JVM_OPTIONS = "-Xms2g -XX:MetaspaceSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "6g",
