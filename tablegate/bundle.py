@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.catalog import Catalog
+from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import as_id
-from tablegate.operators.frames import aggregate, define, leaves_cores_idle
+from tablegate.operators.frames import aggregate, define, leaves_cores_idle, row_sized
 from tablegate.runtime import concurrently, materialize
 
 SYSTEM_ID = "system_id"
@@ -34,6 +34,21 @@ def submitted_cells(sheet_cells: DataFrame, catalog: Catalog, table_names: Itera
     return define(known, table_name=f"coalesce({constant(aliases, 'map<string, string>')}[sheet_name], sheet_name)")
 
 
+def by_row(values: DataFrame, catalog: Catalog, names: Callable[[TableSpec], list[str]], **arrays: str) -> DataFrame:
+    """Gather values into one row per ``ROW_KEY``, to be joined with :attr:`Bundle.rows`.
+
+    Each keyword is a SQL expression over a value, and becomes an array with an entry for each of the table's
+    columns in ``names``. The entries are plain maxima, which Spark combines in the scanning tasks.
+    """
+    width = max([1, *(len(names(table)) for table in catalog.tables)])
+    slotted = define(values, slot=f"array_position({catalog.per_table(names, 'array<string>')}, column_name)")
+
+    def gathered(value: str) -> str:
+        return f"array({', '.join(f'max(CASE WHEN slot = {slot + 1} THEN {value} END)' for slot in range(width))})"
+
+    return row_sized(aggregate(slotted, ROW_KEY, **{name: gathered(value) for name, value in arrays.items()}))
+
+
 @dataclass(frozen=True)
 class Bundle:
     """The tables of many submissions, held in three flat frames whose shape does not depend on the catalog.

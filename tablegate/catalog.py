@@ -56,6 +56,9 @@ class TableSpec:
     def foreign_keys(self) -> list[ColumnSpec]:
         return [column for column in self.columns if column.is_fk]
 
+    def foreign_key_names(self) -> list[str]:
+        return [column.column_name for column in self.foreign_keys]
+
 
 _SQL_TYPES = {"str": "string", "int": "int", "bool": "boolean"}
 _COLUMN_FACTS = {field.name: _SQL_TYPES[field.type.removesuffix(" | None")] for field in fields(ColumnSpec)}

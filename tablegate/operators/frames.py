@@ -63,6 +63,14 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return _hashed(rows, keys).join(_hashed(other, keys), ["_hash", *keys], how).drop("_hash")
 
 
+def row_sized(frame: DataFrame) -> DataFrame:
+    """Mark a join side that has a row per submitted row or value, so that it is never broadcast.
+
+    Spark would go by the size of its files, and a million such rows can compress to below the threshold.
+    """
+    return frame.hint("merge")
+
+
 def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1 without ever sorting a whole group in one task.
 

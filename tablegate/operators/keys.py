@@ -10,10 +10,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tablegate.bundle import ROW_KEY, TABLE_KEY, VALUE_KEY, Bundle
-from tablegate.catalog import Catalog
+from tablegate.bundle import ROW_KEY, TABLE_KEY, VALUE_KEY, Bundle, by_row
+from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import one_of
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 
 PARENT_KEY = ["submission_id", "parent_table", "key_id"]
 
@@ -74,10 +74,14 @@ def resolve(references: DataFrame, bundle: Bundle) -> DataFrame:
 
 def resolve_foreign_keys(bundle: Bundle) -> DataFrame:
     """One row per row and foreign key column of its table, with the local and the public id of the parent."""
-    names = bundle.catalog.column_names(lambda column: column.is_fk)
-    columns = bundle.tables.selectExpr(*TABLE_KEY, f"explode(array_intersect(columns, {names})) AS column_name")
-    cells = lookup(bundle.rows.select(ROW_KEY), columns, TABLE_KEY)
-    references = lookup(cells, foreign_key_values(bundle), VALUE_KEY, "left")
+    catalog = bundle.catalog
+    ids = by_row(bundle.values.where("is_fk"), catalog, TableSpec.foreign_key_names, ids="id")
+    references = (
+        lookup(bundle.rows.select(ROW_KEY).join(ids, ROW_KEY, "left"), bundle.tables, TABLE_KEY)
+        .selectExpr("*", f"posexplode({catalog.foreign_keys()}) AS (slot, foreign_key)")
+        .where("array_contains(columns, foreign_key.column_name)")
+        .selectExpr(*ROW_KEY, "foreign_key.*", "ids[slot] AS key_id")
+    )
     return resolve(references, bundle).selectExpr(
         *ROW_KEY, "column_name", "key_id AS fk_system_id", "fk_public_id", "resolution"
     )
@@ -107,7 +111,7 @@ def unknown_public_keys(bundle: Bundle, target_rows: DataFrame) -> DataFrame:
     submitted = bundle.tables.selectExpr("submission_id", "table_name AS parent_table")
     known = target_rows.selectExpr("table_name AS parent_table", "public_id AS key_id")
     assumed = lookup(referenced_keys(bundle), submitted, ["submission_id", "parent_table"], "left_anti")
-    return lookup(assumed, known, ["parent_table", "key_id"], "left_anti").select(*PARENT_KEY, "n_references")
+    return lookup(assumed, row_sized(known), known.columns, "left_anti").select(*PARENT_KEY, "n_references")
 
 
 def foreign_key_coverage(bundle: Bundle) -> DataFrame:

@@ -8,7 +8,7 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.sql import DataFrame
 
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
-from tablegate.operators.frames import lookup
+from tablegate.operators.frames import lookup, row_sized
 from tablegate.operators.graph import TASK_EDGES, chain_roots, longest_paths, walk_submissions
 
 _RECORD = ["submission_id", "class_name", "system_id"]
@@ -48,9 +48,9 @@ def load_order(values: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT, task_ed
         *_RECORD, f"{wire.parent_class('column_type')} AS parent_class", "fk_system_id AS parent_id"
     )
     parents = records.toDF("submission_id", "parent_class", "parent_id")
-    edges = lookup(references, parents, parents.columns, "left_semi")
+    edges = lookup(references, row_sized(parents), parents.columns, "left_semi")
     linked = walk_submissions(edges, in_task, by_passes, _WAVES, task_edges).selectExpr("*", "true AS linked")
-    return records.join(linked, _RECORD, "left").selectExpr(*_RECORD, "int(if(linked, wave, 0)) AS wave")
+    return records.join(row_sized(linked), _RECORD, "left").selectExpr(*_RECORD, "int(if(linked, wave, 0)) AS wave")
 
 
 def version_roots(versions: DataFrame, id_column: str, earlier_column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tablegate.bundle import COLUMN_KEY, ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import one_of
 from tablegate.functions.values import INTEGER_LIMITS, NUMBER_TYPES, fits_integer_type, is_number, is_whole
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.operators.keys import with_submitted_tables
 
 # Rows that the target inserts: those without a public id, and those with a provisional one.
@@ -170,7 +170,7 @@ def _existing_value_counts(bundle: Bundle) -> DataFrame:
     """The values of required data columns in the rows that are not inserted, as those are usually the fewer."""
     required = bundle.catalog.column_names(lambda column: not column.is_nullable)
     values = bundle.values.where(f"NOT is_fk AND NOT is_key AND array_contains({required}, column_name)")
-    existing = lookup(values, bundle.rows.where(f"NOT {IS_INSERTED}"), ROW_KEY, "left_semi")
+    existing = lookup(values, row_sized(bundle.rows.where(f"NOT {IS_INSERTED}")), ROW_KEY, "left_semi")
     return aggregate(existing, COLUMN_KEY, n_existing_values="count(*)")
 
 

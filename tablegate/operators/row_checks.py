@@ -12,7 +12,7 @@ from tablegate.functions.names import matches_any
 from tablegate.functions.sql import constant, literal, one_of
 from tablegate.functions.values import NUMBER_TYPES, TIME_TYPES, as_boolean, as_time, overflows_decimal
 from tablegate.operators.checks import ERROR, FINDING_KEY, INFO, SYSTEM_IDS, WARNING, run_checks
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.operators.keys import PARENT_KEY, foreign_key_values
 from tablegate.operators.profile import profile_tables, repeated_system_ids, typed_values
 from tablegate.runtime import materialize
@@ -89,7 +89,7 @@ def values_over_limits(bundle: Bundle) -> DataFrame:
             END))""",
     )
     offending = coded.where("code IS NOT NULL").selectExpr(*VALUE_KEY, "code", f"'{ERROR}' AS severity")
-    offending = lookup(offending, bundle.values.where("is_key AND id IS NOT NULL"), ROW_KEY, "left_anti")
+    offending = lookup(offending, _public_ids(bundle), ROW_KEY, "left_anti")
     return aggregate(offending, FINDING_KEY, n_rows="count(*)", first_row_no="min(row_no)")
 
 
@@ -101,14 +101,14 @@ def unknown_existing_ids(bundle: Bundle, target_rows: DataFrame) -> DataFrame:
         n_rows="count(*)",
         first_row_no="min(row_no)",
     )
-    return lookup(claims, target_rows, ["table_name", "public_id"], "left_anti").select(claims.columns)
+    return lookup(claims, row_sized(target_rows), ["table_name", "public_id"], "left_anti").select(claims.columns)
 
 
 def discarded_values(bundle: Bundle) -> DataFrame:
     """Values in rows that have a public id. Only the ids of such rows are exported, so edits to them are lost."""
     catalog = bundle.catalog
     values = bundle.values.where(f"NOT is_key AND array_contains({catalog.active_column_names()}, column_name)")
-    lost = lookup(values, bundle.values.where("is_key AND id IS NOT NULL"), ROW_KEY, "left_semi")
+    lost = lookup(values, _public_ids(bundle), ROW_KEY, "left_semi")
     coded = define(lost, code="'discarded_values'", severity=f"'{INFO}'")
     return aggregate(coded, FINDING_KEY, n_rows="count(*)", first_row_no="min(row_no)")
 
@@ -145,6 +145,10 @@ def misnamed_tables(sheet_cells: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def _public_ids(bundle: Bundle) -> DataFrame:
+    return row_sized(bundle.values.where("is_key AND id IS NOT NULL"))
+
+
 def _has_limit(column: ColumnSpec) -> bool:
     return column.character_maximum_length is not None or column.data_type in ("numeric", "boolean", *TIME_TYPES)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle, submitted_cells
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import literal, one_of
-from tablegate.operators.frames import aggregate, define, lookup, union_all
+from tablegate.operators.frames import aggregate, define, lookup, row_sized, union_all
 from tablegate.operators.graph import TASK_EDGES, reachable, walk_submissions
 from tablegate.operators.keys import foreign_key_values
 from tablegate.runtime import materialize
@@ -123,7 +123,7 @@ def closure(bundle: Bundle, start: DataFrame, task_edges: int = TASK_EDGES) -> D
     references = (
         bundle.rows.where("row_no IS NOT NULL")
         .join(start, ROW_KEY, "left")
-        .join(foreign_key_values(bundle), ROW_KEY, "left")
+        .join(row_sized(foreign_key_values(bundle)), ROW_KEY, "left")
         .selectExpr(*ROW_KEY, "chosen IS NOT NULL AS is_start", "system_id", "parent_table", "key_id")
     )
     return walk_submissions(references, in_task, partial(_close_by_passes, bundle.catalog), _ROLES, task_edges)

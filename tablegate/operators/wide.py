@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tablegate.bundle import ROW_KEY, Bundle
+from tablegate.bundle import ROW_KEY, Bundle, by_row
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import identifier, literal
 from tablegate.functions.values import as_type
-from tablegate.operators.frames import aggregate, lookup, union_all
+from tablegate.operators.frames import lookup, union_all
 from tablegate.runtime import materialize
 
 _CELL = "col_no, column_header, cell_type, cell_text"
@@ -29,14 +29,14 @@ def typed_table(bundle: Bundle, name: str) -> DataFrame:
     """
     table = bundle.catalog.find(name)
     of_table = f"table_name = {literal(table.table_name)}"
-    texts, typed = {}, []
-    for number, column in enumerate(table.columns):
-        texts[f"text_{number}"] = f"max(CASE WHEN column_name = {literal(column.column_name)} THEN text END)"
-        text = "string(public_id)" if column.column_name == table.pk_name else f"text_{number}"
+    names = [column.column_name for column in table.columns]
+    texts = by_row(bundle.values.where(of_table), bundle.catalog, lambda _: names, texts="text")
+    typed = []
+    for slot, column in enumerate(table.columns):
+        text = "string(public_id)" if column.column_name == table.pk_name else f"texts[{slot}]"
         typed.append(f"{as_type(text, column.spark_type)} AS {identifier(column.column_name)}")
-    rows = bundle.rows.where(of_table)
-    values = aggregate(bundle.values.where(of_table), ROW_KEY, **texts)
-    return lookup(rows, values, ROW_KEY, "left").selectExpr("submission_id", "row_no", "system_id", *typed)
+    rows = lookup(bundle.rows.where(of_table), texts, ROW_KEY, "left")
+    return rows.selectExpr("submission_id", "row_no", "system_id", *typed)
 
 
 def _cells(frame: DataFrame, sheet_name: str, submission_id: int) -> DataFrame:

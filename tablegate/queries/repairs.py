@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, VALUE_KEY
 from tablegate.operators import repair as rules
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.operators.profile import cast_integers, empty_columns
 from tablegate.queries.inputs import Inputs
 
@@ -28,7 +28,7 @@ def add_missing_pk(spark: SparkSession, folder: str) -> DataFrame:
     """The key of each row of a keyed table, once absent key columns are added as all null."""
     bundle, widened = rules.AddMissingKey().apply(Inputs(spark, folder).bundle(columns=False))
     rows = define(bundle.rows, pk_name=bundle.catalog.pk_name()).where("pk_name IS NOT NULL")
-    keyed = rows.join(bundle.values.where("is_key"), ROW_KEY, "left")
+    keyed = rows.join(row_sized(bundle.values.where("is_key")), ROW_KEY, "left")
     return lookup(keyed, widened.selectExpr(*TABLE_KEY, "true AS widened"), TABLE_KEY, "left").selectExpr(
         *ROW_KEY, "pk_name", "text AS pk_value", "widened IS NOT NULL AS column_added"
     )
@@ -60,7 +60,7 @@ def backfill_system_id(spark: SparkSession, folder: str) -> DataFrame:
     bundle = Inputs(spark, folder).bundle(columns=False)
     _, filled = rules.BackfillSystemId().apply(bundle)
     kept = bundle.values.where(f"column_name = '{SYSTEM_ID}'").selectExpr(*ROW_KEY, "text", "'kept' AS origin")
-    rows = bundle.rows.join(kept.union(filled.selectExpr(*ROW_KEY, "text", "'filled'")), ROW_KEY, "left")
+    rows = bundle.rows.join(row_sized(kept.union(filled.selectExpr(*ROW_KEY, "text", "'filled'"))), ROW_KEY, "left")
     tables = bundle.tables.selectExpr(*TABLE_KEY, f"array_contains(columns, '{SYSTEM_ID}') AS has_column")
     return lookup(rows, tables, TABLE_KEY).selectExpr(
         *ROW_KEY, "text AS system_id", "coalesce(origin, if(has_column, 'still_null', 'no_column')) AS status"
