@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tablegate.catalog import Catalog
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.plans import imports
+from tablegate.plans.checking import Policy
 from tablegate.plans.explode import explode_submissions
 from tablegate.plans.ledger import Registration
 from tablegate.plans.removal import remove
@@ -19,6 +20,7 @@ from tablegate.runtime import build_session
 from tablegate.sources.delimited import DelimitedSource, Quoting
 from tablegate.sources.documents import documents_from_folder
 from tablegate.sources.files import read_uploads
+from tablegate.sources.jdbc import Database
 from tablegate.store import Batch, Store
 
 
@@ -37,6 +39,7 @@ def _import_workbooks(spark: SparkSession, arguments: Namespace) -> int:
         xml_folder=arguments.xml_folder,
         register=arguments.register,
         table_names=arguments.tables,
+        policy=Policy(log_repairs=arguments.log_repairs),
     )
     verdicts = imports.import_workbooks(*_open(spark, arguments), read_uploads(spark, arguments.folder), options)
     verdicts.submissions.groupBy("verdict").count().orderBy("verdict").show()
@@ -82,6 +85,8 @@ def _load_csv(spark: SparkSession, arguments: Namespace) -> int:
     """Load delimited files into a plain table with inferred types."""
     source = DelimitedSource(arguments.path, arguments.delimiter, Quoting[arguments.quoting.upper()])
     table = load_table(spark, [source], arguments.warehouse, arguments.table, arguments.overwrite)
+    if arguments.jdbc_url:
+        Database(arguments.jdbc_url).write(table, arguments.table, replace=arguments.overwrite)
     describe_table(table).show(len(table.columns), truncate=False)
     return 0
 
@@ -132,6 +137,7 @@ def _parser() -> ArgumentParser:
     workbooks = command("import-workbooks", _import_workbooks, store, importing, exploding)
     workbooks.add_argument("--check-only", action="store_true", help="store the findings and nothing else")
     workbooks.add_argument("--register", action=BooleanOptionalAction, default=True, help="register and stage")
+    workbooks.add_argument("--log-repairs", action="store_true", help="store what each repair rule changed")
     workbooks.add_argument("--csv-folder", help="new folder for the repaired tables as CSV")
     workbooks.add_argument("--xml-folder", help="new folder for exchange documents")
     workbooks.add_argument("--tables", nargs="+", help="export and stage only these tables")
@@ -154,5 +160,6 @@ def _parser() -> ArgumentParser:
     load.add_argument("--warehouse", required=True, help="folder that holds the tables")
     load.add_argument("--delimiter", default=",")
     load.add_argument("--quoting", choices=[mode.name.lower() for mode in Quoting], default="minimal")
+    load.add_argument("--jdbc-url", help="also write the table to this database")
     load.add_argument("--overwrite", action="store_true")
     return parser

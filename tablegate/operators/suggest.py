@@ -6,12 +6,14 @@ every column weighs the same however many rows it has.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 
 from tablegate.bundle import COLUMN_KEY, SYSTEM_ID, Bundle
 from tablegate.catalog import Catalog
 from tablegate.functions.names import matches_any
-from tablegate.functions.sql import literal, one_of
+from tablegate.functions.sql import constant, literal, one_of
 from tablegate.functions.values import DATE_TEXT, as_type
 from tablegate.operators.frames import aggregate, define, lookup
 
@@ -59,13 +61,25 @@ def column_traits(bundle: Bundle) -> DataFrame:
     return counts.selectExpr(*column, "trait", f"{TRAITS_PER_VALUE} * n / {total} AS share")
 
 
-def train(traits: DataFrame) -> DataFrame:
-    """Learn from labelled columns: ``table_name, trait, candidate, weight``."""
-    examples = traits.where("labelled").withColumnRenamed("column_name", "candidate")
-    # Decimal sums do not depend on the order of the rows, so the same input gives the same model.
-    sums = aggregate(examples, ["table_name", "candidate", "trait"], total="sum(CAST(share AS decimal(18, 12)))")
-    mean_share = f"{TRAITS_PER_VALUE} * double(total) / double(sum(total) OVER (PARTITION BY table_name, candidate))"
-    return sums.selectExpr("table_name", "trait", "candidate", f"ln(1 + {mean_share} / {SMOOTHING}) AS weight")
+def train(traits: DataFrame, catalog: Catalog) -> DataFrame:
+    """Learn from labelled columns: ``table_name, trait, candidate, weight``.
+
+    The average column of a data type counts as one more example for every candidate of that type, so candidates
+    with few examples, or none, are still told apart by their type.
+    """
+    by_type = defaultdict(list)
+    for table in catalog.tables:
+        for column in table.columns:
+            if column.column_name in catalog.data_columns(table):
+                by_type[column.data_type].append({"table_name": table.table_name, "candidate": column.column_name})
+    of_type = constant(by_type, "map<string, array<struct<table_name: string, candidate: string>>>")
+
+    examples = define(
+        traits.where("labelled"), candidate="column_name", data_type=f"{catalog.column_facts('data_type')}.data_type"
+    )
+    typical = _mean_shares(examples, ["data_type"]).selectExpr(f"inline({of_type}[data_type])", "trait", "share")
+    shares = _mean_shares(examples.select(typical.columns).union(typical), ["table_name", "candidate"])
+    return shares.selectExpr("table_name", "trait", "candidate", f"ln(1 + share / {SMOOTHING}) AS weight")
 
 
 def suggest(traits: DataFrame, model: DataFrame, catalog: Catalog) -> DataFrame:
@@ -84,3 +98,10 @@ def suggest(traits: DataFrame, model: DataFrame, catalog: Catalog) -> DataFrame:
         "array_max(options).name AS suggestion",
         "array_max(options.odds) / aggregate(options.odds, 0D, (total, odds) -> total + odds) AS confidence",
     )
+
+
+def _mean_shares(examples: DataFrame, groups: list[str]) -> DataFrame:
+    # Decimal sums do not depend on the order of the rows, so the same input gives the same model.
+    sums = aggregate(examples, [*groups, "trait"], total="sum(CAST(share AS decimal(18, 12)))")
+    everything = f"double(sum(total) OVER (PARTITION BY {', '.join(groups)}))"
+    return sums.selectExpr(*groups, "trait", f"{TRAITS_PER_VALUE} * double(total) / {everything} AS share")

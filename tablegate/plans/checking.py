@@ -11,7 +11,7 @@ from tablegate.bundle import Bundle
 from tablegate.catalog import Catalog
 from tablegate.operators.checks import ERROR, INFO, STANDARD_CHECKS, WARNING, Check, RowCheck, validate
 from tablegate.operators.frames import aggregate, define
-from tablegate.operators.repair import SHIPPED_RULES, Step, repair
+from tablegate.operators.repair import SHIPPED_RULES, Step, repair, repair_with_log
 from tablegate.runtime import concurrently, materialize
 from tablegate.sources.documents import DOCUMENT_KEY
 from tablegate.sources.workbooks import Workbooks, decode_workbooks
@@ -24,11 +24,20 @@ class ValidationError(Exception):
 
 @dataclass(frozen=True)
 class Policy:
-    """How submissions are repaired and checked. ``ignore`` replaces the catalog's patterns of exempt columns."""
+    """How submissions are repaired and checked.
+
+    Attributes:
+        rules: the repair steps, in order.
+        checks: conditions on the column profile, and functions that return findings.
+        ignore: patterns of columns that are exempt from the checks, instead of the catalog's.
+        log_repairs: also store how much each rule changed.
+        fail_on_errors: raise :class:`ValidationError` unless all submissions pass.
+    """
 
     rules: Sequence[Step] = SHIPPED_RULES
     checks: Sequence[Check | RowCheck] = STANDARD_CHECKS
     ignore: Sequence[str] | None = None
+    log_repairs: bool = False
     fail_on_errors: bool = False
 
 
@@ -79,7 +88,7 @@ def check_cells(store: Store, catalog: Catalog, sheet_cells: DataFrame, policy:
 
 
 def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Checked:
-    first_steps = [lambda: repair(bundle, policy.rules).stored(), lambda: Batch.of(files)]
+    first_steps = [lambda: _repair(store, bundle, files, policy), lambda: Batch.of(files)]
     repaired, batch = concurrently(store.spark, first_steps)
     findings = materialize(validate(repaired, policy.checks, policy.ignore).drop("passed"))
     unreadable = batch.submissions.where("error IS NOT NULL").selectExpr(
@@ -102,6 +111,14 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
     return Checked(verdicts, repaired)
 
 
+def _repair(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Bundle:
+    if not policy.log_repairs:
+        return repair(bundle, policy.rules).stored()
+    repaired, log = repair_with_log(bundle, policy.rules)
+    store.repairs.replace(Batch(files), log)
+    return repaired.stored()
+
+
 def _with_verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:
     counts = {f"n_{severity}s": f"count_if(severity = '{severity}')" for severity in (ERROR, WARNING, INFO)}
     return define(

@@ -142,7 +142,7 @@ def suggest_column_names(spark: SparkSession, folder: str) -> DataFrame:
     bundle = Inputs(spark, folder).bundle()
     traits = materialize(suggest.column_traits(bundle))
     training = "labelled AND submission_id % 5 != 0"
-    model = suggest.train(traits.where(training))
+    model = suggest.train(traits.where(training), bundle.catalog)
     return suggest.suggest(traits.where(f"NOT ({training})"), model, bundle.catalog).selectExpr(
         *TABLE_KEY, "column_name AS column_header", "if(labelled, 'test', 'extra') AS role", "suggestion", "confidence"
     )

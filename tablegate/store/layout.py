@@ -47,6 +47,7 @@ class Store:
         activity: per submission with such events, its state and how many there were.
         cleared_names: the names of submissions whose header was cleared, so that a name keeps its meaning.
         findings: what validation reported.
+        repairs: how much each repair rule changed, where a run was asked to log it.
         verdicts: per checked submission, ``passed``, ``failed`` or ``unreadable``.
         ignored_sheets: the sheets of each workbook that the catalog does not name.
         quarantine: files and documents that could not be read, with their content.
@@ -82,6 +83,7 @@ class Store:
             "submission_id bigint, table_name string, column_name string, code string, severity string, message string",
             order=("severity", "table_name", "column_name", "code"),
         )
+        self.repairs = self._table("repairs", "submission_id bigint, table_name string, rule string, n_changed bigint")
         self.verdicts = self._table(
             "verdicts",
             """submission_id bigint, file_name string, verdict string,

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from tablegate.cli import main
+from tablegate.sources.jdbc import Database
 from tests import samples
 from tests.helpers import listed
 
@@ -29,6 +30,8 @@ def test_check_import_explode_and_remove(spark, data_dir, store, tmp_path, capsy
 
 def test_load_csv(spark, tmp_path):
     (tmp_path / "depths.csv").write_text("core;depth\nA;1.5\n")
-    options = ["--warehouse", str(tmp_path), "--delimiter", ";"]
+    embedded = "jdbc:derby:memory:depths;create=true"
+    options = ["--warehouse", str(tmp_path), "--delimiter", ";", "--jdbc-url", embedded]
     assert main(["load-csv", str(tmp_path / "depths.csv"), "depths", *options], spark) == 0
     assert listed(spark.read.parquet(str(tmp_path / "tables" / "depths"))) == [("A", 1.5)]
+    assert listed(Database(embedded).read(spark, "SELECT * FROM depths")) == [("A", 1.5)]

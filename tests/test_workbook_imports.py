@@ -44,8 +44,12 @@ def root(tmp_path_factory) -> Path:
 @pytest.fixture(scope="module")
 def imported(spark, catalog, root) -> Store:
     store = Store(spark, str(root / "store"))
-    registration = Registration(data_types="pollen", user_id=7)
-    options = ImportOptions(csv_folder=str(root / "csv"), xml_folder=str(root / "xml"), registration=registration)
+    options = ImportOptions(
+        csv_folder=str(root / "csv"),
+        xml_folder=str(root / "xml"),
+        policy=Policy(log_repairs=True),
+        registration=Registration(data_types="pollen", user_id=7),
+    )
     import_workbooks(store, catalog, read_uploads(spark, str(root / "uploads")), options)
     return store
 
@@ -63,6 +67,14 @@ def test_only_the_valid_workbook_is_stored_and_it_ends_pending(imported, root):
     assert {path.name for path in (root / "csv").iterdir()} == {"regions", "taxa", "sites", "field_finds"}
 
 
+def test_repairs_are_logged_on_request(imported):
+    assert listed(imported.repairs.read()) == [
+        (1, "field_finds", "add_missing_pk", 1),
+        (1, "regions", "add_missing_parents", 1),
+        (1, "taxa", "add_missing_parents", 1),
+    ]
+
+
 def test_entity_rows_are_typed_and_carry_both_ids(imported, catalog):
     sites = imported.entities(catalog, "sites")
     assert listed(sites, "local_db_id", "site_name", "region_id", "region_public_id", "string(latitude)") == [

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from tablegate import read_uploads
 from tablegate.plans.checking import load_workbooks
 from tablegate.sources.xlsx import read_cells
@@ -40,6 +42,12 @@ def test_what_counts_as_empty():
         assert decoded(cell) is None
 
 
+@pytest.mark.parametrize("address", ["XFE2", "$$$$$$$$2"])
+def test_an_impossible_address_makes_a_file_unreadable(address):
+    with pytest.raises(ValueError, match="impossible address"):
+        decoded(f'<c r="{address}"><v>1</v></c>')
+
+
 def test_repeated_headers_are_told_apart():
     cells, ignored = read_cells(samples.workbook({"a": [["x", "x"], [1, 2]], "notes": []}), {"a"})
     assert [cell[3] for cell in cells[2:]] == ["x", "x.2"]
