@@ -63,6 +63,7 @@ class Bundle:
             stand for a row of the target, has no ``row_no`` and nothing in ``values``.
         values: the non-null values, as ``submission_id, table_name, row_no, column_name, text, kind``, with the
             ``id`` that the text spells, if any, and the flags ``in_lookup``, ``is_fk`` and ``is_key``.
+        has_identities: whether ``rows`` may hold identity rows.
     """
 
     catalog: Catalog
@@ -81,6 +82,7 @@ class Bundle:
             *ROW_KEY, "col_no", "column_header AS column_name", "cell_text AS text", "cell_type AS kind"
         )
         headers = aggregate(cells, COLUMN_KEY, col_no="min(col_no)")
+        # The list is as long as the sheet is wide, whatever its number of rows.
         in_order = "sort_array(collect_list(struct(col_no, column_name))).column_name"
         tables = aggregate(headers, TABLE_KEY, columns=in_order)
         data = _described(cells.where("row_no > 1"), catalog)

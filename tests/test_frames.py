@@ -8,15 +8,7 @@ import pytest
 
 from tablegate import runtime
 from tablegate.operators.frames import aggregate, collect_bounded, lookup, number_rows, split_by_size
-from tests.helpers import bag, executed_plan, frame, listed, settings
-
-# No broadcasts, and thresholds low enough for a few thousand rows to count as a hot partition.
-CLUSTER_IN_MINIATURE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.shuffle.partitions": "64",
-}
+from tests.helpers import CLUSTER_IN_MINIATURE, bag, executed_plan, frame, listed, settings
 
 
 @pytest.fixture
