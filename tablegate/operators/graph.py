@@ -1,7 +1,7 @@
 """Walks over ``child, parent`` edges. Nodes may be of any type that can be joined on.
 
 Each pass is a join whose result is stored, so lineage stays short and a lost executor costs part of one pass.
-Chains are skipped over in strides that double, so a chain of a million links takes a few dozen passes.
+Chains are skipped over in strides that at least double, so a chain of a million links takes a few dozen passes.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from tablegate.runtime import materialize
 
 # Most walks end within the depth of the schema. Shortcuts are only worth building for those that do not.
 PASSES_WITHOUT_SHORTCUTS = 6
+# Three jumps make a stride four times as long, which halves the passes that have to be stored.
+JUMPS_PER_PASS = 3
 # The most edges of one submission that a single task walks in memory.
 TASK_EDGES = 100_000
 
@@ -62,9 +64,11 @@ def chain_roots(links: DataFrame) -> DataFrame:
     n_open = state.where("NOT rooted").count()
     while n_open:
         ancestors = state.selectExpr("node AS ancestor", "struct(ancestor, depth, rooted) AS above")
-        advanced = lookup(state.where("NOT rooted"), ancestors, ["ancestor"]).selectExpr(
-            "node", "above.ancestor", "depth + above.depth AS depth", "above.rooted"
-        )
+        advanced = state.where("NOT rooted")
+        for _ in range(JUMPS_PER_PASS):
+            advanced = lookup(advanced, ancestors, ["ancestor"]).selectExpr(
+                "node", "above.ancestor", "depth + above.depth AS depth", "above.rooted"
+            )
         state = materialize(state.where("rooted").unionByName(advanced))
         # While any open node has a root, the one nearest to it gets there in the next pass.
         was_open, n_open = n_open, state.where("NOT rooted").count()
