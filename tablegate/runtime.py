@@ -20,6 +20,7 @@ MAX_CONCURRENT_JOBS = 8
 PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 1}
 # Small row groups let a later scan split a scratch file even though its rows expand a lot when decoded.
 SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.block.size": 16 * 2**20}
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -90,10 +91,14 @@ def materialize(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame
     This cuts the lineage in a way that survives the loss of any executor. Unlike a cache, it also gives
     later steps column pruning, filter pushdown and a true size to plan joins with.
     """
-    spark = frame.sparkSession
+    return _write_scratch(frame, scratch_folder(frame.sparkSession), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
-    frame.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(folder, "append")
-    return spark.read.schema(frame.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _write_scratch(compute(), folder)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -108,6 +113,26 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
+def _write_scratch(frame: DataFrame, folder: str, partition_by: Iterable[str] = ()) -> DataFrame:
+    spark = frame.sparkSession
+    with _releasing_shuffles(spark):
+        frame.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(folder, "append")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
+    if spark.conf.get(SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, "false")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
