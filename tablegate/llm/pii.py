@@ -3,6 +3,8 @@
 Identifiers (see :data:`~tablegate.llm.surrogates.KINDS`) get one surrogate across the whole corpus, however they are
 spelled. People are recognised by a title or a known given name before a capitalised word. Each word of such a name
 gets one surrogate of its gender and script within the document, also where it later stands alone.
+
+Only the documents that mention something are shuffled. The others are passed on by a second scan.
 """
 
 from __future__ import annotations
@@ -15,15 +17,16 @@ from pyspark.sql import functions as F
 from tablegate.llm.documents import keyed_rows, row_key, with_text
 from tablegate.llm.people import Gazetteer
 from tablegate.llm.surrogates import ENTITY, KINDS, assign_surrogates, by_kind, map_literal
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.runtime import materialize, materialize_result
 
 LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+WORD_START, WORD_END = f"(?<!{LETTER_OR_DIGIT})", f"(?!{LETTER_OR_DIGIT})"
 CAPITALISED = r"\p{Lu}\p{Ll}\p{L}{0,40}+"
 
 
 def _whole_words(*patterns: str) -> str:
-    return f"(?<!{LETTER_OR_DIGIT})(?:{'|'.join(patterns)})(?!{LETTER_OR_DIGIT})"
+    return f"{WORD_START}(?:{'|'.join(patterns)}){WORD_END}"
 
 
 IDENTIFIERS = _whole_words(*(kind.pattern for kind in KINDS))
@@ -38,35 +41,39 @@ def surrogate_report(docs: DataFrame, secret: str, gazetteer: Gazetteer = Gazett
     Repeated rows each give a row, with the same surrogates. A hash of the secret is part of the query plan, so
     guard Spark's event logs as you do the secret.
     """
-    return _with_replacements(docs, secret, gazetteer).select(
-        "row_key.doc_id",
-        _rewritten().alias("text"),
-        F.expr("coalesce(n_replaced, 0) AS n_replaced"),
-        F.expr("coalesce(kinds, array()) AS kinds"),
+    return _with_replacements(docs, secret, gazetteer).selectExpr(
+        "bigint(row.doc_id) AS doc_id", "text", "n_replaced", "kinds"
     )
 
 
 def replace_personal_data(docs: DataFrame, secret: str, gazetteer: Gazetteer = Gazetteer()) -> DataFrame:
     """All rows and columns, with the text of :func:`surrogate_report`."""
-    return with_text(_with_replacements(docs, secret, gazetteer), _rewritten())
+    return with_text(_with_replacements(docs, secret, gazetteer), F.col("text"))
 
 
 def _with_replacements(docs: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFrame:
-    replacements = materialize_result(docs.sparkSession, lambda: _replacements(docs, secret, gazetteer))
-    return keyed_rows(docs, row_key()).join(replacements, "row_key", "left")
+    person = _person_pattern(gazetteer)
+
+    def rewritten() -> DataFrame:
+        found = materialize(_detect(docs, person))
+        replacements = _replacements(found.drop("row").dropDuplicates(["row_key"]), secret, gazetteer)
+        joined = lookup(found, row_sized(replacements), ["row_key"])
+        return joined.select("row", _rewritten().alias("text"), "n_replaced", "kinds")
+
+    mentions = F.col("text").rlike(f"{WORD_START}(?:{person}|{'|'.join(kind.pattern for kind in KINDS)}){WORD_END}")
+    others = keyed_rows(docs.where(~F.coalesce(mentions, F.lit(False)))).selectExpr("row", "row.text", "0", "array()")
+    return materialize_result(docs.sparkSession, rewritten).union(others)
 
 
 def _rewritten() -> Column:
     """Split the text at its mentions, and put the replacements in between."""
     around = F.when(F.col("names_people"), F.split("row.text", IDENTIFIERS_AND_NAMES))
     around = around.otherwise(F.split("row.text", IDENTIFIERS))
-    joined = F.concat_ws("", F.zip_with(around, "replacements", lambda part, mention: F.concat_ws("", part, mention)))
-    return F.when(F.isnull("replacements"), F.col("row.text")).otherwise(joined)
+    return F.concat_ws("", F.zip_with(around, "replacements", lambda part, mention: F.concat_ws("", part, mention)))
 
 
-def _replacements(docs: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFrame:
+def _replacements(found: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFrame:
     """For each document with personal data, the new spelling of all its mentions in order."""
-    found = materialize(_detect(docs, gazetteer)).where("size(mentions) > 0").dropDuplicates(["row_key"])
     mentions = materialize(_classify(found))
     identifiers = define(mentions.where("kind <> 'name'").select(*ENTITY).distinct(), pool="string(NULL)")
     surrogates = assign_surrogates(identifiers.unionByName(_name_words(found, gazetteer)), secret, gazetteer)
@@ -80,17 +87,22 @@ def _replacements(docs: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFra
     )
 
 
-def _detect(docs: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def _person_pattern(gazetteer: Gazetteer) -> str:
     titles, given = ("|".join(map(re.escape, words)) for words in (gazetteer.title_genders(), gazetteer.name_genders()))
     opening = rf"(?:(?:{titles})\.? ){{1,2}}(?:{CAPITALISED} )?|(?:(?:{given}) ){{1,3}}"
-    person = r"(?=\p{Lu})" + _whole_words(rf"(?:{opening})(?:\p{{Lu}}\. |O['’])?{CAPITALISED}(?:-{CAPITALISED})?")
+    return rf"(?=\p{{Lu}})(?:{opening})(?:\p{{Lu}}\. |O['’])?{CAPITALISED}(?:-{CAPITALISED})?"
+
+
+def _detect(docs: DataFrame, person: str) -> DataFrame:
+    """The rows that mention anything, with the ``people`` that they name and all their possible ``mentions``."""
 
     def matches(pattern: str) -> Column:
-        return F.regexp_extract_all("text", F.lit(pattern), 0)
+        return F.regexp_extract_all("row.text", F.lit(pattern), 0)
 
-    peopled = docs.select(row_key(), "text", matches(person).alias("people"))
+    peopled = keyed_rows(docs, row_key()).withColumn("people", matches(r"(?=\p{Lu})" + _whole_words(person)))
     mentions = F.when(F.size("people") > 0, matches(IDENTIFIERS_AND_NAMES)).otherwise(matches(IDENTIFIERS))
-    return peopled.select("row_key", "people", mentions.alias("mentions"))
+    # As a generator, the search runs once and not again inside the filter.
+    return peopled.withColumn("mentions", F.explode(F.array(mentions))).where("size(mentions) > 0")
 
 
 def _classify(found: DataFrame) -> DataFrame:
