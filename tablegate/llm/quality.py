@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.documents import keyed_rows, row_key
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,7 +67,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), sourc
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules(), source: str = "source") -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns."""
     rejected = materialize(_verdicts(docs, rules, source).where("NOT kept").select("row_key").distinct())
-    return keyed_rows(docs, row_key(source)).join(rejected, "row_key", "left_anti").select("row.*")
+    return keyed_rows(docs, row_key(source)).join(row_sized(rejected), "row_key", "left_anti").select("row.*")
 
 
 def judge_hosts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
