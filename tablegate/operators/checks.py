@@ -49,7 +49,6 @@ _LIVE_FK = "is_fk AND NOT ignored AND n_rows > 0 AND NOT (is_lookup AND n_withou
 # A table of just the two ids maps system ids to public ids, and is not expected to have anything else.
 _FULL_TABLE = "NOT ignored AND NOT ids_only"
 _SYSTEM_ID = f"column_name = '{SYSTEM_ID}'"
-_FIRST_BAD_ROW = "coalesce(concat('; see row ', first_bad_row), '')"
 
 COLUMN_TYPES = (
     Check(
@@ -65,14 +64,15 @@ NUMERIC_VALUES = (
         "not_numeric",
         ERROR,
         f"{_TESTED} AND n_not_numeric > 0",
-        f"concat(n_not_numeric, ' value(s) are not numbers', {_FIRST_BAD_ROW})",
+        "concat_ws('; see row ', n_not_numeric || ' value(s) are not numbers', string(first_not_numeric))",
         "n_not_numeric",
     ),
     Check(
         "not_integer",
         ERROR,
         f"{_TESTED} AND n_not_integer > 0",
-        f"concat(n_not_integer, ' number(s) are not whole or do not fit ', data_type, {_FIRST_BAD_ROW})",
+        """concat_ws('; see row ',
+            n_not_integer || ' number(s) are not whole or do not fit ' || data_type, string(first_not_integer))""",
         "n_not_integer",
     ),
 )
@@ -219,24 +219,32 @@ def validate(
 
     A submission passes unless it has an error. ``ignore`` replaces the catalog's patterns of exempt columns.
     """
+    # The window is small however many rows a submission has: distinct findings are at most a few per column.
+    passed = f"bool_and(severity != '{ERROR}') OVER (PARTITION BY submission_id)"
+    return define(distinct_findings(bundle, checks, ignore), passed=passed)
+
+
+def distinct_findings(bundle: Bundle, checks: Sequence[Check | RowCheck], ignore: Sequence[str] | None) -> DataFrame:
+    """:func:`validate` without ``passed``."""
     conditions = list(dict.fromkeys(check for check in checks if isinstance(check, Check)))
     reports = [check(bundle) for check in checks if not isinstance(check, Check)]
     findings = union_all(map(_as_findings, [run_checks(bundle, conditions, ignore), *reports]))
     may_repeat = reports or len({(check.code, check.severity) for check in conditions}) < len(conditions)
-    if may_repeat:
-        findings = aggregate(findings, FINDING_KEY, message="min(message)")
-    # The window is small however many rows a submission has: distinct findings are at most a few per column.
-    return define(findings, passed=f"bool_and(severity != '{ERROR}') OVER (PARTITION BY submission_id)")
+    return aggregate(findings, FINDING_KEY, message="min(message)") if may_repeat else findings
 
 
 def summarize_findings(findings: DataFrame) -> DataFrame:
-    """Per distinct finding: ``n_submissions`` that have it, and ``n_blocked`` for which it is the only error."""
-    n_errors = f"count_if(severity = '{ERROR}') OVER (PARTITION BY submission_id)"
+    """Per distinct finding: ``n_submissions`` that have it, and ``n_blocked`` that mending its column would let pass.
+
+    One mistake often raises several errors, so an error blocks a submission if all its errors lie in that column.
+    """
+    place = f"CASE WHEN severity = '{ERROR}' THEN struct(table_name, column_name) END"
+    first, last = (f"{end}({place}) OVER (PARTITION BY submission_id)" for end in ("min", "max"))
     return aggregate(
-        define(findings, n_errors=n_errors),
+        define(findings, in_one_column=f"{first} = {last}"),
         FINDING_KEY[1:],
         n_submissions="count(*)",
-        n_blocked=f"count_if(severity = '{ERROR}' AND n_errors = 1)",
+        n_blocked=f"count_if(severity = '{ERROR}' AND in_one_column)",
     )
 
 

@@ -64,21 +64,25 @@ def gather_records(
         return f"nullif(array_position({constant(names, 'map<string, array<string>>')}[class_name], {name}), 0)"
 
     tags = {name: [column.xml_column_name for column in layout.table.columns] for name, layout in classes.items()}
-    slot = position(tags, "column_name")
+    # A tag such as address1 can fill both the catalog's address_1 and an added address1.
+    slots = {"slot": position(tags, "column_name")}
     if any(layout.added for layout in layouts):
         added = {name: [None] * len(tags[name]) + list(layout.added) for name, layout in classes.items()}
-        slot = f"coalesce({slot}, {position(added, underscored('column_name'))})"
+        slots["added_slot"] = position(added, underscored("column_name"))
     table_names = {name: layout.table.table_name for name, layout in classes.items()}
     fields = values.where(f"system_id IS NOT NULL AND {one_of('class_name', classes)}").selectExpr(
         "submission_id",
         f"{constant(table_names, 'map<string, string>')}[class_name] AS table_name",
         "system_id",
-        f"{slot} AS slot",
+        *(f"{sql} AS {name}" for name, sql in slots.items()),
         f"""struct({VALUE_ORDER}, fk_system_id, fk_public_id, {has_content("column_value")} AS sent,
             {wire.clean("column_value", "column_type")} AS text) AS field""",
     )
     width = max((len(layout.table.columns) + len(layout.added) for layout in layouts), default=0)
-    winners = {f"field_{slot}": f"max(CASE WHEN slot = {slot} THEN field END)" for slot in range(1, max(width, 1) + 1)}
+    winners = {
+        f"field_{slot}": f"max(CASE WHEN {slot}L IN ({', '.join(slots)}) THEN field END)"
+        for slot in range(1, max(width, 1) + 1)
+    }
     return aggregate(fields, ["submission_id", "table_name", "system_id"], **winners)
 
 
@@ -107,15 +111,14 @@ def pivot_entities(values: DataFrame, table: TableSpec, wire: ExchangeFormat = D
 
 
 def uncatalogued_fields(values: DataFrame, catalog: Catalog) -> DataFrame:
-    """``table_name, column_name`` of the staged fields that their catalog table has no column for."""
-    tags = catalog.per_table(lambda table: [column.xml_column_name for column in table.columns], "array<string>")
+    """``submission_id, table_name, column_name`` of the staged fields that their catalog table has no column for."""
     return (
         values.where("system_id IS NOT NULL")
-        .select("class_name", "column_name")
+        .select("submission_id", "class_name", "column_name")
         .distinct()
-        .selectExpr(f"{catalog.table_of_class()} AS table_name", "column_name AS tag")
-        .where(f"NOT array_contains({tags}, tag)")
-        .selectExpr("table_name", f"{underscored('tag')} AS column_name")
+        .selectExpr(
+            "submission_id", f"{catalog.table_of_class()} AS table_name", f"{underscored('column_name')} AS column_name"
+        )
         .where(f"column_name != {underscored(literal(TRAILER_NAME))}")
         .where(f"NOT array_contains({catalog.column_names()}, column_name)")
         .distinct()

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablegate.bundle import COLUMN_KEY, ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle
+from tablegate.catalog import ColumnSpec
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import one_of
 from tablegate.functions.values import INTEGER_LIMITS, NUMBER_TYPES, fits_integer_type, is_number, is_whole
@@ -54,8 +55,8 @@ def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> Data
       is named ``''`` if there is none) and ``parent_submitted``.
     * Its catalog entry: ``data_type``, ``spark_type``, ``required``, ``is_pk``, ``is_fk`` and ``parent_table``.
     * Its table: ``pk_name``, ``is_lookup``, ``catalog_has_pk`` and ``ids_only`` (it has just the two id columns).
-    * Its content: ``n_values``, ``n_nulls``, ``found_type``, ``n_not_numeric``, ``n_not_integer``, the
-      ``first_bad_row`` among those, and for a required data column ``n_inserted_nulls``.
+    * Its content: ``n_values``, ``n_nulls``, ``found_type``, ``n_not_numeric``, ``n_not_integer``, the rows
+      ``first_not_numeric`` and ``first_not_integer``, and for a required data column ``n_inserted_nulls``.
     """
     catalog = bundle.catalog
     tables = define(
@@ -97,8 +98,9 @@ def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> Data
 
 
 def repeated_system_ids(bundle: Bundle) -> DataFrame:
-    """The system ids that several rows of a table share, with ``n_rows``."""
-    uses = aggregate(bundle.rows.where("system_id IS NOT NULL"), [*TABLE_KEY, "system_id"], n_rows="count(*)")
+    """The system ids that several rows of a table share, with ``n_rows`` and the ``first_row_no`` of those."""
+    identified = bundle.rows.where("system_id IS NOT NULL")
+    uses = aggregate(identified, [*TABLE_KEY, "system_id"], n_rows="count(*)", first_row_no="min(row_no)")
     return uses.where("n_rows > 1")
 
 
@@ -162,14 +164,19 @@ def _value_counts(bundle: Bundle) -> DataFrame:
         n_booleans="count_if(kind = 'boolean')",
         n_not_numeric="count_if(number_problem = 'not_numeric')",
         n_not_integer="count_if(number_problem = 'not_integer')",
-        first_bad_row="min(CASE WHEN number_problem IS NOT NULL THEN row_no END)",
+        first_not_numeric="min(CASE WHEN number_problem = 'not_numeric' THEN row_no END)",
+        first_not_integer="min(CASE WHEN number_problem = 'not_integer' THEN row_no END)",
     )
 
 
 def _existing_value_counts(bundle: Bundle) -> DataFrame:
     """The values of required data columns in the rows that are not inserted, as those are usually the fewer."""
-    required = bundle.catalog.column_names(lambda column: not column.is_nullable)
-    values = bundle.values.where(f"NOT is_fk AND NOT is_key AND array_contains({required}, column_name)")
+
+    def is_required(column: ColumnSpec) -> bool:
+        return not (column.is_nullable or column.is_pk or column.is_fk)
+
+    required = f"array_contains({bundle.catalog.column_names(is_required)}, column_name)"
+    values = bundle.values.where(f"{bundle.catalog.is_named_like(is_required)} AND {required}")
     existing = lookup(values, row_sized(bundle.rows.where(f"NOT {IS_INSERTED}")), ROW_KEY, "left_semi")
     return aggregate(existing, COLUMN_KEY, n_existing_values="count(*)")
 

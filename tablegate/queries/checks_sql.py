@@ -117,10 +117,32 @@ VALIDATION_FINDINGS = f"""{VALIDATED}
 SELECT *, submission_id NOT IN (SELECT submission_id FROM findings WHERE severity = 'error') AS passed FROM findings
 """
 
+REPORT_OFFENDERS = f"""{VALIDATED},
+offences AS (
+    SELECT submission_id, table_name, column_name, if({is_number("text")}, 'not_integer', 'not_numeric') AS code,
+           text AS offender, 'error' AS severity, added, row_no
+    FROM typed
+    WHERE data_type = 'numeric' AND NOT {is_number("text")} OR data_type IN {INTEGER_TYPES} AND NOT {fits("text")}
+    UNION ALL
+    (SELECT submission_id, table_name, 'system_id', 'system_id_repeated', system_id::VARCHAR, 'error', added, row_no
+     FROM repaired_ids WHERE system_id IS NOT NULL
+     QUALIFY count(*) OVER (PARTITION BY submission_id, table_name, system_id) > 1)
+    UNION ALL
+    SELECT submission_id, table_name, column_name, 'unknown_public_key', key_id::VARCHAR, 'warning', added, row_no
+    FROM (SELECT *, {as_id("text")} AS key_id FROM after_fill JOIN catalog_columns USING (table_name, column_name))
+    ANTI JOIN (SELECT submission_id, table_name AS fk_table_name FROM given_tables) USING (submission_id, fk_table_name)
+    ANTI JOIN (SELECT table_name AS fk_table_name, public_id AS key_id FROM {TARGET_ROWS}) USING (fk_table_name, key_id)
+    WHERE is_fk AND key_id IS NOT NULL AND fk_table_name IS NOT NULL)
+SELECT *, submission_id NOT IN (SELECT submission_id FROM findings WHERE severity = 'error') AS passed
+FROM (SELECT * EXCLUDE (added, row_no), count(*) AS n_rows, min(row_no) FILTER (NOT added) AS first_row_no
+      FROM offences GROUP BY ALL)
+"""
+
 FINDING_SUMMARY = f"""{VALIDATED}
 SELECT table_name, column_name, code, severity, count(*) AS n_submissions,
        count(*) FILTER (severity = 'error' AND submission_id IN (
-           SELECT submission_id FROM findings WHERE severity = 'error' GROUP BY ALL HAVING count(*) = 1)) AS n_blocked
+           SELECT submission_id FROM findings WHERE severity = 'error' GROUP BY ALL
+           HAVING count(DISTINCT (table_name, column_name)) = 1)) AS n_blocked
 FROM findings GROUP BY ALL
 """
 
