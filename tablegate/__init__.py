@@ -10,11 +10,12 @@ from tablegate.plans.checking import Policy, ValidationError
 from tablegate.plans.explode import explode_submissions
 from tablegate.plans.imports import ImportOptions, import_cells, import_documents, import_workbooks, resume_import
 from tablegate.plans.ledger import Registration
+from tablegate.plans.promotion import promote_submissions
 from tablegate.plans.removal import remove
 from tablegate.runtime import build_session
-from tablegate.sources.documents import documents_from_folder, documents_from_table
-from tablegate.sources.files import read_uploads
-from tablegate.store import Batch, Store
+from tablegate.sources.documents import documents_from_folder, documents_from_parts, documents_from_table
+from tablegate.sources.files import deliver, read_uploads
+from tablegate.store import Batch, Store, Target
 
 __all__ = [
     "Batch",
@@ -25,14 +26,18 @@ __all__ = [
     "Policy",
     "Registration",
     "Store",
+    "Target",
     "ValidationError",
     "build_session",
+    "deliver",
     "documents_from_folder",
+    "documents_from_parts",
     "documents_from_table",
     "explode_submissions",
     "import_cells",
     "import_documents",
     "import_workbooks",
+    "promote_submissions",
     "read_uploads",
     "remove",
     "repair",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import as_id
-from tablegate.operators.frames import aggregate, define, leaves_cores_idle, row_sized
+from tablegate.operators.frames import aggregate, define
 from tablegate.runtime import concurrently, materialize
 
 SYSTEM_ID = "system_id"
@@ -24,6 +24,11 @@ VALUE_KEY = [*ROW_KEY, "column_name"]
 
 # Values are stored in this order, so that a scan for keys or lookups can skip the bulk by Parquet statistics.
 _SECTION = "4 * int(in_lookup) + 2 * int(is_key) + int(is_fk)"
+# The ids are parsed here rather than taken from ``id``, so that only these two columns are parsed.
+ROW_IDS = {
+    "system_id": f"max(CASE WHEN column_name = '{SYSTEM_ID}' THEN {as_id('text')} END)",
+    "public_id": f"max(CASE WHEN is_key THEN {as_id('text')} END)",
+}
 
 
 def submitted_cells(sheet_cells: DataFrame, catalog: Catalog, table_names: Iterable[str] | None = None) -> DataFrame:
@@ -34,19 +39,24 @@ def submitted_cells(sheet_cells: DataFrame, catalog: Catalog, table_names: Itera
     return define(known, table_name=f"coalesce({constant(aliases, 'map<string, string>')}[sheet_name], sheet_name)")
 
 
-def by_row(values: DataFrame, catalog: Catalog, names: Callable[[TableSpec], list[str]], **arrays: str) -> DataFrame:
-    """Gather values into one row per ``ROW_KEY``, to be joined with :attr:`Bundle.rows`.
+def by_row(
+    values: DataFrame,
+    catalog: Catalog,
+    scalars: Mapping[str, str] | None = None,
+    **arrays: tuple[str, Callable[[TableSpec], list[str]]],
+) -> DataFrame:
+    """Gather values into one row per ``ROW_KEY``, with the SQL aggregates in ``scalars``.
 
-    Each keyword is a SQL expression over a value, and becomes an array with an entry for each of the table's
-    columns in ``names``. The entries are plain maxima, which Spark combines in the scanning tasks.
+    Each keyword is a SQL expression over a value and a function. It becomes an array with an entry for each of the
+    columns that the function names. The entries are plain maxima, which Spark combines in the scanning tasks.
     """
-    width = max([1, *(len(names(table)) for table in catalog.tables)])
-    slotted = define(values, slot=f"array_position({catalog.per_table(names, 'array<string>')}, column_name)")
-
-    def gathered(value: str) -> str:
-        return f"array({', '.join(f'max(CASE WHEN slot = {slot + 1} THEN {value} END)' for slot in range(width))})"
-
-    return row_sized(aggregate(slotted, ROW_KEY, **{name: gathered(value) for name, value in arrays.items()}))
+    slots, gathered = {}, dict(scalars or {})
+    for name, (value, columns) in arrays.items():
+        width = max([1, *(len(columns(table)) for table in catalog.tables)])
+        slots[f"{name}_slot"] = f"array_position({catalog.per_table(columns, 'array<string>')}, column_name)"
+        entries = (f"max(CASE WHEN {name}_slot = {slot + 1} THEN {value} END)" for slot in range(width))
+        gathered[name] = f"array({', '.join(entries)})"
+    return aggregate(define(values, **slots), ROW_KEY, **gathered)
 
 
 @dataclass(frozen=True)
@@ -129,14 +139,6 @@ class Bundle:
         """Apply the same step, such as a filter by submission, to each of the three frames."""
         return replace(self, tables=step(self.tables), rows=step(self.rows), values=step(self.values))
 
-    def spread(self) -> Bundle:
-        """Share a small input out over all cores. Cells compress so well that a few megabytes are a lot of work."""
-        if not leaves_cores_idle(self.values):
-            return self
-        cores = self.values.sparkSession.sparkContext.defaultParallelism
-        shared_out = self.values.repartition(cores, *TABLE_KEY, F.expr("row_no DIV 1024"))
-        return replace(self, values=_described(shared_out, self.catalog))
-
     def stored(self) -> Bundle:
         """The same bundle, computed once. Worth it before a job that comes back to the values several times."""
         values = self.values.sortWithinPartitions(F.expr(_SECTION))
@@ -161,12 +163,10 @@ def _described(cells: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _rows(cells: DataFrame) -> DataFrame:
-    # The ids are parsed here rather than taken from ``id``, so that only these two columns are parsed.
     return aggregate(
         cells,
         ROW_KEY,
-        system_id=f"max(CASE WHEN column_name = '{SYSTEM_ID}' THEN {as_id('text')} END)",
-        public_id=f"max(CASE WHEN is_key THEN {as_id('text')} END)",
+        **ROW_IDS,
         has_system_id=f"bool_or(column_name = '{SYSTEM_ID}' AND text IS NOT NULL)",
         has_key="bool_or(is_key AND text IS NOT NULL)",
     )

@@ -12,6 +12,8 @@ NULL_MARKER = "NULL"
 TRAILER_NAME = "clonedId"
 TRAILER_TYPE = "java.util.Integer"
 INTEGER_WIRE_TYPES = ("java.lang.Short", "java.lang.Integer", "java.lang.Long")
+# The audit column that the target fills itself, and the empty field that may announce it.
+STAMP_COLUMN, STAMP_NAME, STAMP_TYPE = "date_updated", "dateUpdated", "java.util.Date"
 
 # The characters that XML 1.0 cannot carry, not even as character references.
 FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
@@ -22,10 +24,14 @@ XML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"))
 
 @dataclass(frozen=True)
 class ExchangeFormat:
-    """The names that differ between installations: the root tag and the package of the record classes."""
+    """What differs between installations: the root tag, and the package of the record classes.
+
+    With ``stamp_updates``, new records end in an empty ``dateUpdated`` field if their table has ``date_updated``.
+    """
 
     root_tag: str = "data-upload"
     class_prefix: str = "org.example.db."
+    stamp_updates: bool = False
 
     def is_reference(self, column_type: str) -> str:
         """True if a wire type names a record class, which makes the field a foreign key."""

@@ -75,7 +75,7 @@ def resolve(references: DataFrame, bundle: Bundle) -> DataFrame:
 def resolve_foreign_keys(bundle: Bundle) -> DataFrame:
     """One row per row and foreign key column of its table, with the local and the public id of the parent."""
     catalog = bundle.catalog
-    ids = by_row(bundle.values.where("is_fk"), catalog, TableSpec.foreign_key_names, ids="id")
+    ids = row_sized(by_row(bundle.values.where("is_fk"), catalog, ids=("id", TableSpec.foreign_key_names)))
     references = (
         lookup(bundle.rows.select(ROW_KEY).join(ids, ROW_KEY, "left"), bundle.tables, TABLE_KEY)
         .selectExpr("*", f"posexplode({catalog.foreign_keys()}) AS (slot, foreign_key)")

@@ -133,7 +133,7 @@ class CompleteLookupKeys(Rule):
         catalog = bundle.catalog
         present = bundle.rows.where(catalog.is_lookup()).selectExpr(*TABLE_KEY, "system_id AS id").distinct()
         missing = referenced_ids(bundle, catalog.lookup_names).join(present, [*TABLE_KEY, "id"], "left_anti")
-        identities = lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi")
+        identities = materialize(lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi"))
         return bundle.with_identities(identities), identities
 
     def tables(self, bundle: Bundle) -> DataFrame:
@@ -165,7 +165,7 @@ class PruneUnchangedLookups(Rule):
     name = "prune_unchanged_lookups"
 
     def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
-        flagged = self._flag_unchanged(bundle)
+        flagged = materialize(self._flag_unchanged(bundle))
         tables = flagged.selectExpr(
             *TABLE_KEY, f"if(unchanged, array_intersect(columns, {bundle.id_columns()}), columns) AS columns"
         )
@@ -234,7 +234,7 @@ SHIPPED_RULES: tuple[Rule, ...] = (
 
 def repair(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> Bundle:
     """Apply the rules in order. Leave one out to disable it, or add any function from bundle to bundle."""
-    bundle = bundle.spread().stored()
+    bundle = bundle.stored()
     for rule in rules:
         bundle = rule(bundle)
     return bundle
@@ -242,7 +242,7 @@ def repair(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> Bundle:
 
 def repair_with_log(bundle: Bundle, rules: Sequence[Step] = SHIPPED_RULES) -> tuple[Bundle, DataFrame]:
     """:func:`repair`, and what it changed as ``submission_id, table_name, rule, n_changed``."""
-    bundle = bundle.spread().stored()
+    bundle = bundle.stored()
     log = [bundle.tables.selectExpr(*TABLE_KEY, "'' AS rule").limit(0)]
     for rule in rules:
         if isinstance(rule, Rule):

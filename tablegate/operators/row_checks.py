@@ -9,31 +9,21 @@ from pyspark.sql import DataFrame
 from tablegate.bundle import COLUMN_KEY, ROW_KEY, TABLE_KEY, VALUE_KEY, Bundle
 from tablegate.catalog import Catalog, ColumnSpec
 from tablegate.functions.names import matches_any
-from tablegate.functions.sql import constant, literal, one_of
-from tablegate.functions.values import NUMBER_TYPES, TIME_TYPES, as_boolean, as_time, overflows_decimal
+from tablegate.functions.sql import constant, one_of
+from tablegate.functions.values import TIME_TYPES, as_boolean, as_time, overflows_decimal
 from tablegate.operators.checks import ERROR, FINDING_KEY, INFO, SYSTEM_IDS, WARNING, run_checks
 from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.operators.keys import PARENT_KEY, foreign_key_values
-from tablegate.operators.profile import profile_tables, repeated_system_ids, typed_values
+from tablegate.operators.offenders import offending_numbers, sample_offenders
+from tablegate.operators.profile import profile_tables, repeated_system_ids
 from tablegate.runtime import materialize
 
-# Findings quote their offenders up to this many characters.
-SAMPLE_CHARS = 200
-
-_SMALL = r"\A[0-9]{1,4}\z"
-
 
 def bad_numbers(bundle: Bundle) -> DataFrame:
     """Number columns with values that are no numbers or fit no integer type, with a sample of ``offenders``."""
-    keys = [*COLUMN_KEY, "code"]
-    catalog = bundle.catalog
-    numeric = catalog.is_named_like(lambda column: column.data_type in NUMBER_TYPES and not catalog.ignores(column))
-    # Short runs of digits fit any number type, and one cheap test keeps them away from the full diagnosis.
-    suspects = typed_values(bundle).where(f"{numeric} AND NOT text RLIKE {literal(_SMALL)}")
-    diagnosed = suspects.selectExpr(*COLUMN_KEY, "explode(array(number_problem)) AS code", "text AS offender")
-    counted = materialize(aggregate(diagnosed.where("code IS NOT NULL"), [*keys, "offender"], n_rows="count(*)"))
-    totals = aggregate(counted, keys, n_rows="sum(n_rows)")
-    return totals.join(_sample(counted, keys), keys).selectExpr(*keys, f"'{ERROR}' AS severity", "n_rows", "offenders")
+    counted = materialize(offending_numbers(bundle).drop("first_row_no"))
+    totals = aggregate(counted, FINDING_KEY, n_rows="sum(n_rows)")
+    return totals.join(sample_offenders(counted, FINDING_KEY), FINDING_KEY)
 
 
 def bad_system_ids(bundle: Bundle) -> DataFrame:
@@ -43,7 +33,7 @@ def bad_system_ids(bundle: Bundle) -> DataFrame:
         *TABLE_KEY, "'system_id_repeated' AS code", "system_id AS offender"
     )
     findings = run_checks(bundle, SYSTEM_IDS)
-    return findings.join(_sample(repeated, keys), keys, "left").select(*FINDING_KEY, "n_rows", "offenders")
+    return findings.join(sample_offenders(repeated, keys), keys, "left").select(*FINDING_KEY, "n_rows", "offenders")
 
 
 def orphan_keys(bundle: Bundle) -> DataFrame:
@@ -151,15 +141,3 @@ def _public_ids(bundle: Bundle) -> DataFrame:
 
 def _has_limit(column: ColumnSpec) -> bool:
     return column.character_maximum_length is not None or column.data_type in ("numeric", "boolean", *TIME_TYPES)
-
-
-def _sample(offenders: DataFrame, keys: list[str]) -> DataFrame:
-    """The start of each group's sorted list of distinct offenders.
-
-    Every offender but an empty one takes at least two characters with its separator, so later ones cannot show.
-    Spark applies the rank limit before the shuffle, which keeps a group with many offenders out of one task.
-    """
-    ranked = define(offenders, rank=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY offender)")
-    listed = "array_join(CAST(sort_array(collect_list(offender)) AS array<string>), ' ')"
-    visible = ranked.where(f"rank <= {SAMPLE_CHARS // 2 + 1}")
-    return aggregate(visible, keys, offenders=f"left({listed}, {SAMPLE_CHARS})")

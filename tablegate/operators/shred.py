@@ -10,7 +10,7 @@ from tablegate.operators.frames import aggregate, define
 from tablegate.operators.staging import ORIGIN, Staging
 
 # Of two documents of one submission, the greater by this order is the newer version.
-VERSION = "struct(sent_at, document_id)"
+VERSION = "struct(sent_at, n_parts, document_id, revision)"
 
 
 def shred(documents: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> Staging:
@@ -89,26 +89,29 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     ).drop("records", "texts")
 
 
-def assembled(documents: DataFrame) -> DataFrame:
-    """Per document with any well-formed part: ``sent_at, file_name, n_parts`` and ``n_found`` such parts."""
-    return aggregate(
-        documents.where("status = 'ok'"),
-        ["submission_id", "document_id"],
-        sent_at="max(sent_at)",
-        file_name="min(file_name)",
-        n_parts="max(n_parts)",
-        n_found="count(*)",
-    )
+def winning_parts(deliveries: DataFrame) -> DataFrame:
+    """Of the usable deliveries of each part, the ids, ``sent_at`` and ``file_name`` of the one that counts."""
+    part = ["submission_id", "document_id", "n_parts", "part"]
+    return aggregate(deliveries, part, last="max(struct(delivery_id, sent_at, file_name))").select(*part, "last.*")
 
 
-def current_versions(documents: DataFrame) -> DataFrame:
-    """Each submission's newest document whose parts are all there and well-formed.
+def current_versions(parts: DataFrame) -> DataFrame:
+    """Each submission's newest document among the :func:`winning_parts` that has all its parts.
 
-    Columns: ``submission_id, sent_at, document_id, file_name``.
+    Columns: ``submission_id``, those of ``VERSION``, and the ``file_name`` of the first part. The ``revision`` of a
+    document grows whenever one of its parts is beaten by a later delivery.
     """
-    whole = assembled(documents).where("n_found = n_parts")
-    newest = aggregate(whole, ["submission_id"], newest="max(struct(sent_at, document_id, file_name))")
-    return newest.select("submission_id", "newest.*")
+    documents = aggregate(
+        parts,
+        ["submission_id", "document_id", "n_parts"],
+        sent_at="max(sent_at)",
+        revision="sum(CAST(delivery_id AS decimal(28)))",
+        file_name="min_by(file_name, part)",
+        n_found="count(*)",
+    )
+    newest = f"max(struct({VERSION} AS version, file_name))"
+    whole = aggregate(documents.where("n_found = n_parts"), ["submission_id"], newest=newest)
+    return whole.select("submission_id", "newest.version.*", "newest.file_name")
 
 
 def _tables(documents: DataFrame) -> DataFrame:

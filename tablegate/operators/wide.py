@@ -11,7 +11,7 @@ from tablegate.bundle import ROW_KEY, Bundle, by_row
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import identifier, literal
 from tablegate.functions.values import as_type
-from tablegate.operators.frames import lookup, union_all
+from tablegate.operators.frames import lookup, row_sized, union_all
 from tablegate.runtime import materialize
 
 _CELL = "col_no, column_header, cell_type, cell_text"
@@ -30,7 +30,8 @@ def typed_table(bundle: Bundle, name: str) -> DataFrame:
     table = bundle.catalog.find(name)
     of_table = f"table_name = {literal(table.table_name)}"
     names = [column.column_name for column in table.columns]
-    texts = by_row(bundle.values.where(of_table), bundle.catalog, lambda _: names, texts="text")
+    gathered = by_row(bundle.values.where(of_table), bundle.catalog, texts=("text", lambda _: names))
+    texts = row_sized(gathered.select(*ROW_KEY, "texts"))
     typed = []
     for slot, column in enumerate(table.columns):
         text = "string(public_id)" if column.column_name == table.pk_name else f"texts[{slot}]"

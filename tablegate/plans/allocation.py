@@ -16,7 +16,7 @@ from tablegate.operators.helper_columns import helper_rows, parse_helper_cells
 from tablegate.runtime import concurrently, materialize
 from tablegate.store import Store
 
-ALLOCATION_KEY = [*TABLE_KEY, "pk_name", "system_id"]
+ALLOCATION_KEY = [*TABLE_KEY, "change_request", "pk_name", "system_id"]
 
 
 def screen_helper_cells(store: Store, bundle: Bundle) -> DataFrame:
@@ -26,16 +26,19 @@ def screen_helper_cells(store: Store, bundle: Bundle) -> DataFrame:
     return cells
 
 
-def allocate_ids(store: Store, catalog: Catalog, cells: DataFrame, target_rows: DataFrame) -> DataFrame:
+def allocate_ids(
+    store: Store, catalog: Catalog, cells: DataFrame, target_rows: DataFrame, change_request: str = ""
+) -> DataFrame:
     """Give each row that the parsed cells spell a new public id, and insert it. Returns all stored allocations.
 
     Ids continue densely from the highest that a table has, by submission and system id, so the same input gets
     the same ids. They are stored before any row is inserted: a later run keeps them, and inserts only the rows
-    that are still missing.
+    that are still missing. Allocations belong to a ``change_request``; under another, the same rows get new ids.
     """
-    fresh = materialize(helper_rows(cells, catalog).join(store.allocations.read(), ALLOCATION_KEY, "left_anti"))
+    spelled = define(helper_rows(cells, catalog), change_request=literal(change_request))
+    fresh = materialize(spelled.join(store.allocations.read(), ALLOCATION_KEY, "left_anti"))
     if not fresh.isEmpty():
-        taken = union_all(rows.select("table_name", "public_id") for rows in (target_rows, store.allocations.read()))
+        taken = union_all(rows.select("table_name", "public_id") for rows in (target_rows, store.allocated_ids()))
         in_catalog = one_of("table_name", [table.table_name for table in catalog.tables])
         # At most one row per catalog table.
         highest = F.broadcast(aggregate(taken.where(in_catalog), ["table_name"], highest="max(public_id)"))

@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from tablegate.bundle import Bundle
 from tablegate.catalog import Catalog
-from tablegate.operators.checks import ERROR, INFO, STANDARD_CHECKS, WARNING, Check, RowCheck, validate
-from tablegate.operators.frames import aggregate, define
-from tablegate.operators.repair import SHIPPED_RULES, Step, repair, repair_with_log
+from tablegate.functions.sql import one_of
+from tablegate.operators.checks import ERROR, INFO, STANDARD_CHECKS, WARNING, Check, RowCheck, distinct_findings
+from tablegate.operators.frames import aggregate, define, union_all
+from tablegate.operators.offenders import (
+    UNKNOWN_PUBLIC_KEY,
+    name_offenders,
+    offending_keys,
+    offending_numbers,
+    offending_system_ids,
+    with_key_warnings,
+)
+from tablegate.operators.repair import SHIPPED_RULES, AddMissingParents, Step, repair, repair_with_log
+from tablegate.plans.uploads import with_submission_ids
 from tablegate.runtime import concurrently, materialize
-from tablegate.sources.documents import DOCUMENT_KEY
 from tablegate.sources.workbooks import Workbooks, decode_workbooks
 from tablegate.store import Batch, Store
 
@@ -30,6 +41,7 @@ class Policy:
         rules: the repair steps, in order.
         checks: conditions on the column profile, and functions that return findings.
         ignore: patterns of columns that are exempt from the checks, instead of the catalog's.
+        target_keys: ``table_name, public_id`` of the target's rows, to warn about ids that it does not have.
         log_repairs: also store how much each rule changed.
         fail_on_errors: raise :class:`ValidationError` unless all submissions pass.
     """
@@ -37,6 +49,7 @@ class Policy:
     rules: Sequence[Step] = SHIPPED_RULES
     checks: Sequence[Check | RowCheck] = STANDARD_CHECKS
     ignore: Sequence[str] | None = None
+    target_keys: DataFrame | None = None
     log_repairs: bool = False
     fail_on_errors: bool = False
 
@@ -55,20 +68,26 @@ class Checked:
     def for_export(self) -> Bundle:
         """The repaired tables and rows of the submissions that passed.
 
-        Exports start from the rows and look their values up, so filtering the values too would only add a shuffle.
+        Exports join the values with their tables, so filtering the values too would only add a shuffle.
         """
-        return replace(self.repaired.map_frames(self.passed.keep), values=self.repaired.values)
+        passing = map(self.passed.keep, (self.repaired.tables, self.repaired.rows))
+        tables, rows = concurrently(self.repaired.rows.sparkSession, [partial(materialize, frame) for frame in passing])
+        return replace(self.repaired, tables=tables, rows=rows)
 
 
 def load_workbooks(store: Store, catalog: Catalog, uploads: DataFrame) -> Workbooks:
-    """Decode workbooks, quarantine the unreadable ones, and list the sheets that were ignored."""
-    books = decode_workbooks(uploads, catalog)
-    unreadable = define(books.unreadable, document_id="xxhash64(file_name, content)", part="1", status="'unreadable'")
+    """Decode workbooks, quarantine the unreadable ones, and list the sheets that were ignored.
+
+    Uploads without a submission id get one. A file that was sent before the one with the stored verdict is left out.
+    """
+    uploads = with_submission_ids(store, uploads, "workbook")
+    books = decode_workbooks(uploads, catalog, store.verdicts.read(Batch.mentioned_in(uploads)))
+    unreadable = define(books.unreadable, part="1", status="'unreadable'")
     ignored = define(books.files, sheet_name="explode(ignored_sheets)")
     concurrently(
         store.spark,
         [
-            lambda: store.quarantine.insert_new(unreadable, DOCUMENT_KEY),
+            lambda: store.set_aside(unreadable, ["file_name"]),
             lambda: store.ignored_sheets.replace(Batch(books.files), ignored),
         ],
     )
@@ -89,8 +108,15 @@ def check_cells(store: Store, catalog: Catalog, sheet_cells: DataFrame, policy:
 
 def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Checked:
     first_steps = [lambda: _repair(store, bundle, files, policy), lambda: Batch.of(files)]
-    repaired, batch = concurrently(store.spark, first_steps)
-    findings = materialize(validate(repaired, policy.checks, policy.ignore).drop("passed"))
+    (repaired, without_parents), batch = concurrently(store.spark, first_steps)
+    findings, offenders = concurrently(
+        store.spark,
+        [
+            lambda: materialize(distinct_findings(repaired, policy.checks, policy.ignore)),
+            lambda: materialize(_offenders(repaired, without_parents, policy)),
+        ],
+    )
+    findings = with_key_warnings(findings, offenders) if policy.target_keys is not None else findings
     unreadable = batch.submissions.where("error IS NOT NULL").selectExpr(
         "submission_id",
         "'' AS table_name",
@@ -103,7 +129,8 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
     writes = [
         lambda: Batch.of(outcomes),
         lambda: store.verdicts.replace(batch, outcomes),
-        lambda: store.findings.replace(batch, findings.unionByName(unreadable)),
+        lambda: store.findings.replace(batch, name_offenders(findings, offenders).unionByName(unreadable)),
+        lambda: store.offenders.replace(batch, offenders),
     ]
     verdicts = concurrently(store.spark, writes)[0]
     if policy.fail_on_errors and (n_failed := verdicts.where("verdict != 'passed'").submissions.count()):
@@ -111,12 +138,29 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
     return Checked(verdicts, repaired)
 
 
-def _repair(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Bundle:
+def _repair(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> tuple[Bundle, Bundle]:
+    """The repaired bundle, and the one in which the tables that were not submitted are still absent."""
+    snapshots = []
+
+    def remember(current: Bundle) -> Bundle:
+        snapshots.append(current)
+        return current
+
+    earlier = list(takewhile(lambda rule: not isinstance(rule, AddMissingParents), policy.rules))
+    rules = [*earlier, remember, *policy.rules[len(earlier) :]]
     if not policy.log_repairs:
-        return repair(bundle, policy.rules).stored()
-    repaired, log = repair_with_log(bundle, policy.rules)
+        return repair(bundle, rules), snapshots[0]
+    repaired, log = repair_with_log(bundle, rules)
     store.repairs.replace(Batch(files), log)
-    return repaired.stored()
+    return repaired, snapshots[0]
+
+
+def _offenders(repaired: Bundle, without_parents: Bundle, policy: Policy) -> DataFrame:
+    reports = [offending_numbers(repaired, policy.ignore), offending_system_ids(repaired)]
+    if policy.target_keys is not None:
+        reports.append(offending_keys(without_parents, policy.target_keys))
+    codes = {UNKNOWN_PUBLIC_KEY, *(check.code for check in policy.checks if isinstance(check, Check))}
+    return union_all(reports).where(one_of("code", sorted(codes)))
 
 
 def _with_verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:

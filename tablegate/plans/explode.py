@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import one_of
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.operators.entities import EntityLayout, entity_rows, gather_records, uncatalogued_fields
-from tablegate.operators.frames import collect_bounded, define
+from tablegate.operators.frames import aggregate, define
 from tablegate.plans.ledger import reopen, set_pending
-from tablegate.runtime import concurrently, materialize
+from tablegate.runtime import concurrently, materialize, scratch_scope
 from tablegate.store import Batch, Store
 from tablegate.store.layout import MAX_ADDED_COLUMNS
-from tablegate.store.tables import SHARD
+from tablegate.store.tables import IDS_PER_SHARD
 
 
 def explode_submissions(
@@ -57,15 +59,17 @@ def write_entities(
 
     The values are read and pivoted once for all tables. Each table then only casts its own partition.
     """
-    gathered = define(gather_records(store.staging["values"].read(batch), layouts, wire), shard=SHARD)
-    records = materialize(gathered.hint("rebalance", "table_name", "shard"), partition_by=["table_name"])
-    filled = {name for (name,) in records.select("table_name").distinct().take(len(layouts))}
+    gathered = gather_records(store.staging["values"].read(batch), layouts, wire)
+    gathered = define(gathered, lane=f"submission_id DIV {IDS_PER_SHARD // 8}")
 
     def write(layout: EntityLayout) -> None:
         rows = entity_rows(records, layout) if layout.table.table_name in filled else None
         store.entity_table(layout).replace(batch, rows, clustered=True)
 
-    concurrently(store.spark, [partial(write, layout) for layout in layouts])
+    with scratch_scope(store.spark):
+        records = materialize(gathered.hint("rebalance", "table_name", "lane"), partition_by=["table_name"])
+        filled = {name for (name,) in records.select("table_name").distinct().collect()}
+        concurrently(store.spark, [partial(write, layout) for layout in layouts])
     return sorted(filled)
 
 
@@ -79,11 +83,16 @@ def evolve_entities(store: Store, catalog: Catalog, batch: Batch, wire: Exchange
 
 
 def _add_columns(store: Store, catalog: Catalog, batch: Batch) -> list[str]:
+    """Where there is not room for all, the fields that the fewest submissions have stay in staging and are reported."""
     added = {layout.table.table_name: layout.added for layout in store.entity_layouts(catalog)}
     known = catalog.per_table(lambda table: added[table.table_name], "array<string>")
     fields = uncatalogued_fields(store.staging["values"].read(batch), catalog)
     missing = materialize(fields.where(f"NOT array_contains({known}, column_name)"))
-    found = collect_bounded(missing, MAX_ADDED_COLUMNS - sum(map(len, added.values())), "further columns to add")
-    if found:
-        store.add_entity_columns(missing)
-    return sorted({row.table_name for row in found})
+    column = ["table_name", "column_name"]
+    commonest = aggregate(missing, column, n_submissions="count(*)").orderBy(F.desc("n_submissions"), *column)
+    chosen = materialize(commonest.limit(max(0, MAX_ADDED_COLUMNS - sum(map(len, added.values())))))
+    store.refused_columns.replace(batch, missing.join(chosen, column, "left_anti"))
+    grown = sorted({row.table_name for row in chosen.collect()})
+    if grown:
+        store.add_entity_columns(chosen)
+    return grown

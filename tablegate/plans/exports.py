@@ -6,18 +6,21 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tablegate.bundle import Bundle
-from tablegate.functions.sql import one_of
-from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
+from tablegate.functions.sql import literal, one_of
+from tablegate.functions.wire import DEFAULT_FORMAT, NULL_MARKER, ExchangeFormat
 from tablegate.operators.encode import DOCUMENT_BYTES, assemble_documents, encode_records, encoding_problems
+from tablegate.operators.frames import define
 from tablegate.operators.shred import shred
 from tablegate.operators.staging import Staging
+from tablegate.paths import claim_folder
 from tablegate.plans.staging import screen_documents
-from tablegate.runtime import claim_folder, concurrently, materialize
+from tablegate.runtime import concurrently, materialize
 from tablegate.sources.documents import write_documents
 from tablegate.sources.tsv import read_tsv, write_tsv
-from tablegate.store import Store
+from tablegate.store import Batch, Store
 
 # Readers of a folder skip names that start with an underscore, so the report can lie among the documents.
 REPORT_FOLDER = "_report/problems"
@@ -48,16 +51,38 @@ def export_xml(
     return concurrently(spark, [write, lambda: problems.write.parquet(f"{folder}/{REPORT_FOLDER}")])[0]
 
 
+def archive_as_xml(store: Store, batch: Batch, records: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> None:
+    """Archive the encoded records of a batch as its documents. A submission without any gets an empty one."""
+    documents = batch.submissions.join(assemble_documents(records, wire), "submission_id", "left")
+    content = f"binary(coalesce(content, {literal(f'<{wire.root_tag}/>')}))"
+    complete = define(documents.fillna({"part": 1, "n_parts": 1}), delivery_id="0L", content=content)
+    store.archive.replace(batch, complete)
+
+
 def upload_as_tsv(store: Store, documents: DataFrame, folder: str, wire: ExchangeFormat = DEFAULT_FORMAT) -> Staging:
     """Shred documents into four tab-separated relations in a new folder, and load those as upload tables.
 
     The upload tables are all text and hold only the latest upload. Returns them.
     """
-    spark = store.spark
+    return upload_relations(store, shred(screen_documents(store, documents), wire), folder)
+
+
+def upload_relations(store: Store, staging: Staging, folder: str) -> Staging:
+    """:func:`upload_as_tsv` for any staging relations."""
 
     def transfer(name: str, relation: DataFrame) -> DataFrame:
         write_tsv(relation, f"{folder}/{name}")
-        return store.replace_upload(name, read_tsv(spark, f"{folder}/{name}", relation.columns))
+        return store.replace_upload(name, read_tsv(store.spark, f"{folder}/{name}", relation.columns))
+
+    return Staging(*concurrently(store.spark, [partial(transfer, *named) for named in staging._asdict().items()]))
+
+
+def typed_uploads(store: Store, uploads: Staging) -> Staging:
+    """Text upload tables with the types of the staging relations. A tag is never null, so there the marker is text."""
+
+    def typed(name: str, upload: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(store.staging[name].schema)
+        tagged = upload.fillna({tag: NULL_MARKER for tag in ("class_name", "column_name") if tag in upload.columns})
+        return tagged.select(*(tagged[column].cast(schema[column].dataType) for column in upload.columns))
 
-    relations = shred(screen_documents(store, documents), wire)._asdict()
-    return Staging(*concurrently(spark, [partial(transfer, *relation) for relation in relations.items()]))
+    return Staging(*(typed(*named) for named in uploads._asdict().items()))

@@ -36,7 +36,10 @@ class Registration:
 
 
 def register(store: Store, batch: Batch, registration: Registration = Registration()) -> None:
-    """Put a batch, which may have ``file_name`` and ``sent_at``, in state New. A first registration stands."""
+    """Put a batch, which may have ``file_name`` and ``sent_at``, in state New.
+
+    A first registration stands, except that ``source_name`` is always the file whose data the store holds.
+    """
     uploads = batch.submissions.to(StructType.fromDDL("submission_id bigint, file_name string, sent_at timestamp_ntz"))
     fresh = {
         "submission_name": f"coalesce({literal(registration.name)}, regexp_replace(file_name, '[.][^.]*$', ''))",
@@ -47,7 +50,7 @@ def register(store: Store, batch: Batch, registration: Registration = Registrati
     }
     joined = uploads.join(store.headers.read(batch), "submission_id", "left")
     headers = define(joined, **{name: f"if(state_id IS NULL, {sql}, {name})" for name, sql in fresh.items()})
-    store.headers.update(batch, _in_state(headers, str(NEW)))
+    store.headers.update(batch, _in_state(define(headers, source_name="coalesce(file_name, source_name)"), str(NEW)))
 
 
 def reopen(store: Store, batch: Batch) -> None:

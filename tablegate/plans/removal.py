@@ -27,10 +27,12 @@ def remove(
 def apply_removals(store: Store, catalog: Catalog, requests: DataFrame) -> DataFrame:
     """Carry out requests of ``remove_key, clear_header, clear_exploded``; return those that match no submission.
 
-    The staged rows and the archived document always go. The header goes if any request says so, and the entity
-    rows go unless all requests say not to.
+    The staged rows, the archived document and waiting parts always go. The header goes if any request says so, and
+    the entity rows go unless all requests say not to.
     """
-    resolved = materialize(resolve_keys(requests, registrations(store), "remove_key"))
+    unregistered = store.versions.read().select("submission_id").union(store.parts.read().select("submission_id"))
+    known = registrations(store).unionByName(unregistered, allowMissingColumns=True)
+    resolved = materialize(resolve_keys(requests, known, "remove_key"))
     removed = Batch.of(
         aggregate(
             resolved.where("submission_id IS NOT NULL"),
@@ -45,10 +47,12 @@ def apply_removals(store: Store, catalog: Catalog, requests: DataFrame) -> DataF
         store.cleared_names.insert_new(store.headers.read(without_header), ["submission_id", "submission_name"])
         store.headers.delete(without_header)
 
-    # The versions go first, so that a run that stops midway leaves nothing that passes for completely staged.
+    # These go first, so that a run that stops midway leaves nothing to resume or that passes for completely staged.
+    store.archive.delete(removed)
     store.versions.delete(removed)
     deletions = [clear_headers]
-    deletions += [partial(table.delete, removed) for table in (*store.staging.values(), store.archive)]
+    staged = (*store.staging.values(), store.parts, store.missing_parts)
+    deletions += [partial(table.delete, removed) for table in staged]
     entity_tables = map(store.entity_table, store.entity_layouts(catalog))
     deletions += [partial(table.delete, without_entities) for table in entity_tables]
     concurrently(store.spark, deletions)

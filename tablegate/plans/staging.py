@@ -7,22 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
-from tablegate.operators.frames import aggregate, define, lookup
-from tablegate.operators.shred import VERSION, assembled, current_versions, shred
+from tablegate.operators.frames import define, lookup
+from tablegate.operators.shred import VERSION, current_versions, shred, winning_parts
 from tablegate.operators.staging import Staging, adopt, annotate
 from tablegate.plans.ledger import reopen
-from tablegate.runtime import concurrently, materialize
-from tablegate.sources.documents import DOCUMENT_KEY, distinct_documents, parse_documents
+from tablegate.plans.parts import hold_parts
+from tablegate.plans.uploads import with_submission_ids
+from tablegate.runtime import concurrently, materialize, scratch_folder
+from tablegate.sources.documents import DELIVERY_KEY, DOCUMENT_KEY, distinct_documents, parse_documents
 from tablegate.store import Batch, Store
 
 
-def write_staging(store: Store, batch: Batch, staging: Staging, wire: ExchangeFormat = DEFAULT_FORMAT) -> None:
-    """Replace all four relations of a batch.
+def begin_staging(store: Store, batch: Batch) -> None:
+    """Mark the versions of a batch as incomplete, until :func:`write_staging` is through.
 
-    Its versions are marked incomplete for as long as this takes. So if the run stops midway, the next one neither
-    trusts the half-written rows nor lets an older document take their place.
+    If the run stops midway, the next one neither trusts half-written rows nor lets an older document replace them.
     """
     store.versions.update(batch, define(batch.submissions, complete="false"))
+
+
+def write_staging(store: Store, batch: Batch, staging: Staging, wire: ExchangeFormat = DEFAULT_FORMAT) -> None:
+    """Replace all four relations of a batch whose staging has begun, and mark its versions as complete."""
     relations = annotate(staging, wire)._asdict()
     concurrently(store.spark, [partial(store.staging[name].replace, batch, rows) for name, rows in relations.items()])
     store.versions.update(batch, define(batch.submissions, complete="true"))
@@ -31,43 +36,48 @@ def write_staging(store: Store, batch: Batch, staging: Staging, wire: ExchangeFo
 def adopt_staged(store: Store, records: DataFrame, values: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> Batch:
     """Move records and values that were staged elsewhere into the store."""
     batch = Batch.of(records.select("submission_id").union(values.select("submission_id")).distinct())
+    begin_staging(store, batch)
     write_staging(store, batch, adopt(records, values), wire)
     return batch
 
 
 def screen_documents(store: Store, documents: DataFrame, keep_content: bool = False) -> DataFrame:
-    """Parse documents once, quarantine the missing, malformed and incomplete ones, and return them all."""
-    parsed = materialize(parse_documents(documents, keep_content))
-    incomplete = define(
-        assembled(parsed.where("n_parts > 1")).where("n_found != n_parts"),
-        part="0",
-        status="'incomplete'",
-        error="concat('Only ', n_found, ' of its ', n_parts, ' parts are there and well-formed')",
-    )
-    rejected = parsed.where("status != 'ok'").unionByName(incomplete, allowMissingColumns=True)
-    store.quarantine.insert_new(rejected, DOCUMENT_KEY)
+    """Parse documents once, quarantine the unusable ones, and return them all.
+
+    Those without a submission id get one. Parts are stored, and earlier parts that they complete are returned too.
+    """
+    folder = scratch_folder(store.spark)
+    parsed = materialize(parse_documents(with_submission_ids(store, documents, "document"), keep_content), into=folder)
+    unusable, split = "status != 'ok'", "status = 'ok' AND n_parts > 1"
+    any_unusable, any_split = parsed.selectExpr(f"bool_or({unusable})", f"bool_or({split})").first()
+    if any_unusable:
+        store.set_aside(parsed.where(unusable), DELIVERY_KEY)
+    if any_split:
+        earlier = hold_parts(store, parsed.where(split))
+        parsed = materialize(parse_documents(earlier, keep_content), into=folder)
     return parsed
 
 
 def select_newer(store: Store, parsed: DataFrame) -> tuple[Batch, DataFrame]:
-    """The submissions for which a parsed document is newer than what is staged, and those documents."""
-    batch = _newer(current_versions(parsed), store.versions.read(Batch.mentioned_in(parsed)))
-    return batch, _documents_of(batch, parsed)
+    """The submissions for which a whole parsed document is newer than what is staged, and those documents."""
+    usable = parsed.where("status = 'ok'")
+    return _newer_documents(usable, store.versions.read(Batch.mentioned_in(usable)))
 
 
 def stage_documents(store: Store, documents: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> Batch:
     """Stage each submission's newest well-formed document, unless the store has one that is as new.
 
-    So the order in which documents arrive, and how often, makes no difference. A registered submission that
-    is staged again becomes New until its entity rows are rebuilt. Returns what was staged.
+    So the order in which documents and their parts arrive, and how often, makes no difference. A registered
+    submission that is staged again becomes New until its entity rows are rebuilt. Returns what was staged.
     """
-    return stage_parsed(store, screen_documents(store, documents), wire)
+    return Batch.outliving(store.spark, lambda: stage_parsed(store, screen_documents(store, documents), wire))
 
 
 def stage_parsed(store: Store, parsed: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> Batch:
     """:func:`stage_documents` for documents that were screened already."""
     batch, current = select_newer(store, parsed)
     if not batch.is_empty():
+        begin_staging(store, batch)
         reopen(store, batch)
         write_staging(store, batch, shred(current, wire), wire)
     return batch
@@ -78,30 +88,34 @@ def archive_documents(store: Store, documents: DataFrame) -> Batch:
 
     The newest is chosen on ids and times alone, so superseded content is never shuffled.
     """
-    documents = documents.where("content IS NOT NULL")
-    delivered = materialize(aggregate(documents, ["submission_id", "document_id"], sent_at="max(sent_at)"))
-    archived = _latest(store.archive.read(Batch.mentioned_in(delivered)))
-    batch = _newer(_latest(delivered), define(archived, complete="true"))
+    documents = with_submission_ids(store, documents, "document").where("content IS NOT NULL")
+    delivered = materialize(documents.select("submission_id", "document_id").distinct())
+    archived = archived_versions(store, Batch.mentioned_in(delivered))
+    batch, newest = _newer_documents(documents, define(archived, complete="true"))
     concurrently(
         store.spark,
         [
-            lambda: store.archive.replace(batch, distinct_documents(_documents_of(batch, documents))),
-            lambda: store.deliveries.insert_new(delivered, ["submission_id", "document_id"]),
+            lambda: store.archive.replace(batch, distinct_documents(newest)),
+            lambda: store.deliveries.insert_new(delivered, delivered.columns),
         ],
     )
     return batch
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    return aggregate(versions, ["submission_id"], version=f"max({VERSION})").select("submission_id", "version.*")
+def archived_versions(store: Store, batch: Batch | None = None) -> DataFrame:
+    """The version and file name of each submission's archived document."""
+    return current_versions(winning_parts(store.archive.read(batch)))
 
 
-def _newer(offered: DataFrame, stored: DataFrame) -> Batch:
+def newer_versions(offered: DataFrame, stored: DataFrame) -> Batch:
+    """The offered versions that beat the stored ones, or that equal one which is not ``complete``."""
     held = stored.selectExpr("submission_id", f"{VERSION} AS held", "complete")
     wins = f"held IS NULL OR if(complete, {VERSION} > held, {VERSION} >= held)"
     return Batch.of(offered.join(held, "submission_id", "left").where(wins).select(offered.columns))
 
 
-def _documents_of(batch: Batch, documents: DataFrame) -> DataFrame:
-    keys = ["submission_id", "document_id"]
-    return lookup(documents, batch.submissions.select(keys), keys, "left_semi")
+def _newer_documents(documents: DataFrame, stored: DataFrame) -> tuple[Batch, DataFrame]:
+    parts = winning_parts(documents)
+    batch = newer_versions(current_versions(parts), stored)
+    chosen = materialize(lookup(parts, batch.submissions, DOCUMENT_KEY, "left_semi").select(DELIVERY_KEY))
+    return batch, documents.join(chosen, DELIVERY_KEY, "left_semi")

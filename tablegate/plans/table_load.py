@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tablegate.functions.sql import identifier, literal, one_of
+from tablegate.functions.sql import constant, identifier, literal, one_of
 from tablegate.functions.values import as_boolean, as_id, as_type, is_number
-from tablegate.operators.frames import aggregate, collect_bounded, define, union_all
-from tablegate.runtime import concurrently, materialize, path_exists
-from tablegate.sources.delimited import DelimitedSource, Quoting
+from tablegate.operators.frames import aggregate, define
+from tablegate.paths import path_exists
+from tablegate.runtime import concurrently, materialize, scratch_scope
+from tablegate.sources.delimited import DelimitedSource, Quoting, csv_line, read_delimited
 from tablegate.store.layout import folder_name
 
 # Field texts that are read as null, quoted or not.
@@ -28,33 +30,32 @@ def load_table(
     A column is bigint, double or boolean if all its values are, and string otherwise. Short records are padded
     with nulls; those with too many fields go to ``<warehouse>/quarantine/<name>``. An existing table is an
     error, and is left as it is, unless ``overwrite`` is set.
+
+    Spark cannot store names that differ only in case, so the later of two gets a number, and every column has its
+    exact ``header`` in its metadata. If the files have over ``MAX_COLUMNS`` names between them, those files with the
+    rarest names are quarantined and the others are loaded.
     """
     path = f"{warehouse}/tables/{folder_name(name)}"
     if not overwrite and path_exists(spark, path):
         raise FileExistsError(f"The table {name!r} exists already.")
-    records = materialize(
-        define(
-            union_all(source.read(spark) for source in sources),
-            header="transform(header, (name, position) -> if(name != '', name, concat('column_', position + 1)))",
-            fields=f"transform(fields, text -> if({one_of('text', NULL_TEXTS)}, NULL, text))",
-            record="CASE WHEN array_size(fields) > array_size(header) THEN record END",
-        )
-    )
-    fitting = records.where("record IS NULL")
-    types = _infer_types(fitting, integers=all(source.quoting != Quoting.NON_NUMERIC for source in sources))
-    if not types:
-        raise ValueError(f"No file of the table {name!r} has a header.")
-    by_header = {column: f"get(fields, int(array_position(header, {literal(column)})) - 1)" for column in types}
-    texts = fitting.where("fields IS NOT NULL").selectExpr(
-        *(f"{text} AS {identifier(column)}" for column, text in by_header.items())
-    )
-    typed = texts.selectExpr(
-        *(f"{as_type(identifier(column), data_type)} AS {identifier(column)}" for column, data_type in types.items())
-    )
-    too_long = records.where("record IS NOT NULL").select("file", "record")
-    mode = "overwrite" if overwrite else "errorifexists"
-    typed.write.parquet(path, mode)
-    too_long.write.parquet(f"{warehouse}/quarantine/{folder_name(name)}", mode)
+    integers = all(source.quoting != Quoting.NON_NUMERIC for source in sources)
+    with scratch_scope(spark):
+        named = "transform(header, (name, position) -> if(name != '', name, concat('column_', position + 1)))"
+        records = materialize(define(read_delimited(spark, sources), header=named))
+        columns = _commonest_columns(records, integers)
+        if len(columns) > MAX_COLUMNS:
+            allowed = constant([column.name for column in columns[:MAX_COLUMNS]], "array<string>")
+            surplus = f"size(array_except(header, {allowed})) > 0"
+            line = csv_line("coalesce(fields, header)")
+            records = define(records, rejected=f"coalesce(rejected, CASE WHEN {surplus} THEN {line} END)")
+            columns = _commonest_columns(records, integers)
+        if not columns:
+            raise ValueError(f"No file of the table {name!r} has a usable header.")
+        typed = _typed(records.where("rejected IS NULL AND fields IS NOT NULL"), columns)
+        rejected = records.where("rejected IS NOT NULL").selectExpr("file", "rejected AS record")
+        mode = "overwrite" if overwrite else "errorifexists"
+        typed.write.parquet(path, mode)
+        rejected.write.parquet(f"{warehouse}/quarantine/{folder_name(name)}", mode)
     return spark.read.schema(typed.schema).parquet(path)
 
 
@@ -72,9 +73,10 @@ def describe_table(table: DataFrame) -> DataFrame:
     The total is the sum of the numbers, the count of true, or the summed length of the strings.
     """
     amounts = {"bigint": "CAST({} AS decimal(28))", "double": "{}", "boolean": "int({})", "string": "length({})"}
+    headers = {field.name: field.metadata.get("header", field.name) for field in table.schema}
     facts = [
         f"""named_struct(
-            'column_name', {literal(name)}, 'data_type', '{data_type}', 'n_rows', count(*),
+            'column_name', {literal(headers[name])}, 'data_type', '{data_type}', 'n_rows', count(*),
             'n_nulls', count_if({identifier(name)} IS NULL), 'n_distinct', count(DISTINCT {identifier(name)}),
             'total', coalesce(double(sum({amounts[data_type].format(identifier(name))})), 0))"""
         for name, data_type in table.dtypes
@@ -82,8 +84,9 @@ def describe_table(table: DataFrame) -> DataFrame:
     return table.selectExpr(f"array({', '.join(facts)}) AS facts").selectExpr("inline(facts)")
 
 
-def _infer_types(records: DataFrame, integers: bool) -> dict[str, str]:
-    values = records.selectExpr("fields", "posexplode(header) AS (position, name)")
+def _commonest_columns(records: DataFrame, integers: bool) -> list[Row]:
+    """``name, position, data_type`` of the columns that the most files have, up to one more than a table can take."""
+    values = records.where("rejected IS NULL").selectExpr("fields", "posexplode(header) AS (position, name)")
     fits = {
         "bigint": f"NOT contains(text, '.') AND {as_id('text')} IS NOT NULL",
         "double": is_number("text"),
@@ -93,10 +96,42 @@ def _infer_types(records: DataFrame, integers: bool) -> dict[str, str]:
         del fits["bigint"]
     first_fit = " ".join(f"WHEN every(text IS NULL OR {test}) THEN '{name}'" for name, test in fits.items())
     columns = aggregate(
-        define(values, text="get(fields, position)"),
+        define(values, text=_value("get(fields, position)")),
         ["name"],
         position="min(position)",
+        n_files="count_if(fields IS NULL)",
         data_type=f"CASE {first_fit} ELSE 'string' END",
     )
-    found = collect_bounded(columns, MAX_COLUMNS, "columns")
-    return {row.name: row.data_type for row in sorted(found, key=lambda row: (row.position, row.name))}
+    return columns.orderBy(F.desc("n_files"), "position", "name").take(MAX_COLUMNS + 1)
+
+
+def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    columns = sorted(columns, key=lambda column: (column.position, column.name))
+    texts = records.selectExpr(
+        *(
+            f"get(fields, int(array_position(header, {literal(column.name)})) - 1) AS text_{number}"
+            for number, column in enumerate(columns)
+        )
+    )
+    return texts.select(
+        *(
+            F.expr(as_type(_value(f"text_{number}"), column.data_type)).alias(name, metadata={"header": column.name})
+            for number, (column, name) in enumerate(zip(columns, _storable(column.name for column in columns)))
+        )
+    )
+
+
+def _storable(headers: Iterable[str]) -> Iterator[str]:
+    headers, taken = list(headers), set()
+    reserved = {header.lower() for header in headers}
+    for header in headers:
+        name, number = header, 1
+        while name.lower() in taken or (number > 1 and name.lower() in reserved):
+            number += 1
+            name = f"{header}_{number}"
+        taken.add(name.lower())
+        yield name
+
+
+def _value(text: str) -> str:
+    return f"if({one_of(text, NULL_TEXTS)}, NULL, {text})"

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.bundle import COLUMN_KEY, TABLE_KEY
 from tablegate.operators import checks, row_checks, suggest
+from tablegate.operators.frames import lookup
 from tablegate.operators.profile import column_cardinality, profile_columns
 from tablegate.operators.repair import repair
-from tablegate.plans.checking import check_cells
-from tablegate.queries.inputs import Inputs, scratch_store
+from tablegate.plans.checking import Policy
+from tablegate.plans.imports import ImportOptions, import_cells
+from tablegate.queries.inputs import Inputs, scratch_store, scratch_target
 from tablegate.runtime import materialize
+from tablegate.store import Store
 
 # The tables from a site down to an analysis, without which a submission carries no usable data.
 REQUIRED_TABLES = ("sites", "sample_groups", "physical_samples", "datasets", "analysis_entities")
@@ -21,14 +24,22 @@ REQUIRED_TABLES = ("sites", "sample_groups", "physical_samples", "datasets", "an
 def validate(spark: SparkSession, folder: str) -> DataFrame:
     """The stored findings of the standard checks on the repaired submissions, and whether each one passed."""
     inputs, store = Inputs(spark, folder), scratch_store(spark)
-    check_cells(store, inputs.catalog(), inputs.table("sheet_cells"))
-    verdicts = store.verdicts.read().selectExpr("submission_id", "verdict = 'passed' AS passed")
-    return store.findings.read().join(verdicts, "submission_id")
+    import_cells(store, inputs.catalog(), inputs.table("sheet_cells"), ImportOptions(check_only=True))
+    return _with_passed(store.findings.read(), store)
+
+
+def report_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a submitter has to fix and where it first occurs, with the public ids that the target lacks."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    catalog = inputs.catalog()
+    policy = Policy(target_keys=scratch_target(inputs, catalog).keys())
+    import_cells(store, catalog, inputs.table("sheet_cells"), ImportOptions(check_only=True, policy=policy))
+    return _with_passed(store.offenders.read(), store)
 
 
 def finding_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How many submissions each finding affects or alone blocks, to show which template fix would help most."""
-    return checks.summarize_findings(checks.validate(repair(Inputs(spark, folder).bundle()).stored()))
+    """How many submissions each finding affects or blocks, to show which template fix would help most."""
+    return checks.summarize_findings(checks.validate(repair(Inputs(spark, folder).bundle())))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,5 +159,10 @@ def suggest_column_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_passed(rows: DataFrame, store: Store) -> DataFrame:
+    verdicts = store.verdicts.read().selectExpr("submission_id", "verdict = 'passed' AS passed")
+    return lookup(rows, verdicts, ["submission_id"])
+
+
 def _findings(spark: SparkSession, folder: str, group: Sequence[checks.Check], *details: str) -> DataFrame:
     return checks.run_checks(Inputs(spark, folder).bundle(), group).select(*checks.FINDING_KEY, *details)

@@ -12,7 +12,7 @@ from tablegate.catalog import Catalog
 from tablegate.runtime import scratch_folder
 from tablegate.sources.documents import documents_from_table
 from tablegate.sources.schemas import SCHEMAS
-from tablegate.store import Store
+from tablegate.store import Store, Target
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,13 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark))
 
 
+def scratch_target(inputs: Inputs, catalog: Catalog) -> Target:
+    """A copy of the target's rows as one table per entity, which lasts as long as the session."""
+    target = Target(inputs.spark, scratch_folder(inputs.spark), catalog)
+    target.adopt(inputs.table("public_rows").unionByName(inputs.table("public_lookups"), allowMissingColumns=True))
+    return target
+
+
 def scratch_output(spark: SparkSession) -> str:
     """A path that does not exist yet, for output that lasts as long as the session."""
     return f"{scratch_folder(spark)}/output"

@@ -57,8 +57,9 @@ def allocate_ids(spark: SparkSession, folder: str) -> DataFrame:
     inputs, store = Inputs(spark, folder), scratch_store(spark)
     bundle = _helper_columns(inputs)
     cells = allocation.screen_helper_cells(store, bundle)
-    allocation.allocate_ids(store, bundle.catalog, cells, inputs.target_rows())
-    return allocation.allocate_ids(store, bundle.catalog, cells, inputs.target_rows())
+    for _ in range(2):
+        allocations = allocation.allocate_ids(store, bundle.catalog, cells, inputs.target_rows(), "trial run")
+    return allocations.drop("change_request")
 
 
 def subset_bundle(spark: SparkSession, folder: str) -> DataFrame:

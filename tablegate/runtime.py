@@ -8,11 +8,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tablegate.paths import hadoop_path
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -40,31 +42,11 @@ def build_session(name: str = "tablegate", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists on any file system that Spark can read."""
-    file_system, location = _hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
-def claim_folder(spark: SparkSession, path: str) -> None:
-    """Create an output folder. One that exists is refused, so that old files are neither lost nor mixed with new."""
-    file_system, location = _hadoop_path(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(f"The folder {path} exists already.")
-    file_system.mkdirs(location)
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The URI that Spark takes a path to mean; without a scheme that is the cluster's default file system."""
-    file_system, location = _hadoop_path(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors can reach. It lasts for the :func:`scratch_scope`, or else the application."""
     enclosing = _enclosing_scratch.get()
     folder = f"{enclosing or _shared_root(spark).rstrip('/')}/tablegate-{uuid.uuid4().hex}"
-    file_system, location = _hadoop_path(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     if enclosing is None:
         file_system.deleteOnExit(location)
@@ -80,30 +62,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _enclosing_scratch.reset(token)
-        file_system, location = _hadoop_path(spark, folder)
+        file_system, location = hadoop_path(spark, folder)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
 
 
-def materialize(frame: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Iterable[str] = (), into: str | None = None) -> DataFrame:
     """Compute a frame once into a shared scratch table and return a scan of it.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a cache, it also gives
-    later steps column pruning, filter pushdown and a true size to plan joins with.
+    later steps column pruning, filter pushdown and a true size to plan joins with. Frames that go ``into`` the
+    same :func:`scratch_folder` add up to one table.
     """
-    return _write_scratch(frame, scratch_folder(frame.sparkSession), partition_by)
+    spark = frame.sparkSession
+    folder = into or scratch_folder(spark)
+    with _releasing_shuffles(spark):
+        frame.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(folder, "append")
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
     with scratch_scope(spark):
-        return _write_scratch(compute(), folder)
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """What Catalyst expects a frame's size to be, without running anything."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return materialize(compute(), into=folder)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -113,13 +95,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
-def _write_scratch(frame: DataFrame, folder: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    spark = frame.sparkSession
-    with _releasing_shuffles(spark):
-        frame.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(folder, "append")
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
@@ -142,8 +117,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablegate-"))
     return context.getCheckpointDir()
-
-
-def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,23 +7,31 @@ into one nested row, and everything after that is built-in expressions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
+from itertools import pairwise
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tablegate.functions.sql import literal
 from tablegate.operators.frames import aggregate, define
+from tablegate.runtime import materialize
 from tablegate.sources.files import read_uploads, upload_name, write_files
 
+# A document is a set of parts, usually one. Of the deliveries of a part, the usable one with the highest id counts.
+DOCUMENT_KEY = ["submission_id", "document_id", "n_parts"]
+DELIVERY_KEY = [*DOCUMENT_KEY, "part", "delivery_id"]
 # ``content`` is bytes in ``encoding``, or in the encoding that they declare if that is null.
-DOCUMENT_KEY = ["submission_id", "document_id", "part"]
-DOCUMENT_COLUMNS = [*DOCUMENT_KEY, "sent_at", "n_parts", "file_name", "encoding", "content"]
+DOCUMENT_COLUMNS = [*DELIVERY_KEY, "sent_at", "file_name", "encoding", "content"]
 
-DOCUMENTS_PER_BATCH = 16
+# A task parses about this much XML, or one document, before it hands the result on.
+BATCH_BYTES = 2**20
 
 _OUTLINE = """
     status string, error string, root_tag string,
@@ -35,8 +43,18 @@ _OUTLINE = """
 
 def documents_from_table(table: DataFrame) -> DataFrame:
     """Documents from rows of ``document_id, submission_id, file_name, sent_at, xml_text``."""
-    documents = define(table, part="1", n_parts="1", encoding="'utf-8'", content="CAST(xml_text AS binary)")
-    return documents.select(DOCUMENT_COLUMNS)
+    whole = define(table, part="1", n_parts="1", delivery_id="0L")
+    return define(whole, encoding="'utf-8'", content="binary(xml_text)").select(DOCUMENT_COLUMNS)
+
+
+def documents_from_parts(table: DataFrame) -> DataFrame:
+    """Documents from rows of ``part_id, submission_id, part_no, part_count, file_name, sent_at, xml_text``.
+
+    The parts of one document are those of a submission that share ``sent_at`` and ``part_count``.
+    """
+    parts = table.withColumnsRenamed({"part_no": "part", "part_count": "n_parts", "part_id": "delivery_id"})
+    parts = define(parts, document_id="xxhash64(sent_at, n_parts)", encoding="'utf-8'", content="binary(xml_text)")
+    return parts.select(DOCUMENT_COLUMNS)
 
 
 def documents_from_folder(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
@@ -45,22 +63,26 @@ def documents_from_folder(spark: SparkSession, folder: str, encoding: str | None
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One row per document part, however often it was delivered. Copies are dropped before the shuffle."""
-    rest = [name for name in DOCUMENT_COLUMNS if name not in DOCUMENT_KEY]
-    return aggregate(documents, DOCUMENT_KEY, last=f"max(struct({', '.join(rest)}))").select(*DOCUMENT_KEY, "last.*")
+    """One row per delivery. Repeats are found from the ids alone, and only their content is shuffled."""
+    repeated = materialize(aggregate(documents, DELIVERY_KEY, n="count(*)").where("n > 1").drop("n"))
+    rest = [name for name in DOCUMENT_COLUMNS if name not in DELIVERY_KEY]
+    copies = documents.join(repeated, DELIVERY_KEY, "left_semi")
+    merged = aggregate(copies, DELIVERY_KEY, last=f"max(struct({', '.join(rest)}))").select(*DELIVERY_KEY, "last.*")
+    return documents.join(repeated, DELIVERY_KEY, "left_anti").select(DOCUMENT_COLUMNS).union(merged)
 
 
 def parse_documents(documents: DataFrame, keep_content: bool = False) -> DataFrame:
     """Parse each distinct document once, adding ``status``, ``error``, ``root_tag`` and the nested ``tables``.
 
-    ``status`` is ``ok``, ``missing`` or ``malformed``, and nothing is salvaged from a document that is not ok.
-    The content of good documents is dropped unless ``keep_content`` is set.
+    ``status`` is ``ok``, ``missing``, ``malformed`` or ``misnumbered``, and nothing is salvaged from a document that
+    is not ok. The content of good, whole documents is dropped unless ``keep_content`` is set.
     """
     outline_type = StructType.fromDDL(_OUTLINE)
     arrow_type = to_arrow_type(outline_type)
-    batch_size = DOCUMENTS_PER_BATCH
 
-    def outline(content: bytes | None, encoding: str | None) -> tuple:
+    def outline(content: bytes | None, encoding: str | None, part: int, n_parts: int) -> tuple:
+        if not 1 <= part <= n_parts:
+            return "misnumbered", f"There is no part {part} of {n_parts}", None, None
         if content is None:
             return "missing", "The document has no text", None, None
         # Expat feeds the tree builder directly, because ElementTree's own parser would rewrite prefixed tags.
@@ -79,11 +101,19 @@ def parse_documents(documents: DataFrame, keep_content: bool = False) -> DataFra
         fields = [(f.tag, f.get("class"), f.get("id"), f.get("clonedId"), "".join(f.itertext())) for f in element]
         return element.get("id"), element.get("clonedId"), fields
 
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = np.cumsum(pc.binary_length(batch["content"]).fill_null(0).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1))
+        return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for few in (batch.slice(start, batch_size) for batch in batches for start in range(0, len(batch), batch_size)):
-            contents = few["content"].to_pylist()
-            outlines = [*map(outline, contents, few["encoding"].to_pylist())]
-            kept = [text if keep_content or found[0] != "ok" else None for text, found in zip(contents, outlines)]
+        for few in (few for batch in batches for few in slices(batch)):
+            rows = few.select(["content", "encoding", "part", "n_parts"]).to_pylist()
+            outlines = [outline(**row) for row in rows]
+            kept = [
+                row["content"] if keep_content or row["n_parts"] > 1 or status != "ok" else None
+                for row, (status, *_) in zip(rows, outlines)
+            ]
             parsed = pa.RecordBatch.from_struct_array(pa.array(outlines, arrow_type))
             columns = [*few.columns[:-1], pa.array(kept, few["content"].type), *parsed.columns]
             yield pa.record_batch(columns, few.schema.names + parsed.schema.names)
@@ -93,6 +123,10 @@ def parse_documents(documents: DataFrame, keep_content: bool = False) -> DataFra
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write ``submission_id, part, n_parts, content`` as UTF-8 files that :func:`documents_from_folder` reads."""
+    """Write ``submission_id, part, n_parts, content`` as UTF-8 files that :func:`documents_from_folder` reads.
+
+    Parts carry the time of the export in their name, so that those of two exports are never put together.
+    """
     file_name = "concat('submission', if(n_parts > 1, concat('.part-', part, '-of-', n_parts), ''), '.xml')"
-    write_files(define(documents, name=upload_name("submission_id", file_name)), folder)
+    exported_at = f"if(n_parts > 1, TIMESTAMP_NTZ '{datetime.now(UTC):%F %T.%f}', NULL)"
+    write_files(define(documents, name=upload_name("submission_id", file_name, sent_at=exported_at)), folder)

@@ -1,9 +1,10 @@
 """Folders of whole files, and the naming convention that ties an uploaded file to its submission.
 
 An upload is named ``[<submission id>~[<document id>~][<UTC time>~]]<file name>``, for example
-``17~sites.xlsx`` or ``17~204~20240131T120000~sites.xml``. An id that is left out is a hash of the name, so a
-file that is sent again replaces its earlier self, and the time defaults to the file's own. The parts of a
-split document end in ``.part-2-of-5.xml``. The file name may be percent-encoded.
+``17~sites.xlsx`` or ``17~204~20240131T120000~sites.xml``. Without a submission id, an import allocates one. The
+document id defaults to a hash of the name, and the time to the file's own. The parts of a split document end in
+``.part-2-of-5.xml``. The file name may be percent-encoded. A name that no file system could hold is kept in a
+manifest in the folder. Files whose name starts with a dot are taken to be unfinished.
 """
 
 from __future__ import annotations
@@ -11,33 +12,48 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tablegate.functions.sql import literal
-from tablegate.operators.frames import define
-from tablegate.runtime import qualified_path
+from tablegate.operators.frames import define, empty_frame
+from tablegate.paths import listed_files, matching_paths, path_exists, qualified_path
+
+MANIFEST = ".manifest/names"
+# With two ids and a time before it, an encoded name of this length stays within the usual 255 bytes.
+MAX_NAME_BYTES = 190
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PREFIX = r"\A(-?[0-9]+)~(?:(-?[0-9]+)~)?(?:([0-9]{8}T[0-9]{6,12})~)?"
 _PART = r"\.part-([0-9]{1,9})-of-([0-9]{1,9})(?=\.[^.]*\z)"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+_LAST_SEGMENT = "substring_index(path, '/', -1)"
+
 
+def upload_name(submission_id: str, file_name: str, document_id: str = "NULL", sent_at: str = "NULL") -> str:
+    """SQL for the name under which a file with a short ``file_name`` is put into an upload folder."""
+    time = f"date_format({sent_at}, {literal(_TIME_FORMAT)})"
+    return f"concat_ws('~', {submission_id}, {document_id}, {time}, {safe_name(file_name)})"
 
-def upload_name(submission_id: str, file_name: str, document_id: str = "NULL", sent_at: str | None = None) -> str:
-    """SQL for the name under which a file is put into an upload folder. A file name that is too long is hashed."""
-    time = "NULL" if sent_at is None else f"date_format({sent_at}, {literal(_TIME_FORMAT)})"
-    stored = f"if({is_too_long(file_name)}, md5({file_name}), {safe_name(file_name)})"
-    return f"concat_ws('~', {submission_id}, {document_id}, {time}, {stored})"
 
+def deliver(files: DataFrame, folder: str) -> None:
+    """Put ``submission_id, document_id, file_name, sent_at, content`` into an upload folder.
 
-def is_too_long(file_name: str) -> str:
-    """SQL that is true if a file name, with two ids and a time before it, could exceed the usual 255 bytes."""
-    return f"length({safe_name(file_name)}) > 190"
+    :func:`read_uploads` gives each name back exactly. One that is too long for a path, or that could be mistaken
+    for that of a part, is written to the manifest first, and its file goes by a digest of it.
+    """
+    spelled = f"length({safe_name('file_name')}) <= {MAX_NAME_BYTES} AND NOT file_name RLIKE {literal(_PART)}"
+    stand_in = f"if({spelled}, file_name, sha2(file_name, 256))"
+    named = define(files, name=upload_name("submission_id", stand_in, "document_id", "sent_at"))
+    unspelled = named.where(f"NOT ({spelled})").select("name", "file_name")
+    if not unspelled.isEmpty():
+        unspelled.distinct().write.parquet(f"{folder}/{MANIFEST}", "append")
+    write_files(named, folder)
 
 
 def safe_name(name: str) -> str:
@@ -51,20 +67,48 @@ def decoded_name(name: str) -> str:
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in a folder: ``submission_id, document_id, part, n_parts, file_name, sent_at, content``."""
+    """Every file in a folder: ``submission_id, document_id, part, n_parts, file_name, sent_at, content``.
+
+    Both ids are null if the name has no submission id. The ``delivery_id`` of a part is the time of its file.
+    """
     files = spark.read.format("binaryFile").load(folder)
-    return _as_uploads(files.unionByName(_empty_files(files)))
+    listed = with_empty_files(files, listed_files(files))
+    return as_uploads(listed.unionByName(underscored_files(spark, folder)), folder)
 
 
-def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """:func:`read_uploads` as a stream. It lacks the empty files, which :func:`empty_uploads` finds."""
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that appear in a folder, but for the empty and the :func:`underscored_files`."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return _as_uploads(accept_late_files(reader).load(folder))
+    return accept_late_files(reader).load(folder)
+
 
+def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the files whose URI Spark has listed as ``path`` but that it does not scan, so that they get reported."""
+    names = listed.selectExpr(f"{decoded_name(_LAST_SEGMENT)} AS path")
+    unscanned = names.join(files.selectExpr(f"{_LAST_SEGMENT} AS path"), "path", "left_anti")
+    return files.unionByName(define(unscanned, modificationTime="timestamp(NULL)", length="0L", content="binary('')"))
 
-def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of :func:`read_uploads` that have no content."""
-    return _as_uploads(_empty_files(spark.read.format("binaryFile").load(folder)))
+
+def underscored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files whose name starts with an underscore. Spark's readers refuse these, so tasks open them directly."""
+    names = {posixpath.basename(path) for path in matching_paths(spark, folder, "_*")} - {"_SUCCESS"}
+    if not names:
+        return empty_frame(spark, _FILE_SCHEMA)
+    uri, schema = arrow_uri(spark, folder), to_arrow_schema(StructType.fromDDL(_FILE_SCHEMA))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            if (file := file_system.get_file_info(posixpath.join(root, name))).is_file:
+                with file_system.open_input_file(file.path) as stream:
+                    yield pa.record_batch([[name], [file.mtime], [file.size], [stream.read()]], schema)
+
+    return spark.createDataFrame(pa.table({"name": sorted(names)})).mapInArrow(read, _FILE_SCHEMA)
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which PyArrow, in a task, finds what Spark finds at a path."""
+    return qualified_path(spark, path).replace("s3a://", "s3://", 1)
 
 
 def accept_late_files(reader: DataStreamReader) -> DataStreamReader:
@@ -78,7 +122,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     Spark's own writers choose the file names themselves. Here a file appears whole or not at all, under a name
     that depends only on the data, so a task that is run again just puts the same files in place again.
     """
-    uri = qualified_path(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -97,31 +141,29 @@ def write_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists empty files but never scans them, and an empty upload must be reported like any broken one."""
-    names = pa.array([unquote(posixpath.basename(uri)) for uri in files.inputFiles()], pa.string())
-    listed = files.sparkSession.createDataFrame(pa.table({"path": names}))
-    unscanned = listed.join(files.selectExpr("substring_index(path, '/', -1) AS path"), "path", "left_anti")
-    return define(unscanned, modificationTime="timestamp(NULL)", length="0L", content="binary('')")
-
+def as_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """The columns of :func:`read_uploads` for files of that folder."""
 
-def _as_uploads(files: DataFrame) -> DataFrame:
     def field(pattern: str, group: int) -> str:
         return f"nullif(regexp_extract(name, {literal(pattern)}, {group}), '')"
 
-    named = define(files, name="substring_index(path, '/', -1)")
+    spark, manifest, schema = files.sparkSession, f"{folder}/{MANIFEST}", "name string, file_name string"
+    names = spark.read.schema(schema).parquet(manifest) if path_exists(spark, manifest) else empty_frame(spark, schema)
+    named = define(files, name=_LAST_SEGMENT).join(names.distinct(), "name", "left")
+    named = define(named, given_id=f"try_cast({field(_PREFIX, 1)} AS bigint)")
     named = define(named, whole_name=f"regexp_replace(name, {literal(_PART)}, '')")
-    name_hash = "shiftrightunsigned(xxhash64(whole_name), 1)"
+    name_hash = "if(given_id IS NULL, NULL, shiftrightunsigned(xxhash64(whole_name), 1))"
     sent_at = f"to_timestamp_ntz(rpad({field(_PREFIX, 3)}, 21, '0'), {literal(_TIME_FORMAT)})"
     is_time = f"try_to_timestamp(rpad({field(_PREFIX, 3)}, 21, '0'), {literal(_TIME_FORMAT)}) IS NOT NULL"
     modified_at = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
     file_name = f"regexp_replace(whole_name, {literal(_PREFIX)}, '')"
     return named.selectExpr(
-        f"coalesce(try_cast({field(_PREFIX, 1)} AS bigint), {name_hash}) AS submission_id",
+        "given_id AS submission_id",
         f"coalesce(try_cast({field(_PREFIX, 2)} AS bigint), {name_hash}) AS document_id",
         f"coalesce(int({field(_PART, 1)}), 1) AS part",
         f"coalesce(int({field(_PART, 2)}), 1) AS n_parts",
-        f"{decoded_name(file_name)} AS file_name",
+        f"coalesce(file_name, {decoded_name(file_name)}) AS file_name",
         f"if({is_time}, {sent_at}, {modified_at}) AS sent_at",
         "content",
+        "if(name = whole_name, 0, coalesce(unix_micros(modificationTime), 0)) AS delivery_id",
     )

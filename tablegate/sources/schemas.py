@@ -16,7 +16,7 @@ SCHEMAS = {
         table_name string, public_id bigint, master_set_id bigint, updated_dataset_id bigint, dataset_id bigint,
         physical_sample_id bigint, sample_group_id bigint, site_id bigint, location_id bigint,
         analysis_entity_id bigint""",
-    # Submissions: as uploaded workbooks, as loaded cells, as exchange documents, or as rows staged earlier.
+    # Submissions: as uploaded workbooks, as loaded cells, as whole or split documents, or as rows staged earlier.
     "workbook_files": "submission_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary",
     "sheet_cells": """
         submission_id bigint, sheet_name string, row_no bigint, col_no int, column_header string,
@@ -24,6 +24,9 @@ SCHEMAS = {
     "exchange_documents": """
         document_id bigint, submission_id bigint, file_name string, sent_at timestamp_ntz,
         received_at timestamp_ntz, xml_text string""",
+    "document_parts": """
+        part_id bigint, submission_id bigint, part_no int, part_count int, file_name string, sent_at timestamp_ntz,
+        received_at timestamp_ntz, xml_text string""",
     "staged_records": "record_id bigint, submission_id bigint, class_name string, system_id bigint, public_id bigint",
     "staged_values": """
         value_id bigint, submission_id bigint, class_name string, system_id bigint, column_name string,

@@ -2,5 +2,6 @@
 
 from tablegate.store.layout import Store
 from tablegate.store.tables import Batch, SubmissionTable
+from tablegate.store.target import Target
 
-__all__ = ["Batch", "Store", "SubmissionTable"]
+__all__ = ["Batch", "Store", "SubmissionTable", "Target"]

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import identifier
 from tablegate.operators.entities import EntityLayout
 from tablegate.operators.frames import collect_bounded
 from tablegate.operators.staging import Staging
-from tablegate.runtime import path_exists
-from tablegate.store.tables import Batch, SubmissionTable
+from tablegate.paths import path_exists
+from tablegate.store.tables import FILE_ROWS, Batch, SubmissionTable
 
 MAX_ADDED_COLUMNS = 5_000
 
@@ -27,6 +29,8 @@ _STAGING_SCHEMAS = {
     "records": f"{_ORIGIN}, {_RECORD}, is_new boolean",
     "values": f"{_ORIGIN}, {_RECORD}, {_FIELD}, fk_system_id bigint, fk_public_id bigint, column_value string",
 }
+_DOCUMENT = """submission_id bigint, document_id bigint, part int, delivery_id bigint, sent_at timestamp_ntz,
+    n_parts int, file_name string, encoding string, content binary"""
 _ALLOCATION = "struct<table_name: string, public_id: bigint>"
 
 
@@ -41,26 +45,36 @@ def folder_name(name: str) -> str:
 class Store:
     """A folder of Parquet tables that holds everything known about the submissions.
 
+    No file gets more than ``file_rows`` rows, which bounds what is rewritten beside a submission that changes.
+
     Attributes:
+        upload_ids: the submission ids that were allocated to uploads which came without one.
         headers: one row per registered submission, with its state.
         events: the distinct log events that headers were folded from.
         activity: per submission with such events, its state and how many there were.
         cleared_names: the names of submissions whose header was cleared, so that a name keeps its meaning.
         findings: what validation reported.
+        offenders: the distinct values behind the findings, and where they first occur.
         repairs: how much each repair rule changed, where a run was asked to log it.
         verdicts: per checked submission, ``passed``, ``failed`` or ``unreadable``.
         ignored_sheets: the sheets of each workbook that the catalog does not name.
         quarantine: files and documents that could not be read, with their content.
+        parts: the usable parts of split documents, whether or not their set is complete.
+        missing_parts: the ranges of part numbers that incomplete sets still lack.
         archive: each submission's newest document, as it was sent.
         deliveries: every distinct document that was offered to the archive.
         staging: the four staging relations, by name.
         versions: the document that each submission's staging relations come from, and whether they are complete.
+        refused_columns: staged fields that got no entity column, because too many have been added.
+        promoted_rows: per entity row that goes into the target, its new public id, its wave and its new parents.
+        promotions: per submission, whether it was ``promoted`` or ``held_back``, and why.
         allocations: the public ids handed out to new lookup rows.
         malformed_cells: helper cells that could not be parsed.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS) -> None:
+        self.spark, self.path, self.file_rows = spark, path.rstrip("/"), file_rows
+        self.upload_ids = self._table("upload_ids", "submission_id bigint, upload_kind string, upload_id bigint")
         self.headers = self._table(
             "headers",
             """submission_id bigint, submission_name string, source_name string, data_types string,
@@ -83,32 +97,50 @@ class Store:
             "submission_id bigint, table_name string, column_name string, code string, severity string, message string",
             order=("severity", "table_name", "column_name", "code"),
         )
+        self.offenders = self._table(
+            "offenders",
+            """submission_id bigint, table_name string, column_name string, code string, offender string,
+            severity string, n_rows bigint, first_row_no bigint""",
+            order=("table_name", "column_name", "code", "first_row_no"),
+        )
         self.repairs = self._table("repairs", "submission_id bigint, table_name string, rule string, n_changed bigint")
         self.verdicts = self._table(
             "verdicts",
             """submission_id bigint, file_name string, verdict string,
-            n_errors bigint, n_warnings bigint, n_infos bigint""",
+            n_errors bigint, n_warnings bigint, n_infos bigint, sent_at timestamp_ntz""",
         )
         self.ignored_sheets = self._table("ignored_sheets", "submission_id bigint, file_name string, sheet_name string")
         self.quarantine = self._table(
             "quarantine",
             """submission_id bigint, document_id bigint, part int, file_name string, status string, error string,
-            content binary""",
+            content binary, fingerprint bigint""",
         )
-        self.archive = self._table(
-            "archive",
-            """submission_id bigint, document_id bigint, part int, sent_at timestamp_ntz, n_parts int,
-            file_name string, encoding string, content binary""",
+        self.parts = self._table("parts", _DOCUMENT)
+        self.missing_parts = self._table(
+            "missing_parts", "submission_id bigint, sent_at timestamp_ntz, n_parts int, from_part int, to_part int"
         )
+        self.archive = self._table("archive", _DOCUMENT)
         self.deliveries = self._table("deliveries", "submission_id bigint, document_id bigint")
         self.staging = {name: self._table(f"staging/{name}", schema) for name, schema in _STAGING_SCHEMAS.items()}
         self.versions = self._table(
-            "versions", "submission_id bigint, document_id bigint, sent_at timestamp_ntz, complete boolean"
+            "versions",
+            """submission_id bigint, document_id bigint, sent_at timestamp_ntz, n_parts int, revision decimal(38),
+            complete boolean""",
+        )
+        self.refused_columns = self._table(
+            "refused_columns", "submission_id bigint, table_name string, column_name string"
+        )
+        self.promoted_rows = self._table(
+            "promoted_rows",
+            """submission_id bigint, table_name string, system_id bigint, public_id bigint, wave int,
+            parents map<string, struct<table_name: string, system_id: bigint, public_id: bigint>>""",
+            order=("table_name",),
         )
+        self.promotions = self._table("promotions", "submission_id bigint, outcome string, reason string")
         self.allocations = self._table(
             "allocations",
             """submission_id bigint, table_name string, system_id bigint, row_no bigint, pk_name string,
-            public_id bigint, row_json string""",
+            public_id bigint, row_json string, change_request string""",
         )
         self.malformed_cells = self._table(
             "malformed_cells", "submission_id bigint, table_name string, row_no bigint, text string"
@@ -122,12 +154,28 @@ class Store:
         """The versions of the submissions, or those of a batch, that are completely staged."""
         return self.versions.read(batch).where("complete").drop("complete")
 
+    def set_aside(self, unusable: DataFrame, identity: Sequence[str]) -> None:
+        """Quarantine uploads, once for each distinct content and values of the ``identity`` columns."""
+        key = ["submission_id", "fingerprint"]
+        marked = unusable.withColumn("fingerprint", F.xxhash64(*identity, "content"))
+        self.quarantine.insert_new(marked.dropDuplicates(key), key)
+
     def replace_upload(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole content of an upload table, and return that table."""
         path = f"{self.path}/uploads/{folder_name(name)}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def known_submissions(self) -> list[DataFrame]:
+        """The tables that between them mention every ``submission_id`` that has been used."""
+        tables = (self.upload_ids, self.headers, self.events, self.cleared_names, self.verdicts, self.quarantine)
+        return [table.read() for table in (*tables, self.parts, self.archive, self.deliveries, self.versions)]
+
+    def allocated_ids(self) -> DataFrame:
+        """``table_name, public_id`` of all ids that this store has handed out for the target."""
+        lookups, entities = (table.read() for table in (self.allocations, self.promoted_rows))
+        return lookups.select("table_name", "public_id").union(entities.select("table_name", "public_id"))
+
     def entity_layouts(self, catalog: Catalog) -> list[EntityLayout]:
         """The layout of each catalog table in this store, with the columns that were added to it."""
         added = defaultdict(list)
@@ -176,4 +224,4 @@ class Store:
         return f"{self.path}/added_columns"
 
     def _table(self, name: str, schema: str, order: tuple[str, ...] = ()) -> SubmissionTable:
-        return SubmissionTable(self.spark, f"{self.path}/{name}", schema, order)
+        return SubmissionTable(self.spark, f"{self.path}/{name}", schema, order, self.file_rows)

@@ -1,29 +1,34 @@
 """Parquet tables whose rows are replaced and deleted by submission.
 
-A folder per submission would mean millions of tiny files, and a single folder a full rewrite for each change.
-So tables are partitioned into a fixed number of *shards*. Runs of consecutive ids share a shard, because
-submissions that are changed together usually arrived together. New submissions are appended, and a change
-rewrites only the shards that hold it, by dynamic partition overwrite. A table has one writer at a time.
+A file per submission would mean millions of tiny files. So each write deals its submissions into files of bounded
+size, and a change rewrites only the files that hold its submissions. The new content of such a file is written
+aside and then renamed into place: at any moment a file has either its old or its new rows, and no file is removed.
+Runs of consecutive ids share a folder, a *shard*, so that a job lists only those of its batch. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tablegate.operators.frames import aggregate, define, empty_frame, lookup
-from tablegate.runtime import PARQUET_OPTIONS, concurrently, materialize, path_exists
+from tablegate.paths import draft_folder, matching_paths, path_exists, put_in_place
+from tablegate.runtime import PARQUET_OPTIONS, materialize, materialize_result
 
 # These two fix where rows lie, so they must not change for an existing store.
 SHARDS = 1024
-IDS_PER_RUN = 4096
-SHARD = f"int(pmod(submission_id DIV {IDS_PER_RUN}, {SHARDS}))"
-# Lets several tasks write one shard even when it is too small for Spark to split it.
-_LANE = "pmod(submission_id DIV 64, 8)"
+IDS_PER_SHARD = 4096
+# Ids beyond the last shard, as hashes are, all share it. Spread over the shards, each would get a file of its own.
+SHARD = f"int(greatest(0, least(submission_id DIV {IDS_PER_SHARD}, {SHARDS - 1})))"
+FILE_ROWS = 2_000_000
+
+_FILE = "_stored_in"
+_NEW_FILE = "new"
 
 
 @dataclass(frozen=True)
@@ -42,22 +47,28 @@ class Batch:
         """A batch of submissions that the caller lists."""
         return cls.of(spark.createDataFrame([(value,) for value in set(ids)], "submission_id bigint"))
 
+    @classmethod
+    def outliving(cls, spark: SparkSession, job: Callable[[], Batch]) -> Batch:
+        """Run a job, and remove all the scratch tables that it made but for the batch that it returns."""
+        return cls(materialize_result(spark, lambda: job().submissions))
+
     @classmethod
     def mentioned_in(cls, rows: DataFrame) -> Batch:
         """The submissions that some rows belong to. It is not stored, so the rows should be cheap to read."""
         return cls(rows.select("submission_id").distinct())
 
     @cached_property
-    def shards(self) -> list[int]:
-        """The shards that these submissions fall into."""
-        return [row[0] for row in self.submissions.selectExpr(SHARD).distinct().take(SHARDS)]
+    def spans(self) -> list[Row]:
+        """Each ``shard`` that these submissions fall into, with their ``lowest`` and ``highest`` id there."""
+        sharded = define(self.ids, shard=SHARD)
+        return aggregate(sharded, ["shard"], lowest="min(submission_id)", highest="max(submission_id)").collect()
 
     @property
     def ids(self) -> DataFrame:
         return self.submissions.select("submission_id")
 
     def is_empty(self) -> bool:
-        return self.submissions.isEmpty()
+        return not self.spans
 
     def where(self, condition: str) -> Batch:
         """Those of the submissions that meet a SQL condition."""
@@ -76,82 +87,99 @@ class SubmissionTable:
     path: str
     schema: str
     order: Sequence[str] = ()
+    file_rows: int = FILE_ROWS
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
     def read(self, batch: Batch | None = None) -> DataFrame:
         """All rows, or those of a batch. The frame is valid until the table is next changed."""
-        if batch is None or not self.exists():
-            return self._scan()
-        return batch.keep(self._scan(batch.shards))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Columns are matched by name; surplus ones are dropped and absent ones are null."""
-        self._write(self._conform(rows), "append")
+        if not self.exists():
+            return empty_frame(self.spark, self.schema)
+        return (self._scan([self.path]) if batch is None else self._rows_of(batch)).drop(_FILE)
 
-    def replace(self, batch: Batch, rows: DataFrame | None, clustered: bool = False) -> None:
-        """Make ``rows`` all that the table holds for the batch. They must not be read from this table.
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add rows. Columns are matched by name; surplus ones are dropped and absent ones are null.
 
-        ``clustered`` says that each task's rows already fall into few shards, so that they need no shuffle.
+        ``clustered`` says that the rows of a submission already lie together, so that they need no shuffle.
         """
-        vacated, shared = self._occupancy(batch)
-        concurrently(self.spark, [partial(self._clear, shard) for shard in vacated])
-        if shared:
-            touched = shared if rows is None else sorted(set(batch.shards) - set(vacated))
-            others = self._others(batch, touched)
-            self._write(others if rows is None else others.union(self._conform(rows)), "overwrite", rows is None)
-        elif rows is not None:
-            self._write(self._conform(rows), "append", clustered)
+        rows = self._conform(rows)
+        self._write(rows if clustered else rows.hint("rebalance", "submission_id"), self.path)
+
+    def replace(self, batch: Batch, rows: DataFrame | None, clustered: bool = False) -> None:
+        """Make ``rows`` all that the table holds for the batch. They must not be read from this table."""
+        self.delete(batch)
+        if rows is not None:
+            self.append(rows, clustered)
 
     def delete(self, batch: Batch) -> None:
         """Delete the rows of the batch."""
-        self.replace(batch, None)
+        if files := self._files_of(batch):
+            self._rewrite(files, lookup(self._scan(files), batch.ids, ["submission_id"], "left_anti"))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        """Like :meth:`replace`, for rows that may be computed from this table and leave no submission out."""
-        rows = self._conform(rows)
-        self._write(self._others(batch, batch.shards).union(rows) if self.exists() else rows, "overwrite")
+        """Like :meth:`replace`, for a few rows per submission that may be computed from this table.
+
+        They go into the file that held the old ones, so a submission is never without its rows.
+        """
+        files = self._files_of(batch)
+        if not files:
+            self.append(rows)
+            return
+        stored = self._scan(files)
+        homes = aggregate(stored, ["submission_id"], **{_FILE: f"min({_FILE})"})
+        placed = self._conform(rows).join(homes, "submission_id", "left").fillna({_FILE: _NEW_FILE})
+        self._rewrite(files, stored.join(batch.ids, "submission_id", "left_anti").unionByName(placed))
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append those of the distinct rows whose key is not yet stored for their submission."""
         stored = self.read(Batch.mentioned_in(rows))
         self.append(rows.join(stored, list(key), "left_anti"))
 
-    def _scan(self, shards: Sequence[int] | None = None) -> DataFrame:
-        # Naming the shards' folders, rather than filtering on the partition column, spares listing all the others.
-        folders = [self.path] if shards is None else map(self._folder, shards)
-        present = [folder for folder in folders if path_exists(self.spark, folder)]
-        if not present:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*present, recursiveFileLookup=True)
-
-    def _folder(self, shard: int) -> str:
-        return f"{self.path}/shard={shard}"
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, f"{self.schema}, {_FILE} string")
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.withColumn(_FILE, rows.metadataColumn("_metadata").file_name)
+
+    def _rows_of(self, batch: Batch) -> DataFrame:
+        """Only the batch's shards are listed, and Parquet statistics skip the files outside its range of ids."""
+        if batch.is_empty():
+            return self._scan([])
+        folders = [f"{self.path}/shard={span.shard}" for span in batch.spans]
+        lowest, highest = min(span.lowest for span in batch.spans), max(span.highest for span in batch.spans)
+        rows = self._scan([folder for folder in folders if path_exists(self.spark, folder)])
+        return batch.keep(rows.where(rows.submission_id.between(lowest, highest)))
+
+    def _files_of(self, batch: Batch) -> list[str]:
+        """The files that hold rows of the batch, which are some of those that Spark has just listed."""
+        if not self.exists():
+            return []
+        holding = self._rows_of(batch).selectExpr(SHARD, _FILE).distinct()
+        return [f"{self.path}/shard={shard}/{name}" for shard, name in holding.collect()]
+
+    def _rewrite(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Give each of the files the rows that name it. Nothing changes until all of them are written."""
+        with draft_folder(self.spark, self.path) as drafts:
+            sharded = define(rows, _lane=f"if({_FILE} = '{_NEW_FILE}', submission_id, 0)")
+            self._write(sharded.repartition(_FILE, "_lane").drop("_lane"), f"{drafts}/rows", _FILE)
+            emptied = set(files)
+            for draft in matching_paths(self.spark, drafts, "rows/*/*/*.parquet"):
+                shard, folder, own_name = draft.split("/")[-3:]
+                name = folder.removeprefix(f"{_FILE}=")
+                path = f"{self.path}/{shard}/{own_name if name == _NEW_FILE else name}"
+                put_in_place(self.spark, draft, path)
+                emptied.discard(path)
+            if emptied:
+                empty_frame(self.spark, self.schema).write.parquet(f"{drafts}/no_rows")
+                (blank,) = matching_paths(self.spark, drafts, "no_rows/*.parquet")
+                for path in emptied:
+                    put_in_place(self.spark, blank, path, keep_draft=True)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _others(self, batch: Batch, shards: Sequence[int]) -> DataFrame:
-        return lookup(self._scan(shards), batch.ids, ["submission_id"], "left_anti")
-
-    def _occupancy(self, batch: Batch) -> tuple[list[int], list[int]]:
-        """The shards that hold rows of the batch and nothing else, and those that hold other rows too."""
-        if not self.exists():
-            return [], []
-        stored = self._scan(batch.shards).select("submission_id")
-        marked = lookup(stored, define(batch.ids, member="true"), ["submission_id"], "left")
-        census = aggregate(define(marked, shard=SHARD), ["shard"], members="count(member)", total="count(*)")
-        found = census.where("members > 0").take(SHARDS)
-        return [s.shard for s in found if s.members == s.total], [s.shard for s in found if s.members < s.total]
-
-    def _clear(self, shard: int) -> None:
-        """Dynamic overwrite skips a shard that receives no rows, so one that must end empty is written by name."""
-        empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(self._folder(shard))
-
-    def _write(self, rows: DataFrame, mode: str, clustered: bool = False) -> None:
-        rows = define(rows, shard=SHARD)
-        if not clustered:
-            rows = define(rows, _lane=_LANE).hint("rebalance", "shard", "_lane").drop("_lane")
-        writer = rows.sortWithinPartitions("shard", "submission_id", *self.order).write.mode(mode)
-        writer.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS).partitionBy("shard").parquet(self.path)
+    def _write(self, rows: DataFrame, folder: str, *by_file: str) -> None:
+        ordered = define(rows, shard=SHARD).sortWithinPartitions("shard", *by_file, "submission_id", *self.order)
+        writer = ordered.write.options(maxRecordsPerFile=0 if by_file else self.file_rows, **PARQUET_OPTIONS)
+        writer.partitionBy("shard", *by_file).parquet(folder, "append")

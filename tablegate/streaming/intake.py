@@ -8,7 +8,6 @@ folder goes on from there.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from tablegate.plans.ledger import record_events
 from tablegate.plans.staging import stage_documents
 from tablegate.runtime import scratch_scope
 from tablegate.sources.documents import documents_from_table
-from tablegate.sources.files import accept_late_files, empty_uploads, stream_uploads
+from tablegate.sources.files import accept_late_files, as_uploads, stream_files, underscored_files, with_empty_files
 from tablegate.sources.schemas import SCHEMAS
 from tablegate.store import Store
 
@@ -41,12 +40,13 @@ def stream_documents(
     wire: ExchangeFormat = DEFAULT_FORMAT,
 ) -> StreamingQuery:
     """Keep each submission's newest well-formed document staged, from a stream of ``exchange_documents`` rows."""
-    return _start(documents_from_table(documents), partial(stage_documents, store, wire=wire), checkpoint, interval)
+    stream = documents_from_table(documents)
+    return _start(stream, lambda batch, _: stage_documents(store, batch, wire), checkpoint, interval)
 
 
 def stream_ledger(store: Store, events: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep headers and activity current, from a stream of ``submission_log`` rows."""
-    return _start(events, partial(record_events, store), checkpoint, interval)
+    return _start(events, lambda batch, _: record_events(store, batch), checkpoint, interval)
 
 
 def stream_workbook_checks(
@@ -58,22 +58,30 @@ def stream_workbook_checks(
     policy: Policy = Policy(),
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Check the workbooks that are moved into an upload folder, and keep the findings and a verdict for each."""
+    """Check the workbooks that are moved into an upload folder, and keep the findings and a verdict for each.
 
-    def check(uploads: DataFrame) -> None:
-        seen = store.quarantine.read()
-        empty = empty_uploads(store.spark, folder).join(seen, ["submission_id", "file_name"], "left_anti")
-        check_workbooks(store, catalog, uploads.unionByName(empty), policy)
+    Spark's file source never shows files whose name starts with an underscore, so those are checked at each start.
+    """
+    spark = store.spark
 
-    return _start(stream_uploads(store.spark, folder, files_per_batch), check, checkpoint, interval)
+    def check(files: DataFrame, batch_id: int) -> None:
+        # The source does not pass on empty files, but its log of the batch names them.
+        log = spark.read.json(f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}", "path string, batchId long")
+        arrived = with_empty_files(files, log.where(f"batchId = {batch_id}"))
+        check_workbooks(store, catalog, as_uploads(arrived, folder), policy)
+
+    if not (overlooked := underscored_files(spark, folder)).isEmpty():
+        with scratch_scope(spark):
+            check_workbooks(store, catalog, as_uploads(overlooked, folder), policy)
+    return _start(stream_files(spark, folder, files_per_batch), check, checkpoint, interval)
 
 
 def _start(
-    stream: DataFrame, job: Callable[[DataFrame], object], checkpoint: str, interval: str | None
+    stream: DataFrame, job: Callable[[DataFrame, int], object], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            job(batch)
+            job(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -55,9 +55,9 @@ def sql_result(folder: str | Path, sql: str) -> Counter:
         return Counter(connection.sql(sql).fetchall())
 
 
-def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files under a folder. Spark never reuses a file name, so equal sets mean untouched files."""
-    return set(Path(folder).rglob("*.parquet"))
+def data_files(folder: str | Path) -> set[tuple[Path, int]]:
+    """The Parquet files under a folder with the time of their last change, so equal sets mean untouched files."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
 
 
 def executed_plan(result: DataFrame) -> str:

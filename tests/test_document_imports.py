@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tablegate import Batch, ImportOptions, Store, explode_submissions, import_documents, remove, resume_import
+from tablegate.plans import explode
 from tablegate.plans.explode import evolve_entities
 from tablegate.plans.reports import stored_counts
 from tablegate.plans.staging import archive_documents, stage_documents
 from tablegate.store import SubmissionTable
-from tests.helpers import data_files, frame, listed
+from tests.helpers import bag, data_files, frame, listed
 from tests.samples import documents, site_document
 
 TAXA = '<Taxa><r id="1"><species>Betula</species><shelfMark>B 12</shelfMark></r></Taxa>'
@@ -81,6 +83,34 @@ def test_an_interrupted_import_is_never_pending_and_can_be_resumed(spark, catalo
     assert data_files(filled.path) == before
 
 
+@pytest.mark.parametrize(("failing_table", "name"), [("archive", "gone"), ("versions", "new"), ("headers", "new")])
+def test_a_stopped_resend_is_finished_if_it_was_archived(spark, catalog, filled, monkeypatch, failing_table, name):
+    write = SubmissionTable._write
+
+    def write_or_fail(table, *arguments):
+        if table.path.endswith(failing_table):
+            raise OSError("made-up failure")
+        write(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(SubmissionTable, "_write", write_or_fail)
+        import_documents(filled, catalog, documents(spark, (3, 1, 6, site_document("new"))))
+    assert listed(resume_import(filled, catalog).ids) == [(1,)] * (name == "new")
+    assert site_names(filled, catalog)[0] == (1, name) and states(filled) == [(1, "Pending"), (2, "Pending")]
+
+
+def test_the_tab_separated_route_gives_the_same_store(spark, catalog, tmp_path):
+    # The odd texts and tags are made up for the test.
+    names = (' a\t"b"&#13;\n\\ ', "NA", "NULL")
+    sent = documents(spark, (1, 1, 1, site_document(*names, more="<Taxa/><NULL><r><NULL>x</NULL></r></NULL>")))
+    direct, via_tsv = (Store(spark, str(tmp_path / transfer)) for transfer in ("xml", "tsv"))
+    import_documents(direct, catalog, sent)
+    import_documents(via_tsv, catalog, sent, ImportOptions(transfer="tsv"))
+    assert [*map(bag, via_tsv.staged())] == [*map(bag, direct.staged())]
+    assert site_names(via_tsv, catalog) == [(1, None), (1, ' a\t"b"\r\n\\ '), (1, "NA")]
+    assert states(via_tsv) == [(1, "Pending")] and len(list(Path(via_tsv.path, "uploads").iterdir())) == 4
+
+
 def test_staging_a_pending_submission_again_reopens_it(spark, catalog, filled):
     stage_documents(filled, documents(spark, (3, 1, 6, site_document("new"))))
     assert states(filled) == [(1, "New"), (2, "Pending")]
@@ -111,6 +141,29 @@ def test_added_columns_are_optional_and_outlast_later_imports(spark, catalog, fi
     ]
 
 
+def test_a_tag_that_is_not_its_column_in_camel_case_also_fills_an_added_one(spark, catalog, filled):
+    taxa = catalog.find("taxa")
+    columns = tuple(replace(c, column_name="species_1") if c.column_name == "species" else c for c in taxa.columns)
+    renamed = replace(catalog, tables=(replace(taxa, columns=columns),))
+    evolve_entities(filled, renamed, Batch.of_ids(spark, [1]))
+    assert listed(filled.entities(renamed, "taxa"), "species_1", "species") == [("Betula", "Betula")]
+
+
+def test_a_flood_of_new_fields_is_reported_and_stops_nobody(spark, catalog, store, monkeypatch):
+    monkeypatch.setattr(explode, "MAX_ADDED_COLUMNS", 1)
+    flood = '<a><Taxa><r id="1"><aa/><bb/></r></Taxa></a>'
+    sent = documents(spark, (1, 1, 1, flood), (2, 2, 1, f"<a>{TAXA}</a>"), (3, 3, 1, f"<a>{TAXA}</a>"))
+    import_documents(store, catalog, sent, ImportOptions(add_missing_columns=True))
+    assert listed(store.entities(catalog, "taxa"), "shelf_mark") == [(None,), ("B 12",), ("B 12",)]
+    assert listed(store.refused_columns.read()) == [(1, "taxa", "aa"), (1, "taxa", "bb")]
+
+
+def test_removing_a_submission_that_is_only_staged_counts_as_a_match(spark, catalog, store):
+    stage_documents(store, documents(spark, (1, 1, 1, site_document("a"))))
+    assert listed(remove(store, catalog, [1, 2]), "remove_key") == [("2",)]
+    assert store.staged().values.isEmpty()
+
+
 def test_removal_by_id_and_by_name(spark, catalog, filled):
     def left() -> list[tuple]:
         return listed(stored_counts(filled, frame(spark, "submission_id bigint", [(1,), (2,)])))

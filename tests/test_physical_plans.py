@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tablegate import Bundle
+from tablegate import Bundle, import_cells
 from tablegate.operators.keys import resolve_foreign_keys
 from tablegate.operators.unpivot import unpivot
-from tablegate.queries import checks, keys
-from tests.helpers import CLUSTER_IN_MINIATURE, executed_plan, settings
+from tablegate.plans.checking import check_cells
+from tablegate.queries import checks, exchange, keys
+from tests import samples
+from tests.helpers import CLUSTER_IN_MINIATURE, data_files, executed_plan, settings
 
 
 @pytest.mark.parametrize(
@@ -40,3 +44,25 @@ def test_a_huge_sheet_that_points_at_one_parent_is_split_over_tasks(spark, catal
     split_joins = [line for line in plan.splitlines() if "skew=true" in line]
     assert any("key_id" in join for join in split_joins)
     assert any("table_name" in join for join in split_joins)
+
+
+def test_staged_values_take_three_scans_of_the_cells(spark, data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = exchange.unpivot_bundle(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("FileScan parquet") == 3
+
+
+def test_a_document_that_came_once_reaches_the_parser_without_a_shuffle(spark, data_dir):
+    plan = executed_plan(exchange.shred_tables(spark, str(data_dir / "sf0.01")))
+    assert "Exchange" not in plan[: plan.index("FileScan parquet")]
+
+
+def test_cells_are_stored_once_while_they_are_checked_and_not_at_all_afterwards(spark, catalog, store):
+    scratch, cells = Path(spark.conf.get("spark.checkpoint.dir")), samples.cells(spark, {1: samples.VALID})
+    before = data_files(scratch)
+    import_cells(store, catalog, cells)
+    (returned,) = {path.parent for path, _ in data_files(scratch) - before}
+    assert "verdict" in pq.read_table(returned).column_names
+    check_cells(store, catalog, cells)
+    stored = [row for path, _ in data_files(scratch) - before for row in pq.read_table(path).to_pylist()]
+    assert [row.get("text") for row in stored].count("Bog & <fen>") == 1

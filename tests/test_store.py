@@ -3,12 +3,13 @@ from __future__ import annotations
 import pytest
 
 from tablegate import Batch
-from tablegate.store import SubmissionTable
-from tablegate.store.tables import IDS_PER_RUN
+from tablegate.paths import put_in_place
+from tablegate.store import SubmissionTable, tables
+from tablegate.store.tables import IDS_PER_SHARD
 from tests.helpers import data_files, frame, listed
 
 SCHEMA = "submission_id bigint, text string"
-FAR = 3 * IDS_PER_RUN
+FAR = 3 * IDS_PER_SHARD
 ROWS = [(1, "a"), (1, "b"), (2, "c"), (FAR, "d")]
 
 
@@ -35,8 +36,8 @@ def test_new_submissions_rewrite_nothing(spark, table):
 
 def test_replacing_rewrites_only_the_shards_concerned(spark, table):
     far_files = data_files(f"{table.path}/shard=3")
-    table.replace(Batch.of_ids(spark, [1, -IDS_PER_RUN]), frame(spark, SCHEMA, [(1, "new"), (-IDS_PER_RUN, "f")]))
-    assert listed(table.read()) == [(-IDS_PER_RUN, "f"), (1, "new"), (2, "c"), (FAR, "d")]
+    table.replace(Batch.of_ids(spark, [1, -IDS_PER_SHARD]), frame(spark, SCHEMA, [(1, "new"), (-IDS_PER_SHARD, "f")]))
+    assert listed(table.read()) == [(-IDS_PER_SHARD, "f"), (1, "new"), (2, "c"), (FAR, "d")]
     assert far_files and data_files(f"{table.path}/shard=3") == far_files
 
 
@@ -60,3 +61,52 @@ def test_an_update_may_read_the_table_itself(spark, table):
 def test_insert_new_skips_stored_keys(spark, table):
     table.insert_new(frame(spark, SCHEMA, [(1, "a"), (1, "z")]), ["submission_id", "text"])
     assert listed(table.read()) == sorted([*ROWS, (1, "z")])
+
+
+@pytest.fixture
+def neighbours(spark, tmp_path) -> SubmissionTable:
+    """Forty submissions with consecutive ids, five to a file."""
+    stored = SubmissionTable(spark, str(tmp_path / "neigh bours"), SCHEMA, file_rows=10)
+    stored.append(frame(spark, SCHEMA, [(number // 2, "old") for number in range(80)]))
+    return stored
+
+
+@pytest.mark.parametrize("change", ["delete", "replace", "update"])
+def test_a_change_touches_only_the_file_that_holds_the_submission(spark, neighbours, change):
+    before, new = data_files(neighbours.path), [] if change == "delete" else [(17, "new")]
+    getattr(neighbours, change)(Batch.of_ids(spark, [17]), *[frame(spark, SCHEMA, new)] * len(new))
+    assert len(before) == 8 and len(before - data_files(neighbours.path)) == 1
+    assert listed(neighbours.read()) == sorted([(n // 2, "old") for n in range(80) if n // 2 != 17] + new)
+
+
+@pytest.mark.parametrize("n_renames", [0, 1, 2])
+def test_a_failure_midway_neither_loses_nor_doubles_another_submission(spark, neighbours, monkeypatch, n_renames):
+    removed, outcomes = [3, 17, 38], iter([True] * n_renames + [False])
+
+    def rename_or_fail(*arguments):
+        if not next(outcomes):
+            raise OSError("made-up failure")
+        put_in_place(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(tables, "put_in_place", rename_or_fail)
+        neighbours.delete(Batch.of_ids(spark, removed))
+    others = [(n // 2, "old") for n in range(80) if n // 2 not in removed]
+    assert [row for row in listed(neighbours.read()) if row[0] not in removed] == others
+    neighbours.delete(Batch.of_ids(spark, removed))
+    assert listed(neighbours.read()) == others
+
+
+def test_hashed_ids_share_files(spark, tmp_path):
+    table = SubmissionTable(spark, str(tmp_path / "table"), SCHEMA)
+    table.append(spark.range(300).selectExpr("shiftrightunsigned(xxhash64(id), 1) AS submission_id"))
+    assert len(data_files(table.path)) == 1 and table.read().count() == 300
+
+
+def test_files_are_rewritten_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.stores.link./data", tmp_path.as_uri())
+    table = SubmissionTable(spark, "viewfs://stores/data/table", SCHEMA)
+    table.append(frame(spark, SCHEMA, ROWS))
+    table.delete(Batch.of_ids(spark, [1, FAR]))
+    table.update(Batch.of_ids(spark, [2, 9000]), frame(spark, SCHEMA, [(2, "new"), (9000, "added")]))
+    assert listed(table.read()) == [(2, "new"), (9000, "added")]

@@ -83,7 +83,8 @@ def test_workbooks_get_one_verdict_each_even_if_empty_or_old(spark, catalog, sto
     (inbox / "2~b.xlsx").write_bytes(b"")
     assert run() == [(1, "unreadable"), (2, "unreadable")]
     (inbox / "1~again.xlsx").write_bytes(samples.workbook(samples.VALID))
-    (inbox / "3~old.xlsx").write_bytes(samples.workbook(samples.INVALID))
-    os.utime(inbox / "3~old.xlsx", (1e9, 1e9))
-    assert run() == [(1, "passed"), (2, "unreadable"), (3, "failed")]
+    (inbox / "30~old.xlsx").write_bytes(samples.workbook(samples.INVALID))
+    os.utime(inbox / "30~old.xlsx", (1e9, 1e9))
+    (inbox / "_no id.xlsx").write_bytes(samples.workbook(samples.VALID))
+    assert run() == [(1, "passed"), (2, "unreadable"), (3, "passed"), (30, "failed")]
     assert listed(store.quarantine.read(), "submission_id") == [(1,), (2,)]

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from tablegate import Bundle, Policy, ValidationError, validate
 from tablegate.operators import checks, row_checks
 from tablegate.plans.checking import check_cells
 from tests import samples
-from tests.helpers import executed_plan, listed
+from tests.helpers import executed_plan, frame, listed
 
 FINDING = ("table_name", "column_name", "code", "severity")
 
@@ -74,3 +76,44 @@ def test_offenders_are_cut_before_they_are_shuffled(spark, catalog):
     findings = row_checks.bad_numbers(bundle)
     assert ", 101, Partial" in executed_plan(findings)
     assert listed(findings, "n_rows", "offenders") == [(500, " ".join(f"x{n:03}" for n in range(500))[:200])]
+
+
+def test_a_required_key_column_that_is_not_marked_as_key_must_be_filled(spark, catalog):
+    regions = catalog.find("regions")
+    unmarked = replace(regions, columns=tuple(replace(column, is_pk=False) for column in regions.columns))
+    sheet = [["system_id", "region_id", "region_name"], [1, 5, "North"], [2, None, "South"]]
+    bundle = samples.bundle(spark, replace(catalog, tables=(unmarked,)), regions=sheet)
+    assert listed(checks.run_checks(bundle, checks.REQUIRED_VALUES), "column_name", "n_rows") == [("region_id", 1)]
+
+
+def test_errors_block_a_submission_if_they_all_lie_in_one_column(spark):
+    schema = "submission_id bigint, table_name string, column_name string, code string, severity string"
+    rows = [
+        (1, "sites", "region_id", "fk_all_null", "error"),
+        (1, "sites", "region_id", "fk_has_nulls", "error"),
+        (1, "sites", "Latitude", "extra_column", "warning"),
+        (2, "sites", "region_id", "fk_has_nulls", "error"),
+        (2, "taxa", "species", "missing_required", "error"),
+    ]
+    assert listed(checks.summarize_findings(frame(spark, schema, rows)), "code", "n_submissions", "n_blocked") == [
+        ("extra_column", 1, 0),
+        ("fk_all_null", 1, 1),
+        ("fk_has_nulls", 2, 1),
+        ("missing_required", 1, 0),
+    ]
+
+
+def test_stored_messages_name_their_offenders(spark, catalog, store):
+    finds = [["system_id", "specimens"], [1, "few"], ["01", 1.5], [2, "few"], [3, "many"]]
+    check_cells(store, catalog, samples.cells(spark, {1: {"field_finds": finds}}), Policy(rules=()))
+    assert listed(store.offenders.read(), "code", "offender", "n_rows", "first_row_no") == [
+        ("not_integer", "1.5", 1, 3),
+        ("not_numeric", "few", 2, 2),
+        ("not_numeric", "many", 1, 5),
+        ("system_id_repeated", "1", 2, 2),
+    ]
+    assert listed(store.findings.read().where("contains(message, ': ')"), "message") == [
+        ("1 number(s) are not whole or do not fit smallint; see row 3: 1.5",),
+        ("2 rows share their system id with another row: 1",),
+        ("3 value(s) are not numbers; see row 2: few many",),
+    ]

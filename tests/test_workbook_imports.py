@@ -17,10 +17,11 @@ from tablegate import (
     import_workbooks,
     read_uploads,
 )
+from tablegate.operators.encode import encode_records
 from tablegate.plans.exports import export_xml
 from tablegate.plans.staging import stage_documents
 from tests import models, samples
-from tests.helpers import bag, listed
+from tests.helpers import bag, frame, listed
 
 UNCHECKED = Policy(rules=(), checks=())
 
@@ -124,11 +125,29 @@ def test_documents_list_tables_by_name_with_their_true_length(imported, root):
 )
 def test_switches_limit_what_is_written(spark, catalog, store, switches, written):
     import_cells(store, catalog, samples.cells(spark, {1: samples.VALID}), ImportOptions(policy=UNCHECKED, **switches))
-    assert {path.name for path in Path(store.path).iterdir()} == {"findings", "verdicts"} | written
+    assert {path.name for path in Path(store.path).iterdir()} == {"findings", "offenders", "verdicts"} | written
     assert listed(store.headers.read(), "status_text") == [("New",)] * bool(written)
     assert listed(store.staged().tables, "table_name") == [("sites",)] * bool(written)
 
 
+def test_an_import_that_is_given_the_target_warns_of_unknown_keys_and_goes_on(spark, catalog, store):
+    policy = Policy(target_keys=frame(spark, "table_name string, public_id bigint", [("regions", 7), ("sites", 30)]))
+    import_cells(store, catalog, samples.cells(spark, {1: samples.VALID}), ImportOptions(policy=policy))
+    offender = (1, "field_finds", "taxon_id", "unknown_public_key", "30", "warning", 2, 2)
+    assert listed(store.offenders.read()) == [offender]
+    assert listed(store.findings.read().where("code = 'unknown_public_key'"), "message") == [
+        ("1 id(s) are neither in the submission nor in the target: 30",)
+    ]
+    assert listed(store.verdicts.read(), "n_warnings") == [(1,)]
+    assert listed(store.headers.read(), "status_text") == [("Pending",)]
+
+
+def test_new_records_can_end_in_an_empty_update_stamp(spark, catalog):
+    records = encode_records(samples.bundle(spark, catalog, **samples.VALID), ExchangeFormat(stamp_updates=True))
+    ((stamped,),) = listed(records.where("contains(record_xml, 'dateUpdated')"), "record_xml")
+    assert stamped.endswith('NULL</clonedId><dateUpdated class="java.util.Date"/></org.example.db.Sites>')
+
+
 def test_an_unknown_table_name_fails_before_any_work(spark, catalog, store):
     with pytest.raises(KeyError):
         import_cells(store, catalog, samples.cells(spark, {}), ImportOptions(table_names=["nowhere"]))
@@ -151,6 +170,6 @@ def test_a_large_submission_travels_in_parts_and_only_counts_when_whole(spark, c
 
     parts = documents_from_folder(spark, str(tmp_path / "xml"))
     assert stage_documents(store, parts.where("part > 1"), wire).is_empty()
-    assert set(bag(store.quarantine.read(), "status")) == {("incomplete",)}
-    stage_documents(store, parts, wire)
+    assert listed(store.missing_parts.read(), "from_part", "to_part") == [(1, 1)]
+    stage_documents(store, parts.where("part = 1"), wire)
     assert listed(store.staged().records, "system_id") == list(zip(range(201)))

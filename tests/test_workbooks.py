@@ -2,10 +2,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from tablegate import read_uploads
 from tablegate.plans.checking import load_workbooks
+from tablegate.sources import workbooks
 from tablegate.sources.xlsx import read_cells
 from tests import samples
 from tests.helpers import listed
@@ -19,7 +21,7 @@ STYLES = r"""<numFmts><numFmt numFmtId="164" formatCode="yyyy\-mm\-dd"/>
 
 def decoded(cell: str, options: str = "") -> tuple[str, str] | None:
     rows = f'<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2">{cell}</row>'
-    cells, _ = read_cells(samples.xlsx({"sheet": rows}, STRINGS, STYLES, options), {"sheet"})
+    cells = list(read_cells(samples.xlsx({"sheet": rows}, STRINGS, STYLES, options), {"sheet"})[0])
     return cells[1][-2:] if len(cells) > 1 else None
 
 
@@ -50,7 +52,7 @@ def test_an_impossible_address_makes_a_file_unreadable(address):
 
 def test_repeated_headers_are_told_apart():
     cells, ignored = read_cells(samples.workbook({"a": [["x", "x"], [1, 2]], "notes": []}), {"a"})
-    assert [cell[3] for cell in cells[2:]] == ["x", "x.2"]
+    assert [cell[3] for cell in cells][2:] == ["x", "x.2"]
     assert ignored == ["notes"]
 
 
@@ -60,16 +62,18 @@ def test_upload_names(spark, tmp_path):
     uploads = {row.file_name: row for row in read_uploads(spark, str(tmp_path)).collect()}
     assert uploads["växt a+b.xml"][:6] == (17, 204, 2, 3, "växt a+b.xml", datetime(2024, 1, 31, 12))
     assert (uploads["50%.xlsx"].submission_id, uploads["50%.xlsx"].n_parts) == (18, 1)
-    assert uploads["plain.xlsx"].submission_id > 0 and uploads["plain.xlsx"].sent_at is not None
+    assert uploads["plain.xlsx"].submission_id is None and uploads["plain.xlsx"].sent_at is not None
 
 
 def test_a_folder_with_broken_and_resent_files(spark, catalog, store, tmp_path):
     folder = tmp_path / "up loads"
     folder.mkdir()
     good = samples.workbook({"taxa_sheet": [["species"], [None], ["Betula"]], "Read me": [["x"]]})
-    # The broken files are made up for the test: cut off, empty, and no archive.
+    # The broken files are made up for the test: cut off, empty, no archive, and damaged after many good rows.
     files = {"1~20240102T000000~new.xlsx": good, "2~cut.xlsx": good[:200], "3~empty.xlsx": b"", "4~text.xlsx": b"a;b"}
     files["1~20240101T000000~old.xlsx"] = samples.workbook(samples.VALID)
+    late_damage = "<row><c><v>1</v></c></row>" * 600 + '<row><c t="s"><v>7</v></c></row>'
+    files["5~half.xlsx"] = samples.xlsx({"sites": late_damage})
     for name, content in files.items():
         (folder / name).write_bytes(content)
     for _ in range(2):
@@ -78,5 +82,15 @@ def test_a_folder_with_broken_and_resent_files(spark, catalog, store, tmp_path):
         (1, "taxa_sheet", 1, 1, "species", "text", "species"),
         (1, "taxa_sheet", 3, 1, "species", "text", "Betula"),
     ]
-    assert listed(store.quarantine.read(), "submission_id", "length(content)") == [(2, 200), (3, 0), (4, 3)]
+    sizes = [(2, 200), (3, 0), (4, 3), (5, len(files["5~half.xlsx"]))]
+    assert listed(store.quarantine.read(), "submission_id", "length(content)") == sizes
     assert listed(store.ignored_sheets.read()) == [(1, "new.xlsx", "Read me")]
+
+
+def test_a_large_workbook_comes_out_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(workbooks, "CHUNKS_PER_BATCH", 2)
+    content = samples.workbook({"sites": [[number] for number in range(2000)]})
+    upload = pa.record_batch({"submission_id": [1], "file_no": [1], "content": [content]})
+    cell = pa.struct(zip("abcdef", [pa.string(), pa.int64(), pa.int32(), *[pa.string()] * 3]))
+    batches = workbooks.decode_batches([upload], {"sites"}, pa.schema({"cells": pa.list_(cell)}))
+    assert [len(batch["cells"].flatten()) for batch in batches] == [500, 500, 500, 500, 0]
