@@ -6,48 +6,19 @@ Chains are skipped over in strides that at least double, so a chain of a million
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tablegate.operators.frames import aggregate, lookup, union_all
-from tablegate.runtime import materialize
+from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.runtime import materialize, scratch_folder
 
 # Most walks end within the depth of the schema. Shortcuts are only worth building for those that do not.
 PASSES_WITHOUT_SHORTCUTS = 6
 # Three jumps make a stride four times as long, which halves the passes that have to be stored.
 JUMPS_PER_PASS = 3
-# The most edges of one submission that a single task walks in memory.
-TASK_EDGES = 100_000
-
-
-def walk_submissions(
-    edges: DataFrame,
-    in_task: Callable[[list[dict]], list[dict]],
-    by_passes: Callable[[DataFrame], DataFrame],
-    schema: str,
-    task_edges: int = TASK_EDGES,
-) -> DataFrame:
-    """Run a walk whose edges never leave their ``submission_id``, choosing the method by measured size.
-
-    Nearly all submissions are small. Each of those is handed to ``in_task`` whole, which costs one shuffle
-    however deep it is. Only submissions with more than ``task_edges`` edges go through ``by_passes``.
-    """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def walk(submission: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(in_task(submission.to_pylist()), arrow_schema)
-
-    edges = materialize(edges)
-    large = materialize(aggregate(edges, ["submission_id"], n_edges="count(*)").where(f"n_edges > {task_edges}"))
-    if large.isEmpty():
-        return edges.groupBy("submission_id").applyInArrow(walk, schema)
-    small = lookup(edges, large, ["submission_id"], "left_anti").groupBy("submission_id").applyInArrow(walk, schema)
-    return small.unionByName(by_passes(materialize(lookup(edges, large, ["submission_id"], "left_semi"))))
+# Nodes with up to this many open steps take over each other's, so none ever gains more than the square of it.
+FEW_STEPS = 4
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -80,37 +51,33 @@ def chain_roots(links: DataFrame) -> DataFrame:
 def longest_paths(edges: DataFrame) -> DataFrame:
     """``node, length`` of the longest path upward from each child; null if some path runs into a cycle.
 
-    A node's state is its list of steps. An open step leads to a parent at some distance; a closed one has no
-    parent and is just a path length that is already known. A parent with at most one open step is replaced by
-    its own steps, so edges never multiply. A node is settled when it has no open step left.
+    A node's state is its list of steps. An open step leads to a parent at some distance; its one closed step has no
+    parent, and is the longest path known so far. In each pass, an open step is replaced by the steps of its parent,
+    unless that would multiply a long list. A node is settled when it has no open step left.
     """
-    steps = materialize(edges.distinct().selectExpr("child", "parent", "1L AS length"))
-    settled = []
-    while True:
-        nodes = materialize(
-            aggregate(
-                steps,
-                ["child"],
-                n_open="count(parent)",
-                known="max(CASE WHEN parent IS NULL THEN length END)",
-                step="max(CASE WHEN parent IS NOT NULL THEN struct(parent, length) END)",
-            )
+    ends = "stack(3, child, parent, 1L, child, NULL, 0L, parent, NULL, 0L) AS (child, parent, length)"
+    steps = _longest_steps(edges.selectExpr(ends))
+    n_nodes, n_waiting = _census(steps)
+    while n_waiting:
+        above = steps.where(f"n_open <= {FEW_STEPS}").selectExpr(
+            "child AS parent",
+            "explode(if(n_open <= 1, array(true, false), array(true))) AS has_few",
+            "struct(parent, length) AS onward",
         )
-        everyone = union_all([*settled, nodes])
-        n_settled, n_waiting = nodes.selectExpr("count_if(n_open = 0)", "count_if(n_open > 0)").first()
-        # Each pass settles at least one node, unless all that wait are behind a cycle.
-        if not n_waiting or (settled and not n_settled):
-            return everyone.selectExpr("child AS node", "CASE WHEN n_open = 0 THEN known END AS length")
-        settled.append(nodes.where("n_open = 0"))
-        above = everyone.withColumnRenamed("child", "parent")
-        advanced = lookup(steps.where("parent IS NOT NULL"), above, ["parent"], "left").selectExpr(
+        waiting = define(steps.where("parent IS NOT NULL"), has_few=f"n_open <= {FEW_STEPS}")
+        # Only a walk around a cycle gets as long as there are nodes, and it would go on doubling.
+        advanced = lookup(waiting, above, ["parent", "has_few"], "left").selectExpr(
             "child",
-            """inline(CASE WHEN n_open > 1 THEN array(struct(parent, length)) ELSE array(
-                named_struct('parent', step.parent, 'length', length + step.length),
-                named_struct('parent', NULL, 'length', length + coalesce(known, 0))) END)""",
+            "if(onward IS NULL, parent, onward.parent) AS parent",
+            f"least(length + coalesce(onward.length, 0), {n_nodes}) AS length",
         )
-        carried = nodes.where("n_open > 0").selectExpr("child", "NULL AS parent", "known AS length")
-        steps = materialize(aggregate(advanced.unionByName(carried), ["child", "parent"], length="max(length)"))
+        steps = _longest_steps(advanced.union(steps.where("parent IS NULL").drop("n_open")))
+        # Each pass settles at least one node, unless all that wait are behind a cycle.
+        was_waiting, (_, n_waiting) = n_waiting, _census(steps)
+        if n_waiting == was_waiting:
+            break
+    closed = steps.where("parent IS NULL AND (length > 0 OR n_open > 0)")
+    return closed.selectExpr("child AS node", "CASE WHEN n_open = 0 THEN length END AS length")
 
 
 def reachable(seeds: DataFrame, edges: DataFrame, upward: bool, chains: DataFrame | None = None) -> DataFrame:
@@ -120,17 +87,30 @@ def reachable(seeds: DataFrame, edges: DataFrame, upward: bool, chains: DataFram
     may form long paths; by default all may.
     """
     source, target = ("child", "parent") if upward else ("parent", "child")
+    visits, shortcuts = scratch_folder(seeds.sparkSession), scratch_folder(seeds.sparkSession)
     # One parent per child keeps each level of shortcuts no larger than the number of nodes.
-    strides = aggregate(edges if chains is None else chains, ["child"], parent="min(parent)")
-    reached = frontier = materialize(seeds.select("node").distinct())
+    strides, routes = aggregate(edges if chains is None else chains, ["child"], parent="min(parent)"), edges
+    found = seeds.select("node").distinct()
     for passes in count():
+        reached = materialize(define(found, pass_no=str(passes)), into=visits)
+        frontier = reached.where(f"pass_no = {passes}").selectExpr(f"node AS {source}")
         if frontier.isEmpty():
             break
         if passes >= PASSES_WITHOUT_SHORTCUTS:
-            onward = strides.selectExpr("child AS parent", "parent AS beyond")
-            strides = materialize(lookup(strides, onward, ["parent"]).selectExpr("child", "beyond AS parent"))
-            edges = edges.unionByName(strides)
-        neighbours = lookup(edges, frontier.selectExpr(f"node AS {source}"), [source], "left_semi")
-        frontier = materialize(neighbours.selectExpr(f"{target} AS node").distinct().join(reached, "node", "left_anti"))
-        reached = reached.union(frontier)
-    return reached
+            doubled = lookup(strides, strides.selectExpr("child AS parent", "parent AS beyond"), ["parent"])
+            known = materialize(doubled.selectExpr("child", "beyond AS parent", f"{passes} AS pass_no"), into=shortcuts)
+            strides, routes = known.where(f"pass_no = {passes}"), edges.unionByName(known.drop("pass_no"))
+        neighbours = lookup(routes, frontier, [source], "left_semi").selectExpr(f"{target} AS node")
+        found = neighbours.distinct().join(reached, "node", "left_anti")
+    return reached.select("node")
+
+
+def _longest_steps(steps: DataFrame) -> DataFrame:
+    longest = aggregate(steps, ["child", "parent"], length="max(length)")
+    # Counting through the length lets both sides of the join read the same shuffle.
+    counts = aggregate(longest, ["child"], n_open="count(CASE WHEN parent IS NOT NULL THEN length END)")
+    return materialize(lookup(longest, counts, ["child"]))
+
+
+def _census(steps: DataFrame) -> tuple[int, int]:
+    return tuple(steps.where("parent IS NULL").selectExpr("count(*)", "count_if(n_open > 0)").first())

@@ -2,55 +2,32 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-from graphlib import CycleError, TopologicalSorter
-
 from pyspark.sql import DataFrame
 
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.operators.frames import lookup, row_sized
-from tablegate.operators.graph import TASK_EDGES, chain_roots, longest_paths, walk_submissions
+from tablegate.operators.graph import chain_roots, longest_paths
 
 _RECORD = ["submission_id", "class_name", "system_id"]
-_WAVES = "submission_id bigint, class_name string, system_id bigint, wave bigint"
 
 
-def load_order(values: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT, task_edges: int = TASK_EDGES) -> DataFrame:
+def load_order(values: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> DataFrame:
     """Give each staged new record the ``wave`` in which it can be inserted: after all its new parents.
 
     The wave is null for records on a cycle of references, and for those that wait for one.
     """
-
-    def in_task(edges: list[dict]) -> list[dict]:
-        order, waves = TopologicalSorter(), {}
-        for edge in edges:
-            child = edge["class_name"], edge["system_id"]
-            order.add(child, (edge["parent_class"], edge["parent_id"]))
-            waves[child] = None
-        with suppress(CycleError):
-            order.prepare()
-        for wave, ready in enumerate(iter(order.get_ready, ())):
-            waves.update(dict.fromkeys(ready, wave))
-            order.done(*ready)
-        submission_id = edges[0]["submission_id"]
-        return [dict(zip(_RECORD, (submission_id, *record)), wave=wave) for record, wave in waves.items()]
-
-    def by_passes(edges: DataFrame) -> DataFrame:
-        nodes = edges.selectExpr(
-            "struct(submission_id, class_name, system_id) AS child",
-            "struct(submission_id, parent_class AS class_name, parent_id AS system_id) AS parent",
-        )
-        return longest_paths(nodes).selectExpr("node.*", "length AS wave")
-
     values = values.where("system_id IS NOT NULL")
     records = values.select(_RECORD).distinct()
     references = values.where(f"fk_public_id IS NULL AND {wire.is_reference('column_type')}").selectExpr(
         *_RECORD, f"{wire.parent_class('column_type')} AS parent_class", "fk_system_id AS parent_id"
     )
     parents = records.toDF("submission_id", "parent_class", "parent_id")
-    edges = lookup(references, row_sized(parents), parents.columns, "left_semi")
-    linked = walk_submissions(edges, in_task, by_passes, _WAVES, task_edges).selectExpr("*", "true AS linked")
-    return records.join(row_sized(linked), _RECORD, "left").selectExpr(*_RECORD, "int(if(linked, wave, 0)) AS wave")
+    edges = lookup(references, row_sized(parents), parents.columns, "left_semi").selectExpr(
+        "struct(submission_id, class_name, system_id) AS child",
+        "struct(submission_id, parent_class AS class_name, parent_id AS system_id) AS parent",
+    )
+    linked = longest_paths(edges).selectExpr("node.*", "length", "true AS linked")
+    return records.join(row_sized(linked), _RECORD, "left").selectExpr(*_RECORD, "int(if(linked, length, 0)) AS wave")
 
 
 def version_roots(versions: DataFrame, id_column: str, earlier_column: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +11,10 @@ from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle, submitted_ce
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import literal, one_of
 from tablegate.operators.frames import aggregate, define, lookup, row_sized, union_all
-from tablegate.operators.graph import TASK_EDGES, reachable, walk_submissions
+from tablegate.operators.graph import reachable
 from tablegate.operators.keys import foreign_key_values
 from tablegate.runtime import materialize
 
-_ROLES = "submission_id bigint, table_name string, row_no bigint, role string"
-
 
 @dataclass(frozen=True)
 class Link:
@@ -89,34 +85,13 @@ def follow_links(bundle: Bundle, start: DataFrame, links: Sequence[Link] = SITE_
     return union_all(kept.values()).selectExpr(*ROW_KEY, "id_0 AS system_id")
 
 
-def closure(bundle: Bundle, start: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def closure(bundle: Bundle, start: DataFrame) -> DataFrame:
     """A self-contained slice: the starting rows, all that depends on them, and all that those rows need.
 
     ``start`` and the result hold ``submission_id, table_name, row_no``; the result also has the ``role``:
     ``start``, ``descendant`` or ``ancestor``. The walk runs over ids rather than rows, so rows that share an id
     do not multiply the edges.
     """
-
-    def in_task(references: list[dict]) -> list[dict]:
-        down, up, starts = defaultdict(list), defaultdict(list), []
-        for edge in references:
-            row = "row", edge["table_name"], edge["row_no"]
-            own, parent = ("id", edge["table_name"], edge["system_id"]), ("id", edge["parent_table"], edge["key_id"])
-            for above, below in ((row, own), (parent, row)):
-                if None not in above + below:
-                    down[above].append(below)
-                    up[below].append(above)
-            if edge["is_start"]:
-                starts.append(row)
-        roles = dict.fromkeys(starts, "start")
-        for role, neighbours in (("descendant", down), ("ancestor", up)):
-            seen = frontier = set(roles)
-            while frontier := {found for node in frontier for found in neighbours[node]} - seen:
-                seen |= frontier
-            roles = {node: roles.get(node, role) for node in seen if node[0] == "row"}
-        submission_id = references[0]["submission_id"]
-        return [dict(zip(ROW_KEY, (submission_id, *row[1:])), role=role) for row, role in roles.items()]
-
     start = materialize(start.selectExpr(*ROW_KEY, "true AS chosen").distinct())
     concerned = start.select("submission_id").distinct()
     bundle = bundle.map_frames(lambda frame: lookup(frame, concerned, ["submission_id"], "left_semi"))
@@ -126,7 +101,7 @@ def closure(bundle: Bundle, start: DataFrame, task_edges: int = TASK_EDGES) -> D
         .join(row_sized(foreign_key_values(bundle)), ROW_KEY, "left")
         .selectExpr(*ROW_KEY, "chosen IS NOT NULL AS is_start", "system_id", "parent_table", "key_id")
     )
-    return walk_submissions(references, in_task, partial(_close_by_passes, bundle.catalog), _ROLES, task_edges)
+    return _roles(bundle.catalog, materialize(references))
 
 
 def reduced_cells(sheet_cells: DataFrame, catalog: Catalog, kept: DataFrame) -> DataFrame:
@@ -136,7 +111,7 @@ def reduced_cells(sheet_cells: DataFrame, catalog: Catalog, kept: DataFrame) ->
     return lookup(submitted_cells(sheet_cells, catalog), wanted, ROW_KEY, "left_semi").select(sheet_cells.columns)
 
 
-def _close_by_passes(catalog: Catalog, references: DataFrame) -> DataFrame:
+def _roles(catalog: Catalog, references: DataFrame) -> DataFrame:
     def node(table: str, system_id: str) -> str:
         fields = f"submission_id, {catalog.table_no(table)} AS table_no, {system_id} AS id"
         return f"CASE WHEN {system_id} IS NOT NULL THEN struct({fields}) END"

@@ -135,7 +135,9 @@ def helper_items(cell: str) -> list[str | None] | None:
 
 def longest_paths(edges: set[tuple]) -> dict:
     """The longest path upward from each node, by peeling off settled nodes; None behind a cycle."""
-    parents = {node: {parent for child, parent in edges if child == node} for edge in edges for node in edge}
+    parents = {node: set() for edge in edges for node in edge}
+    for child, parent in edges:
+        parents[child].add(parent)
     lengths: dict = {}
     while ready := [node for node in parents if node not in lengths and parents[node] <= lengths.keys()]:
         lengths.update({node: max((lengths[parent] + 1 for parent in parents[node]), default=0) for node in ready})

@@ -16,7 +16,7 @@ CHAIN = {(node, node - 1) for node in range(1001, 1200)}
 def passes(monkeypatch) -> list:
     """Grows by one for every intermediate result that a walk stores."""
     stored, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    monkeypatch.setattr(graph, "materialize", lambda rows, **more: stored.append(rows) or materialize(rows, **more))
     return stored
 
 
@@ -49,6 +49,18 @@ def test_longest_paths(spark, passes):
     assert len(passes) <= 40
 
 
+def test_a_deep_ladder_beside_cycles_takes_few_passes(spark, passes):
+    ladder = {(node, node // 2 * 2 - step) for node in range(2, 400) for step in (1, 2)}
+    result = graph.longest_paths(frame(spark, EDGES, ladder | {(900, 900), (901, 900), (901, 399)}))
+    assert dict(result.collect()) == {node: node // 2 for node in range(2, 400)} | {900: None, 901: None}
+    assert len(passes) <= 12
+
+
+def test_layers_too_wide_to_skip_are_settled_one_by_one(spark):
+    layers = {(node, node // 6 * 6 - step) for node in range(6, 30) for step in range(1, 7)}
+    assert dict(graph.longest_paths(frame(spark, EDGES, layers)).collect()) == {n: n // 6 for n in range(6, 30)}
+
+
 @pytest.mark.parametrize(("upward", "seeds"), [(True, {1199, 62}), (False, {0, 60, 7777})])
 def test_reachable(spark, passes, upward, seeds):
     edges = tangle(4) | CHAIN | {(1000, 0)}
