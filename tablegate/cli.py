@@ -13,6 +13,7 @@ from tablegate.plans import imports
 from tablegate.plans.checking import Policy
 from tablegate.plans.explode import explode_submissions
 from tablegate.plans.ledger import Registration
+from tablegate.plans.promotion import HELD_BACK, promote_submissions
 from tablegate.plans.removal import remove
 from tablegate.plans.table_load import describe_table, load_table
 from tablegate.queries.inputs import Inputs
@@ -21,7 +22,7 @@ from tablegate.sources.delimited import DelimitedSource, Quoting
 from tablegate.sources.documents import documents_from_folder
 from tablegate.sources.files import read_uploads
 from tablegate.sources.jdbc import Database
-from tablegate.store import Batch, Store
+from tablegate.store import Batch, Store, Target
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -32,16 +33,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _import_workbooks(spark: SparkSession, arguments: Namespace) -> int:
     """Repair and validate a folder of xlsx workbooks, and import those that pass."""
+    store, catalog = _open(spark, arguments)
+    target_keys = Target(spark, arguments.target, catalog).keys() if arguments.target else None
     options = _options(
         arguments,
         check_only=arguments.check_only,
         csv_folder=arguments.csv_folder,
         xml_folder=arguments.xml_folder,
         register=arguments.register,
+        archive=arguments.archive,
         table_names=arguments.tables,
-        policy=Policy(log_repairs=arguments.log_repairs),
+        policy=Policy(target_keys=target_keys, log_repairs=arguments.log_repairs),
     )
-    verdicts = imports.import_workbooks(*_open(spark, arguments), read_uploads(spark, arguments.folder), options)
+    verdicts = imports.import_workbooks(store, catalog, read_uploads(spark, arguments.folder), options)
     verdicts.submissions.groupBy("verdict").count().orderBy("verdict").show()
     return int(not verdicts.where("verdict != 'passed'").is_empty())
 
@@ -72,6 +76,14 @@ def _resume(spark: SparkSession, arguments: Namespace) -> int:
     return 0
 
 
+def _promote(spark: SparkSession, arguments: Namespace) -> int:
+    """Insert the rows of the pending submissions into the target, under new public ids."""
+    store, catalog = _open(spark, arguments)
+    outcomes = promote_submissions(store, Target(spark, arguments.target, catalog))
+    outcomes.submissions.groupBy("outcome").count().orderBy("outcome").show()
+    return int(not outcomes.where(f"outcome = '{HELD_BACK}'").is_empty())
+
+
 def _remove(spark: SparkSession, arguments: Namespace) -> int:
     """Delete submissions by id or name."""
     unmatched = remove(*_open(spark, arguments), arguments.keys, arguments.clear_header, arguments.clear_exploded)
@@ -96,11 +108,12 @@ def _open(spark: SparkSession, arguments: Namespace) -> tuple[Store, Catalog]:
 
 
 def _wire(arguments: Namespace) -> ExchangeFormat:
-    return ExchangeFormat(arguments.root_tag, arguments.class_prefix)
+    return ExchangeFormat(arguments.root_tag, arguments.class_prefix, arguments.stamp_updates)
 
 
 def _options(arguments: Namespace, **more: object) -> imports.ImportOptions:
     return imports.ImportOptions(
+        transfer=arguments.transfer,
         explode=arguments.explode,
         add_missing_columns=arguments.add_missing_columns,
         registration=Registration(arguments.name, arguments.data_types, arguments.user_id),
@@ -126,17 +139,21 @@ def _parser() -> ArgumentParser:
     exploding.add_argument("--add-missing-columns", action="store_true", help="keep fields that the catalog lacks")
     exploding.add_argument("--root-tag", default=DEFAULT_FORMAT.root_tag)
     exploding.add_argument("--class-prefix", default=DEFAULT_FORMAT.class_prefix)
+    exploding.add_argument("--stamp-updates", action="store_true", help="end new records in an empty dateUpdated")
 
     importing = ArgumentParser(add_help=False)
     importing.add_argument("folder", help="upload folder")
     importing.add_argument("--name", help="submission name; by default the file's")
     importing.add_argument("--data-types", help="short description of the data")
     importing.add_argument("--user-id", type=int)
+    importing.add_argument("--transfer", choices=imports.TRANSFERS, default="xml", help="how rows reach staging")
     importing.add_argument("--explode", action=BooleanOptionalAction, default=True, help="build the entity tables")
 
     workbooks = command("import-workbooks", _import_workbooks, store, importing, exploding)
     workbooks.add_argument("--check-only", action="store_true", help="store the findings and nothing else")
     workbooks.add_argument("--register", action=BooleanOptionalAction, default=True, help="register and stage")
+    workbooks.add_argument("--archive", action="store_true", help="keep each accepted workbook as exchange XML")
+    workbooks.add_argument("--target", help="folder of the target's tables, to warn about unknown public ids")
     workbooks.add_argument("--log-repairs", action="store_true", help="store what each repair rule changed")
     workbooks.add_argument("--csv-folder", help="new folder for the repaired tables as CSV")
     workbooks.add_argument("--xml-folder", help="new folder for exchange documents")
@@ -149,6 +166,9 @@ def _parser() -> ArgumentParser:
     explode.add_argument("ids", type=int, nargs="*", help="submission ids; by default all that are staged")
     explode.add_argument("--dry-run", action="store_true", help="list the tables and write nothing")
 
+    promotion = command("promote", _promote, store)
+    promotion.add_argument("--target", required=True, help="folder of the target's tables")
+
     removal = command("remove", _remove, store)
     removal.add_argument("keys", nargs="+", help="submission ids or names")
     removal.add_argument("--clear-header", action="store_true")

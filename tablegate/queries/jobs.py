@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.bundle import COLUMN_KEY
 from tablegate.catalog import Catalog
 from tablegate.operators.events import resolve_keys
-from tablegate.operators.frames import aggregate
-from tablegate.plans import explode, ledger
-from tablegate.plans.imports import ImportOptions, import_cells
+from tablegate.operators.frames import aggregate, define
+from tablegate.plans import explode, ledger, promotion
+from tablegate.plans.imports import ImportOptions, import_cells, import_documents, import_workbooks
 from tablegate.plans.removal import apply_removals
-from tablegate.plans.reports import added_column_fill, entity_fill, stored_counts
+from tablegate.plans.reports import added_column_fill, class_totals, entity_fill, stored_counts
 from tablegate.plans.staging import adopt_staged
-from tablegate.queries.inputs import Inputs, scratch_output, scratch_store
+from tablegate.queries.inputs import Inputs, scratch_output, scratch_store, scratch_target
 from tablegate.runtime import concurrently
 from tablegate.sources.csv_dump import read_csv_dump
+from tablegate.sources.documents import documents_from_parts, documents_from_table
 from tablegate.store import Batch, Store
 
+# The trial registration takes in what was received before this day, and then everything.
+FIRST_INTAKE_ENDS = "2024-07-01"
+
 
 def import_loaded_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Import the loaded submissions that pass validation, and return their typed abundances with resolved keys."""
@@ -37,6 +41,75 @@ def import_loaded_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def import_split_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Import documents whose parts come in two runs, and report per submission what is stored or that it waits."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    catalog, parts = inputs.catalog(), inputs.table("document_parts")
+    for run in ("xxhash64(part_id) < 0", "xxhash64(part_id) >= 0"):
+        import_documents(store, catalog, documents_from_parts(parts.where(run)))
+    report = stored_counts(store, parts.select("submission_id").distinct())
+    for facts in (
+        store.complete_versions().select("submission_id", "sent_at"),
+        store.headers.read().select("submission_id", "source_name"),
+        aggregate(store.entities(catalog, "abundances"), ["submission_id"], total="sum(abundance)"),
+    ):
+        report = report.join(facts, "submission_id", "left")
+    return report.selectExpr(
+        "submission_id",
+        f"if(state_id = {ledger.PENDING}, 'pending', 'waiting') AS outcome",
+        "sent_at",
+        "source_name",
+        "n_records",
+        "n_values",
+        "n_entity_rows",
+        "coalesce(total, 0) AS abundance_sum",
+    )
+
+
+def import_tsv_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the current documents by way of tab-separated upload tables, and total what is stored per class."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    catalog = inputs.catalog()
+    import_documents(store, catalog, inputs.documents(), ImportOptions(transfer="tsv"))
+    return class_totals(store, catalog)
+
+
+def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Register and stage every accepted workbook and document as a submission of its own, under a new id."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    catalog, options = inputs.catalog(), ImportOptions(archive=True, explode=False)
+    ledger.record_events(store, inputs.table("submission_log"))
+    names = {"submission_id": "document_id", "file_bytes": "content"}
+    workbooks = define(inputs.table("workbook_files").withColumnsRenamed(names), sent_at="received_at")
+    for received in (f"received_at < '{FIRST_INTAKE_ENDS}'", "true"):
+        books, documents = (
+            define(uploads.where(received), submission_id="bigint(NULL)")
+            for uploads in (workbooks, inputs.table("exchange_documents"))
+        )
+        import_workbooks(store, catalog, books, options)
+        import_documents(store, catalog, documents_from_table(documents), options)
+    registered = store.upload_ids.read().join(store.headers.read().drop("state_id"), "submission_id")
+    return stored_counts(store, registered).select(
+        "upload_kind", "upload_id", "submission_id", "source_name", "state_id", "status_text", "n_records", "n_values"
+    )
+
+
+def promote_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the pending submissions into a copy of the target, and list the keys of the rows as it has them."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    catalog = inputs.catalog()
+    target, *_ = concurrently(
+        spark,
+        [
+            lambda: scratch_target(inputs, catalog),
+            lambda: _adopt_with_entities(store, catalog, inputs),
+            lambda: ledger.record_events(store, inputs.table("submission_log")),
+        ],
+    )
+    promotion.promote_submissions(store, target)
+    return promotion.promoted_keys(store, target)
+
+
 def write_csv_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Dump the repaired tables of the valid submissions as CSV, and measure each column as it is read back."""
     inputs, output = Inputs(spark, folder), scratch_output(spark)
