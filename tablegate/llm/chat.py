@@ -36,7 +36,6 @@ PREVIOUS = "previous"
 SMOOTHING = 0.1
 FORMATTED = pa.schema(
     {
-        "conv_id": pa.int64(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "text": pa.string(),
         "assistant_spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
@@ -113,8 +112,8 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES, max_
     return TranscriptModel(roles, _log_transitions(steps), emissions)
 
 
-def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
-    """For every row of ``conv_id`` and ``text``: its ``turns``, their canonical ``text`` and its ``assistant_spans``.
+def format_transcripts(transcripts: DataFrame, model: TranscriptModel, keys: Sequence[str] = ("conv_id",)) -> DataFrame:
+    """For every row its ``keys``, the ``turns`` of its ``text``, their canonical ``text`` and its ``assistant_spans``.
 
     The spans are the characters to train on: what the assistant says, with its end marker. Turn markers inside a
     message lose their bars, so that no message can forge a turn. Null and blank transcripts have no turns, and
@@ -123,11 +122,11 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            formatted = [row | _render(model.parse(row["text"])) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(formatted, FORMATTED)
+            formatted = [_render(model.parse(text)) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(formatted, FORMATTED).append_column("key", batch["key"])
 
-    rows = transcripts.selectExpr("bigint(conv_id) AS conv_id", "make_valid_utf8(coalesce(text, '')) AS text")
-    return rows.mapInArrow(run, from_arrow_schema(FORMATTED))
+    rows = transcripts.select(F.struct(*keys).alias("key"), F.expr("make_valid_utf8(coalesce(text, '')) AS text"))
+    return rows.mapInArrow(run, from_arrow_schema(FORMATTED).add(rows.schema["key"])).select("key.*", *FORMATTED.names)
 
 
 def _observe(lines: list[str], markers: list[re.Match | None]) -> dict[int, tuple[str, ...]]:
