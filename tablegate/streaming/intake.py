@@ -17,7 +17,7 @@ from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.plans.checking import Policy, check_workbooks
 from tablegate.plans.ledger import record_events
 from tablegate.plans.staging import stage_documents
-from tablegate.runtime import scratch_scope
+from tablegate.runtime import materialize, scratch_scope
 from tablegate.sources.documents import documents_from_table
 from tablegate.sources.files import accept_late_files, as_uploads, stream_files, underscored_files, with_empty_files
 from tablegate.sources.schemas import SCHEMAS
@@ -67,7 +67,7 @@ def stream_workbook_checks(
     def check(files: DataFrame, batch_id: int) -> None:
         # The source does not pass on empty files, but its log of the batch names them.
         log = spark.read.json(f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}", "path string, batchId long")
-        arrived = with_empty_files(files, log.where(f"batchId = {batch_id}"))
+        arrived = with_empty_files(materialize(files), log.where(f"batchId = {batch_id}"))
         check_workbooks(store, catalog, as_uploads(arrived, folder), policy)
 
     if not (overlooked := underscored_files(spark, folder)).isEmpty():
