@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.llm import near_duplicates, packing, pii, quality, queries, repeats
 from tablegate.runtime import materialize_result
 
+# A little less than fifty words of prose, so that repeated passages longer than that are found.
+PASSAGE_BYTES = 256
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, null and empty ones among them, and all of a rejected host."""
@@ -25,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every long passage that occurs more than once. All rows stay, even if nothing is left of their text."""
-    return repeats.remove_repeats(docs)
+    return repeats.remove_repeats(docs, PASSAGE_BYTES)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
