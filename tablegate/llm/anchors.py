@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ GRAM_BYTES = 16
 # Hashing runs over this many bytes at a time, which fit in the processor's cache.
 STRETCH_BYTES = 2**17
 CONTEXTS_PER_BATCH = 4096
+# So many phrases in a row always cover a window.
+PHRASES_PER_WINDOW = 9
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,8 @@ class Anchors:
     A position is an anchor if, of the 16-byte grams that start in the next ``reach`` bytes, the first or the last has
     the least hash. That depends on its *core* alone, the ``core`` bytes from there on. Every window holds the core of
     an anchor in its first ``reach`` bytes, and *belongs* to the first such anchor. The *phrase* of an anchor runs to
-    the end of the next one's core, so suffixes sort as their sequences of phrases do.
+    the end of the next one's core, so suffixes sort as their sequences of phrases do. If that next anchor is very
+    near, as in periodic text, the phrase is a whole window.
     """
 
     window: int
@@ -49,17 +54,20 @@ class Anchors:
         return self.reach + GRAM_BYTES
 
     def find(self, rows: DataFrame) -> DataFrame:
-        """Replace the binary ``text`` by the ``positions`` of its anchors and the hashes of their ``cores``."""
-        schema = f"{rows.drop('text').schema.toDDL()}, positions array<int>, cores array<bigint>"
-        return rows.mapInArrow(self._find, schema)
+        """Replace the binary ``text`` by the ``positions`` of its anchors, their hashed ``cores``, and its ``loops``.
+
+        A loop is a span that could be cut out of a text without changing which windows occur, or occur twice, as the
+        middle of a line that is repeated a thousand times can. It is repeated itself, and its anchors have no core.
+        """
+        found = "positions array<int>, cores array<bigint>, loops array<struct<start: int, stop: int>>"
+        return rows.mapInArrow(self._find, f"{rows.drop('text').schema.toDDL()}, {found}")
 
     def contexts(self, rows: DataFrame) -> DataFrame:
         """From ``text_no``, ``text``, all ``positions`` and the sorted numbers of those ``chosen``, a row for each.
 
         ``before`` and ``after`` hold all windows that belong to the anchor, and ``after`` starts with its phrase.
-        ``depth`` is how many phrases it takes to cover ``after``.
         """
-        schema = "text_no bigint, index bigint, position int, depth int, n_phrase int, before binary, after binary"
+        schema = "text_no bigint, index bigint, position int, n_phrase int, before binary, after binary"
         return rows.mapInArrow(self._contexts, schema)
 
     def _find(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,13 +79,21 @@ class Anchors:
             places = np.concatenate(found)
             rows = np.searchsorted(bounds, places, "right") - 1
             inside = (places + self.core <= bounds[rows + 1]) & (np.diff(bounds)[rows] >= self.window)
-            places, rows, view, core = places[inside], rows[inside], memoryview(data), self.core
-            cores = np.array([xxhash.xxh3_64_intdigest(view[at : at + core]) for at in places.tolist()], np.uint64)
-            offsets = np.searchsorted(places, bounds)
+            places, rows = places[inside], rows[inside]
+            positions, offsets = (places - bounds[rows]).astype(np.int32), np.searchsorted(places, bounds)
+            cores, looped = _hashes(data, places, self.core), np.zeros(len(places), bool)
+            surrounded = (positions >= self.window) & (places + self.window <= bounds[rows + 1])
+            suspects = np.flatnonzero(surrounded & pd.Index(cores + rows).duplicated(keep=False))
+            surroundings = _hashes(data, places[suspects] - self.window, 2 * self.window) + rows[suspects]
+            loops = [[] for _ in range(len(batch))]
+            for first, last in _loops(suspects, surroundings):
+                looped[first:last] = True
+                loops[rows[first]].append((positions[first] - self.window, positions[last] + self.window))
             yield (
                 batch.drop_columns("text")
-                .append_column("positions", list_array((places - bounds[rows]).astype(np.int32), offsets))
-                .append_column("cores", list_array(cores.view(np.int64), offsets))
+                .append_column("positions", list_array(positions, offsets))
+                .append_column("cores", list_array(pa.array(cores, mask=looped), offsets))
+                .append_column("loops", pa.array(loops, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))))
             )
 
     def _in_stretch(self, data: np.ndarray) -> np.ndarray:
@@ -99,14 +115,14 @@ class Anchors:
             places = everywhere[chosen]
             starts = np.maximum.reduce([np.append(-1, everywhere)[chosen] + 1, places - self.reach, bounds[rows]])
             stops = np.minimum(places + self.window, bounds[rows + 1])
-            phrase_ends = np.minimum(np.append(everywhere, len(data))[chosen + 1] + self.core, stops)
-            numbers = np.arange(len(places))
+            following = np.append(everywhere, len(data))[chosen + 1]
+            very_near = (following - places) * PHRASES_PER_WINDOW <= self.window - self.core
+            phrase_ends = np.where(very_near, stops, np.minimum(following + self.core, stops))
             described = pa.record_batch(
                 {
                     "text_no": batch["text_no"].take(rows),
-                    "index": numbers - np.searchsorted(rows, rows),
+                    "index": np.arange(len(places)) - np.searchsorted(rows, rows),
                     "position": (places - bounds[rows]).astype(np.int32),
-                    "depth": (np.searchsorted(places, stops - self.core, "right") - numbers).astype(np.int32),
                     "n_phrase": (phrase_ends - places).astype(np.int32),
                 }
             )
@@ -117,5 +133,21 @@ class Anchors:
                 yield described[some].append_column("before", before).append_column("after", after)
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    view = memoryview(data)
+    hashes = [xxhash.xxh3_64_intdigest(view[start : start + length]) for start in starts.tolist()]
+    return np.array(hashes, np.uint64).view(np.int64)
+
+
+def _loops(anchors: np.ndarray, surroundings: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Two anchors with equal surroundings, such that those of all from one to the other have occurred twice before."""
+    stale = pd.Series(surroundings).groupby(surroundings).cumcount().to_numpy() >= 2
+    anchors, surroundings = anchors[stale], surroundings[stale]
+    for start, stop in pairwise([*np.flatnonzero(np.diff(anchors, prepend=-2) > 1), len(anchors)]):
+        length = np.flatnonzero(surroundings[start:stop] == surroundings[start])[-1]
+        if length:
+            yield anchors[start], anchors[start + length]
+
+
 def _excerpts(text: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return pa.array([text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())

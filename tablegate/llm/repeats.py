@@ -2,7 +2,7 @@
 
 1. Equal texts are taken as one, and are repeated whole.
 2. Each text is cut into phrases at its :mod:`~tablegate.llm.anchors`. An anchor with a unique core lies in no
-   repeated window, and is left out.
+   repeated window, and is left out. So is the middle of a long periodic stretch, whose ends stand for it.
 3. The difference-cover algorithm sorts the suffixes of the phrase sequences.
 4. Neighbours in that order are compared byte by byte, forwards and backwards.
 5. Two equal windows can still have another suffix between them, one that differs only before the anchor. The few
@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.llm.anchors import Anchors
+from tablegate.llm.anchors import PHRASES_PER_WINDOW, Anchors
 from tablegate.llm.documents import keyed_rows, with_text
 from tablegate.llm.ragged import flat_bytes
 from tablegate.llm.suffix_array import SUFFIX, name_in_order, suffix_array
-from tablegate.operators.frames import aggregate, define, lookup, union_all
+from tablegate.operators.frames import aggregate, define, lookup, row_sized, union_all
 from tablegate.runtime import materialize, materialize_result
 
 WINDOW_BYTES = 400
@@ -59,32 +59,35 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     digest = F.expr(f"{_digest(TEXT_BYTES)} AS digest")
     texts = docs.select(digest, F.expr(f"{TEXT_BYTES} AS text"))
     spans = materialize_result(docs.sparkSession, lambda: _spans(texts, Anchors(window)))
-    return keyed_rows(docs, digest).join(spans, "digest", "left")
+    return keyed_rows(docs, digest).join(row_sized(spans), "digest", "left")
 
 
 def _spans(texts: DataFrame, anchors: Anchors) -> DataFrame:
     """The ``digest`` and merged ``spans`` of each distinct text that has any."""
     found = anchors.find(define(texts, n_bytes="length(text)").where(f"n_bytes >= {anchors.window}"))
-    merged = aggregate(found, ["digest", "n_bytes"], n="count(*)", positions="first(positions)", cores="first(cores)")
+    of_any_copy = {name: f"first({name})" for name in ("positions", "cores", "loops")}
+    merged = aggregate(found, ["digest", "n_bytes"], n="count(*)", **of_any_copy)
     distinct = materialize(define(merged, text_no="monotonically_increasing_id()"))
     contexts = materialize(anchors.contexts(_with_shared_cores(texts, distinct)))
-    spans = [distinct.where("n > 1").selectExpr("text_no", "0 AS start", "n_bytes AS stop")]
-    if depth := contexts.agg(F.max("depth")).first()[0]:
-        matches = materialize(_compare_neighbors(contexts, suffix_array(_symbols(contexts), depth), anchors))
-        long_enough = matches.where(f"n_before + n_after >= {anchors.window}")
-        spans.append(long_enough.selectExpr("text_no", "position - n_before AS start", "position + n_after AS stop"))
-        spans.append(_separated_twins(matches, contexts, anchors.window))
+    order = suffix_array(_symbols(contexts), PHRASES_PER_WINDOW)
+    matches = materialize(_compare_neighbors(contexts, order, anchors))
+    long_enough = matches.where(f"n_before + n_after >= {anchors.window}")
+    spans = [
+        distinct.where("n > 1").selectExpr("text_no", "0 AS start", "n_bytes AS stop"),
+        distinct.selectExpr("text_no", "inline(loops)"),
+        long_enough.selectExpr("text_no", "position - n_before AS start", "position + n_after AS stop"),
+        _separated_twins(matches, contexts, anchors.window),
+    ]
     return _merged(union_all(spans)).join(distinct, "text_no").select("digest", "spans")
 
 
 def _with_shared_cores(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """One copy of each text that has anchors whose core occurs again, with the numbers of those as ``chosen``."""
-    anchors = distinct.selectExpr("text_no", "posexplode(cores) AS (number, core)")
+    anchors = distinct.selectExpr("text_no", "posexplode(cores) AS (number, core)").where("core IS NOT NULL")
     shared = aggregate(anchors, ["core"], n="count(*)").where("n > 1")
     chosen = aggregate(lookup(anchors, shared, ["core"]), ["text_no"], chosen="sort_array(collect_list(number))")
     wanted = materialize(distinct.join(chosen, "text_no").select("digest", "text_no", "positions", "chosen"))
-    copies = texts.join(wanted.select("digest"), "digest", "left_semi")
-    return lookup(copies.dropDuplicates(["digest"]), wanted, ["digest"])
+    return texts.dropDuplicates(["digest"]).join(row_sized(wanted), "digest")
 
 
 def _symbols(contexts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from tablegate.llm import repeats
+from tablegate.llm.anchors import Anchors
 from tablegate.llm.suffix_array import suffix_array
 from tests.helpers import bag, frame, listed
 from tests.llm.corpus import documents, prose
@@ -75,6 +76,19 @@ def test_runs_copies_and_edges(spark):
     assert found(spark, texts, 60) == by_listing_windows(texts, 60)
 
 
+def test_the_middle_of_periodic_text_is_not_sorted_and_nothing_is_lost(spark):
+    chance = random.Random(7)
+    units = ["a", "ab", "aab", "Of.\n", *(prose(seed, seed) for seed in range(1, 12))]
+
+    def run() -> str:
+        return (chance.choice(units) * 500)[chance.randrange(9) : chance.randrange(500)]
+
+    texts = [prose(100 + n, n % 3) + (run() + chance.choice("xyz") + run()) * chance.randint(1, 5) for n in range(150)]
+    assert found(spark, texts, 50) == by_listing_windows(texts, 50)
+    cores = Anchors(50).find(frame(spark, "id int, text binary", [(1, b"ab" * 500_000)])).first().cores
+    assert len(cores) - cores.count(None) < 200
+
+
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     passage = prose(4, 90)
     rows = [(1, f"one é{passage}ä two"), (None, f"three ©{passage}ö four"), (3, None), (3, "short")]
