@@ -128,7 +128,7 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
     outcomes = _with_verdicts(batch.submissions, findings)
     writes = [
         lambda: Batch.of(outcomes),
-        lambda: store.verdicts.replace(batch, outcomes),
+        lambda: store.verdicts.update(batch, outcomes),
         lambda: store.findings.replace(batch, name_offenders(findings, offenders).unionByName(unreadable)),
         lambda: store.offenders.replace(batch, offenders),
     ]

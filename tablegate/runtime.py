@@ -21,7 +21,7 @@ MAX_CONCURRENT_JOBS = 8
 # Parquet looks at the size of what it buffers only every 100 rows, which is too late when rows are whole documents.
 PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 1}
 # Small row groups let a later scan split a scratch file even though its rows expand a lot when decoded.
-SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.block.size": 16 * 2**20}
+SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.block.size": 16 * 2**20, "parquet.block.row.count.limit": 100_000}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
