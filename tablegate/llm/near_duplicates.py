@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablegate.llm.documents import keyed_rows, row_key
 from tablegate.llm.set_join import SetJoin
 from tablegate.llm.shingles import shingle_sets
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.runtime import materialize, materialize_result
 
 # The first pass looks at enough of each set to see one in this many of the shingles that a link needs.
@@ -108,9 +108,10 @@ def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         n_inspected="max(size(shingles))",
     )
     sets = materialize(distinct)
-    elements = rows.join(sets.selectExpr("set_no AS row_no"), "row_no", "left_semi")
+    elements = rows.join(row_sized(sets.selectExpr("set_no AS row_no")), "row_no", "left_semi")
     linkable = _linkable(sets, elements.selectExpr("row_no AS set_no", "explode(shingles) AS shingle"), percent)
-    chosen = texts.join(materialize(linkable.select("leader.row_key", "set_no")), "row_key").dropDuplicates(["row_key"])
+    leaders = materialize(linkable.select("leader.row_key", "set_no"))
+    chosen = texts.dropDuplicates(["row_key"]).join(row_sized(leaders), "row_key")
     whole_sets = materialize(shingle_sets(chosen.select("set_no", "text"), similarity.width))
     return rows, sets, SetJoin(whole_sets, percent, similarity.boundary)
 
