@@ -14,7 +14,8 @@ def texts(docs: DataFrame) -> DataFrame:
 def row_key(*columns: str) -> Column:
     """A short join key that is never null, and that tells rows of one id apart by their text and ``columns``."""
     content = F.xxhash64("text", F.isnull("text"), *columns)
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content.alias("content")).alias("row_key")
+    # With nullable fields, as a stored key has, a join between the two can reuse an earlier shuffle by this one.
+    return F.struct("doc_id", content).cast("struct<doc_id: bigint, content: bigint>").alias("row_key")
 
 
 def keyed_rows(docs: DataFrame, *keys: Column) -> DataFrame:
