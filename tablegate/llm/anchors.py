@@ -30,11 +30,11 @@ PHRASES_PER_WINDOW = 9
 class Anchors:
     """The anchors for windows of ``window`` bytes.
 
-    A position is an anchor if, of the 16-byte grams that start in the next ``reach`` bytes, the first or the last has
-    the least hash. That depends on its *core* alone, the ``core`` bytes from there on. Every window holds the core of
-    an anchor in its first ``reach`` bytes, and *belongs* to the first such anchor. The *phrase* of an anchor runs to
-    the end of the next one's core, so suffixes sort as their sequences of phrases do. If that next anchor is very
-    near, as in periodic text, the phrase is a whole window.
+    A position is an anchor if, of the 16-byte grams that start in the next ``reach`` bytes, the earliest with the least
+    hash is the first or the last. That depends on its *core* alone, the ``core`` bytes from there on. Every window
+    holds the core of an anchor in its first ``reach`` bytes, and *belongs* to the first such anchor. The *phrase* of an
+    anchor runs to the end of the next one's core, so suffixes sort as their sequences of phrases do. If that next
+    anchor is very near, as in periodic text, the phrase is a whole window.
     """
 
     window: int
@@ -101,9 +101,9 @@ class Anchors:
         mixed = (halves[:-8] ^ halves[:-8] >> np.uint64(29)) + halves[8:]
         hashes = least = (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
         covered = 1
-        while step := min(covered, self.reach + 1 - covered):
+        while step := min(covered, self.reach - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return np.flatnonzero(np.minimum(hashes[: -self.reach], hashes[self.reach :]) == least)
+        return np.flatnonzero((hashes[: -self.reach] == least[:-1]) | (hashes[self.reach :] < least[:-1]))
 
     def _contexts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
