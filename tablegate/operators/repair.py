@@ -172,8 +172,10 @@ class PruneUnchangedLookups(Rule):
         dropped = flagged.where("unchanged").selectExpr(
             *TABLE_KEY, f"explode(array_except(columns, {bundle.id_columns()})) AS column_name"
         )
-        kept = lookup(bundle.values.where("in_lookup"), dropped, dropped.columns, "left_anti")
-        return replace(bundle, tables=tables, values=bundle.values.where("NOT in_lookup").unionByName(kept)), dropped
+        at_stake = f"in_lookup AND NOT is_key AND column_name != '{SYSTEM_ID}'"
+        kept = materialize(lookup(bundle.values.where(at_stake), dropped, dropped.columns, "left_anti"))
+        values = bundle.values.where(f"NOT ({at_stake})").unionByName(kept)
+        return replace(bundle, tables=tables, values=values), dropped
 
     def _flag_unchanged(self, bundle: Bundle) -> DataFrame:
         """The tables, with ``unchanged`` set for the lookups that have a key in every row."""

@@ -125,10 +125,14 @@ def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Ch
         f"'{ERROR}' AS severity",
         "concat('The file cannot be read as xlsx. ', error) AS message",
     )
-    outcomes = _with_verdicts(batch.submissions, findings)
+
+    def judge() -> Batch:
+        outcomes = Batch.of(_with_verdicts(batch.submissions, findings))
+        store.verdicts.update(batch, outcomes.submissions)
+        return outcomes
+
     writes = [
-        lambda: Batch.of(outcomes),
-        lambda: store.verdicts.update(batch, outcomes),
+        judge,
         lambda: store.findings.replace(batch, name_offenders(findings, offenders).unionByName(unreadable)),
         lambda: store.offenders.replace(batch, offenders),
     ]
@@ -148,11 +152,13 @@ def _repair(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> t
 
     earlier = list(takewhile(lambda rule: not isinstance(rule, AddMissingParents), policy.rules))
     rules = [*earlier, remember, *policy.rules[len(earlier) :]]
-    if not policy.log_repairs:
-        return repair(bundle, rules), snapshots[0]
-    repaired, log = repair_with_log(bundle, rules)
-    store.repairs.replace(Batch(files), log)
-    return repaired, snapshots[0]
+    if policy.log_repairs:
+        repaired, log = repair_with_log(bundle, rules)
+        store.repairs.replace(Batch(files), log)
+    else:
+        repaired = repair(bundle, rules)
+    # The ids of the rows are narrow and are read many times, so it pays to merge the rules' additions into them.
+    return replace(repaired, rows=materialize(repaired.rows)), snapshots[0]
 
 
 def _offenders(repaired: Bundle, without_parents: Bundle, policy: Policy) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tablegate.functions.sql import literal
 from tablegate.operators.frames import define, empty_frame
 from tablegate.paths import listed_files, matching_paths, path_exists, qualified_path
+from tablegate.runtime import materialize
 
 MANIFEST = ".manifest/names"
 # With two ids and a time before it, an encoded name of this length stays within the usual 255 bytes.
@@ -85,7 +86,7 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
     """Add the files whose URI Spark has listed as ``path`` but that it does not scan, so that they get reported."""
     names = listed.selectExpr(f"{decoded_name(_LAST_SEGMENT)} AS path")
-    unscanned = names.join(files.selectExpr(f"{_LAST_SEGMENT} AS path"), "path", "left_anti")
+    unscanned = materialize(names.join(files.selectExpr(f"{_LAST_SEGMENT} AS path"), "path", "left_anti"))
     return files.unionByName(define(unscanned, modificationTime="timestamp(NULL)", length="0L", content="binary('')"))
 
 

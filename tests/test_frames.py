@@ -8,6 +8,7 @@ import pytest
 
 from tablegate import runtime
 from tablegate.operators.frames import aggregate, collect_bounded, lookup, number_rows, split_by_size
+from tablegate.paths import path_exists
 from tests.helpers import CLUSTER_IN_MINIATURE, bag, executed_plan, frame, listed, settings
 
 
@@ -75,7 +76,7 @@ def test_materialized_frames_lie_in_the_shared_folder(spark):
 
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     def exists(table) -> bool:
-        return runtime.path_exists(spark, table.inputFiles()[0])
+        return path_exists(spark, table.inputFiles()[0])
 
     outside = runtime.materialize(spark.range(3))
     with runtime.scratch_scope(spark):
