@@ -3,15 +3,19 @@
 A passage is any run of whole sentences or lines, so a notice is found anywhere in a text of any length. Sets of n and
 m bigrams can reach a coefficient t only if the smaller has at least t / (2 - t) times the size of the larger. That
 bound rules out templates for a whole document, then for each passage, and says when a passage has grown too long.
+Passages grow by distinct bigrams and skip the sentences that bring none, so repeated lines keep a scan linear.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 import unicodedata
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,6 +40,24 @@ class Match(NamedTuple):
     stop: int
 
 
+class Sentence(NamedTuple):
+    """A sentence or line that has words, from character ``start`` to ``stop`` without outer white space."""
+
+    start: int
+    stop: int
+    words: list[str]
+
+
+class Passages(NamedTuple):
+    """Equally good matches that begin with sentence ``first`` and end with any from ``earliest`` to ``last``."""
+
+    template: Template
+    dice: float
+    first: int
+    earliest: int
+    last: int
+
+
 MATCH = pa.struct(zip(Match._fields, (pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64())))
 SCANNED = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(MATCH)})
 
@@ -69,10 +91,12 @@ class TemplateIndex:
     """Templates by their bigrams."""
 
     def __init__(self, templates: Iterable[Template], min_percent: int) -> None:
+        if not 0 < min_percent <= 100:
+            raise ValueError("The least coefficient must be above 0 and at most 100 percent.")
         self._templates, self._percent = list(templates), min_percent
         bigrams = [set(pairwise(normalized_words(template.text))) for template in self._templates]
         self._sizes = [len(own) for own in bigrams]
-        self._names = [" ".join(["", *normalized_words(template.name), ""]) for template in self._templates]
+        self._names = [normalized_words(template.name) for template in self._templates]
         self._holders: dict[tuple[str, str], list[int]] = defaultdict(list)
         for number, own in enumerate(bigrams):
             for bigram in own:
@@ -85,33 +109,29 @@ class TemplateIndex:
         candidates = {number for number, overlap in overlaps.items() if self._suffices(overlap, self._sizes[number])}
         if not candidates:
             return []
-        taken, chosen = bytearray(len(text)), []
-        for match in sorted(self._matches(text, candidates), key=lambda m: (-m.dice, m.start - m.stop, m.start, m)):
-            if taken.find(1, match.start, match.stop) < 0:
-                taken[match.start : match.stop] = b"\1" * (match.stop - match.start)
-                chosen.append(match)
-        return sorted(chosen, key=lambda match: match.start)
-
-    def _matches(self, text: str, candidates: set[int]) -> Iterator[Match]:
-        """Grow a passage from each sentence, for as long as some candidate could still match it."""
         sentences = list(_sentences(text))
-        for first, (start, _, _) in enumerate(sentences):
-            words, bigrams, overlaps, alive = [], set(), Counter(), candidates
-            for last in range(first, len(sentences)):
-                _, stop, more = sentences[last]
-                added = set(pairwise(words[-1:] + more)) - bigrams
-                words += more
-                bigrams |= added
+        return _best_apart(sentences, self._passages(sentences, candidates))
+
+    def _passages(self, sentences: list[Sentence], candidates: set[int]) -> Iterator[Passages]:
+        """Grow a passage from each sentence, for as long as some candidate could still match it."""
+        largest = max(self._sizes[number] for number in candidates) * (200 - self._percent) // self._percent
+        mentions: dict[int, list[tuple[int, int]]] = {}
+        for first, steps in _growth(sentences, largest + 1):
+            size, overlaps, alive = 0, Counter(), candidates
+            for (earliest, added), (following, _) in pairwise(chain(steps, [(len(sentences), [])])):
+                size += len(added)
                 overlaps.update(self._overlaps(added))
-                size = len(bigrams)
                 # At best a passage goes on to take in the whole template, and nothing else.
                 alive = [n for n in alive if self._suffices(self._sizes[n], self._sizes[n] + size - overlaps[n])]
                 if not alive:
                     break
-                for number in alive:
-                    total, name, template = size + self._sizes[number], self._names[number], self._templates[number]
-                    if 200 * overlaps[number] >= self._percent * total and name in f" {' '.join(words)} ":
-                        yield Match(template.license, template.category, 2 * overlaps[number] / total, start, stop)
+                for number in (n for n in alive if 200 * overlaps[n] >= self._percent * (size + self._sizes[n])):
+                    if number not in mentions:
+                        mentions[number] = _mentions(sentences, self._names[number])
+                    _, named = mentions[number][bisect_left(mentions[number], first, key=itemgetter(0))]
+                    if named < following:
+                        dice = 2 * overlaps[number] / (size + self._sizes[number])
+                        yield Passages(self._templates[number], dice, first, max(earliest, named), following - 1)
 
     def _overlaps(self, bigrams: Iterable[tuple[str, str]]) -> Counter[int]:
         return Counter(chain.from_iterable(map(self._holders.get, self._known.intersection(bigrams))))
@@ -120,8 +140,48 @@ class TemplateIndex:
         return smaller * (200 - self._percent) >= larger * self._percent
 
 
-def _sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """The bounds, without outer white space, and the words of each sentence or line that has any."""
+def _sentences(text: str) -> Iterator[Sentence]:
     for start, stop in pairwise([0, *(end.end() for end in SENTENCE_END.finditer(text)), len(text)]):
         if words := normalized_words(sentence := text[start:stop]):
-            yield stop - len(sentence.lstrip()), start + len(sentence.rstrip()), words
+            yield Sentence(stop - len(sentence.lstrip()), start + len(sentence.rstrip()), words)
+
+
+def _growth(sentences: list[Sentence], n_bigrams: int) -> Iterator[tuple[int, Iterator[tuple[int, list]]]]:
+    """For each sentence, last first: the next ``n_bigrams`` distinct bigrams, by the sentence that brings them."""
+    ahead: OrderedDict[tuple[str, str], int] = OrderedDict()
+    next_word: list[str] = []
+    for first in reversed(range(len(sentences))):
+        words = sentences[first].words
+        for place, bigram in reversed(list(enumerate(pairwise(words + next_word), 1))):
+            ahead[bigram] = first + (place == len(words))
+            ahead.move_to_end(bigram, last=False)
+        next_word = words[:1]
+        yield first, ((number, list(added)) for number, added in groupby(islice(ahead, n_bigrams), ahead.get))
+
+
+def _mentions(sentences: list[Sentence], name: list[str]) -> list[tuple[int, int]]:
+    """The sentences in which each occurrence of a name starts and ends, followed by one beyond the text."""
+    words = [word for sentence in sentences for word in sentence.words]
+    numbers = [number for number, sentence in enumerate(sentences) for _ in sentence.words]
+    places = (place for place in range(len(words)) if words[place : place + len(name)] == name)
+    return [*((numbers[place], numbers[place + max(len(name), 1) - 1]) for place in places), (len(sentences),) * 2]
+
+
+def _best_apart(sentences: list[Sentence], offered: Iterable[Passages]) -> list[Match]:
+    """Take the best passage again and again. One that runs into a taken one is offered anew, ending before that."""
+
+    def ranked(passages: Passages) -> tuple:
+        start, stop = sentences[passages.first].start, sentences[passages.last].stop
+        match = Match(passages.template.license, passages.template.category, passages.dice, start, stop)
+        return -match.dice, start - stop, start, match, passages
+
+    queue, taken, chosen = sorted(map(ranked, offered)), bytearray(len(sentences)), []
+    while queue:
+        *_, match, passages = heapq.heappop(queue)
+        clash = taken.find(1, passages.first, passages.last + 1)
+        if clash < 0:
+            taken[passages.first : passages.last + 1] = b"\1" * (passages.last + 1 - passages.first)
+            chosen.append(match)
+        elif clash > passages.earliest:
+            heapq.heappush(queue, ranked(passages._replace(last=clash - 1)))
+    return sorted(chosen, key=lambda match: match.start)

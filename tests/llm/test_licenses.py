@@ -69,5 +69,20 @@ def test_pruning_finds_what_comparing_every_passage_with_every_template_does():
     assert n_matches > 100
 
 
+def test_thousands_of_repeated_lines_are_scanned_whole():
+    index = TemplateIndex(wording.standard_templates(), 80)
+    notice, filler = "All rights reserved.\n", "Click here.\n" * 20_000
+    assert [match.start for match in index.scan(notice * 20_000)] == [*range(0, 20_000 * len(notice), len(notice))]
+    assert index.scan(f"{filler}{wording.MIT}\n{filler}") == [
+        ("MIT", "permissive", 1, len(filler), len(filler) + len(wording.MIT))
+    ]
+
+
+def test_the_name_must_lie_inside_the_passage():
+    index = TemplateIndex([wording.Template("X", "permissive", "a b c d e f g h i j x y", "x y")], 80)
+    assert index.scan("x y. k l m n o p q r. a b c d e f g h i j. k l m n o p q r. x y") == []
+    assert index.scan("a b c d e f g h i j x\ny") == [("X", "permissive", 1, 0, 23)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
