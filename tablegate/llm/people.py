@@ -31,15 +31,18 @@ TITLES = {
     "male": "Herr Monsieur Mr Señor Sr Господин Κύριος",
     "any": "Dr Mx Prof",
 }
+# Small words that may stand before a surname.
+PARTICLES = "af al bin da de del den der di dos du la le ten ter van von zu"
 
 
 @dataclass(frozen=True)
 class Gazetteer:
-    """Lists of capitalised words, separated by blanks. They enter the plan as constants, so keep them to thousands."""
+    """Lists of words, separated by blanks. They enter the plan as constants, so keep them to thousands."""
 
     given_names: Mapping[tuple[str, str], str] = field(default_factory=GIVEN_NAMES.copy)
     surnames: Mapping[tuple[str, str], str] = field(default_factory=SURNAMES.copy)
     titles: Mapping[str, str] = field(default_factory=TITLES.copy)
+    particles: str = PARTICLES
 
     def scripts(self) -> list[str]:
         """The scripts that have names."""

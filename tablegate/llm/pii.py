@@ -1,8 +1,9 @@
 """Replace personal data by realistic surrogates, in built-in Spark functions only.
 
 Identifiers (see :data:`~tablegate.llm.surrogates.KINDS`) get one surrogate across the whole corpus, however they are
-spelled. People are recognised by a title or a known given name before a capitalised word. Each word of such a name
-gets one surrogate of its gender and script within the document, also where it later stands alone.
+spelled. People are recognised by a title or a known given name before up to three capitalised words, with any initials
+and particles such as "van der" among them. Each capitalised word of such a name gets one surrogate of its gender and
+script within the document, also where it later stands alone.
 
 Only the documents that mention something are shuffled. The others are passed on by a second scan.
 """
@@ -88,9 +89,13 @@ def _replacements(found: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFr
 
 
 def _person_pattern(gazetteer: Gazetteer) -> str:
-    titles, given = ("|".join(map(re.escape, words)) for words in (gazetteer.title_genders(), gazetteer.name_genders()))
-    opening = rf"(?:(?:{titles})\.? ){{1,2}}(?:{CAPITALISED} )?|(?:(?:{given}) ){{1,3}}"
-    return rf"(?=\p{{Lu}})(?:{opening})(?:\p{{Lu}}\. |O['’])?{CAPITALISED}(?:-{CAPITALISED})?"
+    """A name goes on until its words run out, or until the title or given name of the next person."""
+    lists = (gazetteer.title_genders(), gazetteer.name_genders(), gazetteer.particles.split())
+    title, known, particle = (f"(?:{'|'.join(map(re.escape, words)) or '(?!)'})" for words in lists)
+    given = f"(?:{known}(?:-{CAPITALISED})?|{CAPITALISED}-{known})"
+    opening = rf"(?:(?:{title}\.? ){{1,2}}(?:{given} ){{0,3}}|(?:{given} ){{1,3}})"
+    part = rf"(?:\p{{Lu}}\. ){{0,2}}(?:{particle} ){{0,2}}(?:[OdD]['’])?{CAPITALISED}(?:-{CAPITALISED})?"
+    return rf"(?=\p{{Lu}}){opening}{part}(?: (?!{opening}{part}){part}){{0,2}}"
 
 
 def _detect(docs: DataFrame, person: str) -> DataFrame:
