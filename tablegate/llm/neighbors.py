@@ -4,6 +4,9 @@ One extra component puts all vectors on a sphere, where the largest inner produc
 projection to m dimensions then scales every squared distance by a chi-square variable with m degrees of freedom.
 A query takes points from a kd-tree of the projections in widening shells, and verifies each on the original vectors.
 It stops once a point as near as its k-th best would, with the wanted confidence, have been inside the last shell.
+
+The shards of the index are searched in ever larger waves. Each query brings its k-th best score from the waves before,
+so later shards stop sooner and return only what improves on it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.frames import aggregate
+from tablegate.operators.frames import aggregate, define, empty_frame, row_sized
 from tablegate.runtime import materialize
 
 LEAF_POINTS = 256
@@ -25,6 +28,9 @@ LEAF_POINTS = 256
 SHELL_GROWTH, FIRST_SHELL = 4, 4**-4
 # Matrix products differ in their last bits with the shape of the matrices, so they only shortlist, with this margin.
 SHORTLIST_MARGIN = 1e-9
+# Each wave multiplies the number of shards searched by this.
+WAVE_GROWTH = 8
+FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -54,19 +60,24 @@ def nearest_neighbors(queries: DataFrame, vectors: DataFrame, search: Search = S
     asked, indexed = materialize(_usable(queries)), materialize(_usable(vectors))
     n_blocks = max(1, math.ceil(asked.count() / search.block_rows))
     n_shards = max(1, math.ceil(indexed.count() / search.shard_rows))
-
-    def in_cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        cells = (f"int(pmod(xxhash64(vec_id), {n_own})) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}")
-        return rows.selectExpr("*", "size(embedding) AS length", *cells).groupBy("length", "block", "shard")
+    asked = define(asked, length="size(embedding)", block=f"int(pmod(xxhash64(vec_id), {n_blocks}))")
+    indexed = define(indexed, length="size(embedding)", shard=f"int(pmod(xxhash64(vec_id), {n_shards}))")
 
     def run(block: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.table(_search_shard(block, shard, search), names=["query_id", "vec_id", "score"])
 
-    blocks = in_cells(asked, "block", n_blocks, "shard", n_shards)
-    found = blocks.cogroup(in_cells(indexed, "shard", n_shards, "block", n_blocks))
-    scored = found.applyInArrow(run, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+    cell, best, searched = ("length", "block", "shard"), empty_frame(vectors.sparkSession, f"{FOUND}, rank int"), 0
+    while searched < n_shards:
+        first, searched = searched, min(n_shards, WAVE_GROWTH * max(searched, 1))
+        floors = best.where(f"rank = {search.k}").selectExpr("query_id AS vec_id", "score AS floor")
+        blocks = asked.join(row_sized(floors), "vec_id", "left")
+        blocks = define(blocks, shard=f"explode(sequence({first}, {searched - 1}))")
+        shards = indexed.where(f"shard BETWEEN {first} AND {searched - 1}")
+        shards = define(shards, block=f"explode(sequence(0, {n_blocks - 1}))")
+        found = blocks.groupBy(*cell).cogroup(shards.groupBy(*cell)).applyInArrow(run, FOUND)
+        best = materialize(found.union(best.drop("rank")).withColumn("rank", rank).where(f"rank <= {search.k}"))
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -141,9 +152,10 @@ def _search_shard(block: pa.Table, shard: pa.Table, search: Search) -> list[np.n
     lifted = np.column_stack([scaled, np.sqrt(1 - np.square(norms / norms.max()))])
     tree, centers = KdTree(lifted @ projection, np.arange(len(ids))), directions @ projection[:-1]
     best, quantile = _Best(len(queries), search.k), chi_square_quantile(search.confidence, search.projections)
+    floors = block["floor"].fill_null(-np.inf).to_numpy()
 
     def cosines_to_beat() -> np.ndarray:
-        return best.scores[:, -1] / query_norms / norms.max() - SHORTLIST_MARGIN
+        return np.maximum(floors, best.scores[:, -1]) / query_norms / norms.max() - SHORTLIST_MARGIN
 
     inner, outer = np.full(len(queries), -np.inf), np.full(len(queries), 4 * quantile * FIRST_SHELL)
     farthest = 4.01 * np.linalg.norm(projection, 2) ** 2

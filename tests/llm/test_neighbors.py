@@ -11,8 +11,9 @@ from tests.helpers import frame, listed
 EMBEDDINGS = "vec_id bigint, embedding array<float>, shard string, score string"
 
 
+@pytest.mark.parametrize("shard_rows", [1500, 40], ids=["one wave", "three waves"])
 @pytest.mark.parametrize("shape", ["directions", "clusters", "lengths"])
-def test_recall_is_high_and_scores_are_exact(spark, shape):
+def test_recall_is_high_and_scores_are_exact(spark, shape, shard_rows):
     chance = np.random.default_rng(0)
     vectors = chance.normal(size=(3000, 48))
     if shape == "clusters":
@@ -22,7 +23,8 @@ def test_recall_is_high_and_scores_are_exact(spark, shape):
         vectors *= chance.lognormal(size=(3000, 1))
     vectors = vectors.astype(np.float32).astype(float)
     rows = frame(spark, EMBEDDINGS, enumerate(vectors.tolist()))
-    found = listed(nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, Search(shard_rows=1500, block_rows=80)))
+    search = Search(shard_rows=shard_rows, block_rows=80)
+    found = listed(nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, search))
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     truth = {(query, int(other)) for query in range(0, 3000, 20) for other in np.argsort(-scores[query])[:20]}
@@ -40,10 +42,11 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert nearest_neighbors(rows, rows.limit(0)).isEmpty() and nearest_neighbors(rows.limit(0), rows).isEmpty()
 
 
-def test_a_crowd_of_equal_vectors_ties_by_id(spark):
+@pytest.mark.parametrize("shard_rows", [700, 50], ids=["one wave", "two waves"])
+def test_a_crowd_of_equal_vectors_ties_by_id(spark, shard_rows):
     vector = np.random.default_rng(1).normal(size=64).tolist()
     rows = frame(spark, EMBEDDINGS, [(number, vector) for number in range(1500)])
-    found = nearest_neighbors(rows.where("vec_id = 2"), rows, Search(k=4, shard_rows=700))
+    found = nearest_neighbors(rows.where("vec_id = 2"), rows, Search(k=4, shard_rows=shard_rows))
     assert listed(found, "rank", "vec_id") == [(1, 0), (2, 1), (3, 3), (4, 4)]
 
 
