@@ -11,8 +11,15 @@ from tablegate.operators.frames import aggregate, define
 from tablegate.plans import explode, ledger, promotion
 from tablegate.plans.imports import ImportOptions, import_cells, import_documents, import_workbooks
 from tablegate.plans.removal import apply_removals
-from tablegate.plans.reports import added_column_fill, class_totals, entity_fill, stored_counts
-from tablegate.plans.staging import adopt_staged
+from tablegate.plans.reports import (
+    added_column_fill,
+    awaited_parts,
+    class_totals,
+    document_outcomes,
+    entity_fill,
+    stored_counts,
+)
+from tablegate.plans.staging import adopt_staged, stage_documents
 from tablegate.queries.inputs import Inputs, scratch_output, scratch_store, scratch_target
 from tablegate.runtime import concurrently
 from tablegate.sources.csv_dump import read_csv_dump
@@ -47,23 +54,14 @@ def import_split_documents(spark: SparkSession, folder: str) -> DataFrame:
     catalog, parts = inputs.catalog(), inputs.table("document_parts")
     for run in ("xxhash64(part_id) < 0", "xxhash64(part_id) >= 0"):
         import_documents(store, catalog, documents_from_parts(parts.where(run)))
-    report = stored_counts(store, parts.select("submission_id").distinct())
-    for facts in (
-        store.complete_versions().select("submission_id", "sent_at"),
-        store.headers.read().select("submission_id", "source_name"),
-        aggregate(store.entities(catalog, "abundances"), ["submission_id"], total="sum(abundance)"),
-    ):
-        report = report.join(facts, "submission_id", "left")
-    return report.selectExpr(
-        "submission_id",
-        f"if(state_id = {ledger.PENDING}, 'pending', 'waiting') AS outcome",
-        "sent_at",
-        "source_name",
-        "n_records",
-        "n_values",
-        "n_entity_rows",
-        "coalesce(total, 0) AS abundance_sum",
-    )
+    return document_outcomes(store, catalog, parts)
+
+
+def awaited_document_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the split documents, and list the missing parts that hold back a submission or a newer version of it."""
+    store = scratch_store(spark)
+    stage_documents(store, documents_from_parts(Inputs(spark, folder).table("document_parts")))
+    return awaited_parts(store)
 
 
 def import_tsv_uploads(spark: SparkSession, folder: str) -> DataFrame:

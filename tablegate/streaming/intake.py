@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tablegate.catalog import Catalog
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.plans.checking import Policy, check_workbooks
+from tablegate.plans.imports import ImportOptions, import_documents
 from tablegate.plans.ledger import record_events
 from tablegate.plans.staging import stage_documents
 from tablegate.runtime import materialize, scratch_scope
-from tablegate.sources.documents import documents_from_table
+from tablegate.sources.documents import documents_from_parts, documents_from_table
 from tablegate.sources.files import accept_late_files, as_uploads, stream_files, underscored_files, with_empty_files
 from tablegate.sources.schemas import SCHEMAS
 from tablegate.store import Store
@@ -44,6 +45,22 @@ def stream_documents(
     return _start(stream, lambda batch, _: stage_documents(store, batch, wire), checkpoint, interval)
 
 
+def stream_parts(
+    store: Store,
+    catalog: Catalog,
+    parts: DataFrame,
+    checkpoint: str,
+    interval: str | None = None,
+    options: ImportOptions = ImportOptions(),
+) -> StreamingQuery:
+    """Import each split document in the batch that completes it, from a stream of ``document_parts`` rows.
+
+    Parts wait in the store and not in the stream's state, so a set may be of any size and take any time to come.
+    """
+    stream = documents_from_parts(parts)
+    return _start(stream, lambda batch, _: import_documents(store, catalog, batch, options), checkpoint, interval)
+
+
 def stream_ledger(store: Store, events: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep headers and activity current, from a stream of ``submission_log`` rows."""
     return _start(events, lambda batch, _: record_events(store, batch), checkpoint, interval)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tablegate import Batch, Policy, Registration
 from tablegate.operators.checks import SYSTEM_IDS
 from tablegate.plans import ledger
-from tablegate.plans.reports import staged_classes
+from tablegate.plans.reports import awaited_parts, staged_classes
 from tablegate.streaming import intake
 from tests import samples
 from tests.helpers import frame, listed
@@ -69,6 +69,22 @@ def test_a_document_batch_that_is_replayed_doubles_nothing(spark, store, tmp_pat
     assert listed(store.quarantine.read(), "document_id") == [(3,)]
 
 
+def test_a_split_document_is_imported_in_the_batch_that_completes_it(spark, catalog, store, tmp_path):
+    inbox, checkpoint, sent_at = str(tmp_path / "inbox"), str(tmp_path / "checkpoint"), datetime(2024, 1, 1)
+
+    def deliver(*numbers: int) -> list[tuple]:
+        rows = [(n, 1, n, 3, "sites.xml", sent_at, sent_at, samples.site_document(f"part {n}")) for n in numbers]
+        frame(spark, "document_parts", rows).write.parquet(inbox, "append")
+        parts = intake.parquet_stream(spark, inbox, "document_parts")
+        intake.stream_parts(store, catalog, parts, checkpoint).awaitTermination()
+        return listed(awaited_parts(store), "from_part", "to_part")
+
+    assert deliver(3) == [(1, 2)] and store.headers.read().isEmpty()
+    assert deliver(1, 2, 3) == []
+    assert listed(store.headers.read(), "source_name", "status_text") == [("sites.xml", "Pending")]
+    assert listed(store.staging["records"].read(), "part") == [(1,), (2,), (3,)]
+
+
 def test_workbooks_get_one_verdict_each_even_if_empty_or_old(spark, catalog, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
