@@ -6,9 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.llm import bpe, licenses, near_duplicates, neighbors, packing, pii, quality, repeats, token_counts
+from tablegate.llm import (
+    bpe,
+    licenses,
+    near_duplicates,
+    neighbors,
+    packing,
+    pii,
+    quality,
+    repeats,
+    sentence_pieces,
+    token_counts,
+)
 
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 SECRET_SETTING = "spark.tablegate.surrogates.secret"
 
 
@@ -110,3 +121,14 @@ def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 among all others that have the largest inner product with it."""
     embeddings = read_table(spark, folder, "embeddings")
     return neighbors.nearest_neighbors(embeddings.where("vec_id % 20 = 0"), embeddings)
+
+
+def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of SentencePiece tokens of each document, and digests of their ids and of their decoded text."""
+    encoded = sentence_pieces.encode(read_table(spark, folder), tokenizer_file(PIECE_TOKENIZER), with_decoded=True)
+    return encoded.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
