@@ -91,13 +91,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur again, and a digest of the rest."""
+    """Where each document has 400-byte strings that occur again, and what is left of it, as a digest and as text.
+
+    In the text, what remains of a character that a span cuts into is U+FFFD.
+    """
     return repeats.find_repeats(read_table(spark, folder)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "spans",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 

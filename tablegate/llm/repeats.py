@@ -34,8 +34,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """For every row ``doc_id``, ``n_bytes``, the maximal repeated byte ``spans`` and the bytes that are ``kept``.
 
     A byte is repeated if it lies in ``window`` bytes of UTF-8 that also start anywhere else, in the same text or
-    another. Occurrences may overlap, and all of them count. Null and shorter texts lose nothing. Repeated rows are
-    copies of each other.
+    another. Occurrences may overlap, and all of them count. Null and shorter texts lose nothing, and a text of any
+    length is searched whole. Repeated rows are copies of each other. Other columns may have any name, and an empty
+    table gives no rows.
     """
     rows = _with_spans(docs, window)
     kept = F.coalesce(_cut("binary"), F.expr("binary(coalesce(row.text, ''))"))
