@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import spark_type_of
-from tablegate.operators.frames import collect_bounded
+from tablegate.operators.frames import collect_bounded, union_unlike
 
 # Columns that are neither checked nor exported: audit columns, generated uuids and spreadsheet helper columns.
 IGNORED_COLUMNS = ("date_updated", "*_uuid", "(*")
@@ -81,14 +81,16 @@ class Catalog:
         cls, tables: DataFrame, columns: DataFrame | None = None, ignore: Iterable[str] = IGNORED_COLUMNS
     ) -> Catalog:
         """Read the two catalog relations from any source. Jobs that only need table names can omit the columns."""
-        by_table = defaultdict(list)
+        entries = [tables.select(F.struct(*_TABLE_FACTS).alias("table"))]
         if columns is not None:
-            typed = _with_spark_type(columns).select("table_name", *_COLUMN_FACTS)
-            for table_name, *facts in collect_bounded(typed, MAX_CATALOG_ROWS, "catalog columns"):
-                by_table[table_name].append(ColumnSpec(*facts))
+            entries.append(_with_spark_type(columns).select(F.struct("table_name", *_COLUMN_FACTS).alias("column")))
+        rows = collect_bounded(union_unlike(entries).coalesce(1), MAX_CATALOG_ROWS, "catalog tables and columns")
+        by_table = defaultdict(list)
+        for table_name, *facts in (row.column for row in rows if row.table is None):
+            by_table[table_name].append(ColumnSpec(*facts))
         specs = [
-            TableSpec(*row, tuple(sorted(by_table[row.table_name], key=lambda column: column.ordinal_position)))
-            for row in collect_bounded(tables.select(_TABLE_FACTS), MAX_CATALOG_ROWS, "catalog tables")
+            TableSpec(*table, tuple(sorted(by_table[table.table_name], key=lambda column: column.ordinal_position)))
+            for table in (row.table for row in rows if row.table is not None)
         ]
         return cls(tuple(sorted(specs, key=lambda table: table.table_name)), tuple(ignore))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_unlike(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames that have different columns. Grouping the result joins any number of them in one shuffle."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def missing_keys(wanted: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of one frame that another lacks. Both are reduced in their own tasks, then shuffled once."""
+    both = wanted.selectExpr(*keys, "false AS _present").union(present.selectExpr(*keys, "true"))
+    return aggregate(both, keys, _present="bool_or(_present)").where("NOT _present").drop("_present")
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that Catalyst knows to be empty, so that it drops the joins and unions with it."""
     return spark.sql(f"SELECT blank.* FROM (SELECT {constant({}, schema)} AS blank) WHERE false")
@@ -52,7 +63,7 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     or after the join silently rules that out. Joining on a hash of the keys as well gives the join a
     partitioning of its own, so it can always be split. Small sides are still broadcast, by measured size.
     """
-    return _hashed(rows, keys).join(_hashed(other, keys), ["_hash", *keys], how).drop("_hash")
+    return hashed(rows, keys).join(hashed(other, keys), ["_hash", *keys], how).drop("_hash")
 
 
 def row_sized(frame: DataFrame) -> DataFrame:
@@ -99,7 +110,8 @@ def split_by_size(rows: DataFrame, groups: Sequence[str], text: str, row_key: Se
     return define(counted, part=f"int(pmod(xxhash64({', '.join(row_key)}), n_parts)) + 1")
 
 
-def _hashed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hashed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a 64-bit ``_hash`` of the keys."""
     # Equal integers of different widths hash differently.
     widened = (f"bigint({key})" if isinstance(frame.schema[key].dataType, IntegralType) else key for key in keys)
     return frame.selectExpr("*", f"xxhash64({', '.join(widened)}) AS _hash")

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import json
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def folder_name(name: str) -> str:
+    """A table name as one path segment that cannot point anywhere else and that Spark does not take as hidden."""
+    if not name:
+        raise ValueError("A table needs a name.")
+    encoded = quote(name, safe="")
+    return f"%{ord(name[0]):02X}{encoded[1:]}" if name[0] in "._" else encoded
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = hadoop_path(spark, path)
@@ -35,7 +46,32 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob. The listing itself stays in the JVM."""
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
     file_system, location = hadoop_path(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location)]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark does not take as hidden; none if there is no such folder."""
+    file_system, location = hadoop_path(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(name for status in statuses if (name := status.getPath().getName())[0] not in "._")
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What :func:`write_note` last saved at a path; empty if nothing."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Save a few facts as JSON. A reader sees the earlier ones or these, and never a mixture."""
+    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    file_system, location = hadoop_path(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(note).encode())
+    put_in_place(spark, draft, path)
 
 
 def listed_files(scan: DataFrame) -> DataFrame:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from functools import partial, reduce
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tablegate.paths import hadoop_path
+from tablegate.paths import hadoop_path, path_exists
 
 T = TypeVar("T")
 
@@ -35,6 +39,9 @@ SETTINGS = {
 }
 
 _enclosing_scratch: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
+# Per session, how many threads are writing under the shuffle cleanup that the first of them switched on.
+_cleaning: Counter[SparkSession] = Counter()
+_cleaning_lock = threading.Lock()
 
 
 def build_session(name: str = "tablegate", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -81,6 +88,50 @@ def materialize(frame: DataFrame, partition_by: Iterable[str] = (), into: str |
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def observed(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have SQL aggregates computed by whatever writes the frame next, so that they cost no job of their own."""
+    observation = Observation()
+    return frame.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), observation
+
+
+def measure(frame: DataFrame, /, **aggregates: str) -> dict[str, Any]:
+    """SQL aggregates over a whole frame, in one job and without a shuffle. All its columns are read."""
+    frame, observation = observed(frame, **aggregates)
+    frame.write.format("noop").mode("append").save()
+    return observation.get
+
+
+def materialize_observing(
+    frame: DataFrame, into: str | None = None, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and SQL aggregates over the rows that it wrote."""
+    frame, observation = observed(frame, **aggregates)
+    return materialize(frame, into=into), observation.get
+
+
+def materialize_if_any(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for rows of which there often are none. Catalyst then drops the joins and unions with it."""
+    stored, facts = materialize_observing(frame, n_rows="count(*)")
+    return stored if facts["n_rows"] else stored.limit(0)
+
+
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several frames in one plan and one commit, which lets them share broadcasts and shuffles.
+
+    Columns of one name must have one type.
+    """
+    spark = frames[0].sparkSession
+    folder = scratch_folder(spark)
+    numbered = (frame.withColumn("frame_no", F.lit(number)) for number, frame in enumerate(frames))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    nothing = materialize(stacked, ["frame_no"], folder).limit(0)
+    paths = (f"{folder}/frame_no={number}" for number in range(len(frames)))
+    return [
+        spark.read.schema(frame.schema).parquet(path) if path_exists(spark, path) else nothing.select(frame.columns)
+        for frame, path in zip(frames, paths)
+    ]
+
+
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
@@ -98,14 +149,20 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
-    if spark.conf.get(SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    with _cleaning_lock:
+        is_ours = spark in _cleaning or spark.conf.get(SHUFFLE_CLEANUP) != "true"
+        if is_ours:
+            _cleaning[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, "false")
+        if is_ours:
+            with _cleaning_lock:
+                _cleaning[spark] -= 1
+                if not _cleaning[spark]:
+                    del _cleaning[spark]
+                    spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -66,6 +66,28 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts. Each shuffle and each broadcast of an adaptive plan is one."""
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def plan_totals(result: DataFrame, node_name: str, metric: str) -> list[int]:
+    """A metric of each node of a kind in the plan of a frame, after it has run."""
+
+    def nodes(plan) -> Iterator:
+        yield plan
+        is_stage = plan.nodeName().endswith("QueryStage")
+        for child in [plan.plan()] if is_stage else map(plan.children().apply, range(plan.children().size())):
+            yield from nodes(child)
+
+    result.collect()
+    found = nodes(result._jdf.queryExecution().executedPlan().executedPlan())
+    return [node.metrics().apply(metric).value() for node in found if node.nodeName().startswith(node_name)]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
