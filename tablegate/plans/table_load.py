@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from tablegate.functions.sql import constant, identifier, literal, one_of
 from tablegate.functions.values import as_boolean, as_id, as_type, is_number
 from tablegate.operators.frames import aggregate, define
-from tablegate.paths import path_exists
+from tablegate.paths import folder_name, path_exists
 from tablegate.runtime import concurrently, materialize, scratch_scope
 from tablegate.sources.delimited import DelimitedSource, Quoting, csv_line, read_delimited
-from tablegate.store.layout import folder_name
 
 # Field texts that are read as null, quoted or not.
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN")
 
-MAX_COLUMNS = 5_000
-
 
 def load_table(
-    spark: SparkSession, sources: Sequence[DelimitedSource], warehouse: str, name: str, overwrite: bool = False
+    spark: SparkSession,
+    sources: Sequence[DelimitedSource],
+    warehouse: str,
+    name: str,
+    overwrite: bool = False,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Load files into ``<warehouse>/tables/<name>``, matching columns by header, and return the table.
 
@@ -32,8 +34,8 @@ def load_table(
     error, and is left as it is, unless ``overwrite`` is set.
 
     Spark cannot store names that differ only in case, so the later of two gets a number, and every column has its
-    exact ``header`` in its metadata. If the files have over ``MAX_COLUMNS`` names between them, those files with the
-    rarest names are quarantined and the others are loaded.
+    exact ``header`` in its metadata. All columns are loaded unless ``max_columns`` is given: if the files have more
+    names than that between them, those with the rarest names are quarantined and the others are loaded.
     """
     path = f"{warehouse}/tables/{folder_name(name)}"
     if not overwrite and path_exists(spark, path):
@@ -42,13 +44,13 @@ def load_table(
     with scratch_scope(spark):
         named = "transform(header, (name, position) -> if(name != '', name, concat('column_', position + 1)))"
         records = materialize(define(read_delimited(spark, sources), header=named))
-        columns = _commonest_columns(records, integers)
-        if len(columns) > MAX_COLUMNS:
-            allowed = constant([column.name for column in columns[:MAX_COLUMNS]], "array<string>")
+        columns = _commonest_columns(records, integers, max_columns)
+        if max_columns is not None and len(columns) > max_columns:
+            allowed = constant([column.name for column in columns[:max_columns]], "array<string>")
             surplus = f"size(array_except(header, {allowed})) > 0"
             line = csv_line("coalesce(fields, header)")
             records = define(records, rejected=f"coalesce(rejected, CASE WHEN {surplus} THEN {line} END)")
-            columns = _commonest_columns(records, integers)
+            columns = _commonest_columns(records, integers, max_columns)
         if not columns:
             raise ValueError(f"No file of the table {name!r} has a usable header.")
         typed = _typed(records.where("rejected IS NULL AND fields IS NOT NULL"), columns)
@@ -84,8 +86,8 @@ def describe_table(table: DataFrame) -> DataFrame:
     return table.selectExpr(f"array({', '.join(facts)}) AS facts").selectExpr("inline(facts)")
 
 
-def _commonest_columns(records: DataFrame, integers: bool) -> list[Row]:
-    """``name, position, data_type`` of the columns that the most files have, up to one more than a table can take."""
+def _commonest_columns(records: DataFrame, integers: bool, limit: int | None) -> list[Row]:
+    """``name, position, data_type`` of the columns that the most files have, up to one more than any limit."""
     values = records.where("rejected IS NULL").selectExpr("fields", "posexplode(header) AS (position, name)")
     fits = {
         "bigint": f"NOT contains(text, '.') AND {as_id('text')} IS NOT NULL",
@@ -102,7 +104,9 @@ def _commonest_columns(records: DataFrame, integers: bool) -> list[Row]:
         n_files="count_if(fields IS NULL)",
         data_type=f"CASE {first_fit} ELSE 'string' END",
     )
-    return columns.orderBy(F.desc("n_files"), "position", "name").take(MAX_COLUMNS + 1)
+    if limit is None:
+        return columns.collect()
+    return columns.orderBy(F.desc("n_files"), "position", "name").take(limit + 1)
 
 
 def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
