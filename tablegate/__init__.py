@@ -7,20 +7,32 @@ from tablegate.operators.checks import validate
 from tablegate.operators.repair import repair
 from tablegate.operators.wide import tables_as_cells, typed_table
 from tablegate.plans.checking import Policy, ValidationError
+from tablegate.plans.compaction import compact
+from tablegate.plans.constraints import check_constraints
 from tablegate.plans.explode import explode_submissions
-from tablegate.plans.imports import ImportOptions, import_cells, import_documents, import_workbooks, resume_import
+from tablegate.plans.imports import (
+    ImportOptions,
+    import_cells,
+    import_documents,
+    import_through_database,
+    import_workbooks,
+    resume_import,
+)
 from tablegate.plans.ledger import Registration
 from tablegate.plans.promotion import promote_submissions
 from tablegate.plans.removal import remove
+from tablegate.plans.revisions import compare_revisions
 from tablegate.runtime import build_session
 from tablegate.sources.documents import documents_from_folder, documents_from_parts, documents_from_table
 from tablegate.sources.files import deliver, read_uploads
+from tablegate.sources.jdbc import Database
 from tablegate.store import Batch, Store, Target
 
 __all__ = [
     "Batch",
     "Bundle",
     "Catalog",
+    "Database",
     "ExchangeFormat",
     "ImportOptions",
     "Policy",
@@ -29,6 +41,9 @@ __all__ = [
     "Target",
     "ValidationError",
     "build_session",
+    "check_constraints",
+    "compact",
+    "compare_revisions",
     "deliver",
     "documents_from_folder",
     "documents_from_parts",
@@ -36,6 +51,7 @@ __all__ = [
     "explode_submissions",
     "import_cells",
     "import_documents",
+    "import_through_database",
     "import_workbooks",
     "promote_submissions",
     "read_uploads",

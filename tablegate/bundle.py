@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import as_id
 from tablegate.operators.frames import aggregate, define
-from tablegate.runtime import concurrently, materialize
+from tablegate.runtime import concurrently, materialize, materialize_together
 
 SYSTEM_ID = "system_id"
 
@@ -141,9 +140,11 @@ class Bundle:
 
     def stored(self) -> Bundle:
         """The same bundle, computed once. Worth it before a job that comes back to the values several times."""
-        values = self.values.sortWithinPartitions(F.expr(_SECTION))
-        writes = [partial(materialize, frame) for frame in (self.tables, self.rows, values)]
-        tables, rows, values = concurrently(self.values.sparkSession, writes)
+        writes = [
+            lambda: materialize_together(self.tables, self.rows),
+            lambda: materialize(self.values.sortWithinPartitions(F.expr(_SECTION))),
+        ]
+        (tables, rows), values = concurrently(self.values.sparkSession, writes)
         return replace(self, tables=tables, rows=rows, values=values)
 
 

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.catalog import Catalog
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.plans import imports
 from tablegate.plans.checking import Policy
+from tablegate.plans.compaction import FILE_BYTES, compact
+from tablegate.plans.constraints import check_constraints
 from tablegate.plans.explode import explode_submissions
 from tablegate.plans.ledger import Registration
 from tablegate.plans.promotion import HELD_BACK, promote_submissions
 from tablegate.plans.removal import remove
+from tablegate.plans.revisions import compare_revisions
 from tablegate.plans.table_load import describe_table, load_table
 from tablegate.queries.inputs import Inputs
 from tablegate.runtime import build_session
-from tablegate.sources.delimited import DelimitedSource, Quoting
+from tablegate.sources.delimited import MAX_FIELD_CHARS, DelimitedSource, Quoting
 from tablegate.sources.documents import documents_from_folder
 from tablegate.sources.files import read_uploads
 from tablegate.sources.jdbc import Database
+from tablegate.sources.live import read_catalog, read_target_keys
 from tablegate.store import Batch, Store, Target
 
 
@@ -34,7 +39,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _import_workbooks(spark: SparkSession, arguments: Namespace) -> int:
     """Repair and validate a folder of xlsx workbooks, and import those that pass."""
     store, catalog = _open(spark, arguments)
-    target_keys = Target(spark, arguments.target, catalog).keys() if arguments.target else None
     options = _options(
         arguments,
         check_only=arguments.check_only,
@@ -43,7 +47,7 @@ def _import_workbooks(spark: SparkSession, arguments: Namespace) -> int:
         register=arguments.register,
         archive=arguments.archive,
         table_names=arguments.tables,
-        policy=Policy(target_keys=target_keys, log_repairs=arguments.log_repairs),
+        policy=Policy(target_keys=_target_keys(spark, arguments, catalog), log_repairs=arguments.log_repairs),
     )
     verdicts = imports.import_workbooks(store, catalog, read_uploads(spark, arguments.folder), options)
     verdicts.submissions.groupBy("verdict").count().orderBy("verdict").show()
@@ -60,7 +64,7 @@ def _import_documents(spark: SparkSession, arguments: Namespace) -> int:
 
 def _explode(spark: SparkSession, arguments: Namespace) -> int:
     """Build or rebuild the entity tables of staged submissions."""
-    batch = Batch.of_ids(spark, arguments.ids) if arguments.ids else None
+    batch = _listed(spark, arguments)
     tables = explode_submissions(
         *_open(spark, arguments), batch, arguments.dry_run, arguments.add_missing_columns, _wire(arguments)
     )
@@ -76,10 +80,36 @@ def _resume(spark: SparkSession, arguments: Namespace) -> int:
     return 0
 
 
+def _check_constraints(spark: SparkSession, arguments: Namespace) -> int:
+    """Find the stored entity rows that the target would refuse."""
+    store, catalog = _open(spark, arguments)
+    if (target_keys := _target_keys(spark, arguments, catalog)) is None:
+        raise SystemExit("The keys of the target are needed: give --target or --database.")
+    verdicts = check_constraints(store, catalog, target_keys, _listed(spark, arguments))
+    store.violations.read(verdicts).groupBy("code").count().orderBy("code").show()
+    return int(not verdicts.where("n_violations > 0").is_empty())
+
+
+def _compare(spark: SparkSession, arguments: Namespace) -> int:
+    """Write the public ids that only one of two versions of a submission refers to."""
+    pairs = arguments.pair and spark.createDataFrame(arguments.pair, "prev_id bigint, next_id bigint")
+    compare_revisions(Store(spark, arguments.store), pairs).write.parquet(arguments.output)
+    return 0
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> int:
+    """Merge the small files of a store, and list the superseded files, which no job reads and which can be deleted."""
+    result = compact(Store(spark, arguments.store), arguments.file_megabytes * 2**20)
+    print(f"{result.n_written} file(s) took the place of {result.n_superseded}.", file=sys.stderr)
+    for path in result.left_over:
+        print(path)
+    return 0
+
+
 def _promote(spark: SparkSession, arguments: Namespace) -> int:
     """Insert the rows of the pending submissions into the target, under new public ids."""
-    store, catalog = _open(spark, arguments)
-    outcomes = promote_submissions(store, Target(spark, arguments.target, catalog))
+    (store, catalog), batch = _open(spark, arguments), _listed(spark, arguments)
+    outcomes = promote_submissions(store, Target(spark, arguments.target, catalog), batch, arguments.strict)
     outcomes.submissions.groupBy("outcome").count().orderBy("outcome").show()
     return int(not outcomes.where(f"outcome = '{HELD_BACK}'").is_empty())
 
@@ -95,8 +125,11 @@ def _remove(spark: SparkSession, arguments: Namespace) -> int:
 
 def _load_csv(spark: SparkSession, arguments: Namespace) -> int:
     """Load delimited files into a plain table with inferred types."""
-    source = DelimitedSource(arguments.path, arguments.delimiter, Quoting[arguments.quoting.upper()])
-    table = load_table(spark, [source], arguments.warehouse, arguments.table, arguments.overwrite)
+    quoting = Quoting[arguments.quoting.upper()]
+    source = DelimitedSource(arguments.path, arguments.delimiter, quoting, arguments.max_field_chars)
+    table = load_table(
+        spark, [source], arguments.warehouse, arguments.table, arguments.overwrite, arguments.max_columns
+    )
     if arguments.jdbc_url:
         Database(arguments.jdbc_url).write(table, arguments.table, replace=arguments.overwrite)
     describe_table(table).show(len(table.columns), truncate=False)
@@ -104,7 +137,23 @@ def _load_csv(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def _open(spark: SparkSession, arguments: Namespace) -> tuple[Store, Catalog]:
-    return Store(spark, arguments.store), Inputs(spark, arguments.catalog).catalog()
+    database = _database(arguments)
+    catalog = Inputs(spark, arguments.catalog).catalog() if database is None else read_catalog(spark, database)
+    return Store(spark, arguments.store), catalog
+
+
+def _database(arguments: Namespace) -> Database | None:
+    return arguments.database and Database(arguments.database, dict(arguments.database_property))
+
+
+def _target_keys(spark: SparkSession, arguments: Namespace, catalog: Catalog) -> DataFrame | None:
+    if arguments.target:
+        return Target(spark, arguments.target, catalog).keys()
+    return arguments.database and read_target_keys(spark, _database(arguments), catalog)
+
+
+def _listed(spark: SparkSession, arguments: Namespace) -> Batch | None:
+    return Batch.of_ids(spark, arguments.ids) if arguments.ids else None
 
 
 def _wire(arguments: Namespace) -> ExchangeFormat:
@@ -114,6 +163,7 @@ def _wire(arguments: Namespace) -> ExchangeFormat:
 def _options(arguments: Namespace, **more: object) -> imports.ImportOptions:
     return imports.ImportOptions(
         transfer=arguments.transfer,
+        database=_database(arguments),
         explode=arguments.explode,
         add_missing_columns=arguments.add_missing_columns,
         registration=Registration(arguments.name, arguments.data_types, arguments.user_id),
@@ -131,9 +181,14 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    store = ArgumentParser(add_help=False)
-    store.add_argument("--store", required=True, help="folder of the store")
-    store.add_argument("--catalog", required=True, help="folder with catalog_tables and catalog_columns as Parquet")
+    folder = ArgumentParser(add_help=False)
+    folder.add_argument("--store", required=True, help="folder of the store")
+
+    store = ArgumentParser(add_help=False, parents=[folder])
+    source = store.add_mutually_exclusive_group(required=True)
+    source.add_argument("--catalog", help="folder with catalog_tables and catalog_columns as Parquet")
+    source.add_argument("--database", help="JDBC url: has the catalog and the keys, and is sent the upload tables")
+    store.add_argument("--database-property", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
 
     exploding = ArgumentParser(add_help=False)
     exploding.add_argument("--add-missing-columns", action="store_true", help="keep fields that the catalog lacks")
@@ -166,7 +221,22 @@ def _parser() -> ArgumentParser:
     explode.add_argument("ids", type=int, nargs="*", help="submission ids; by default all that are staged")
     explode.add_argument("--dry-run", action="store_true", help="list the tables and write nothing")
 
+    constraints = command("check-constraints", _check_constraints, store)
+    constraints.add_argument("ids", type=int, nargs="*", help="submission ids; by default all that are staged")
+    constraints.add_argument("--target", help="folder of the target's tables")
+
+    comparison = command("compare", _compare, folder)
+    comparison.add_argument("output", help="new folder for the differences")
+    comparison.add_argument(
+        "--pair", type=int, nargs=2, metavar=("PREV", "NEXT"), action="append", help="by default all logged revisions"
+    )
+
+    compaction = command("compact", _compact, folder)
+    compaction.add_argument("--file-megabytes", type=int, default=FILE_BYTES // 2**20, help="size to merge up to")
+
     promotion = command("promote", _promote, store)
+    promotion.add_argument("ids", type=int, nargs="*", help="submission ids; by default all that are pending")
+    promotion.add_argument("--strict", action="store_true", help="hold back what breaks a constraint of the target")
     promotion.add_argument("--target", required=True, help="folder of the target's tables")
 
     removal = command("remove", _remove, store)
@@ -180,6 +250,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--warehouse", required=True, help="folder that holds the tables")
     load.add_argument("--delimiter", default=",")
     load.add_argument("--quoting", choices=[mode.name.lower() for mode in Quoting], default="minimal")
+    load.add_argument("--max-columns", type=int, help="quarantine the files with the rarest names beyond this many")
+    load.add_argument("--max-field-chars", type=int, default=MAX_FIELD_CHARS, help="quarantine longer fields")
     load.add_argument("--jdbc-url", help="also write the table to this database")
     load.add_argument("--overwrite", action="store_true")
     return parser

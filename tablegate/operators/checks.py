@@ -15,7 +15,7 @@ from tablegate.bundle import COLUMN_KEY, SYSTEM_ID, Bundle
 from tablegate.functions.sql import literal, one_of
 from tablegate.functions.values import TIME_TYPES
 from tablegate.operators.frames import aggregate, define, union_all
-from tablegate.operators.profile import profile_columns
+from tablegate.operators.profile import profile_columns, whole_profile
 
 FINDING_KEY = [*COLUMN_KEY, "code", "severity"]
 
@@ -82,6 +82,13 @@ PRIMARY_KEY = (
     Check("no_key_in_catalog", ERROR, "is_key AND NOT catalog_has_pk", "'The catalog marks no key for this table'"),
 )
 
+REPEATED_SYSTEM_ID = Check(
+    "system_id_repeated",
+    ERROR,
+    f"{_SYSTEM_ID} AND n_sharing_system_id > 0",
+    "concat(n_sharing_system_id, ' rows share their system id with another row')",
+    "n_sharing_system_id",
+)
 SYSTEM_IDS = (
     Check("system_id_absent", ERROR, f"{_SYSTEM_ID} AND NOT present", "'The system id column is absent'", "n_rows"),
     Check(
@@ -91,13 +98,7 @@ SYSTEM_IDS = (
         "concat(n_without_system_id, ' row(s) have no system id')",
         "n_without_system_id",
     ),
-    Check(
-        "system_id_repeated",
-        ERROR,
-        f"{_SYSTEM_ID} AND n_sharing_system_id > 0",
-        "concat(n_sharing_system_id, ' rows share their system id with another row')",
-        "n_sharing_system_id",
-    ),
+    REPEATED_SYSTEM_ID,
 )
 
 ID_COLUMNS = (
@@ -195,21 +196,7 @@ STANDARD_CHECKS = (
 
 def run_checks(bundle: Bundle, checks: Iterable[Check], ignore: Sequence[str] | None = None) -> DataFrame:
     """One row per finding: the column's profile plus ``code``, ``severity``, ``message`` and the check's ``n_rows``."""
-    checks = list(dict.fromkeys(checks))
-
-    def of_failed_check(choices: Iterable[str]) -> str:
-        return f"elt(failed, {', '.join([*choices, 'NULL'])})"
-
-    outcomes = (f"if({check.condition}, {number}, 0)" for number, check in enumerate(checks, start=1))
-    # filter() keeps this out of whole-stage codegen, where all the conditions make one method too large to JIT.
-    failures = f"filter(array({', '.join([*outcomes, '0'])}), number -> number > 0)"
-    return define(
-        define(profile_columns(bundle, ignore), failed=f"explode({failures})"),
-        code=of_failed_check(literal(check.code) for check in checks),
-        severity=of_failed_check(literal(check.severity) for check in checks),
-        message=of_failed_check(check.message for check in checks),
-        n_rows=f"bigint(array({', '.join(['NULL', *(check.n_rows for check in checks)])})[failed])",
-    ).drop("failed")
+    return _failures(profile_columns(bundle, ignore), checks)
 
 
 def validate(
@@ -219,16 +206,22 @@ def validate(
 
     A submission passes unless it has an error. ``ignore`` replaces the catalog's patterns of exempt columns.
     """
+    return with_passed(distinct_findings(bundle, checks, ignore))
+
+
+def with_passed(findings: DataFrame) -> DataFrame:
+    """Tell each finding whether its submission ``passed``."""
     # The window is small however many rows a submission has: distinct findings are at most a few per column.
-    passed = f"bool_and(severity != '{ERROR}') OVER (PARTITION BY submission_id)"
-    return define(distinct_findings(bundle, checks, ignore), passed=passed)
+    return define(findings, passed=f"bool_and(severity != '{ERROR}') OVER (PARTITION BY submission_id)")
 
 
-def distinct_findings(bundle: Bundle, checks: Sequence[Check | RowCheck], ignore: Sequence[str] | None) -> DataFrame:
-    """:func:`validate` without ``passed``."""
+def distinct_findings(
+    bundle: Bundle, checks: Sequence[Check | RowCheck], ignore: Sequence[str] | None, repeats: DataFrame | None = None
+) -> DataFrame:
+    """:func:`validate` without ``passed``. ``repeats`` are the repeated system ids, if the caller has them already."""
     conditions = list(dict.fromkeys(check for check in checks if isinstance(check, Check)))
     reports = [check(bundle) for check in checks if not isinstance(check, Check)]
-    findings = union_all(map(_as_findings, [run_checks(bundle, conditions, ignore), *reports]))
+    findings = union_all(map(_as_findings, [_failures(whole_profile(bundle, ignore, repeats), conditions), *reports]))
     may_repeat = reports or len({(check.code, check.severity) for check in conditions}) < len(conditions)
     return aggregate(findings, FINDING_KEY, message="min(message)") if may_repeat else findings
 
@@ -248,6 +241,24 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
     )
 
 
+def _failures(profile: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    checks = list(dict.fromkeys(checks))
+
+    def of_failed_check(choices: Iterable[str]) -> str:
+        return f"elt(failed, {', '.join([*choices, 'NULL'])})"
+
+    outcomes = (f"if({check.condition}, {number}, 0)" for number, check in enumerate(checks, start=1))
+    # filter() keeps this out of whole-stage codegen, where all the conditions make one method too large to JIT.
+    failures = f"filter(array({', '.join([*outcomes, '0'])}), number -> number > 0)"
+    return define(
+        define(profile, failed=f"explode({failures})"),
+        code=of_failed_check(literal(check.code) for check in checks),
+        severity=of_failed_check(literal(check.severity) for check in checks),
+        message=of_failed_check(check.message for check in checks),
+        n_rows=f"bigint(array({', '.join(['NULL', *(check.n_rows for check in checks)])})[failed])",
+    ).drop("failed")
+
+
 def _as_findings(report: DataFrame) -> DataFrame:
     defaults = {"column_name": "''", "message": "replace(code, '_', ' ')"}
     complete = define(report, **{name: sql for name, sql in defaults.items() if name not in report.columns})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.reduction import possibly_among
 from tablegate.operators.staging import VALUE_ORDER
 from tablegate.runtime import materialize
 
@@ -49,12 +50,30 @@ def diff_columns(pairs: DataFrame, values: DataFrame, wire: ExchangeFormat = DEF
     )
 
 
-def diff_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Public ids that only one of the two versions refers to."""
-    record = ["class_name", "public_id"]
-    ids = _compared(records.where("public_id IS NOT NULL"), pairs).selectExpr("submission_id", *record, "true AS fact")
-    differing = _side_by_side(pairs, ids.distinct(), record).where("NOT prev <=> next")
-    return differing.selectExpr(*PAIR, *record, "if(prev IS NULL, 'added', 'removed') AS change")
+def table_digests(records: DataFrame) -> DataFrame:
+    """Per submission and class, a ``digest`` of its public ids: a sum of hashes, so their order does not matter."""
+    hashes = "sum(if(public_id IS NULL, 0, CAST(xxhash64(public_id) AS decimal(28))))"
+    return aggregate(records, ["submission_id", "class_name"], digest=hashes)
+
+
+def diff_records(pairs: DataFrame, records: DataFrame, digests: DataFrame | None = None) -> DataFrame:
+    """Public ids that only one of the two versions refers to.
+
+    The records of a class whose :func:`table_digests` are equal on both sides are dropped in the scanning tasks.
+    """
+    table = ["submission_id", "class_name"]
+    facts = (table_digests(records) if digests is None else digests).selectExpr(*table, "digest AS fact")
+    unequal = _side_by_side(pairs, facts, ["class_name"]).where("coalesce(prev, 0) != coalesce(next, 0)")
+    sides = materialize(_sides(unequal.select(*PAIR, "class_name")))
+    ids = possibly_among(records.where("public_id IS NOT NULL").select(*table, "public_id"), sides, table).distinct()
+    found = aggregate(
+        lookup(ids, sides, table),
+        [*PAIR, "class_name", "public_id"],
+        in_prev="any(submission_id = prev_id)",
+        in_next="any(submission_id = next_id)",
+    )
+    change = "if(in_next, 'added', 'removed') AS change"
+    return found.where("in_prev != in_next").selectExpr(*PAIR, "class_name", "public_id", change)
 
 
 def diff_values(pairs: DataFrame, values: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> DataFrame:

@@ -12,12 +12,20 @@ from tablegate.functions.names import underscored
 from tablegate.functions.sql import constant, identifier, literal, one_of
 from tablegate.functions.values import as_type
 from tablegate.functions.wire import DEFAULT_FORMAT, TRAILER_NAME, ExchangeFormat, has_content
-from tablegate.operators.frames import aggregate
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.operators.staging import VALUE_ORDER
+from tablegate.operators.unpivot import field_layout, field_text, parent_id
+from tablegate.runtime import materialize_if_any
 
+RECORD_KEY = ["submission_id", "table_name", "system_id"]
 # Lists the columns of an entity row whose staged text could not be given the catalog's type.
 REJECTED = "rejected_columns"
-_RESERVED = ("submission_id", "local_db_id", REJECTED, "shard")
+# Holds the added fields of an entity row for which there was no room as columns.
+OVERFLOW = "overflow_fields"
+_RESERVED = ("submission_id", "local_db_id", REJECTED, OVERFLOW)
+
+# A system id with more values than this is cut down to the last of each field before they are gathered.
+CROWDED_VALUES = 10_000
 
 
 def public_id_column(foreign_key: str) -> str:
@@ -34,13 +42,14 @@ class EntityLayout:
 
     @property
     def schema(self) -> str:
-        types = {"submission_id": "bigint", "local_db_id": "bigint"}
+        """The columns that follow ``submission_id`` and ``local_db_id``."""
+        types = {}
         for column in self.table.columns:
             if column.is_fk:
                 types[column.column_name] = types[public_id_column(column.column_name)] = "bigint"
             else:
                 types[column.column_name] = column.spark_type
-        types[REJECTED] = "array<string>"
+        types |= {REJECTED: "array<string>", OVERFLOW: "map<string, string>"}
         types.update({self.stored_name(name): "string" for name in self.added})
         return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in types.items())
 
@@ -55,40 +64,74 @@ def gather_records(
 ) -> DataFrame:
     """Pivot the values of all these tables in one shuffle, to one row per record.
 
-    ``field_1``, ``field_2``, ... follow each table's own layout. The last value of a repeated field wins. Each
-    field is a plain maximum, so even an id that very many values share is reduced before the shuffle.
+    ``field_1``, ``field_2``, ... follow each table's own columns. The last value of a repeated field wins. Values are
+    gathered as lists, after a count over the ids alone has found those that very many values share.
+    """
+    tags = {layout.table.java_class: [column.xml_column_name for column in layout.table.columns] for layout in layouts}
+    slot = f"int(array_position({constant(tags, 'map<string, array<string>>')}[class_name], column_name))"
+    fields = define(_record_values(values, layouts), slot=slot)
+    crowded = materialize_if_any(aggregate(fields, RECORD_KEY, n="count(*)").where(f"n > {CROWDED_VALUES}"))
+    thinned = _last_sent(lookup(fields, crowded, RECORD_KEY, "left_semi"), "slot")
+    field = f"""struct(fk_system_id, fk_public_id, {has_content("column_value")} AS sent,
+        {wire.clean("column_value", "column_type")} AS text)"""
+    latest_first = f"sort_array(collect_list(if(slot > 0, struct({VALUE_ORDER}, slot, {field} AS field), NULL)), false)"
+    bounded = lookup(fields, crowded, RECORD_KEY, "left_anti").unionByName(thinned)
+    records = define(aggregate(bounded, RECORD_KEY, fields=latest_first), slots="fields.slot")
+    winners = (f"get(fields, int(array_position(slots, {n})) - 1).field AS field_{n}" for n in _slots(layouts))
+    return records.selectExpr(*RECORD_KEY, *winners)
+
+
+def arrange_new_records(new: DataFrame, catalog: Catalog, wire: ExchangeFormat = DEFAULT_FORMAT) -> DataFrame:
+    """What :func:`gather_records` would make of a bundle's new records once they are staged, without any shuffle.
+
+    No two records of a table may share a system id.
     """
-    classes = {layout.table.java_class: layout for layout in layouts}
-
-    def position(names: dict[str, list[str]], name: str) -> str:
-        return f"nullif(array_position({constant(names, 'map<string, array<string>>')}[class_name], {name}), 0)"
-
-    tags = {name: [column.xml_column_name for column in layout.table.columns] for name, layout in classes.items()}
-    # A tag such as address1 can fill both the catalog's address_1 and an added address1.
-    slots = {"slot": position(tags, "column_name")}
-    if any(layout.added for layout in layouts):
-        added = {name: [None] * len(tags[name]) + list(layout.added) for name, layout in classes.items()}
-        slots["added_slot"] = position(added, underscored("column_name"))
-    table_names = {name: layout.table.table_name for name, layout in classes.items()}
-    fields = values.where(f"system_id IS NOT NULL AND {one_of('class_name', classes)}").selectExpr(
-        "submission_id",
-        f"{constant(table_names, 'map<string, string>')}[class_name] AS table_name",
-        "system_id",
-        *(f"{sql} AS {name}" for name, sql in slots.items()),
-        f"""struct({VALUE_ORDER}, fk_system_id, fk_public_id, {has_content("column_value")} AS sent,
-            {wire.clean("column_value", "column_type")} AS text) AS field""",
+
+    def field_nos(table: TableSpec) -> list[int]:
+        active = catalog.active_columns(table)
+        return [active.index(column) + 1 if column in active else 0 for column in table.columns]
+
+    slots = _slots([EntityLayout(table) for table in catalog.tables])
+    rows = define(new, layout=field_layout(catalog, wire), nos=catalog.per_table(field_nos, "array<int>"))
+    spec = "if(array_contains(field_nos, get(nos, {0})), layout[nos[{0}] - 1], NULL)"
+    rows = define(rows, **{f"spec_{n}": spec.format(n - 1) for n in slots})
+    rows = define(rows, **{f"text_{n}": field_text(f"spec_{n}") for n in slots})
+    rows = define(rows, **{f"text_{n}": wire.clean(f"text_{n}", f"spec_{n}.type") for n in slots})
+    fields = (
+        f"""struct({parent_id(f"spec_{n}", "fk_system_ids")} AS fk_system_id,
+            {parent_id(f"spec_{n}", "fk_public_ids")} AS fk_public_id,
+            text_{n} IS NOT NULL AS sent, text_{n} AS text) AS field_{n}"""
+        for n in slots
     )
-    width = max((len(layout.table.columns) + len(layout.added) for layout in layouts), default=0)
-    winners = {
-        f"field_{slot}": f"max(CASE WHEN {slot}L IN ({', '.join(slots)}) THEN field END)"
-        for slot in range(1, max(width, 1) + 1)
-    }
-    return aggregate(fields, ["submission_id", "table_name", "system_id"], **winners)
+    return rows.selectExpr(*RECORD_KEY, *fields)
+
 
+def with_extra_fields(
+    records: DataFrame, values: DataFrame, layouts: Sequence[EntityLayout], overflowing: DataFrame, wire: ExchangeFormat
+) -> DataFrame:
+    """Give gathered records the fields beyond the catalog, as the maps ``added`` and ``overflow``.
+
+    The first has those that the layouts have columns for. The second has those that ``overflowing`` lists, as
+    ``submission_id, table_name, column_name``. The plan does not grow with the number of either.
+    """
+    names = constant({layout.table.table_name: layout.added for layout in layouts}, "map<string, array<string>>")
+    named = define(_record_values(values, layouts), column_name=underscored("column_name"))
+    is_added = f"array_contains({names}[table_name], column_name)"
+    others = lookup(named.where(f"NOT {is_added}"), overflowing, overflowing.columns, "left_semi")
+    extras = define(named.where(is_added), is_added="true").unionByName(define(others, is_added="false"))
+    entry = f"struct(column_name, {wire.clean('column_value', 'column_type')})"
+    maps = aggregate(
+        _last_sent(extras, "column_name"),
+        RECORD_KEY,
+        added=f"map_from_entries(collect_list(if(is_added, {entry}, NULL)))",
+        overflow=f"if(every(is_added), NULL, map_from_entries(collect_list(if(is_added, NULL, {entry}))))",
+    )
+    return records.join(row_sized(maps), RECORD_KEY, "left")
 
-def entity_rows(records: DataFrame, layout: EntityLayout) -> DataFrame:
-    """The typed rows of one table, from :func:`gather_records`. Text that does not fit its type becomes null."""
-    typed, sent = {"submission_id": "submission_id", "local_db_id": "system_id"}, {}
+
+def typed_columns(layout: EntityLayout, with_extras: bool = False) -> dict[str, str]:
+    """SQL over gathered records for each column of an entity table. Text that does not fit its type becomes null."""
+    typed, sent = {}, {}
     for slot, column in enumerate(layout.table.columns, start=1):
         if column.is_fk:
             typed[column.column_name] = f"field_{slot}.fk_system_id"
@@ -98,16 +141,17 @@ def entity_rows(records: DataFrame, layout: EntityLayout) -> DataFrame:
             sent[column.column_name] = f"field_{slot}.sent"
     rejected = (f"if({flag} AND {typed[name]} IS NULL, {literal(name)}, '')" for name, flag in sent.items())
     typed[REJECTED] = f"array_remove(array({', '.join([literal(''), *rejected])}), '')"
-    for slot, name in enumerate(layout.added, start=len(layout.table.columns) + 1):
-        typed[layout.stored_name(name)] = f"field_{slot}.text"
-    of_table = records.where(f"table_name = {literal(layout.table.table_name)}")
-    return of_table.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in typed.items()))
+    if with_extras:
+        typed[OVERFLOW] = "overflow"
+        typed |= {layout.stored_name(name): f"added[{literal(name)}]" for name in layout.added}
+    return typed
 
 
 def pivot_entities(values: DataFrame, table: TableSpec, wire: ExchangeFormat = DEFAULT_FORMAT) -> DataFrame:
     """One typed row per submission and system id of a catalog table. Each foreign key keeps both its ids."""
     layout = EntityLayout(table)
-    return entity_rows(gather_records(values, [layout], wire), layout)
+    typed = (f"{sql} AS {identifier(name)}" for name, sql in typed_columns(layout).items())
+    return gather_records(values, [layout], wire).selectExpr("submission_id", "system_id AS local_db_id", *typed)
 
 
 def uncatalogued_fields(values: DataFrame, catalog: Catalog) -> DataFrame:
@@ -123,3 +167,20 @@ def uncatalogued_fields(values: DataFrame, catalog: Catalog) -> DataFrame:
         .where(f"NOT array_contains({catalog.column_names()}, column_name)")
         .distinct()
     )
+
+
+def _slots(layouts: Sequence[EntityLayout]) -> range:
+    return range(1, max((len(layout.table.columns) for layout in layouts), default=0) + 1)
+
+
+def _record_values(values: DataFrame, layouts: Sequence[EntityLayout]) -> DataFrame:
+    names = {layout.table.java_class: layout.table.table_name for layout in layouts}
+    identified = values.where(f"system_id IS NOT NULL AND {one_of('class_name', names)}")
+    return define(identified, table_name=f"{constant(names, 'map<string, string>')}[class_name]")
+
+
+def _last_sent(values: DataFrame, field: str) -> DataFrame:
+    """The last value of each field of each record. Spark drops most of the others before the shuffle."""
+    order = ", ".join(f"{name} DESC" for name in VALUE_ORDER.split(", "))
+    age = f"row_number() OVER (PARTITION BY {', '.join(RECORD_KEY)}, {field} ORDER BY {order})"
+    return define(values, age=age).where("age = 1").drop("age")

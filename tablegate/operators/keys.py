@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from tablegate.bundle import ROW_KEY, TABLE_KEY, VALUE_KEY, Bundle, by_row
 from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import one_of
-from tablegate.operators.frames import aggregate, define, lookup, row_sized
+from tablegate.operators.frames import aggregate, define, lookup, missing_keys, row_sized
+from tablegate.operators.reduction import absent_from
+from tablegate.runtime import materialize
 
 PARENT_KEY = ["submission_id", "parent_table", "key_id"]
 
@@ -30,10 +32,10 @@ def classify_rows(bundle: Bundle) -> DataFrame:
     )
 
 
-def foreign_key_values(bundle: Bundle) -> DataFrame:
-    """Each non-null foreign key value, with its ``parent_table`` and its ``key_id`` (null if it is no id)."""
+def foreign_key_values(bundle: Bundle, columns: Iterable[str] = VALUE_KEY) -> DataFrame:
+    """Some columns of each non-null foreign key value, its ``parent_table`` and its ``key_id`` (null if no id)."""
     parent_table = f"{bundle.catalog.column_facts('fk_table_name')}.fk_table_name"
-    return bundle.values.where("is_fk").selectExpr(*VALUE_KEY, f"{parent_table} AS parent_table", "id AS key_id")
+    return bundle.values.where("is_fk").selectExpr(*columns, f"{parent_table} AS parent_table", "id AS key_id")
 
 
 def referenced_keys(bundle: Bundle) -> DataFrame:
@@ -42,8 +44,8 @@ def referenced_keys(bundle: Bundle) -> DataFrame:
 
 
 def referenced_ids(bundle: Bundle, parents: Iterable[str]) -> DataFrame:
-    """:func:`referenced_keys` as seen from these parent tables: ``submission_id, table_name, id``."""
-    keys = referenced_keys(bundle).where(one_of("parent_table", parents))
+    """``submission_id, table_name, id`` for each reference to one of these parent tables, repeats included."""
+    keys = foreign_key_values(bundle).where(f"key_id IS NOT NULL AND {one_of('parent_table', parents)}")
     return keys.selectExpr("submission_id", "parent_table AS table_name", "key_id AS id")
 
 
@@ -94,8 +96,8 @@ def dangling_references(bundle: Bundle) -> DataFrame:
     """
     parents = bundle.catalog.parent_names
     rows = bundle.rows.where(one_of("table_name", parents))
-    present = rows.selectExpr(*TABLE_KEY, "coalesce(system_id, public_id) AS id").distinct()
-    missing = referenced_ids(bundle, parents).join(present, [*TABLE_KEY, "id"], "left_anti")
+    present = rows.selectExpr(*TABLE_KEY, "coalesce(system_id, public_id) AS id")
+    missing = missing_keys(referenced_ids(bundle, parents), present, present.columns)
     return lookup(missing, rows.select(TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
 
 
@@ -111,7 +113,7 @@ def unknown_public_keys(bundle: Bundle, target_rows: DataFrame) -> DataFrame:
     submitted = bundle.tables.selectExpr("submission_id", "table_name AS parent_table")
     known = target_rows.selectExpr("table_name AS parent_table", "public_id AS key_id")
     assumed = lookup(referenced_keys(bundle), submitted, ["submission_id", "parent_table"], "left_anti")
-    return lookup(assumed, row_sized(known), known.columns, "left_anti").select(*PARENT_KEY, "n_references")
+    return absent_from(materialize(assumed), known, known.columns).select(*PARENT_KEY, "n_references")
 
 
 def foreign_key_coverage(bundle: Bundle) -> DataFrame:

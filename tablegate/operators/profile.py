@@ -1,21 +1,22 @@
 """Profiles: the rows of a bundle reduced to counts per table and per column.
 
-All counts are combined inside the scanning tasks, so a huge table shuffles no more than a small one. A profile
-is lazy, and Catalyst drops the scans and joins behind the counts that a caller does not select.
+All counts are combined inside the scanning tasks, so a huge table shuffles no more than a small one. There are two
+plans for the same profile: one for narrow questions, and one that takes the fewest shuffles when all of it is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tablegate.bundle import COLUMN_KEY, ROW_KEY, SYSTEM_ID, TABLE_KEY, Bundle
-from tablegate.catalog import ColumnSpec
+from tablegate.bundle import COLUMN_KEY, ROW_KEY, SYSTEM_ID, TABLE_KEY, VALUE_KEY, Bundle
+from tablegate.catalog import Catalog, ColumnSpec
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import one_of
 from tablegate.functions.values import INTEGER_LIMITS, NUMBER_TYPES, fits_integer_type, is_number, is_whole
-from tablegate.operators.frames import aggregate, define, lookup, row_sized
+from tablegate.operators.frames import aggregate, define, union_unlike
 from tablegate.operators.keys import with_submitted_tables
 
 # Rows that the target inserts: those without a public id, and those with a provisional one.
@@ -25,6 +26,21 @@ IS_INSERTED = "coalesce(public_id <= 0, true)"
 SKETCH_BITS = 14
 
 
+class _Tally(NamedTuple):
+    """Rows of some keys and of terms, which are summed if they are named ``n_...`` and else give their minimum."""
+
+    rows: DataFrame
+    keys: list[str]
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: list[str], /, **terms: str) -> _Tally:
+        return cls(frame.selectExpr(*keys, *(f"bigint({sql}) AS {name}" for name, sql in terms.items())), keys)
+
+    @property
+    def names(self) -> list[str]:
+        return self.rows.columns[len(self.keys) :]
+
+
 def estimate_distinct(value: str) -> str:
     """SQL aggregate that estimates the distinct non-null values of a bigint with a mergeable sketch."""
     return f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))"
@@ -36,16 +52,7 @@ def profile_tables(bundle: Bundle) -> DataFrame:
     Besides ``columns`` and the submission's ``submitted_tables`` it has ``n_rows`` and, of those rows,
     ``n_without_key``, ``n_without_system_id``, ``n_sharing_system_id`` and ``n_inserted``.
     """
-    counts = aggregate(
-        bundle.rows,
-        TABLE_KEY,
-        n_rows="count(*)",
-        n_without_key="count_if(NOT has_key)",
-        n_without_system_id="count_if(system_id IS NULL)",
-        n_inserted=f"count_if({IS_INSERTED})",
-    )
-    repeats = aggregate(repeated_system_ids(bundle), TABLE_KEY, n_sharing_system_id="sum(n_rows)")
-    return _with_counts(with_submitted_tables(bundle.tables), TABLE_KEY, counts, repeats)
+    return _with_totals(with_submitted_tables(bundle.tables), _row_tallies(bundle, repeated_system_ids(bundle)))
 
 
 def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> DataFrame:
@@ -57,44 +64,31 @@ def profile_columns(bundle: Bundle, ignore: Sequence[str] | None = None) -> Data
     * Its table: ``pk_name``, ``is_lookup``, ``catalog_has_pk`` and ``ids_only`` (it has just the two id columns).
     * Its content: ``n_values``, ``n_nulls``, ``found_type``, ``n_not_numeric``, ``n_not_integer``, the rows
       ``first_not_numeric`` and ``first_not_integer``, and for a required data column ``n_inserted_nulls``.
+
+    The counts are joined on one by one, so Catalyst drops the scans behind those that a caller does not select.
     """
-    catalog = bundle.catalog
-    tables = define(
-        profile_tables(bundle),
-        pk_name=catalog.pk_name(),
-        is_lookup=catalog.is_lookup(),
-        catalog_has_pk=catalog.per_table(lambda table: any(column.is_pk for column in table.columns), "boolean"),
-        ids_only=f"sort_array(columns) <=> sort_array(array('{SYSTEM_ID}', {catalog.pk_name()}))",
-    )
-    expected = f"concat({catalog.column_names()}, array('{SYSTEM_ID}', coalesce(pk_name, '')))"
-    columns = define(tables, column_name=f"explode(array_union(columns, {expected}))")
-    facts = catalog.column_facts("data_type", "spark_type", "is_nullable", "is_pk", "is_fk", "fk_table_name")
-    described = define(
-        define(columns, spec=facts),
-        present="array_contains(columns, column_name)",
-        in_catalog="spec IS NOT NULL",
-        ignored=matches_any("column_name", catalog.ignore if ignore is None else ignore),
-        is_key="column_name = coalesce(pk_name, '')",
-        parent_submitted="coalesce(array_contains(submitted_tables, spec.fk_table_name), false)",
-        data_type="spec.data_type",
-        spark_type="spec.spark_type",
-        required="coalesce(NOT spec.is_nullable, false)",
-        is_pk="coalesce(spec.is_pk, false)",
-        is_fk="coalesce(spec.is_fk, false)",
-        parent_table="spec.fk_table_name",
-    ).drop("spec", "columns", "submitted_tables")
-    return define(
-        _with_counts(described, COLUMN_KEY, _value_counts(bundle), _existing_value_counts(bundle)),
-        n_nulls="n_rows - n_values",
-        n_inserted_nulls="if(required AND NOT is_pk AND NOT is_fk, n_inserted - n_values + n_existing_values, NULL)",
-        found_type="""CASE n_values
-            WHEN 0 THEN NULL
-            WHEN n_integers THEN 'integer'
-            WHEN n_numbers THEN 'float'
-            WHEN n_dates THEN 'datetime'
-            WHEN n_booleans THEN 'boolean'
-            ELSE 'text' END""",
-    )
+    columns = _expected_columns(profile_tables(bundle), bundle.catalog, ignore)
+    return _with_conclusions(_with_totals(columns, _value_tallies(bundle)))
+
+
+def whole_profile(bundle: Bundle, ignore: Sequence[str] | None = None, repeats: DataFrame | None = None) -> DataFrame:
+    """:func:`profile_columns` without a join: one aggregation makes all counts, and one hands them to their tables.
+
+    ``repeats`` is :func:`repeated_system_ids`, if the caller has it already.
+    """
+    of_rows = _row_tallies(bundle, repeated_system_ids(bundle) if repeats is None else repeats)
+    of_values = _value_tallies(bundle)
+    per_table, per_column = ([name for tally in tallies for name in tally.names] for tallies in (of_rows, of_values))
+    terms = union_unlike(tally.rows for tally in (*of_rows, *of_values))
+    totals = aggregate(terms, COLUMN_KEY, **_totals([*per_table, *per_column]))
+    # From here on, a submission has a row per column of its sheets, however many rows those have.
+    facts = union_unlike([bundle.tables, totals]).repartition("submission_id")
+    entry = f"if(column_name IS NULL, NULL, struct(column_name, struct({', '.join(per_column)})))"
+    gathered = {"columns": "any_value(columns, true)", "totals": f"map_from_entries(collect_list({entry}))"}
+    tables = aggregate(facts, TABLE_KEY, **gathered, **_totals(per_table)).where("columns IS NOT NULL")
+    columns = _expected_columns(with_submitted_tables(tables), bundle.catalog, ignore)
+    counted = define(columns, totals="totals[column_name]").select("*", "totals.*").drop("totals")
+    return _with_conclusions(_with_zeros(counted, [*per_table, *per_column]))
 
 
 def repeated_system_ids(bundle: Bundle) -> DataFrame:
@@ -153,36 +147,101 @@ def column_cardinality(bundle: Bundle) -> DataFrame:
     )
 
 
-def _value_counts(bundle: Bundle) -> DataFrame:
-    return aggregate(
+def _expected_columns(tables: DataFrame, catalog: Catalog, ignore: Sequence[str] | None) -> DataFrame:
+    tables = define(
+        tables,
+        pk_name=catalog.pk_name(),
+        is_lookup=catalog.is_lookup(),
+        catalog_has_pk=catalog.per_table(lambda table: any(column.is_pk for column in table.columns), "boolean"),
+        ids_only=f"sort_array(columns) <=> sort_array(array('{SYSTEM_ID}', {catalog.pk_name()}))",
+    )
+    expected = f"concat({catalog.column_names()}, array('{SYSTEM_ID}', coalesce(pk_name, '')))"
+    columns = define(tables, column_name=f"explode(array_union(columns, {expected}))")
+    facts = catalog.column_facts("data_type", "spark_type", "is_nullable", "is_pk", "is_fk", "fk_table_name")
+    return define(
+        define(columns, spec=facts),
+        present="array_contains(columns, column_name)",
+        in_catalog="spec IS NOT NULL",
+        ignored=matches_any("column_name", catalog.ignore if ignore is None else ignore),
+        is_key="column_name = coalesce(pk_name, '')",
+        parent_submitted="coalesce(array_contains(submitted_tables, spec.fk_table_name), false)",
+        data_type="spec.data_type",
+        spark_type="spec.spark_type",
+        required="coalesce(NOT spec.is_nullable, false)",
+        is_pk="coalesce(spec.is_pk, false)",
+        is_fk="coalesce(spec.is_fk, false)",
+        parent_table="spec.fk_table_name",
+    ).drop("spec", "columns", "submitted_tables")
+
+
+def _with_conclusions(counted: DataFrame) -> DataFrame:
+    return define(
+        counted,
+        n_nulls="n_rows - n_values",
+        n_inserted_nulls="if(required AND NOT is_pk AND NOT is_fk, n_inserted - n_values + n_existing_values, NULL)",
+        found_type="""CASE n_values
+            WHEN 0 THEN NULL
+            WHEN n_integers THEN 'integer'
+            WHEN n_numbers THEN 'float'
+            WHEN n_dates THEN 'datetime'
+            WHEN n_booleans THEN 'boolean'
+            ELSE 'text' END""",
+    )
+
+
+def _row_tallies(bundle: Bundle, repeats: DataFrame) -> list[_Tally]:
+    rows = _Tally.of(
+        bundle.rows,
+        TABLE_KEY,
+        n_rows="true",
+        n_without_key="NOT has_key",
+        n_without_system_id="system_id IS NULL",
+        n_inserted=IS_INSERTED,
+    )
+    return [rows, _Tally.of(repeats, TABLE_KEY, n_sharing_system_id="n_rows")]
+
+
+def _value_tallies(bundle: Bundle) -> list[_Tally]:
+    values = _Tally.of(
         typed_values(bundle),
         COLUMN_KEY,
-        n_values="count(*)",
-        n_integers="count_if(kind = 'number' AND id IS NOT NULL)",
-        n_numbers="count_if(kind = 'number')",
-        n_dates="count_if(kind = 'date')",
-        n_booleans="count_if(kind = 'boolean')",
-        n_not_numeric="count_if(number_problem = 'not_numeric')",
-        n_not_integer="count_if(number_problem = 'not_integer')",
-        first_not_numeric="min(CASE WHEN number_problem = 'not_numeric' THEN row_no END)",
-        first_not_integer="min(CASE WHEN number_problem = 'not_integer' THEN row_no END)",
+        n_values="true",
+        n_integers="kind = 'number' AND id IS NOT NULL",
+        n_numbers="kind = 'number'",
+        n_dates="kind = 'date'",
+        n_booleans="kind = 'boolean'",
+        n_not_numeric="number_problem = 'not_numeric'",
+        n_not_integer="number_problem = 'not_integer'",
+        first_not_numeric="CASE WHEN number_problem = 'not_numeric' THEN row_no END",
+        first_not_integer="CASE WHEN number_problem = 'not_integer' THEN row_no END",
     )
+    return [values, _Tally.of(_existing_required_values(bundle), COLUMN_KEY, n_existing_values="true")]
 
 
-def _existing_value_counts(bundle: Bundle) -> DataFrame:
+def _existing_required_values(bundle: Bundle) -> DataFrame:
     """The values of required data columns in the rows that are not inserted, as those are usually the fewer."""
 
     def is_required(column: ColumnSpec) -> bool:
         return not (column.is_nullable or column.is_pk or column.is_fk)
 
     required = f"array_contains({bundle.catalog.column_names(is_required)}, column_name)"
-    values = bundle.values.where(f"{bundle.catalog.is_named_like(is_required)} AND {required}")
-    existing = lookup(values, row_sized(bundle.rows.where(f"NOT {IS_INSERTED}")), ROW_KEY, "left_semi")
-    return aggregate(existing, COLUMN_KEY, n_existing_values="count(*)")
+    values = bundle.values.where(f"{bundle.catalog.is_named_like(is_required)} AND {required}").select(VALUE_KEY)
+    existing = bundle.rows.where(f"row_no IS NOT NULL AND NOT {IS_INSERTED}").select(ROW_KEY)
+    in_existing_row = f"any(column_name IS NULL) OVER (PARTITION BY {', '.join(ROW_KEY)})"
+    marked = define(union_unlike([values, existing]), in_existing_row=in_existing_row)
+    return marked.where("in_existing_row AND column_name IS NOT NULL")
+
+
+def _totals(names: Iterable[str]) -> dict[str, str]:
+    return {name: f"{'sum' if name.startswith('n_') else 'min'}({name})" for name in names}
+
+
+def _with_totals(frame: DataFrame, tallies: Iterable[_Tally]) -> DataFrame:
+    for tally in tallies:
+        totals = aggregate(tally.rows, tally.keys, **_totals(tally.names))
+        frame = _with_zeros(frame.join(totals, tally.keys, "left"), tally.names)
+    return frame
 
 
-def _with_counts(frame: DataFrame, keys: list[str], *counts: DataFrame) -> DataFrame:
-    for counted in counts:
-        frame = frame.join(counted, keys, "left")
-    names = [name for counted in counts for name in counted.columns if name.startswith("n_")]
-    return define(frame, **{name: f"coalesce({name}, 0)" for name in names})
+def _with_zeros(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    return define(frame, **{name: f"coalesce({name}, 0)" for name in names if name.startswith("n_")})

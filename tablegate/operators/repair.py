@@ -18,9 +18,9 @@ from tablegate.bundle import ROW_KEY, SYSTEM_ID, TABLE_KEY, VALUE_KEY, Bundle
 from tablegate.functions.names import matches_any
 from tablegate.functions.sql import constant, one_of
 from tablegate.functions.values import INTEGER_LIMITS
-from tablegate.operators.frames import aggregate, define, lookup, union_all
+from tablegate.operators.frames import aggregate, define, lookup, missing_keys, union_all, union_unlike
 from tablegate.operators.keys import referenced_ids
-from tablegate.runtime import materialize
+from tablegate.runtime import materialize, materialize_if_any, materialize_together
 
 # Shipped settings: the foreign keys that have a default value, and the columns that the target fills itself.
 DEFAULT_FOREIGN_KEYS = {"dataset_contacts": {"contact_type_id": 2, "contact_id": 1}}
@@ -69,7 +69,7 @@ class FillDefaultForeignKeys(Rule):
         }
         defaults = f"{constant(entries, 'map<string, array<struct<column_name: string, text: string>>>')}[table_name]"
         wanted = bundle.rows.where(configured).selectExpr(*ROW_KEY, f"inline({defaults})", "'number' AS kind")
-        filled = materialize(wanted.join(bundle.values.where(configured), VALUE_KEY, "left_anti"))
+        filled = materialize_if_any(wanted.join(bundle.values.where(configured), VALUE_KEY, "left_anti"))
         widened = bundle.with_columns(f"coalesce(array_union(columns, {defaults}.column_name), columns)")
         return widened.with_added_values(filled), filled
 
@@ -85,8 +85,11 @@ class AddMissingParents(Rule):
     def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
         excluded = bundle.catalog.select(self.exclude)
         allowed = [table.table_name for table in bundle.catalog.select(self.include) if table not in excluded]
-        identities = materialize(lookup(referenced_ids(bundle, allowed), bundle.tables, TABLE_KEY, "left_anti"))
-        created = define(identities.select(TABLE_KEY).distinct(), columns=bundle.id_columns())
+        # A null id stands for the table itself, so one shuffle finds both the tables and their rows.
+        referenced = define(referenced_ids(bundle, allowed), id="explode(array(id, NULL))").distinct()
+        absent = materialize_if_any(lookup(referenced, bundle.tables, TABLE_KEY, "left_anti"))
+        identities = absent.where("id IS NOT NULL")
+        created = define(absent.where("id IS NULL").select(TABLE_KEY), columns=bundle.id_columns())
         return replace(bundle, tables=bundle.tables.unionByName(created)).with_identities(identities), identities
 
 
@@ -116,7 +119,7 @@ class BackfillSystemId(Rule):
         only_key = "has_key AND NOT has_system_id"
         tables = bundle.tables.selectExpr(*TABLE_KEY, f"array_contains(columns, '{SYSTEM_ID}') AS fillable")
         keys = bundle.values.where("is_key").select(*ROW_KEY, "text", "kind")
-        candidates = materialize(lookup(bundle.rows.where(only_key), tables, TABLE_KEY).join(keys, ROW_KEY))
+        candidates = materialize_if_any(lookup(bundle.rows.where(only_key), tables, TABLE_KEY).join(keys, ROW_KEY))
         updated = define(candidates, system_id="if(fillable, public_id, NULL)", has_system_id="fillable")
         rows = bundle.rows.where(f"NOT ({only_key})").union(updated.select(bundle.rows.columns))
         filled = define(candidates.where("fillable"), column_name=f"'{SYSTEM_ID}'")
@@ -131,9 +134,9 @@ class CompleteLookupKeys(Rule):
 
     def apply(self, bundle: Bundle) -> tuple[Bundle, DataFrame]:
         catalog = bundle.catalog
-        present = bundle.rows.where(catalog.is_lookup()).selectExpr(*TABLE_KEY, "system_id AS id").distinct()
-        missing = referenced_ids(bundle, catalog.lookup_names).join(present, [*TABLE_KEY, "id"], "left_anti")
-        identities = materialize(lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi"))
+        present = bundle.rows.where(catalog.is_lookup()).selectExpr(*TABLE_KEY, "system_id AS id")
+        missing = missing_keys(referenced_ids(bundle, catalog.lookup_names), present, present.columns)
+        identities = materialize_if_any(lookup(missing, self.tables(bundle), TABLE_KEY, "left_semi"))
         return bundle.with_identities(identities), identities
 
     def tables(self, bundle: Bundle) -> DataFrame:
@@ -173,17 +176,19 @@ class PruneUnchangedLookups(Rule):
             *TABLE_KEY, f"explode(array_except(columns, {bundle.id_columns()})) AS column_name"
         )
         at_stake = f"in_lookup AND NOT is_key AND column_name != '{SYSTEM_ID}'"
-        kept = materialize(lookup(bundle.values.where(at_stake), dropped, dropped.columns, "left_anti"))
+        kept = lookup(bundle.values.where(at_stake), dropped, dropped.columns, "left_anti")
+        # The rows are narrow and are read many times, so this last write also merges the earlier rules' additions.
+        kept, rows = materialize_together(kept, bundle.rows)
         values = bundle.values.where(f"NOT ({at_stake})").unionByName(kept)
-        return replace(bundle, tables=tables, values=values), dropped
+        return replace(bundle, tables=tables, rows=rows, values=values), dropped
 
     def _flag_unchanged(self, bundle: Bundle) -> DataFrame:
         """The tables, with ``unchanged`` set for the lookups that have a key in every row."""
         catalog = bundle.catalog
-        keyless = bundle.rows.where(f"{catalog.is_lookup()} AND NOT has_key")
-        with_new_rows = keyless.selectExpr(*TABLE_KEY, "true AS has_new").distinct()
+        keyless = bundle.rows.where(f"{catalog.is_lookup()} AND NOT has_key").selectExpr(*TABLE_KEY, "true AS has_new")
         keyed_lookup = f"{catalog.is_lookup()} AND coalesce(array_contains(columns, {catalog.pk_name()}), false)"
-        tables = bundle.tables.join(with_new_rows, TABLE_KEY, "left")
+        both = union_unlike([bundle.tables, keyless])
+        tables = aggregate(both, TABLE_KEY, columns="any_value(columns, true)", has_new="any(has_new)")
         return tables.selectExpr(*TABLE_KEY, "columns", f"{keyed_lookup} AND has_new IS NULL AS unchanged")
 
 

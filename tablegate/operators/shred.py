@@ -22,8 +22,9 @@ def shred(documents: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> Stagin
 
 def shred_tables(documents: DataFrame) -> DataFrame:
     """Each table element with the number of records that it declares and the number that it has."""
-    return _tables(documents).selectExpr(
-        *ORIGIN, f"{as_id('length')} AS record_count", "bigint(size(records)) AS n_found"
+    last_runs = _runs(documents).where("is_last")
+    return last_runs.selectExpr(
+        *ORIGIN, f"{as_id('length')} AS record_count", "bigint(n_before + size(records)) AS n_found"
     )
 
 
@@ -31,7 +32,8 @@ def shred_columns(documents: DataFrame) -> DataFrame:
     """The columns of each table element, as given by the fields of its first new record."""
     first_new = "get(filter(records, record -> record.cloned_id IS NULL), 0)"
     return (
-        _tables(documents)
+        _runs(documents)
+        .where("NOT follows_new")
         .selectExpr(*ORIGIN, f"posexplode({first_new}.fields) AS (position, field)")
         .selectExpr(*ORIGIN, "position + 1 AS field_no", "field.tag AS column_name", "field.type AS column_type")
     )
@@ -70,23 +72,24 @@ def shred_values(documents: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) ->
 def record_elements(documents: DataFrame) -> DataFrame:
     """Each record as it stands in its document: its position, ``id``, ``cloned_id`` and ``fields``."""
     return (
-        _tables(documents)
-        .selectExpr(*ORIGIN, "posexplode(records) AS (position, record)")
-        .selectExpr(*ORIGIN, "position + 1 AS record_no", "record.*")
+        _runs(documents)
+        .selectExpr(*ORIGIN, "n_before", "posexplode(records) AS (position, record)")
+        .selectExpr(*ORIGIN, "n_before + position + 1 AS record_no", "record.*")
     )
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """Add ``n_tables, n_records, n_fields, n_chars``, which are null unless a document is well-formed."""
-    measured = define(documents, records="flatten(tables.records)")
-    measured = define(measured, texts="flatten(records.fields).text")
-    return define(
-        measured,
-        n_tables="bigint(array_size(tables))",
-        n_records="bigint(array_size(records))",
-        n_fields="bigint(array_size(texts))",
-        n_chars="bigint(length(array_join(texts, '')))",
-    ).drop("records", "texts")
+    """Per delivery: ``status``, and if that is ok ``root_tag, n_tables, n_records, n_fields, n_chars``."""
+    pieces = define(define(documents, records="flatten(runs.records)"), texts="flatten(records.fields).text")
+    sizes = {
+        "n_tables": "array_size(array_remove(runs.is_last, false))",
+        "n_records": "array_size(records)",
+        "n_fields": "array_size(texts)",
+        "n_chars": "length(array_join(texts, ''))",
+    }
+    delivery = ["submission_id", "document_id", "n_parts", "part", "delivery_id", "status"]
+    totals = {name: f"sum({name})" for name in sizes}
+    return aggregate(define(pieces, **sizes), delivery, root_tag="max(root_tag)", **totals)
 
 
 def winning_parts(deliveries: DataFrame) -> DataFrame:
@@ -114,8 +117,5 @@ def current_versions(parts: DataFrame) -> DataFrame:
     return whole.select("submission_id", "newest.version.*", "newest.file_name")
 
 
-def _tables(documents: DataFrame) -> DataFrame:
-    document = ["submission_id", "document_id", "part"]
-    return documents.selectExpr(*document, "posexplode(tables) AS (position, element)").selectExpr(
-        *document, "position + 1 AS table_no", "element.tag AS class_name", "element.length", "element.records"
-    )
+def _runs(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("submission_id", "document_id", "part", "inline(runs)")

@@ -5,16 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.bundle import ROW_KEY, TABLE_KEY, Bundle
 from tablegate.catalog import Catalog, TableSpec
-from tablegate.functions.sql import identifier, literal, one_of
+from tablegate.functions.sql import identifier, literal
 from tablegate.functions.values import as_type
-from tablegate.operators.frames import aggregate, define, number_rows, union_all
+from tablegate.operators.frames import define
 from tablegate.operators.helper_columns import helper_rows, parse_helper_cells
-from tablegate.runtime import concurrently, materialize
-from tablegate.store import Store
+from tablegate.plans.sequences import with_public_ids
+from tablegate.runtime import concurrently, materialize, materialize_if_any, materialize_observing
+from tablegate.store import Batch, Store
 
 ALLOCATION_KEY = [*TABLE_KEY, "change_request", "pk_name", "system_id"]
 
@@ -31,32 +31,29 @@ def allocate_ids(
 ) -> DataFrame:
     """Give each row that the parsed cells spell a new public id, and insert it. Returns all stored allocations.
 
-    Ids continue densely from the highest that a table has, by submission and system id, so the same input gets
+    Ids come from a range above the table's high-water mark, by submission and system id, so the same input gets
     the same ids. They are stored before any row is inserted: a later run keeps them, and inserts only the rows
     that are still missing. Allocations belong to a ``change_request``; under another, the same rows get new ids.
     """
     spelled = define(helper_rows(cells, catalog), change_request=literal(change_request))
-    fresh = materialize(spelled.join(store.allocations.read(), ALLOCATION_KEY, "left_anti"))
+    batch = Batch.of(cells.select("submission_id").distinct())
+    fresh = materialize_if_any(spelled.join(store.allocations.read_around(batch), ALLOCATION_KEY, "left_anti"))
     if not fresh.isEmpty():
-        taken = union_all(rows.select("table_name", "public_id") for rows in (target_rows, store.allocated_ids()))
-        in_catalog = one_of("table_name", [table.table_name for table in catalog.tables])
-        # At most one row per catalog table.
-        highest = F.broadcast(aggregate(taken.where(in_catalog), ["table_name"], highest="max(public_id)"))
-        numbered = number_rows(fresh, ["table_name"], ["submission_id", "system_id"], "rank")
-        numbered = numbered.join(highest, "table_name", "left")
-        store.allocations.append(define(numbered, public_id="greatest(highest, 0) + rank"))
-
-    allocations = store.allocations.read()
-    missing = materialize(allocations.join(store.inserted_ids(), ["table_name", "public_id"], "left_anti"))
-    tables = catalog.select(name for (name,) in missing.select("table_name").distinct().take(len(catalog.tables)))
-    concurrently(store.spark, [partial(_insert_rows, store, table, missing) for table in tables])
-    return allocations
-
-
-def _insert_rows(store: Store, table: TableSpec, allocations: DataFrame) -> None:
+        allocated = with_public_ids(store, catalog, fresh, ["submission_id", "system_id"], target_rows)
+        store.allocations.append(allocated, batch)
+
+    missing = store.allocations.read(batch).join(store.inserted_ids(batch), ["table_name", "public_id"], "left_anti")
+    missing, seen = materialize_observing(missing, tables="collect_set(table_name)")
+    tables = catalog.select(seen["tables"])
+    concurrently(store.spark, [partial(_insert_rows, store, table, missing, batch) for table in tables])
+    return store.allocations.read()
+
+
+def _insert_rows(store: Store, table: TableSpec, allocations: DataFrame, batch: Batch) -> None:
     typed = {c.column_name: as_type(f"attributes[{literal(c.column_name)}]", c.spark_type) for c in table.columns}
     typed[table.pk_name] = "public_id"
     typed |= {"submission_id": "submission_id", "allocation": "struct(table_name, public_id)"}
     rows = allocations.where(f"table_name = {literal(table.table_name)}")
     rows = define(rows, attributes="from_json(row_json, 'map<string, string>')")
-    store.lookup_table(table).append(rows.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in typed.items())))
+    rows = rows.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in typed.items()))
+    store.lookup_table(table).append(rows, batch)

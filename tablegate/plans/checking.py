@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -12,22 +11,33 @@ from pyspark.sql import DataFrame
 from tablegate.bundle import Bundle
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import one_of
-from tablegate.operators.checks import ERROR, INFO, STANDARD_CHECKS, WARNING, Check, RowCheck, distinct_findings
-from tablegate.operators.frames import aggregate, define, union_all
+from tablegate.operators.checks import (
+    ERROR,
+    INFO,
+    REPEATED_SYSTEM_ID,
+    STANDARD_CHECKS,
+    WARNING,
+    Check,
+    RowCheck,
+    distinct_findings,
+    with_passed,
+)
+from tablegate.operators.frames import aggregate, define, union_all, union_unlike
 from tablegate.operators.offenders import (
     UNKNOWN_PUBLIC_KEY,
     name_offenders,
     offending_keys,
-    offending_numbers,
-    offending_system_ids,
+    offending_values,
     with_key_warnings,
 )
 from tablegate.operators.repair import SHIPPED_RULES, AddMissingParents, Step, repair, repair_with_log
-from tablegate.plans.uploads import with_submission_ids
-from tablegate.runtime import concurrently, materialize
+from tablegate.plans.uploads import WORKBOOK, with_submission_ids
+from tablegate.runtime import concurrently, materialize_together
 from tablegate.sources.workbooks import Workbooks, decode_workbooks
 from tablegate.store import Batch, Store
 
+UNREADABLE_FILE = "unreadable_file"
+
 
 class ValidationError(Exception):
     """Raised, after the findings are stored, when a strict run has submissions that did not pass."""
@@ -70,8 +80,7 @@ class Checked:
 
         Exports join the values with their tables, so filtering the values too would only add a shuffle.
         """
-        passing = map(self.passed.keep, (self.repaired.tables, self.repaired.rows))
-        tables, rows = concurrently(self.repaired.rows.sparkSession, [partial(materialize, frame) for frame in passing])
+        tables, rows = materialize_together(*map(self.passed.keep, (self.repaired.tables, self.repaired.rows)))
         return replace(self.repaired, tables=tables, rows=rows)
 
 
@@ -80,7 +89,7 @@ def load_workbooks(store: Store, catalog: Catalog, uploads: DataFrame) -> Workbo
 
     Uploads without a submission id get one. A file that was sent before the one with the stored verdict is left out.
     """
-    uploads = with_submission_ids(store, uploads, "workbook")
+    uploads = with_submission_ids(store, uploads, WORKBOOK)
     books = decode_workbooks(uploads, catalog, store.verdicts.read(Batch.mentioned_in(uploads)))
     unreadable = define(books.unreadable, part="1", status="'unreadable'")
     ignored = define(books.files, sheet_name="explode(ignored_sheets)")
@@ -102,47 +111,36 @@ def check_workbooks(store: Store, catalog: Catalog, uploads: DataFrame, policy:
 
 def check_cells(store: Store, catalog: Catalog, sheet_cells: DataFrame, policy: Policy = Policy()) -> Checked:
     """Check submissions whose sheets are already loaded as cells."""
-    files = define(sheet_cells.select("submission_id").distinct(), file_name="string(NULL)", error="string(NULL)")
-    return _check(store, Bundle.from_cells(sheet_cells, catalog), files, policy)
+    return _check(store, Bundle.from_cells(sheet_cells, catalog), sheet_cells.select("submission_id"), policy)
 
 
 def _check(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> Checked:
-    first_steps = [lambda: _repair(store, bundle, files, policy), lambda: Batch.of(files)]
-    (repaired, without_parents), batch = concurrently(store.spark, first_steps)
-    findings, offenders = concurrently(
-        store.spark,
-        [
-            lambda: materialize(distinct_findings(repaired, policy.checks, policy.ignore)),
-            lambda: materialize(_offenders(repaired, without_parents, policy)),
-        ],
-    )
+    """``files`` mentions each submission at least once, and may have its ``file_name``, ``sent_at`` and ``error``."""
+    batch = Batch.mentioned_in(files)
+    first_steps = [lambda: _repair(store, bundle, batch, policy), lambda: batch.extent]
+    (repaired, without_parents), _ = concurrently(store.spark, first_steps)
+    offenders = store.offenders.replace_and_read(batch, _offenders(repaired, without_parents, policy), batch.is_narrow)
+    repeats = offenders.where(f"code = '{REPEATED_SYSTEM_ID.code}'") if REPEATED_SYSTEM_ID in policy.checks else None
+    findings = distinct_findings(repaired, policy.checks, policy.ignore, repeats)
     findings = with_key_warnings(findings, offenders) if policy.target_keys is not None else findings
-    unreadable = batch.submissions.where("error IS NOT NULL").selectExpr(
+    unreadable = _with_error(files).where("error IS NOT NULL").selectExpr(
         "submission_id",
         "'' AS table_name",
         "'' AS column_name",
-        "'unreadable_file' AS code",
+        f"'{UNREADABLE_FILE}' AS code",
         f"'{ERROR}' AS severity",
         "concat('The file cannot be read as xlsx. ', error) AS message",
     )
-
-    def judge() -> Batch:
-        outcomes = Batch.of(_with_verdicts(batch.submissions, findings))
-        store.verdicts.update(batch, outcomes.submissions)
-        return outcomes
-
-    writes = [
-        judge,
-        lambda: store.findings.replace(batch, name_offenders(findings, offenders).unionByName(unreadable)),
-        lambda: store.offenders.replace(batch, offenders),
-    ]
-    verdicts = concurrently(store.spark, writes)[0]
+    findings = with_passed(name_offenders(findings.unionByName(unreadable), offenders))
+    findings = store.findings.replace_and_read(batch, findings, batch.is_narrow)
+    verdicts = Batch.of(_with_verdicts(files, findings))
+    store.verdicts.update(batch, verdicts.submissions)
     if policy.fail_on_errors and (n_failed := verdicts.where("verdict != 'passed'").submissions.count()):
         raise ValidationError(f"{n_failed} submission(s) did not pass; the findings are in {store.findings.path}.")
     return Checked(verdicts, repaired)
 
 
-def _repair(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> tuple[Bundle, Bundle]:
+def _repair(store: Store, bundle: Bundle, batch: Batch, policy: Policy) -> tuple[Bundle, Bundle]:
     """The repaired bundle, and the one in which the tables that were not submitted are still absent."""
     snapshots = []
 
@@ -154,15 +152,14 @@ def _repair(store: Store, bundle: Bundle, files: DataFrame, policy: Policy) -> t
     rules = [*earlier, remember, *policy.rules[len(earlier) :]]
     if policy.log_repairs:
         repaired, log = repair_with_log(bundle, rules)
-        store.repairs.replace(Batch(files), log)
+        store.repairs.replace(batch, log)
     else:
         repaired = repair(bundle, rules)
-    # The ids of the rows are narrow and are read many times, so it pays to merge the rules' additions into them.
-    return replace(repaired, rows=materialize(repaired.rows)), snapshots[0]
+    return repaired, snapshots[0]
 
 
 def _offenders(repaired: Bundle, without_parents: Bundle, policy: Policy) -> DataFrame:
-    reports = [offending_numbers(repaired, policy.ignore), offending_system_ids(repaired)]
+    reports = [offending_values(repaired, policy.ignore)]
     if policy.target_keys is not None:
         reports.append(offending_keys(without_parents, policy.target_keys))
     codes = {UNKNOWN_PUBLIC_KEY, *(check.code for check in policy.checks if isinstance(check, Check))}
@@ -171,8 +168,13 @@ def _offenders(repaired: Bundle, without_parents: Bundle, policy: Policy) -> Dat
 
 def _with_verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:
     counts = {f"n_{severity}s": f"count_if(severity = '{severity}')" for severity in (ERROR, WARNING, INFO)}
+    described = {name: f"any_value({name}, true)" for name in files.columns if name != "submission_id"}
+    counted = findings.where(f"code != '{UNREADABLE_FILE}'").select("submission_id", "severity")
     return define(
-        files.join(aggregate(findings, ["submission_id"], **counts), "submission_id", "left"),
+        _with_error(aggregate(union_unlike([files, counted]), ["submission_id"], **described, **counts)),
         verdict="CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN n_errors > 0 THEN 'failed' ELSE 'passed' END",
-        **{name: f"coalesce({name}, 0)" for name in counts},
     )
+
+
+def _with_error(files: DataFrame) -> DataFrame:
+    return files if "error" in files.columns else define(files, error="string(NULL)")

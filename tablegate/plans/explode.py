@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.catalog import Catalog
 from tablegate.functions.sql import one_of
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
-from tablegate.operators.entities import EntityLayout, entity_rows, gather_records, uncatalogued_fields
+from tablegate.operators.entities import (
+    EntityLayout,
+    gather_records,
+    typed_columns,
+    uncatalogued_fields,
+    with_extra_fields,
+)
 from tablegate.operators.frames import aggregate, define
 from tablegate.plans.ledger import reopen, set_pending
-from tablegate.runtime import concurrently, materialize, scratch_scope
+from tablegate.runtime import concurrently, materialize, materialize_observing, observed, scratch_scope
 from tablegate.store import Batch, Store
-from tablegate.store.layout import MAX_ADDED_COLUMNS
-from tablegate.store.tables import IDS_PER_SHARD
+from tablegate.store.index import LANE
+
+# A store adds this many columns to its entity tables. Further fields go into each table's overflow map.
+MAX_ADDED_COLUMNS = 5_000
+# A row has a null for every column of the other tables in its write, so a very large catalog takes several writes.
+COLUMNS_PER_WRITE = 500
 
 
 def explode_submissions(
@@ -57,24 +68,38 @@ def write_entities(
 ) -> list[str]:
     """Replace the batch's rows in these entity tables. Returns the names of the tables that got rows.
 
-    The values are read and pivoted once for all tables. Each table then only casts its own partition.
+    The values are read and pivoted once for all tables.
     """
-    gathered = gather_records(store.staging["values"].read(batch), layouts, wire)
-    gathered = define(gathered, lane=f"submission_id DIV {IDS_PER_SHARD // 8}")
-
-    def write(layout: EntityLayout) -> None:
-        rows = entity_rows(records, layout) if layout.table.table_name in filled else None
-        store.entity_table(layout).replace(batch, rows, clustered=True)
-
+    values = store.staging["values"].read(batch)
     with scratch_scope(store.spark):
-        records = materialize(gathered.hint("rebalance", "table_name", "lane"), partition_by=["table_name"])
-        filled = {name for (name,) in records.select("table_name").distinct().collect()}
-        concurrently(store.spark, [partial(write, layout) for layout in layouts])
+        records = gather_records(values, layouts, wire)
+        if any(layout.added for layout in layouts) or store.refused_columns.index(batch):
+            records = with_extra_fields(records, values, layouts, store.refused_columns.read(batch), wire)
+        return replace_entities(store, layouts, batch, deal_by_table(records))
+
+
+def deal_by_table(records: DataFrame) -> DataFrame:
+    """Bring the records of a table and of neighbouring submissions together, so that each task writes few files."""
+    return define(records, lane=LANE).hint("rebalance", "table_name", "lane").drop("lane")
+
+
+def replace_entities(store: Store, layouts: Sequence[EntityLayout], batch: Batch, records: DataFrame) -> list[str]:
+    """:func:`write_entities` for records that are gathered and dealt already. One write fills all the tables."""
+    stale = [table for table in map(store.entity_table, layouts) if table.index(batch)]
+    concurrently(store.spark, [partial(table.delete, batch) for table in stale])
+    columns = {layout.table.table_name: typed_columns(layout, "added" in records.columns) for layout in layouts}
+    writes, filled = list(_share_out(columns)), []
+    if len(writes) > 1:
+        records = materialize(records, partition_by=["table_name"])
+    for tables in writes:
+        own, seen = observed(records.where(one_of("table_name", tables)), tables="collect_set(table_name)")
+        store.entity_tables.append_typed(batch, own, tables)
+        filled += seen.get["tables"]
     return sorted(filled)
 
 
 def evolve_entities(store: Store, catalog: Catalog, batch: Batch, wire: ExchangeFormat = DEFAULT_FORMAT) -> list[str]:
-    """Add the batch's staged fields that the entity tables lack, and fill them. Returns the tables that grew."""
+    """Add the batch's staged fields that the entity tables have no column for, and fill them. Returns those tables."""
     grown = _add_columns(store, catalog, batch)
     if grown:
         layouts = [layout for layout in store.entity_layouts(catalog) if layout.table.table_name in grown]
@@ -82,17 +107,28 @@ def evolve_entities(store: Store, catalog: Catalog, batch: Batch, wire: Exchange
     return grown
 
 
+def _share_out(columns: Mapping[str, dict[str, str]]) -> Iterator[dict[str, dict[str, str]]]:
+    tables = {}
+    for table_name, typed in columns.items():
+        if tables and sum(map(len, tables.values())) + len(typed) > COLUMNS_PER_WRITE:
+            yield tables
+            tables = {}
+        tables[table_name] = typed
+    if tables:
+        yield tables
+
+
 def _add_columns(store: Store, catalog: Catalog, batch: Batch) -> list[str]:
-    """Where there is not room for all, the fields that the fewest submissions have stay in staging and are reported."""
+    """Where there is not room for all, the fields that the fewest submissions have are listed for the overflow map."""
     added = {layout.table.table_name: layout.added for layout in store.entity_layouts(catalog)}
     known = catalog.per_table(lambda table: added[table.table_name], "array<string>")
     fields = uncatalogued_fields(store.staging["values"].read(batch), catalog)
-    missing = materialize(fields.where(f"NOT array_contains({known}, column_name)"))
+    missing = fields.where(f"NOT array_contains({known}, column_name)")
+    missing, seen = materialize_observing(missing, tables="collect_set(table_name)")
     column = ["table_name", "column_name"]
     commonest = aggregate(missing, column, n_submissions="count(*)").orderBy(F.desc("n_submissions"), *column)
     chosen = materialize(commonest.limit(max(0, MAX_ADDED_COLUMNS - sum(map(len, added.values())))))
     store.refused_columns.replace(batch, missing.join(chosen, column, "left_anti"))
-    grown = sorted({row.table_name for row in chosen.collect()})
-    if grown:
-        store.add_entity_columns(chosen)
-    return grown
+    if new_columns := chosen.select(column).collect():
+        store.add_entity_columns(new_columns)
+    return sorted(seen["tables"])

@@ -18,7 +18,9 @@ from tablegate.operators.staging import Staging
 from tablegate.paths import claim_folder
 from tablegate.plans.staging import screen_documents
 from tablegate.runtime import concurrently, materialize
-from tablegate.sources.documents import write_documents
+from tablegate.sources.documents import ONE_BLOCK, write_documents
+from tablegate.sources.jdbc import Database
+from tablegate.sources.live import send_upload
 from tablegate.sources.tsv import read_tsv, write_tsv
 from tablegate.store import Batch, Store
 
@@ -51,12 +53,13 @@ def export_xml(
     return concurrently(spark, [write, lambda: problems.write.parquet(f"{folder}/{REPORT_FOLDER}")])[0]
 
 
-def archive_as_xml(store: Store, batch: Batch, records: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> None:
-    """Archive the encoded records of a batch as its documents. A submission without any gets an empty one."""
-    documents = batch.submissions.join(assemble_documents(records, wire), "submission_id", "left")
+def as_documents(batch: Batch, records: DataFrame, wire: ExchangeFormat = DEFAULT_FORMAT) -> DataFrame:
+    """The encoded records of a batch as its documents. A submission without any gets an empty one."""
+    uploads = batch.submissions.to(StructType.fromDDL("submission_id bigint, file_name string, sent_at timestamp_ntz"))
+    documents = uploads.join(assemble_documents(records, wire), "submission_id", "left")
     content = f"binary(coalesce(content, {literal(f'<{wire.root_tag}/>')}))"
-    complete = define(documents.fillna({"part": 1, "n_parts": 1}), delivery_id="0L", content=content)
-    store.archive.replace(batch, complete)
+    labels = {"document_id": "0L", "delivery_id": "0L", "encoding": "'utf-8'", **ONE_BLOCK}
+    return define(documents.fillna({"part": 1, "n_parts": 1}), content=content, **labels)
 
 
 def upload_as_tsv(store: Store, documents: DataFrame, folder: str, wire: ExchangeFormat = DEFAULT_FORMAT) -> Staging:
@@ -67,12 +70,13 @@ def upload_as_tsv(store: Store, documents: DataFrame, folder: str, wire: Exchang
     return upload_relations(store, shred(screen_documents(store, documents), wire), folder)
 
 
-def upload_relations(store: Store, staging: Staging, folder: str) -> Staging:
-    """:func:`upload_as_tsv` for any staging relations."""
+def upload_relations(store: Store, staging: Staging, folder: str, database: Database | None = None) -> Staging:
+    """:func:`upload_as_tsv` for any staging relations. With a ``database``, the upload tables are kept there."""
+    load = store.replace_upload if database is None else partial(send_upload, database)
 
     def transfer(name: str, relation: DataFrame) -> DataFrame:
         write_tsv(relation, f"{folder}/{name}")
-        return store.replace_upload(name, read_tsv(store.spark, f"{folder}/{name}", relation.columns))
+        return load(name, read_tsv(store.spark, f"{folder}/{name}", relation.columns))
 
     return Staging(*concurrently(store.spark, [partial(transfer, *named) for named in staging._asdict().items()]))
 

@@ -15,7 +15,7 @@ from tablegate.store import Batch, Store
 
 # The states of a submission: registered, and completely stored and waiting for a curator.
 NEW, PENDING = 1, 2
-_STATUS_TEXT = f"CASE state_id WHEN {NEW} THEN 'New' WHEN {PENDING} THEN 'Pending' END"
+_STATUS_TEXT = f"CASE {{}} WHEN {NEW} THEN 'New' WHEN {PENDING} THEN 'Pending' END"
 # The header columns that a register event sets, each with its field in the event.
 _REGISTERED_FIELDS = {
     "submission_name": "submission_name",
@@ -55,14 +55,12 @@ def register(store: Store, batch: Batch, registration: Registration = Registrati
 
 def reopen(store: Store, batch: Batch) -> None:
     """Put registered submissions back in state New, before their stored rows are changed."""
-    headers = store.headers.read(batch)
-    if not headers.where(f"state_id != {NEW}").isEmpty():
-        store.headers.update(batch, _in_state(headers, str(NEW)))
+    _move_to(store, batch, NEW)
 
 
 def set_pending(store: Store, batch: Batch) -> None:
     """Mark registered submissions as completely stored. This is the last step of any import."""
-    store.headers.update(batch, _in_state(store.headers.read(batch), str(PENDING)))
+    _move_to(store, batch, PENDING)
 
 
 def record_events(store: Store, events: DataFrame) -> None:
@@ -72,8 +70,8 @@ def record_events(store: Store, events: DataFrame) -> None:
     result does not depend on how the log is cut into batches, and an event may precede its registration.
     """
     events = materialize(state_events(events).dropDuplicates(["event_id"]))
-    store.events.insert_new(events, ["event_id"])
-    mentioned = Batch.mentioned_in(events)
+    mentioned = Batch.of(events.select("submission_id").distinct())
+    store.events.insert_new(events, ["event_id"], mentioned)
     folded = materialize(fold_events(store.events.read(mentioned)))
     updates = [
         lambda: store.headers.update(mentioned, _headers(folded, store.headers.read(mentioned))),
@@ -112,5 +110,9 @@ def _activity(folded: DataFrame) -> DataFrame:
     )
 
 
+def _move_to(store: Store, batch: Batch, state: int) -> None:
+    store.headers.amend(batch, state_id=str(state), status_text=_STATUS_TEXT.format(state))
+
+
 def _in_state(headers: DataFrame, state: str) -> DataFrame:
-    return define(define(headers, state_id=state), status_text=_STATUS_TEXT)
+    return define(define(headers, state_id=state), status_text=_STATUS_TEXT.format("state_id"))

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.operators.shred import current_versions, winning_parts
 from tablegate.runtime import materialize
-from tablegate.sources.documents import DELIVERY_KEY, DOCUMENT_KEY
+from tablegate.sources.documents import BLOCK_KEY, DELIVERY_KEY, DOCUMENT_COLUMNS, DOCUMENT_KEY, distinct_documents
 from tablegate.store import Batch, Store
 
+_CONTENT = [*DOCUMENT_KEY, "part"]
+
 
 def hold_parts(store: Store, arrived: DataFrame) -> DataFrame:
     """Store usable parts, note which are still missing, and return the earlier ones that are needed now.
@@ -17,7 +19,7 @@ def hold_parts(store: Store, arrived: DataFrame) -> DataFrame:
     Those are the stored parts that, with the ones that ``arrived``, make up each submission's newest complete set.
     """
     batch = Batch.of(arrived.select("submission_id").distinct())
-    store.parts.append(arrived.join(store.parts.read(batch), DELIVERY_KEY, "left_anti"))
+    store.parts.insert_new(arrived, BLOCK_KEY, batch)
     held = store.parts.read(batch)
     winners = materialize(winning_parts(held))
     store.missing_parts.replace(batch, _gaps(winners))
@@ -26,6 +28,38 @@ def hold_parts(store: Store, arrived: DataFrame) -> DataFrame:
     return held.join(earlier, DELIVERY_KEY, "left_semi")
 
 
+def match_loose_parts(store: Store, parts: DataFrame) -> DataFrame:
+    """Store usable parts that have no id but a digest as ``document_id``, and return the complete sets they are in.
+
+    Parts of one name are matched, newest first, as soon as all numbers are there. A part belongs to one set for good,
+    so the next sender who uses the name starts afresh. Content that is in a set already can join another only in the
+    run that delivers it again. The ``document_id`` of a set is a hash of the digests of all its parts.
+    """
+    arrived = materialize(distinct_documents(define(parts, submission_id="xxhash64(file_name, n_parts)")))
+    names = Batch.mentioned_in(arrived)
+    store.loose_parts.insert_new(arrived, BLOCK_KEY, names)
+    held = store.loose_parts.read(names)
+    store.matched_parts.append(_new_sets(held, store.matched_parts.read(names), arrived), names)
+    matched = store.matched_parts.read(names)
+    members = matched.join(matched.join(arrived, DELIVERY_KEY, "left_semi").select("set_id"), "set_id", "left_semi")
+    firsts = materialize(aggregate(members, [*_CONTENT, "set_id"], delivery_id="min(delivery_id)"))
+    sets = define(held.join(firsts, DELIVERY_KEY), submission_id="bigint(NULL)", document_id="set_id")
+    return sets.select(DOCUMENT_COLUMNS)
+
+
+def _new_sets(held: DataFrame, matched: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The held deliveries that can be matched now, each with its ``set_id``."""
+    free = held.where("block = 0").select(*DELIVERY_KEY, "sent_at").join(matched, DELIVERY_KEY, "left_anti")
+    unseen = define(free.join(matched, _CONTENT, "left_anti"), is_repeat="false")
+    repeats = free.join(matched, _CONTENT, "left_semi").join(arrived, DELIVERY_KEY, "left_semi")
+    eligible = materialize(unseen.unionByName(define(repeats, is_repeat="true")))
+    contents = aggregate(eligible, _CONTENT, is_repeat="any(is_repeat)", latest="max(struct(sent_at, delivery_id))")
+    turn = "row_number() OVER (PARTITION BY submission_id, part ORDER BY is_repeat, latest DESC, document_id)"
+    queued, one_set = define(contents, turn=turn), ["submission_id", "n_parts", "turn"]
+    sets = aggregate(queued, one_set, n_found="count(*)", set_id="bit_xor(xxhash64(part, document_id))")
+    return eligible.join(queued.join(sets.where("n_found = n_parts"), one_set).select(*_CONTENT, "set_id"), _CONTENT)
+
+
 def _gaps(parts: DataFrame) -> DataFrame:
     """Ranges rather than single numbers, as a sender may announce any number of parts."""
     sets = aggregate(parts, DOCUMENT_KEY, sent_at="max(sent_at)")

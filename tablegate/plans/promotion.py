@@ -3,6 +3,9 @@
 A foreign key that has only a system id *awaits* that row of its submission, and takes that row's new id. Ids are
 stored before any row is inserted, and a submission is recorded as promoted only after all its rows are. So a run that
 stops anywhere can be repeated: it keeps the ids, and inserts only the rows that the target still lacks.
+
+A promotion is of one version of a submission. When that is sent again, its further rows are inserted too. But rows in
+the target never change, so a version that alters or drops a promoted row is held back for a curator to look at.
 """
 
 from __future__ import annotations
@@ -10,14 +13,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.catalog import Catalog, ColumnSpec, TableSpec
-from tablegate.functions.sql import identifier, literal, one_of
-from tablegate.operators.entities import EntityLayout, public_id_column
-from tablegate.operators.frames import aggregate, define, empty_frame, lookup, number_rows, row_sized, union_all
+from tablegate.functions.sql import identifier, literal
+from tablegate.operators.entities import OVERFLOW, REJECTED, EntityLayout, public_id_column
+from tablegate.operators.frames import aggregate, define, empty_frame, lookup, row_sized, union_all
 from tablegate.operators.graph import longest_paths
+from tablegate.plans.constraints import check_constraints
 from tablegate.plans.ledger import PENDING
+from tablegate.plans.sequences import with_public_ids
 from tablegate.runtime import concurrently, materialize
 from tablegate.store import Batch, Store, Target
 
@@ -28,26 +32,32 @@ _PARENT = ["submission_id", "parent_table", "parent_id"]
 _AWAITED = "array<struct<column_name: string, parent_table: string, parent_id: bigint>>"
 
 
-def promote_submissions(store: Store, target: Target) -> Batch:
-    """Promote every Pending submission that has not been. Returns them, with their ``outcome`` and its ``reason``.
+def promote_submissions(store: Store, target: Target, among: Batch | None = None, strict: bool = False) -> Batch:
+    """Promote the Pending submissions, or those among a batch, whose present version has not been promoted.
 
-    A submission is held back whole if a row that it awaits is missing, or if its rows await each other in a cycle.
-    Later runs try it again.
+    Returns them, with their ``outcome`` and its ``reason``. A submission is held back whole if a row that it awaits is
+    missing, if its rows await each other in a cycle, or if a row that was promoted earlier has changed. A ``strict``
+    run also holds back those that break a constraint of the target. Later runs try them again.
     """
 
     def job() -> Batch:
-        pending = store.headers.read().where(f"state_id = {PENDING}").select("submission_id")
-        done = store.promotions.read().where(f"outcome = '{PROMOTED}'")
-        candidates = Batch.of(pending.join(done, "submission_id", "left_anti"))
-        rows = materialize(candidates.keep(_entity_rows(store, target.catalog)))
+        pending = store.headers.read_with_entry(among).where(f"state_id = {PENDING}")
+        versions = pending.selectExpr("submission_id", "entry_no AS header_entry")
+        candidates = Batch.of(versions.join(store.promoted_versions.read(among), versions.columns, "left_anti"))
+        rows = materialize(candidates.keep(_entity_rows(store, target.catalog, candidates)))
         awaited = rows.selectExpr(*_ROW, "inline(awaited)").where("parent_id IS NOT NULL")
-        waved = materialize(_with_waves(rows.select(_ROW), awaited))
-        outcomes = Batch.of(_outcomes(candidates, waved, awaited))
-        accepted = outcomes.where(f"outcome = '{PROMOTED}'")
+        waved = materialize(_with_waves(rows.drop("awaited"), awaited))
+        obstacles = [*_unreachable(waved, awaited), _altered(store.promoted_rows.read(candidates), waved)]
+        if strict:
+            failed = check_constraints(store, target.catalog, target.keys(), candidates).where("n_violations > 0")
+            obstacles.append(define(failed.submissions, reason="n_violations || ' violation(s) of constraints'"))
+        outcomes = Batch.of(_outcomes(candidates, obstacles))
+        accepted = Batch.of(outcomes.where(f"outcome = '{PROMOTED}'").keep(candidates.submissions))
         if not accepted.is_empty():
             _allocate(store, target, accepted, waved, awaited)
             _insert_parents_first(store, target, accepted)
         store.promotions.update(outcomes, outcomes.submissions)
+        store.promoted_versions.update(accepted, accepted.submissions)
         return outcomes
 
     return Batch.outliving(store.spark, job)
@@ -72,20 +82,22 @@ def _foreign_keys(table: TableSpec, catalog: Catalog) -> list[ColumnSpec]:
     return [key for key in table.foreign_keys if not catalog.ignores(key) and key.column_name != table.pk_name]
 
 
-def _entity_rows(store: Store, catalog: Catalog) -> DataFrame:
-    """The ids of the rows of all entity tables, each with what its foreign keys have ``awaited``."""
+def _entity_rows(store: Store, catalog: Catalog, batch: Batch) -> DataFrame:
+    """The ids of the entity rows around a batch, each with what its foreign keys have ``awaited`` and a ``digest``."""
     tables = {table.java_class: table.table_name for table in catalog.tables}
-    frames = [empty_frame(store.spark, f"a bigint, b string, c bigint, d {_AWAITED}")]
-    for table in catalog.tables:
+    frames = [empty_frame(store.spark, f"a bigint, b string, c bigint, d {_AWAITED}, e bigint")]
+    for table in (table for table in catalog.tables if store.entity_table(EntityLayout(table)).index(batch)):
         awaited = ", ".join(
             f"struct({literal(key.column_name)}, {literal(tables.get(key.class_name, key.class_name))}, "
             f"if({identifier(public_id_column(key.column_name))} IS NULL, {identifier(key.column_name)}, NULL))"
             for key in _foreign_keys(table, catalog)
         )
         origin = ("submission_id", literal(table.table_name), "local_db_id")
-        stored = store.entity_table(EntityLayout(table)).read()
-        frames.append(stored.selectExpr(*origin, f"CAST(array({awaited}) AS {_AWAITED})"))
-    return union_all(frame.toDF(*_ROW, "awaited") for frame in frames)
+        stored = store.entity_table(EntityLayout(table)).read_around(batch).drop(REJECTED, OVERFLOW)
+        # JSON leaves nulls out, so a column that the catalog gains later does not alter the digest.
+        digest = "xxhash64(to_json(struct(*), map('timeZone', 'UTC')))"
+        frames.append(stored.selectExpr(*origin, f"CAST(array({awaited}) AS {_AWAITED})", digest))
+    return union_all(frame.toDF(*_ROW, "awaited", "digest") for frame in frames)
 
 
 def _with_waves(rows: DataFrame, awaited: DataFrame) -> DataFrame:
@@ -94,10 +106,10 @@ def _with_waves(rows: DataFrame, awaited: DataFrame) -> DataFrame:
         "struct(submission_id, parent_table AS table_name, parent_id AS system_id) AS parent",
     )
     waiting = longest_paths(edges).selectExpr("node.*", "length", "true AS waits")
-    return rows.join(row_sized(waiting), _ROW, "left").selectExpr(*_ROW, "int(if(waits, length, 0)) AS wave")
+    return rows.join(row_sized(waiting), _ROW, "left").selectExpr(*rows.columns, "int(if(waits, length, 0)) AS wave")
 
 
-def _outcomes(candidates: Batch, rows: DataFrame, awaited: DataFrame) -> DataFrame:
+def _unreachable(rows: DataFrame, awaited: DataFrame) -> list[DataFrame]:
     missing = lookup(awaited, row_sized(rows.select(_ROW).toDF(*_PARENT)), _PARENT, "left_anti").selectExpr(
         "submission_id",
         "concat_ws(' ', table_name, system_id, 'awaits the missing row', parent_id, 'of', parent_table) AS reason",
@@ -105,27 +117,32 @@ def _outcomes(candidates: Batch, rows: DataFrame, awaited: DataFrame) -> DataFra
     circular = rows.where("wave IS NULL").selectExpr(
         "submission_id", "concat_ws(' ', table_name, system_id, 'lies on or behind a cycle of references') AS reason"
     )
-    reasons = aggregate(missing.union(circular), ["submission_id"], reason="min(reason)")
-    judged = candidates.ids.join(reasons, "submission_id", "left")
+    return [missing, circular]
+
+
+def _altered(promoted: DataFrame, rows: DataFrame) -> DataFrame:
+    reason = "concat_ws(' ', table_name, system_id, 'was promoted from an earlier version and has changed or gone')"
+    return define(promoted.join(row_sized(rows), [*_ROW, "digest"], "left_anti"), reason=reason)
+
+
+def _outcomes(candidates: Batch, obstacles: list[DataFrame]) -> DataFrame:
+    unhindered = define(candidates.ids, reason="string(NULL)")
+    reasons = union_all(rows.select("submission_id", "reason") for rows in (unhindered, *obstacles))
+    judged = aggregate(reasons, ["submission_id"], reason="min(reason)")
     return judged.selectExpr("submission_id", f"if(reason IS NULL, '{PROMOTED}', '{HELD_BACK}') AS outcome", "reason")
 
 
 def _allocate(store: Store, target: Target, accepted: Batch, rows: DataFrame, awaited: DataFrame) -> None:
-    """Number the rows of each table on from its highest id, and store each with the new ids of its parents."""
-    catalog, earlier = target.catalog, store.promoted_rows.read(accepted)
-    fresh = accepted.keep(rows).join(row_sized(earlier), _ROW, "left_anti")
-    in_catalog = one_of("table_name", [table.table_name for table in catalog.tables])
-    taken = target.keys().union(store.allocated_ids()).where(in_catalog)
-    # At most one row per catalog table.
-    highest = F.broadcast(aggregate(taken, ["table_name"], highest="max(public_id)"))
-    numbered = number_rows(fresh, ["table_name"], ["submission_id", "wave", "system_id"], "rank")
-    new_id = f"if({catalog.pk_name()} IS NULL, NULL, greatest(highest, 0) + rank) AS public_id"
-    allocated = materialize(numbered.join(highest, "table_name", "left").selectExpr(*_ROW, "wave", new_id))
+    """Give the rows that have none a new public id, and store each with the new ids of its parents."""
+    earlier = store.promoted_rows.read_around(accepted)
+    fresh = materialize(accepted.keep(rows).join(row_sized(earlier), _ROW, "left_anti"))
+    order = ["submission_id", "wave", "system_id"]
+    allocated = materialize(with_public_ids(store, target.catalog, fresh, order, target.keys()))
     ids = allocated.select(*_ROW, "public_id").union(earlier.select(*_ROW, "public_id")).toDF(*_PARENT, "public_id")
     parent = "struct(parent_table AS table_name, parent_id AS system_id, public_id)"
     by_column = f"map_from_entries(collect_list(struct(column_name, {parent})))"
     parents = aggregate(lookup(awaited, row_sized(ids), _PARENT), _ROW, parents=by_column)
-    store.promoted_rows.append(allocated.join(row_sized(parents), _ROW, "left"))
+    store.promoted_rows.append(allocated.join(row_sized(parents), _ROW, "left"), accepted)
 
 
 def _insert_parents_first(store: Store, target: Target, accepted: Batch) -> None:
@@ -150,8 +167,8 @@ def _insert(store: Store, target: Target, accepted: Batch, name: str, rows: Data
     table, origin = target.catalog.find(name), ["submission_id", "local_db_id"]
     own = rows.where(f"table_name = {literal(name)}")
     own = own.selectExpr("submission_id", "system_id AS local_db_id", "struct(public_id, parents) AS `new ids`")
-    absent = own.join(row_sized(target.table(table).read(accepted)), origin, "left_anti")
-    entities = store.entity_table(EntityLayout(table)).read(accepted).join(row_sized(absent), origin)
+    absent = own.join(row_sized(target.table(table).read_around(accepted)), origin, "left_anti")
+    entities = store.entity_table(EntityLayout(table)).read_around(accepted).join(row_sized(absent), origin)
     keys = {
         key.column_name: f"coalesce({identifier(public_id_column(key.column_name))}, "
         f"`new ids`.parents[{literal(key.column_name)}].public_id)"
@@ -159,4 +176,4 @@ def _insert(store: Store, target: Target, accepted: Batch, name: str, rows: Data
     }
     if table.pk_name is not None:
         keys[table.pk_name] = "`new ids`.public_id"
-    target.table(table).append(define(entities, **keys))
+    target.table(table).append(define(entities, **keys), accepted)

@@ -44,14 +44,15 @@ def apply_removals(store: Store, catalog: Catalog, requests: DataFrame) -> DataF
     without_header, without_entities = removed.where("clear_header"), removed.where("clear_exploded")
 
     def clear_headers() -> None:
-        store.cleared_names.insert_new(store.headers.read(without_header), ["submission_id", "submission_name"])
+        names = store.headers.read(without_header).select("submission_id", "submission_name")
+        store.cleared_names.insert_new(names, names.columns, without_header)
         store.headers.delete(without_header)
 
     # These go first, so that a run that stops midway leaves nothing to resume or that passes for completely staged.
     store.archive.delete(removed)
     store.versions.delete(removed)
     deletions = [clear_headers]
-    staged = (*store.staging.values(), store.parts, store.missing_parts)
+    staged = (*store.staging.values(), *store.conclusions(), store.parts, store.missing_parts)
     deletions += [partial(table.delete, removed) for table in staged]
     entity_tables = map(store.entity_table, store.entity_layouts(catalog))
     deletions += [partial(table.delete, without_entities) for table in entity_tables]

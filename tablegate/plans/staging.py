@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,9 @@ from tablegate.operators.shred import VERSION, current_versions, shred, winning_
 from tablegate.operators.staging import Staging, adopt, annotate
 from tablegate.plans.ledger import reopen
 from tablegate.plans.parts import hold_parts
-from tablegate.plans.uploads import with_submission_ids
-from tablegate.runtime import concurrently, materialize, scratch_folder
-from tablegate.sources.documents import DELIVERY_KEY, DOCUMENT_KEY, distinct_documents, parse_documents
+from tablegate.plans.uploads import DOCUMENT, with_submission_ids
+from tablegate.runtime import concurrently, materialize, materialize_observing, scratch_folder
+from tablegate.sources.documents import BLOCK_KEY, DELIVERY_KEY, DOCUMENT_KEY, distinct_documents, parse_documents
 from tablegate.store import Batch, Store
 
 
@@ -24,12 +25,20 @@ def begin_staging(store: Store, batch: Batch) -> None:
     If the run stops midway, the next one neither trusts half-written rows nor lets an older document replace them.
     """
     store.versions.update(batch, define(batch.submissions, complete="false"))
+    for table in store.conclusions():
+        table.delete(batch)
 
 
-def write_staging(store: Store, batch: Batch, staging: Staging, wire: ExchangeFormat = DEFAULT_FORMAT) -> None:
-    """Replace all four relations of a batch whose staging has begun, and mark its versions as complete."""
-    relations = annotate(staging, wire)._asdict()
-    concurrently(store.spark, [partial(store.staging[name].replace, batch, rows) for name, rows in relations.items()])
+def write_staging(
+    store: Store, batch: Batch, staging: Staging, wire: ExchangeFormat = DEFAULT_FORMAT, clustered: Container[str] = ()
+) -> None:
+    """Replace all four relations of a batch whose staging has begun, and mark its versions as complete.
+
+    The relations that are named as ``clustered`` are written without a shuffle.
+    """
+    relations = annotate(staging, wire)._asdict().items()
+    writes = [partial(store.staging[name].replace, batch, rows, name in clustered) for name, rows in relations]
+    concurrently(store.spark, writes)
     store.versions.update(batch, define(batch.submissions, complete="true"))
 
 
@@ -47,12 +56,12 @@ def screen_documents(store: Store, documents: DataFrame, keep_content: bool = Fa
     Those without a submission id get one. Parts are stored, and earlier parts that they complete are returned too.
     """
     folder = scratch_folder(store.spark)
-    parsed = materialize(parse_documents(with_submission_ids(store, documents, "document"), keep_content), into=folder)
-    unusable, split = "status != 'ok'", "status = 'ok' AND n_parts > 1"
-    any_unusable, any_split = parsed.selectExpr(f"bool_or({unusable})", f"bool_or({split})").first()
-    if any_unusable:
-        store.set_aside(parsed.where(unusable), DELIVERY_KEY)
-    if any_split:
+    unusable, split = "status != 'ok'", "status = 'ok' AND n_parts > 1 AND piece = 0"
+    parsed = parse_documents(with_submission_ids(store, documents, DOCUMENT), keep_content)
+    parsed, seen = materialize_observing(parsed, folder, unusable=f"any({unusable})", split=f"any({split})")
+    if seen["unusable"]:
+        store.set_aside(parsed.where(unusable), BLOCK_KEY)
+    if seen["split"]:
         earlier = hold_parts(store, parsed.where(split))
         parsed = materialize(parse_documents(earlier, keep_content), into=folder)
     return parsed
@@ -88,7 +97,7 @@ def archive_documents(store: Store, documents: DataFrame) -> Batch:
 
     The newest is chosen on ids and times alone, so superseded content is never shuffled.
     """
-    documents = with_submission_ids(store, documents, "document").where("content IS NOT NULL")
+    documents = with_submission_ids(store, documents, DOCUMENT).where("content IS NOT NULL")
     delivered = materialize(documents.select("submission_id", "document_id").distinct())
     archived = archived_versions(store, Batch.mentioned_in(delivered))
     batch, newest = _newer_documents(documents, define(archived, complete="true"))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.functions.sql import literal
-from tablegate.operators.frames import define, lookup, number_rows, union_all
-from tablegate.runtime import materialize
-from tablegate.store import Store
+from tablegate.operators.frames import aggregate, define, lookup, number_rows
+from tablegate.operators.reduction import possibly_among
+from tablegate.plans.parts import match_loose_parts
+from tablegate.runtime import materialize, materialize_if_any, measure
+from tablegate.sources.documents import SOURCE, parse_documents
+from tablegate.store import Batch, Store
+
+WORKBOOK, DOCUMENT = "workbook", "document"
 
 
 def with_submission_ids(store: Store, uploads: DataFrame, kind: str) -> DataFrame:
@@ -16,23 +20,45 @@ def with_submission_ids(store: Store, uploads: DataFrame, kind: str) -> DataFram
 
     An upload of some ``kind`` is known by its ``document_id`` or, without one, by its name and content. So unrelated
     files of one name become two submissions, and a repeated delivery or a rerun finds the id it was given before.
-    The parts of a split document share an id through their name. Ids follow the order of the uploads' own, and are
-    stored before they are used; one whose upload is then turned down is never registered.
+    The parts of a split document without any id are held back until they are complete, and are then known by all
+    their content. Ids follow the order of the uploads' own, and are stored before they are used; one whose upload is
+    then turned down is never registered.
     """
-    anonymous = uploads.where("submission_id IS NULL")
-    if anonymous.isEmpty():
+    given = measure(uploads.select("submission_id"), lacking="any(submission_id IS NULL)", highest="max(submission_id)")
+    if not given["lacking"]:
         return uploads
-    content = "if(n_parts = 1, content, NULL)" if "n_parts" in uploads.columns else "content"
-    anonymous = define(anonymous, document_id=f"coalesce(document_id, xxhash64(file_name, {content}))")
+    anonymous = uploads.where("submission_id IS NULL")
+    if kind == DOCUMENT:
+        anonymous = _with_document_ids(store, anonymous)
+    else:
+        anonymous = define(anonymous, document_id="coalesce(document_id, xxhash64(file_name, content))")
     offered = anonymous.selectExpr(f"{literal(kind)} AS upload_kind", "document_id AS upload_id")
     offered = materialize(offered.distinct())
-    fresh = offered.join(store.upload_ids.read(), offered.columns, "left_anti")
+    fresh = materialize_if_any(offered.join(_allocated(store, offered), offered.columns, "left_anti"))
     if not fresh.isEmpty():
-        taken = union_all(rows.select("submission_id") for rows in (uploads, *store.known_submissions()))
-        highest = max(taken.agg(F.max("submission_id")).first()[0] or 0, 0)
+        highest = max(store.highest_submission_id(), given["highest"] or 0)
         numbered = number_rows(fresh, [], ["upload_id"], "number")
-        store.upload_ids.append(define(numbered, submission_id=f"number + {highest}L"))
-    allocated = store.upload_ids.read().join(offered, offered.columns)
-    ids = materialize(allocated.selectExpr("upload_id AS document_id", "submission_id"))
+        allocated = Batch.of(define(numbered, submission_id=f"number + {highest}L"))
+        store.upload_ids.append(allocated.submissions, allocated)
+    ids = materialize(_allocated(store, offered).selectExpr("upload_id AS document_id", "submission_id"))
     identified = lookup(anonymous.drop("submission_id"), ids, ["document_id"])
     return uploads.where("submission_id IS NOT NULL").unionByName(identified)
+
+
+def _allocated(store: Store, offered: DataFrame) -> DataFrame:
+    return possibly_among(store.upload_ids.read(), offered, offered.columns).join(offered, offered.columns)
+
+
+def _with_document_ids(store: Store, documents: DataFrame) -> DataFrame:
+    """A part that is unusable joins no set. It is known by itself, as a whole document is, and so is quarantined."""
+    unlabelled = define(documents.where("document_id IS NULL"), source=SOURCE)
+    long = aggregate(unlabelled.where("n_blocks > 1"), ["source"], blocks="bit_xor(DISTINCT xxhash64(block, content))")
+    digested = lookup(unlabelled, materialize_if_any(long), ["source"], "left")
+    digest = "xxhash64(file_name, if(n_blocks > 1, NULL, content), blocks)"
+    digested = define(digested, document_id=digest).select(documents.columns)
+    part = ["document_id", "n_parts", "part"]
+    usable = materialize_if_any(parse_documents(digested.where("n_parts > 1")).where("status = 'ok'").select(part))
+    known = documents.where("document_id IS NOT NULL").unionByName(digested.join(usable, part, "left_anti"))
+    if usable.isEmpty():
+        return known
+    return known.unionByName(match_loose_parts(store, digested.join(usable, part, "left_semi")))

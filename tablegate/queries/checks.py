@@ -15,7 +15,6 @@ from tablegate.plans.checking import Policy
 from tablegate.plans.imports import ImportOptions, import_cells
 from tablegate.queries.inputs import Inputs, scratch_store, scratch_target
 from tablegate.runtime import materialize
-from tablegate.store import Store
 
 # The tables from a site down to an analysis, without which a submission carries no usable data.
 REQUIRED_TABLES = ("sites", "sample_groups", "physical_samples", "datasets", "analysis_entities")
@@ -25,7 +24,7 @@ def validate(spark: SparkSession, folder: str) -> DataFrame:
     """The stored findings of the standard checks on the repaired submissions, and whether each one passed."""
     inputs, store = Inputs(spark, folder), scratch_store(spark)
     import_cells(store, inputs.catalog(), inputs.table("sheet_cells"), ImportOptions(check_only=True))
-    return _with_passed(store.findings.read(), store)
+    return store.findings.read()
 
 
 def report_offenders(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +33,8 @@ def report_offenders(spark: SparkSession, folder: str) -> DataFrame:
     catalog = inputs.catalog()
     policy = Policy(target_keys=scratch_target(inputs, catalog).keys())
     import_cells(store, catalog, inputs.table("sheet_cells"), ImportOptions(check_only=True, policy=policy))
-    return _with_passed(store.offenders.read(), store)
+    verdicts = store.verdicts.read().selectExpr("submission_id", "verdict = 'passed' AS passed")
+    return lookup(store.offenders.read(), verdicts, ["submission_id"])
 
 
 def finding_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,10 +159,5 @@ def suggest_column_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_passed(rows: DataFrame, store: Store) -> DataFrame:
-    verdicts = store.verdicts.read().selectExpr("submission_id", "verdict = 'passed' AS passed")
-    return lookup(rows, verdicts, ["submission_id"])
-
-
 def _findings(spark: SparkSession, folder: str, group: Sequence[checks.Check], *details: str) -> DataFrame:
     return checks.run_checks(Inputs(spark, folder).bundle(), group).select(*checks.FINDING_KEY, *details)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.bundle import COLUMN_KEY
@@ -9,6 +11,8 @@ from tablegate.catalog import Catalog
 from tablegate.operators.events import resolve_keys
 from tablegate.operators.frames import aggregate, define
 from tablegate.plans import explode, ledger, promotion
+from tablegate.plans.compaction import compact
+from tablegate.plans.constraints import check_constraints
 from tablegate.plans.imports import ImportOptions, import_cells, import_documents, import_workbooks
 from tablegate.plans.removal import apply_removals
 from tablegate.plans.reports import (
@@ -17,17 +21,21 @@ from tablegate.plans.reports import (
     class_totals,
     document_outcomes,
     entity_fill,
+    file_counts,
+    rows_per_table,
     stored_counts,
 )
 from tablegate.plans.staging import adopt_staged, stage_documents
 from tablegate.queries.inputs import Inputs, scratch_output, scratch_store, scratch_target
-from tablegate.runtime import concurrently
+from tablegate.runtime import concurrently, materialize
 from tablegate.sources.csv_dump import read_csv_dump
 from tablegate.sources.documents import documents_from_parts, documents_from_table
 from tablegate.store import Batch, Store
 
 # The trial registration takes in what was received before this day, and then everything.
 FIRST_INTAKE_ENDS = "2024-07-01"
+# The trial compaction starts from a store that was written in this many runs.
+INTAKE_RUNS = 3
 
 
 def import_loaded_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +116,15 @@ def promote_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return promotion.promoted_keys(store, target)
 
 
+def check_target_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the entity rows of all staged submissions, and list every cell of them that the target would refuse."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    catalog = inputs.catalog()
+    _adopt_with_entities(store, catalog, inputs)
+    check_constraints(store, catalog, inputs.target_rows())
+    return store.violations.read()
+
+
 def write_csv_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Dump the repaired tables of the valid submissions as CSV, and measure each column as it is read back."""
     inputs, output = Inputs(spark, folder), scratch_output(spark)
@@ -169,14 +186,37 @@ def remove_submissions(spark: SparkSession, folder: str) -> DataFrame:
         ],
     )
     known = Batch.of(store.headers.read().select("submission_id").union(staged.ids).distinct())
-    requests = log.where("event_type = 'remove'").select("event_id", "remove_key", "clear_header", "clear_exploded")
-    apply_removals(store, catalog, requests.distinct()).write.parquet(scratch_output(spark))
+    apply_removals(store, catalog, _removal_requests(log)).write.parquet(scratch_output(spark))
     return stored_counts(store, known.ids).selectExpr(
         "submission_id", "state_id IS NOT NULL AS has_header", "n_records", "n_values", "n_entity_rows"
     )
 
 
-def _adopt_with_entities(store: Store, catalog: Catalog, inputs: Inputs) -> Batch:
-    batch = adopt_staged(store, inputs.table("staged_records"), inputs.table("staged_values"))
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a store in several runs, carry out the logged removals, and compact it.
+
+    Returns the rows that each submission has left in each table, with the table's files before and after.
+    """
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    catalog, log = inputs.catalog(), inputs.table("submission_log")
+    for run in range(INTAKE_RUNS):
+        share = f"pmod(xxhash64(submission_id), {INTAKE_RUNS}) = {run}"
+        adopt = partial(_adopt_with_entities, store, catalog, inputs, share)
+        register = partial(ledger.record_events, store, log.where(f"event_type = 'register' AND {share}"))
+        concurrently(spark, [adopt, register])
+    apply_removals(store, catalog, _removal_requests(log))
+    before = materialize(file_counts(store, "n_files_before"))
+    compact(store)
+    files = before.join(file_counts(store, "n_files_after"), "table_path")
+    return rows_per_table(store).join(materialize(files), "table_path").drop("table_path")
+
+
+def _removal_requests(log: DataFrame) -> DataFrame:
+    requests = log.where("event_type = 'remove'")
+    return requests.select("event_id", "remove_key", "clear_header", "clear_exploded").distinct()
+
+
+def _adopt_with_entities(store: Store, catalog: Catalog, inputs: Inputs, share: str = "true") -> Batch:
+    batch = adopt_staged(store, *(inputs.table(name).where(share) for name in ("staged_records", "staged_values")))
     explode.write_entities(store, store.entity_layouts(catalog), batch)
     return batch

@@ -3,6 +3,7 @@
 from tablegate.queries.checks_sql import VALIDATED
 from tablegate.queries.common_sql import INTEGER_TYPES, fits, is_date, is_ignored, is_number, underscored
 from tablegate.queries.staged_sql import WINNING_VALUES
+from tablegate.queries.target_sql import TARGET_ROWS
 
 _PASSING = "ANTI JOIN (FROM findings WHERE severity = 'error') USING (submission_id)"
 
@@ -25,11 +26,9 @@ SELECT submission_id, table_name, column_name, n_rows, count(*) AS n_values, sum
 FROM repaired_values JOIN repaired_tables USING (submission_id, table_name) {_PASSING} GROUP BY ALL
 """
 
-EXPLODE_STORED_SUBMISSIONS = f"""
-WITH classes AS (
-    SELECT submission_id, class_name FROM staged_records UNION SELECT submission_id, class_name FROM staged_values),
+_ENTITY_CELLS = f"""
 entity_cells AS (
-    SELECT submission_id, v.class_name, system_id, column_value,
+    SELECT submission_id, v.class_name, system_id, c.column_name, column_value, text, fk_system_id, fk_public_id,
            NOT (is_fk OR c.column_name IS NOT DISTINCT FROM pk_name OR {is_ignored("c.column_name")}) AS counted,
            ltrim(split_part(text, '.', 1), '+-') || rpad(split_part(text, '.', 2), coalesce(numeric_scale, 18) + 1, '0')
                AS scaled,
@@ -41,7 +40,12 @@ entity_cells AS (
                WHEN data_type = 'boolean' THEN lower(text) IN ('true', 'false')
                ELSE true END AS filled
     FROM {WINNING_VALUES} v JOIN catalog_tables t ON java_class = v.class_name
-    LEFT JOIN catalog_columns c ON c.table_name = t.table_name AND xml_column_name = v.column_name)
+    LEFT JOIN catalog_columns c ON c.table_name = t.table_name AND xml_column_name = v.column_name)"""
+
+EXPLODE_STORED_SUBMISSIONS = f"""
+WITH {_ENTITY_CELLS},
+classes AS (
+    SELECT submission_id, class_name FROM staged_records UNION SELECT submission_id, class_name FROM staged_values)
 SELECT submission_id, class_name, table_name, count(DISTINCT system_id) AS n_rows,
        count(*) FILTER (counted AND filled) AS n_filled,
        count(*) FILTER (counted AND NOT filled AND column_value NOT IN ('', 'NULL')) AS n_rejected
@@ -49,6 +53,33 @@ FROM classes LEFT JOIN entity_cells USING (submission_id, class_name)
 LEFT JOIN catalog_tables ON java_class = class_name GROUP BY ALL
 """
 
+CHECK_TARGET_CONSTRAINTS = f"""
+WITH {_ENTITY_CELLS},
+entity_rows AS (SELECT DISTINCT submission_id, class_name, system_id FROM entity_cells),
+tested AS (
+    SELECT java_class AS class_name, c.class_name AS parent_class, c.* EXCLUDE (class_name)
+    FROM catalog_columns c JOIN catalog_tables USING (table_name)
+    WHERE column_name IS DISTINCT FROM pk_name AND NOT {is_ignored("column_name")}),
+grid AS (
+    FROM entity_rows JOIN tested USING (class_name)
+    LEFT JOIN entity_cells USING (submission_id, class_name, system_id, column_name)),
+known AS (SELECT java_class, public_id FROM {TARGET_ROWS} JOIN catalog_tables USING (table_name)),
+violations AS (
+    SELECT *, 'required_null' AS code, NULL::VARCHAR AS offender FROM grid
+    WHERE NOT is_nullable AND if(is_fk, coalesce(fk_system_id, fk_public_id) IS NULL, filled IS NOT TRUE)
+    UNION ALL SELECT *, 'bad_value', column_value FROM grid
+    WHERE counted AND NOT filled AND column_value NOT IN ('', 'NULL')
+    UNION ALL SELECT *, 'too_long', column_value FROM grid
+    WHERE counted AND data_type IN ('character varying', 'text') AND length(text) > character_maximum_length
+    UNION ALL SELECT *, 'unknown_public_key', fk_public_id::VARCHAR FROM grid
+    ANTI JOIN known ON java_class = parent_class AND public_id = fk_public_id WHERE is_fk AND fk_public_id IS NOT NULL
+    UNION ALL SELECT *, 'missing_parent', fk_system_id::VARCHAR FROM grid g
+    ANTI JOIN entity_rows p
+        ON p.submission_id = g.submission_id AND p.class_name = parent_class AND p.system_id = fk_system_id
+    WHERE is_fk AND fk_public_id IS NULL AND fk_system_id IS NOT NULL)
+SELECT submission_id, table_name, system_id, column_name, code, offender FROM violations
+"""
+
 EVOLVE_ENTITY_SCHEMA = f"""
 WITH fields AS (
     SELECT table_name, submission_id, system_id, {underscored("v.column_name")} AS name, text

@@ -1,41 +1,49 @@
 """Read, parse and write exchange documents.
 
-Spark's XML source needs the tags in advance, and here the tags are data. So each document is parsed in a task
-into one nested row, and everything after that is built-in expressions.
+Spark's XML source needs the tags in advance, and here the tags are data. So a task parses each document into rows of
+nested records, each from a bounded piece of it, and everything after that is built-in expressions. A large file is
+never one value either: it travels, and is stored, as a row per *block* of its bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import pairwise
-from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tablegate.functions.sql import literal
-from tablegate.operators.frames import aggregate, define
-from tablegate.runtime import materialize
+from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.runtime import materialize_if_any, materialize_observing
+from tablegate.sources import xml_records
 from tablegate.sources.files import read_uploads, upload_name, write_files
 
+# The parser travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(xml_records)
+
 # A document is a set of parts, usually one. Of the deliveries of a part, the usable one with the highest id counts.
 DOCUMENT_KEY = ["submission_id", "document_id", "n_parts"]
 DELIVERY_KEY = [*DOCUMENT_KEY, "part", "delivery_id"]
+BLOCK_KEY = [*DELIVERY_KEY, "block"]
 # ``content`` is bytes in ``encoding``, or in the encoding that they declare if that is null.
-DOCUMENT_COLUMNS = [*DELIVERY_KEY, "sent_at", "file_name", "encoding", "content"]
+DOCUMENT_COLUMNS = [*BLOCK_KEY, "n_blocks", "sent_at", "file_name", "encoding", "content"]
+ONE_BLOCK = {"block": "0", "n_blocks": "1"}
+# What the blocks of one delivery share, even before it has ids.
+SOURCE = f"xxhash64({', '.join(DELIVERY_KEY)}, file_name, sent_at)"
 
-# A task parses about this much XML, or one document, before it hands the result on.
-BATCH_BYTES = 2**20
+BLOCK_BYTES = 8 * 2**20
+# A task parses about this much XML before it hands the records on.
+PIECE_BYTES = 2**20
 
+# A table element gives a run of records per piece that it reaches into. ``n_before`` counts the records of its earlier
+# runs, and ``follows_new`` says that one of those was a new record.
 _OUTLINE = """
-    status string, error string, root_tag string,
-    tables array<struct<tag: string, length: string,
+    piece int, status string, error string, root_tag string,
+    runs array<struct<table_no: int, class_name: string, length: string,
+        n_before: int, follows_new: boolean, is_last: boolean,
         records: array<struct<id: string, cloned_id: string,
             fields: array<struct<tag: string, type: string, id: string, cloned_id: string, text: string>>>>>>
 """
@@ -43,7 +51,7 @@ _OUTLINE = """
 
 def documents_from_table(table: DataFrame) -> DataFrame:
     """Documents from rows of ``document_id, submission_id, file_name, sent_at, xml_text``."""
-    whole = define(table, part="1", n_parts="1", delivery_id="0L")
+    whole = define(table, part="1", n_parts="1", delivery_id="0L", **ONE_BLOCK)
     return define(whole, encoding="'utf-8'", content="binary(xml_text)").select(DOCUMENT_COLUMNS)
 
 
@@ -54,72 +62,43 @@ def documents_from_parts(table: DataFrame) -> DataFrame:
     """
     parts = table.withColumnsRenamed({"part_no": "part", "part_count": "n_parts", "part_id": "delivery_id"})
     parts = define(parts, document_id="xxhash64(sent_at, n_parts)", encoding="'utf-8'", content="binary(xml_text)")
-    return parts.select(DOCUMENT_COLUMNS)
+    return define(parts, **ONE_BLOCK).select(DOCUMENT_COLUMNS)
 
 
-def documents_from_folder(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
-    """Documents from an upload folder. ``encoding`` overrides what the files declare."""
-    return define(read_uploads(spark, folder), encoding=f"string({literal(encoding)})").select(DOCUMENT_COLUMNS)
+def documents_from_folder(
+    spark: SparkSession, folder: str, encoding: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Documents of any size from an upload folder. ``encoding`` overrides what the files declare."""
+    uploads = read_uploads(spark, folder, block_bytes)
+    return define(uploads, encoding=f"string({literal(encoding)})").select(DOCUMENT_COLUMNS)
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One row per delivery. Repeats are found from the ids alone, and only their content is shuffled."""
-    repeated = materialize(aggregate(documents, DELIVERY_KEY, n="count(*)").where("n > 1").drop("n"))
-    rest = [name for name in DOCUMENT_COLUMNS if name not in DELIVERY_KEY]
-    copies = documents.join(repeated, DELIVERY_KEY, "left_semi")
-    merged = aggregate(copies, DELIVERY_KEY, last=f"max(struct({', '.join(rest)}))").select(*DELIVERY_KEY, "last.*")
-    return documents.join(repeated, DELIVERY_KEY, "left_anti").select(DOCUMENT_COLUMNS).union(merged)
+    """One row per block of each delivery. Repeats are found from the ids alone, and only their content is shuffled."""
+    return _survey(documents)[0]
 
 
 def parse_documents(documents: DataFrame, keep_content: bool = False) -> DataFrame:
-    """Parse each distinct document once, adding ``status``, ``error``, ``root_tag`` and the nested ``tables``.
+    """Parse each distinct document once, into a row per ``piece`` with ``status``, ``error``, ``root_tag``, ``runs``.
 
-    ``status`` is ``ok``, ``missing``, ``malformed`` or ``misnumbered``, and nothing is salvaged from a document that
-    is not ok. The content of good, whole documents is dropped unless ``keep_content`` is set.
+    ``status`` is ``ok``, ``missing``, ``misnumbered`` or ``malformed``. The syntax of a whole document is checked
+    before its first record is made, so nothing is salvaged from one that is not ok. Piece 0 of each block has its
+    content, except that good, whole documents lose it unless ``keep_content`` is set.
     """
-    outline_type = StructType.fromDDL(_OUTLINE)
-    arrow_type = to_arrow_type(outline_type)
-
-    def outline(content: bytes | None, encoding: str | None, part: int, n_parts: int) -> tuple:
-        if not 1 <= part <= n_parts:
-            return "misnumbered", f"There is no part {part} of {n_parts}", None, None
-        if content is None:
-            return "missing", "The document has no text", None, None
-        # Expat feeds the tree builder directly, because ElementTree's own parser would rewrite prefixed tags.
-        tree, parser = TreeBuilder(), expat.ParserCreate(encoding)
-        parser.buffer_text = True
-        parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
-        parser.CharacterDataHandler = tree.data
-        try:
-            parser.Parse(content, True)
-        except (expat.ExpatError, LookupError, ValueError) as error:
-            return "malformed", str(error), None, None
-        root = tree.close()
-        return "ok", None, root.tag, [(table.tag, table.get("length"), [*map(record, table)]) for table in root]
-
-    def record(element: Element) -> tuple:
-        fields = [(f.tag, f.get("class"), f.get("id"), f.get("clonedId"), "".join(f.itertext())) for f in element]
-        return element.get("id"), element.get("clonedId"), fields
-
-    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ends = np.cumsum(pc.binary_length(batch["content"]).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1))
-        return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for few in (few for batch in batches for few in slices(batch)):
-            rows = few.select(["content", "encoding", "part", "n_parts"]).to_pylist()
-            outlines = [outline(**row) for row in rows]
-            kept = [
-                row["content"] if keep_content or row["n_parts"] > 1 or status != "ok" else None
-                for row, (status, *_) in zip(rows, outlines)
-            ]
-            parsed = pa.RecordBatch.from_struct_array(pa.array(outlines, arrow_type))
-            columns = [*few.columns[:-1], pa.array(kept, few["content"].type), *parsed.columns]
-            yield pa.record_batch(columns, few.schema.names + parsed.schema.names)
-
-    distinct = distinct_documents(documents)
-    return distinct.mapInArrow(parse, StructType(distinct.schema.fields + outline_type.fields))
+    distinct, any_long = _survey(documents)
+    outline = StructType.fromDDL(_OUTLINE)
+    schema = StructType(distinct.schema.toNullable().fields + outline.fields)
+    parse = partial(
+        xml_records.parse_blocks, outline=to_arrow_type(outline), piece_bytes=PIECE_BYTES, keep_content=keep_content
+    )
+    short = define(distinct.where("n_blocks = 1"), error="string(NULL)").mapInArrow(parse, schema)
+    if not any_long:
+        return short
+    long = define(distinct.where("n_blocks > 1"), source=SOURCE)
+    checked = _in_order(long).select("source", "encoding", "content")
+    errors = materialize_if_any(checked.mapInArrow(xml_records.check_blocks, "source bigint, error string"))
+    judged = _in_order(lookup(long, errors, ["source"], "left"))
+    return short.union(judged.select(*DOCUMENT_COLUMNS, "error").mapInArrow(parse, schema))
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
@@ -130,3 +109,22 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     file_name = "concat('submission', if(n_parts > 1, concat('.part-', part, '-of-', n_parts), ''), '.xml')"
     exported_at = f"if(n_parts > 1, TIMESTAMP_NTZ '{datetime.now(UTC):%F %T.%f}', NULL)"
     write_files(define(documents, name=upload_name("submission_id", file_name, sent_at=exported_at)), folder)
+
+
+def _survey(documents: DataFrame) -> tuple[DataFrame, bool]:
+    """The distinct blocks, and whether any document has several. Without repeats, the plan has no branch for them."""
+    unusual = aggregate(documents, BLOCK_KEY, n="count(*)", is_long="any(n_blocks > 1)").where("n > 1 OR is_long")
+    unusual, seen = materialize_observing(unusual, any_repeated="any(n > 1)", any_long="any(is_long)")
+    distinct = documents.select(DOCUMENT_COLUMNS)
+    if seen["any_repeated"]:
+        repeated = unusual.where("n > 1").select(BLOCK_KEY)
+        rest = [name for name in DOCUMENT_COLUMNS if name not in BLOCK_KEY]
+        copies = documents.join(repeated, BLOCK_KEY, "left_semi")
+        merged = aggregate(copies, BLOCK_KEY, last=f"max(struct({', '.join(rest)}))").select(*BLOCK_KEY, "last.*")
+        distinct = documents.join(repeated, BLOCK_KEY, "left_anti").select(DOCUMENT_COLUMNS).union(merged)
+    return distinct, bool(seen["any_long"])
+
+
+def _in_order(blocks: DataFrame) -> DataFrame:
+    """XML can only be read from its start. Spark's sort spills, so the task still holds a few blocks at a time."""
+    return blocks.repartition("source").sortWithinPartitions("source", "block")

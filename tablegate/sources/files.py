@@ -23,11 +23,13 @@ from pyspark.sql.types import StructType
 from tablegate.functions.sql import literal
 from tablegate.operators.frames import define, empty_frame
 from tablegate.paths import listed_files, matching_paths, path_exists, qualified_path
-from tablegate.runtime import materialize
+from tablegate.runtime import materialize, materialize_if_any, materialize_observing
 
 MANIFEST = ".manifest/names"
 # With two ids and a time before it, an encoded name of this length stays within the usual 255 bytes.
 MAX_NAME_BYTES = 190
+# A task reads about this much of the files that are cut into blocks.
+TASK_BYTES = 128 * 2**20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PREFIX = r"\A(-?[0-9]+)~(?:(-?[0-9]+)~)?(?:([0-9]{8}T[0-9]{6,12})~)?"
@@ -67,14 +69,21 @@ def decoded_name(name: str) -> str:
     return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def read_uploads(spark: SparkSession, folder: str, block_bytes: int | None = None) -> DataFrame:
     """Every file in a folder: ``submission_id, document_id, part, n_parts, file_name, sent_at, content``.
 
     Both ids are null if the name has no submission id. The ``delivery_id`` of a part is the time of its file.
+    With ``block_bytes``, a longer file has a row for each ``block`` of its ``n_blocks``, read in parallel.
     """
     files = spark.read.format("binaryFile").load(folder)
-    listed = with_empty_files(files, listed_files(files))
-    return as_uploads(listed.unionByName(underscored_files(spark, folder)), folder)
+    listed = with_empty_files(files, listed_files(files)).unionByName(underscored_files(spark, folder, block_bytes))
+    if block_bytes is None:
+        return as_uploads(listed, folder)
+    blocks = define(listed.where(f"length <= {block_bytes}"), block="0", n_blocks="1")
+    long, seen = materialize_observing(listed.where(f"length > {block_bytes}").drop("content"), n_bytes="sum(length)")
+    if seen["n_bytes"]:
+        blocks = blocks.unionByName(_read_blocks(long, folder, block_bytes, -(-seen["n_bytes"] // TASK_BYTES)))
+    return as_uploads(blocks, folder, "block", "n_blocks")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -86,12 +95,15 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
     """Add the files whose URI Spark has listed as ``path`` but that it does not scan, so that they get reported."""
     names = listed.selectExpr(f"{decoded_name(_LAST_SEGMENT)} AS path")
-    unscanned = materialize(names.join(files.selectExpr(f"{_LAST_SEGMENT} AS path"), "path", "left_anti"))
+    unscanned = materialize_if_any(names.join(files.selectExpr(f"{_LAST_SEGMENT} AS path"), "path", "left_anti"))
     return files.unionByName(define(unscanned, modificationTime="timestamp(NULL)", length="0L", content="binary('')"))
 
 
-def underscored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files whose name starts with an underscore. Spark's readers refuse these, so tasks open them directly."""
+def underscored_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The files whose name starts with an underscore. Spark's readers refuse these, so tasks open them directly.
+
+    The content of a file of over ``max_bytes`` is left for the caller to read.
+    """
     names = {posixpath.basename(path) for path in matching_paths(spark, folder, "_*")} - {"_SUCCESS"}
     if not names:
         return empty_frame(spark, _FILE_SCHEMA)
@@ -102,7 +114,8 @@ def underscored_files(spark: SparkSession, folder: str) -> DataFrame:
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
             if (file := file_system.get_file_info(posixpath.join(root, name))).is_file:
                 with file_system.open_input_file(file.path) as stream:
-                    yield pa.record_batch([[name], [file.mtime], [file.size], [stream.read()]], schema)
+                    content = stream.read() if max_bytes is None or file.size <= max_bytes else None
+                yield pa.record_batch([[name], [file.mtime], [file.size], [content]], schema)
 
     return spark.createDataFrame(pa.table({"name": sorted(names)})).mapInArrow(read, _FILE_SCHEMA)
 
@@ -142,8 +155,8 @@ def write_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    """The columns of :func:`read_uploads` for files of that folder."""
+def as_uploads(files: DataFrame, folder: str, *kept: str) -> DataFrame:
+    """The columns of :func:`read_uploads` for files of that folder, and any of their own that are to be ``kept``."""
 
     def field(pattern: str, group: int) -> str:
         return f"nullif(regexp_extract(name, {literal(pattern)}, {group}), '')"
@@ -167,4 +180,21 @@ def as_uploads(files: DataFrame, folder: str) -> DataFrame:
         f"if({is_time}, {sent_at}, {modified_at}) AS sent_at",
         "content",
         "if(name = whole_name, 0, coalesce(unix_micros(modificationTime), 0)) AS delivery_id",
+        *kept,
     )
+
+
+def _read_blocks(files: DataFrame, folder: str, block_bytes: int, n_tasks: int) -> DataFrame:
+    uri = arrow_uri(files.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for row, (path, block) in enumerate(zip(batch["path"].to_pylist(), batch["block"].to_pylist())):
+                with file_system.open_input_file(posixpath.join(root, posixpath.basename(path))) as stream:
+                    content = stream.read_at(block_bytes, block * block_bytes)
+                yield batch[row : row + 1].append_column("content", pa.array([content], pa.binary()))
+
+    counted = define(files, n_blocks=f"int((length - 1) DIV {block_bytes}) + 1")
+    blocks = define(counted, block="explode(sequence(0, n_blocks - 1))").repartition(n_tasks, "path", "block")
+    return materialize(blocks.mapInArrow(read, StructType([*blocks.schema]).add("content", "binary")))

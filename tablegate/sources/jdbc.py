@@ -15,6 +15,11 @@ BATCH_ROWS = 10_000
 WRITE_ATTEMPTS = 3
 
 
+def quoted(name: str) -> str:
+    """A name as a standard SQL identifier that keeps its case."""
+    return '"' + name.replace('"', '""') + '"'
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC url, its connection properties, and how many connections a job may open at once."""
@@ -33,6 +38,13 @@ class Database:
                 return spark.read.jdbc(self.url, source, key, low, high, self.connections, properties=properties)
         return spark.read.jdbc(self.url, source, properties=properties)
 
+    def read_text(self, spark: SparkSession, table: str, counter: str) -> DataFrame:
+        """A table of text, fetched in parallel by the last digit of a column that holds whole numbers or nulls."""
+        tests = [f"{quoted(counter)} IS NULL", *(f"{quoted(counter)} LIKE '%{digit}'" for digit in range(10))]
+        shares = [" OR ".join(tests[first :: self.connections]) for first in range(min(self.connections, len(tests)))]
+        properties = {"fetchsize": str(BATCH_ROWS), **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+
     def read_sorted(self, spark: SparkSession, query: str, key: str) -> DataFrame:
         """:meth:`read`, sorted by the key and with each row's position in ``line_no``. The query is fetched once."""
         return number_rows(materialize(self.read(spark, query, key)), [], [key], "line_no").orderBy("line_no")

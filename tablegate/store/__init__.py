@@ -1,7 +1,9 @@
 """The Parquet tables in which imported submissions are kept."""
 
+from tablegate.store.batch import Batch
 from tablegate.store.layout import Store
-from tablegate.store.tables import Batch, SubmissionTable
+from tablegate.store.ledgers import Ledger
+from tablegate.store.tables import SubmissionTable
 from tablegate.store.target import Target
 
-__all__ = ["Batch", "Store", "SubmissionTable", "Target"]
+__all__ = ["Batch", "Ledger", "Store", "SubmissionTable", "Target"]

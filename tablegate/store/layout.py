@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import identifier
-from tablegate.operators.entities import EntityLayout
-from tablegate.operators.frames import collect_bounded
+from tablegate.operators.entities import REJECTED, EntityLayout
+from tablegate.operators.frames import empty_frame, union_all
 from tablegate.operators.staging import Staging
-from tablegate.paths import path_exists
-from tablegate.store.tables import FILE_ROWS, Batch, SubmissionTable
-
-MAX_ADDED_COLUMNS = 5_000
+from tablegate.paths import folder_name, read_note, visible_names, write_note
+from tablegate.store.batch import Batch
+from tablegate.store.entities import EntityTable, EntityTables
+from tablegate.store.ledgers import Ledger
+from tablegate.store.tables import FILE_ROWS, SubmissionTable
 
 _ORIGIN = "submission_id bigint, document_id bigint, part int, table_no int, table_id bigint, class_name string"
 _RECORD = "record_no bigint, system_id bigint, public_id bigint"
@@ -30,25 +29,20 @@ _STAGING_SCHEMAS = {
     "values": f"{_ORIGIN}, {_RECORD}, {_FIELD}, fk_system_id bigint, fk_public_id bigint, column_value string",
 }
 _DOCUMENT = """submission_id bigint, document_id bigint, part int, delivery_id bigint, sent_at timestamp_ntz,
-    n_parts int, file_name string, encoding string, content binary"""
+    n_parts int, file_name string, encoding string, block int, n_blocks int, content binary"""
 _ALLOCATION = "struct<table_name: string, public_id: bigint>"
 
 
-def folder_name(name: str) -> str:
-    """A table name as one path segment that cannot point anywhere else and that Spark does not take as hidden."""
-    if not name:
-        raise ValueError("A table needs a name.")
-    encoded = quote(name, safe="")
-    return f"%{ord(name[0]):02X}{encoded[1:]}" if name[0] in "._" else encoded
-
-
 class Store:
     """A folder of Parquet tables that holds everything known about the submissions.
 
-    No file gets more than ``file_rows`` rows, which bounds what is rewritten beside a submission that changes.
+    No file gets more than ``file_rows`` rows, which bounds what is rewritten beside a submission that changes. The
+    tables of state, such as the headers, are ledgers: a change is appended, and the current rows are merged on read.
 
     Attributes:
         upload_ids: the submission ids that were allocated to uploads which came without one.
+        loose_parts: the parts of split documents that came without any id, filed under a hash of their name.
+        matched_parts: the set that each of those has become a member of.
         headers: one row per registered submission, with its state.
         events: the distinct log events that headers were folded from.
         activity: per submission with such events, its state and how many there were.
@@ -65,9 +59,14 @@ class Store:
         deliveries: every distinct document that was offered to the archive.
         staging: the four staging relations, by name.
         versions: the document that each submission's staging relations come from, and whether they are complete.
-        refused_columns: staged fields that got no entity column, because too many have been added.
+        digests: per staged submission that has been compared and per class, a digest of its public ids.
+        entity_tables: the typed rows, one table per catalog table.
+        refused_columns: staged fields that lie in the overflow map of their entity table and not in a column.
+        violations: the cells of entity rows that would break a constraint of the target.
+        constraint_verdicts: per submission that was tested for those, ``passed`` or ``failed``.
         promoted_rows: per entity row that goes into the target, its new public id, its wave and its new parents.
         promotions: per submission, whether it was ``promoted`` or ``held_back``, and why.
+        promoted_versions: the entry of its header that each promoted submission had when it was promoted.
         allocations: the public ids handed out to new lookup rows.
         malformed_cells: helper cells that could not be parsed.
     """
@@ -75,7 +74,12 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS) -> None:
         self.spark, self.path, self.file_rows = spark, path.rstrip("/"), file_rows
         self.upload_ids = self._table("upload_ids", "submission_id bigint, upload_kind string, upload_id bigint")
-        self.headers = self._table(
+        self.loose_parts = self._table("loose_parts", _DOCUMENT)
+        self.matched_parts = self._table(
+            "matched_parts",
+            "submission_id bigint, document_id bigint, n_parts int, part int, delivery_id bigint, set_id bigint",
+        )
+        self.headers = self._ledger(
             "headers",
             """submission_id bigint, submission_name string, source_name string, data_types string,
             upload_user_id bigint, upload_date timestamp_ntz, state_id int, status_text string,
@@ -86,7 +90,7 @@ class Store:
             """submission_id bigint, event_id bigint, event_type string, happened_at timestamp_ntz, user_id bigint,
             submission_name string, source_name string, data_types string, previous_id bigint""",
         )
-        self.activity = self._table(
+        self.activity = self._ledger(
             "activity",
             """submission_id bigint, submission_name string, registered_at timestamp_ntz, state_id int,
             n_events bigint, last_event_at timestamp_ntz""",
@@ -94,7 +98,8 @@ class Store:
         self.cleared_names = self._table("cleared_names", "submission_id bigint, submission_name string")
         self.findings = self._table(
             "findings",
-            "submission_id bigint, table_name string, column_name string, code string, severity string, message string",
+            """submission_id bigint, table_name string, column_name string, code string, severity string,
+            message string, passed boolean""",
             order=("severity", "table_name", "column_name", "code"),
         )
         self.offenders = self._table(
@@ -113,7 +118,7 @@ class Store:
         self.quarantine = self._table(
             "quarantine",
             """submission_id bigint, document_id bigint, part int, file_name string, status string, error string,
-            content binary, fingerprint bigint""",
+            block int, content binary, fingerprint bigint""",
         )
         self.parts = self._table("parts", _DOCUMENT)
         self.missing_parts = self._table(
@@ -122,21 +127,35 @@ class Store:
         self.archive = self._table("archive", _DOCUMENT)
         self.deliveries = self._table("deliveries", "submission_id bigint, document_id bigint")
         self.staging = {name: self._table(f"staging/{name}", schema) for name, schema in _STAGING_SCHEMAS.items()}
-        self.versions = self._table(
+        self.versions = self._ledger(
             "versions",
             """submission_id bigint, document_id bigint, sent_at timestamp_ntz, n_parts int, revision decimal(38),
             complete boolean""",
         )
+        self.digests = self._table(
+            "digests", "submission_id bigint, class_name string, digest decimal(38), n_classes bigint"
+        )
+        self.entity_tables = EntityTables(spark, f"{self.path}/entities", f"{REJECTED} array<string>", (), file_rows)
         self.refused_columns = self._table(
             "refused_columns", "submission_id bigint, table_name string, column_name string"
         )
+        self.violations = self._table(
+            "violations",
+            """submission_id bigint, table_name string, system_id bigint, column_name string, code string,
+            offender string""",
+            order=("table_name", "system_id", "column_name", "code"),
+        )
+        self.constraint_verdicts = self._ledger(
+            "constraint_verdicts", "submission_id bigint, verdict string, n_violations bigint"
+        )
         self.promoted_rows = self._table(
             "promoted_rows",
-            """submission_id bigint, table_name string, system_id bigint, public_id bigint, wave int,
+            """submission_id bigint, table_name string, system_id bigint, public_id bigint, wave int, digest bigint,
             parents map<string, struct<table_name: string, system_id: bigint, public_id: bigint>>""",
             order=("table_name",),
         )
-        self.promotions = self._table("promotions", "submission_id bigint, outcome string, reason string")
+        self.promotions = self._ledger("promotions", "submission_id bigint, outcome string, reason string")
+        self.promoted_versions = self._ledger("promoted_versions", "submission_id bigint, header_entry bigint")
         self.allocations = self._table(
             "allocations",
             """submission_id bigint, table_name string, system_id bigint, row_no bigint, pk_name string,
@@ -146,6 +165,16 @@ class Store:
             "malformed_cells", "submission_id bigint, table_name string, row_no bigint, text string"
         )
 
+    def tables(self) -> list[SubmissionTable]:
+        """Every table that has been written to. Those whose columns come from a catalog have only their ids."""
+        named = [table for table in vars(self).values() if type(table) in (SubmissionTable, Ledger)]
+        fixed = [table for table in (*named, *self.staging.values()) if table.exists()]
+        return [*fixed, *self.entity_tables.written_tables(), *self._lookup_tables()]
+
+    def conclusions(self) -> list[SubmissionTable]:
+        """The tables of what was worked out from staged rows, which no longer holds once those change."""
+        return [self.constraint_verdicts, self.violations, self.digests]
+
     def staged(self, batch: Batch | None = None) -> Staging:
         """The staging relations of all submissions, or of a batch."""
         return Staging(**{name: table.read(batch) for name, table in self.staging.items()})
@@ -158,7 +187,7 @@ class Store:
         """Quarantine uploads, once for each distinct content and values of the ``identity`` columns."""
         key = ["submission_id", "fingerprint"]
         marked = unusable.withColumn("fingerprint", F.xxhash64(*identity, "content"))
-        self.quarantine.insert_new(marked.dropDuplicates(key), key)
+        self.quarantine.insert_new(marked.dropDuplicates(key), key, Batch.mentioned_in(unusable))
 
     def replace_upload(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole content of an upload table, and return that table."""
@@ -166,10 +195,18 @@ class Store:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def known_submissions(self) -> list[DataFrame]:
-        """The tables that between them mention every ``submission_id`` that has been used."""
-        tables = (self.upload_ids, self.headers, self.events, self.cleared_names, self.verdicts, self.quarantine)
-        return [table.read() for table in (*tables, self.parts, self.archive, self.deliveries, self.versions)]
+    def highest_submission_id(self) -> int:
+        """The highest id that has been used, or 0, from the marks of the tables that between them mention all."""
+        tables = (self.upload_ids, self.headers, self.events, self.verdicts, self.quarantine)
+        return max(table.highest_id() for table in (*tables, self.parts, self.archive, self.deliveries, self.versions))
+
+    def public_id_marks(self) -> dict[str, int]:
+        """Per target table, the end of the last range of public ids that this store reserved."""
+        return read_note(self.spark, f"{self.path}/public_ids.json")
+
+    def save_public_id_marks(self, marks: Mapping[str, int]) -> None:
+        """Replace the :meth:`public_id_marks`."""
+        write_note(self.spark, f"{self.path}/public_ids.json", dict(marks))
 
     def allocated_ids(self) -> DataFrame:
         """``table_name, public_id`` of all ids that this store has handed out for the target."""
@@ -178,25 +215,23 @@ class Store:
 
     def entity_layouts(self, catalog: Catalog) -> list[EntityLayout]:
         """The layout of each catalog table in this store, with the columns that were added to it."""
-        added = defaultdict(list)
-        if path_exists(self.spark, self._added_columns):
-            stored = self.spark.read.schema("table_name string, column_name string").parquet(self._added_columns)
-            for table_name, column_name in sorted(set(collect_bounded(stored, MAX_ADDED_COLUMNS, "added columns"))):
-                added[table_name].append(column_name)
-        layouts = []
+        added, layouts = read_note(self.spark, self._added_columns), []
         for table in catalog.tables:
             catalogued = {column.column_name for column in table.columns}
-            beyond_catalog = tuple(name for name in added[table.table_name] if name not in catalogued)
+            beyond_catalog = tuple(name for name in added.get(table.table_name, ()) if name not in catalogued)
             layouts.append(EntityLayout(table, beyond_catalog))
         return layouts
 
-    def add_entity_columns(self, columns: DataFrame) -> None:
-        """Extend entity tables by ``table_name, column_name``. Stored rows read as null in a new column."""
-        columns.select("table_name", "column_name").write.mode("append").parquet(self._added_columns)
+    def add_entity_columns(self, columns: Iterable[tuple[str, str]]) -> None:
+        """Extend entity tables by pairs of table name and column name. Stored rows read as null in a new column."""
+        added = read_note(self.spark, self._added_columns)
+        for table_name, column_name in columns:
+            added.setdefault(table_name, []).append(column_name)
+        write_note(self.spark, self._added_columns, {table: sorted(set(names)) for table, names in added.items()})
 
-    def entity_table(self, layout: EntityLayout) -> SubmissionTable:
+    def entity_table(self, layout: EntityLayout) -> EntityTable:
         """The typed table of one layout."""
-        return self._table(f"entities/{folder_name(layout.table.table_name)}", layout.schema)
+        return self.entity_tables.table(layout.table.table_name, layout.schema)
 
     def entities(self, catalog: Catalog, name: str) -> DataFrame:
         """The typed rows of one catalog table."""
@@ -204,8 +239,9 @@ class Store:
         return self.entity_table(layout).read()
 
     def entity_ids(self) -> DataFrame:
-        """``submission_id, local_db_id`` of the rows of all entity tables, in one scan."""
-        return self._table("entities", "submission_id bigint, local_db_id bigint").read()
+        """``submission_id, local_db_id`` of the rows of all entity tables."""
+        ids = (table.read().drop(REJECTED) for table in self.entity_tables.written_tables())
+        return union_all([empty_frame(self.spark, "submission_id bigint, local_db_id bigint"), *ids])
 
     def lookup_table(self, table: TableSpec) -> SubmissionTable:
         """The rows that were inserted into a target table under allocated ids."""
@@ -215,13 +251,21 @@ class Store:
         schema = ", ".join(f"{identifier(name)} {data_type}" for name, data_type in types.items())
         return self._table(f"lookups/{folder_name(table.table_name)}", schema)
 
-    def inserted_ids(self) -> DataFrame:
-        """``table_name, public_id`` of the rows of all lookup tables, in one scan."""
-        return self._table("lookups", f"allocation {_ALLOCATION}").read().select("allocation.*")
+    def inserted_ids(self, batch: Batch | None = None) -> DataFrame:
+        """``table_name, public_id`` of the rows that all submissions, or a batch, have in the lookup tables."""
+        inserted = (table.read(batch).select("allocation.*") for table in self._lookup_tables())
+        return union_all([empty_frame(self.spark, "table_name string, public_id bigint"), *inserted])
 
     @property
     def _added_columns(self) -> str:
-        return f"{self.path}/added_columns"
+        return f"{self.path}/added_columns.json"
+
+    def _lookup_tables(self) -> list[SubmissionTable]:
+        names = visible_names(self.spark, f"{self.path}/lookups")
+        return [self._table(f"lookups/{name}", f"submission_id bigint, allocation {_ALLOCATION}") for name in names]
 
     def _table(self, name: str, schema: str, order: tuple[str, ...] = ()) -> SubmissionTable:
         return SubmissionTable(self.spark, f"{self.path}/{name}", schema, order, self.file_rows)
+
+    def _ledger(self, name: str, schema: str) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/{name}", schema, (), self.file_rows)

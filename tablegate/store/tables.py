@@ -1,82 +1,67 @@
 """Parquet tables whose rows are replaced and deleted by submission.
 
 A file per submission would mean millions of tiny files. So each write deals its submissions into files of bounded
-size, and a change rewrites only the files that hold its submissions. The new content of such a file is written
-aside and then renamed into place: at any moment a file has either its old or its new rows, and no file is removed.
-Runs of consecutive ids share a folder, a *shard*, so that a job lists only those of its batch. A table has one
-writer at a time.
+size, and a change rewrites only the files that hold its submissions, which :mod:`tablegate.store.index` finds. The new
+content of such a file is written aside and then renamed into place: at any moment a file has either its old or its
+new rows. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import time
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import batched
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablegate.functions.sql import one_of
 from tablegate.operators.frames import aggregate, define, empty_frame, lookup
-from tablegate.paths import draft_folder, matching_paths, path_exists, put_in_place
-from tablegate.runtime import PARQUET_OPTIONS, materialize, materialize_result
-
-# These two fix where rows lie, so they must not change for an existing store.
-SHARDS = 1024
-IDS_PER_SHARD = 4096
-# Ids beyond the last shard, as hashes are, all share it. Spread over the shards, each would get a file of its own.
-SHARD = f"int(greatest(0, least(submission_id DIV {IDS_PER_SHARD}, {SHARDS - 1})))"
-FILE_ROWS = 2_000_000
-
-_FILE = "_stored_in"
-_NEW_FILE = "new"
+from tablegate.paths import (
+    draft_folder,
+    hadoop_path,
+    matching_paths,
+    path_exists,
+    put_in_place,
+    read_note,
+    visible_names,
+    write_note,
+)
+from tablegate.runtime import PARQUET_OPTIONS, materialize
+from tablegate.store.batch import Batch
+from tablegate.store.index import NO_IDS, SHARD, Extent, Segment, segment_name, segment_within, segments, write_of
 
+FILE_ROWS = 2_000_000
+# A deletion works through this many segments at a time, so the driver never holds the files of a whole large batch.
+SEGMENTS_PER_PASS = 1_000
 
-@dataclass(frozen=True)
-class Batch:
-    """The submissions that a job works on: a frame with one row per ``submission_id``."""
-
-    submissions: DataFrame
-
-    @classmethod
-    def of(cls, submissions: DataFrame) -> Batch:
-        """Fix a set of submissions, so that it stays the same while the tables it came from change."""
-        return cls(materialize(submissions))
+# The path of a row's file within its table.
+FILE = "_stored_in"
 
-    @classmethod
-    def of_ids(cls, spark: SparkSession, ids: Iterable[int]) -> Batch:
-        """A batch of submissions that the caller lists."""
-        return cls.of(spark.createDataFrame([(value,) for value in set(ids)], "submission_id bigint"))
+# The writes that this process has made, each with its folder. Files of any other write are never removed.
+_own_writes: dict[str, str] = {}
 
-    @classmethod
-    def outliving(cls, spark: SparkSession, job: Callable[[], Batch]) -> Batch:
-        """Run a job, and remove all the scratch tables that it made but for the batch that it returns."""
-        return cls(materialize_result(spark, lambda: job().submissions))
 
-    @classmethod
-    def mentioned_in(cls, rows: DataFrame) -> Batch:
-        """The submissions that some rows belong to. It is not stored, so the rows should be cheap to read."""
-        return cls(rows.select("submission_id").distinct())
+class Merge(NamedTuple):
+    """Files of one shard that are to become one, and the range of their ids, which is None if they have no rows."""
 
-    @cached_property
-    def spans(self) -> list[Row]:
-        """Each ``shard`` that these submissions fall into, with their ``lowest`` and ``highest`` id there."""
-        sharded = define(self.ids, shard=SHARD)
-        return aggregate(sharded, ["shard"], lowest="min(submission_id)", highest="max(submission_id)").collect()
+    files: Sequence[str]
+    lowest: int | None
+    highest: int | None
 
-    @property
-    def ids(self) -> DataFrame:
-        return self.submissions.select("submission_id")
 
-    def is_empty(self) -> bool:
-        return not self.spans
+class _Note(NamedTuple):
+    """What a table keeps beside its files. ``hidden`` names the files and the writes that readers must skip."""
 
-    def where(self, condition: str) -> Batch:
-        """Those of the submissions that meet a SQL condition."""
-        return Batch(self.submissions.where(condition))
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to these submissions."""
-        return lookup(rows, self.ids, ["submission_id"], "left_semi")
+    last_write: int = 0
+    highest_id: int = 0
+    hidden: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -92,94 +77,215 @@ class SubmissionTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def index(self, batch: Batch) -> list[Segment]:
+        """The segments that may hold rows of the batch, oldest first."""
+        listed = segments(self.spark, self.path, batch.extent) if self.exists() else ()
+        return sorted(segment for segment in listed if batch.may_have(segment.lowest, segment.highest))
+
+    def highest_id(self) -> int:
+        """The high-water mark: no submission with a higher id was ever written to the table."""
+        return self._note().highest_id
+
     def read(self, batch: Batch | None = None) -> DataFrame:
-        """All rows, or those of a batch. The frame is valid until the table is next changed."""
-        if not self.exists():
-            return empty_frame(self.spark, self.schema)
-        return (self._scan([self.path]) if batch is None else self._rows_of(batch)).drop(_FILE)
+        """All rows, or those of a batch. The frame is valid until rows are next deleted or files merged."""
+        return self._present(self._stored(batch))
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows. Columns are matched by name; surplus ones are dropped and absent ones are null.
+    def read_around(self, batch: Batch) -> DataFrame:
+        """The rows of a batch and some of its neighbours', for callers whose own joins leave those out."""
+        return self._present(self._around(batch).drop(FILE))
 
-        ``clustered`` says that the rows of a submission already lie together, so that they need no shuffle.
+    def append(self, rows: DataFrame, batch: Batch | None = None, clustered: bool = False) -> str:
+        """Add rows, and return the name of the write. Surplus columns are dropped and absent ones are null.
+
+        Naming the ``batch`` that the rows belong to saves a pass over them. ``clustered`` says that each task has the
+        rows of few shards already, so that they need no shuffle.
         """
         rows = self._conform(rows)
-        self._write(rows if clustered else rows.hint("rebalance", "submission_id"), self.path)
+        batch = batch or Batch.mentioned_in(rows)
+        write = self._begin_write(batch.extent)
+        dealt = rows if clustered else batch.deal(rows)
+        self._write(define(dealt, shard=SHARD, ids=segment_within(batch.extent, write)), self.path, "shard", "ids")
+        return write
 
-    def replace(self, batch: Batch, rows: DataFrame | None, clustered: bool = False) -> None:
+    def replace(self, batch: Batch, rows: DataFrame, clustered: bool = False) -> str:
         """Make ``rows`` all that the table holds for the batch. They must not be read from this table."""
         self.delete(batch)
-        if rows is not None:
-            self.append(rows, clustered)
+        return self.append(rows, batch, clustered)
+
+    def replace_and_read(self, batch: Batch, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """:meth:`replace`, and return a scan of just the new files."""
+        write = self.replace(batch, rows, clustered)
+        return self._scan([segment.folder for segment in self.index(batch) if segment.write == write]).drop(FILE)
 
     def delete(self, batch: Batch) -> None:
-        """Delete the rows of the batch."""
-        if files := self._files_of(batch):
-            self._rewrite(files, lookup(self._scan(files), batch.ids, ["submission_id"], "left_anti"))
+        """Delete the rows of the batch, from superseded files as well."""
+        for some in batched(self.index(batch), SEGMENTS_PER_PASS):
+            if files := self._files_of(batch, self._scan([segment.folder for segment in some])):
+                self._rewrite(files, lookup(self._scan(files), batch.ids, ["submission_id"], "left_anti"))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         """Like :meth:`replace`, for a few rows per submission that may be computed from this table.
 
         They go into the file that held the old ones, so a submission is never without its rows.
         """
-        files = self._files_of(batch)
-        if not files:
-            self.append(rows)
-            return
-        stored = self._scan(files)
-        homes = aggregate(stored, ["submission_id"], **{_FILE: f"min({_FILE})"})
-        placed = self._conform(rows).join(homes, "submission_id", "left").fillna({_FILE: _NEW_FILE})
-        self._rewrite(files, stored.join(batch.ids, "submission_id", "left_anti").unionByName(placed))
-
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        if self.index(batch) and (files := self._files_of(batch, self._around(batch))):
+            stored = self._scan(files)
+            homes = aggregate(stored, ["submission_id"], **{FILE: f"min({FILE})"})
+            placed = materialize(self._conform(rows).join(homes, "submission_id", "left"))
+            others = stored.join(batch.ids, "submission_id", "left_anti")
+            self._rewrite(files, others.unionByName(placed.where(f"{FILE} IS NOT NULL")))
+            rows = placed.where(f"{FILE} IS NULL")
+        self.append(rows, batch, batch.is_narrow)
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Append those of the distinct rows whose key is not yet stored for their submission."""
-        stored = self.read(Batch.mentioned_in(rows))
-        self.append(rows.join(stored, list(key), "left_anti"))
+        batch = batch or Batch.mentioned_in(rows)
+        self.append(rows.join(self.read(batch), list(key), "left_anti"), batch)
+
+    def file_contents(self) -> DataFrame:
+        """``FILE, n_bytes, submission_id, is_row`` for each row in use, and once more without a row for each file."""
+        listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        ids = self.spark.read.schema("submission_id bigint").parquet(self.path, recursiveFileLookup=True)
+        files, rows = (_with_file(scan, n_bytes=scan.metadataColumn("_metadata").file_size) for scan in (listing, ids))
+        files = files.selectExpr(FILE, "n_bytes", "bigint(NULL) AS submission_id", "false AS is_row")
+        return self._in_use(files.unionByName(define(rows, is_row="true")))
+
+    def merge_files(self, merges: Sequence[Merge]) -> None:
+        """Put one new file in the place of each group of files, or none if they are empty.
+
+        Readers skip the new files until all are written, and from that moment the old ones. So wherever this stops,
+        no row is missing or doubled.
+        """
+        hidden = self._note().hidden
+        plan = [
+            {FILE: file, "_merge": number, "_lowest": merge.lowest, "_highest": merge.highest}
+            for number, merge in enumerate(merges)
+            for file in merge.files
+            if merge.lowest is not None
+        ]
+        if plan:
+            write = self._begin_write(NO_IDS)
+            self._hide([*hidden, write])
+            # The files' own columns are read, so that none is lost that the table's present schema does not name.
+            rows = self.spark.read.parquet(*(f"{self.path}/{entry[FILE]}" for entry in plan), mergeSchema=True)
+            # The caller bounds the number of files, and so the size of the plan.
+            planned = _with_file(rows).join(F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(plan))), FILE)
+            named = define(planned, ids=segment_name("_lowest", "_highest", write, "_merge")).drop(*plan[0])
+            self._write(define(self._worth_keeping(named.repartition("ids")), shard=SHARD), self.path, "shard", "ids")
+        self._hide([*hidden, *(file for merge in merges for file in merge.files)])
+
+    def sweep(self) -> list[str]:
+        """Remove the superseded files that this process wrote, and return the paths of the others.
+
+        Those stay where they are, skipped by all readers, until the owner of the store deletes them.
+        """
+        hidden, left = self._note().hidden, []
+        for name in hidden:
+            pattern = name if "/" in name else f"shard=*/ids=*_{name}_*/*.parquet"
+            for file in ("/".join(path.split("/")[-3:]) for path in matching_paths(self.spark, self.path, pattern)):
+                if not self._remove_if_own(file):
+                    left.append(file)
+        if left != list(hidden):
+            self._hide(left)
+        return [f"{self.path}/{file}" for file in left]
+
+    @property
+    def _stored_schema(self) -> str:
+        """The columns of the files."""
+        return self.schema
+
+    def _present(self, stored: DataFrame) -> DataFrame:
+        """The rows of the table, from those of its files."""
+        return stored
+
+    def _worth_keeping(self, stored: DataFrame) -> DataFrame:
+        """What a merge must keep of rows that are partitioned by ``ids``, their new segment."""
+        return stored
+
+    def _stored(self, batch: Batch | None) -> DataFrame:
+        if batch is None:
+            return self._in_use(self._scan([""] * self.exists())).drop(FILE)
+        return (batch.keep(self._around(batch)) if self.exists() else self._scan([])).drop(FILE)
+
+    def _around(self, batch: Batch) -> DataFrame:
+        """The index picks the files, and Parquet statistics skip what lies outside the batch's range of ids."""
+        rows = self._in_use(self._scan([segment.folder for segment in self.index(batch)]))
+        return _in_range(rows, batch)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return empty_frame(self.spark, f"{self.schema}, {_FILE} string")
-        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        return rows.withColumn(_FILE, rows.metadataColumn("_metadata").file_name)
-
-    def _rows_of(self, batch: Batch) -> DataFrame:
-        """Only the batch's shards are listed, and Parquet statistics skip the files outside its range of ids."""
-        if batch.is_empty():
-            return self._scan([])
-        folders = [f"{self.path}/shard={span.shard}" for span in batch.spans]
-        lowest, highest = min(span.lowest for span in batch.spans), max(span.highest for span in batch.spans)
-        rows = self._scan([folder for folder in folders if path_exists(self.spark, folder)])
-        return batch.keep(rows.where(rows.submission_id.between(lowest, highest)))
-
-    def _files_of(self, batch: Batch) -> list[str]:
+            return empty_frame(self.spark, f"{self._stored_schema}, {FILE} string")
+        reader = self.spark.read.schema(self._stored_schema)
+        return _with_file(reader.parquet(*(f"{self.path}/{path}" for path in paths), recursiveFileLookup=True))
+
+    def _in_use(self, rows: DataFrame) -> DataFrame:
+        hidden = self._note().hidden
+        return rows.where(f"NOT {one_of(FILE, hidden)} AND NOT {one_of(write_of(FILE), hidden)}") if hidden else rows
+
+    def _files_of(self, batch: Batch, rows: DataFrame) -> list[str]:
         """The files that hold rows of the batch, which are some of those that Spark has just listed."""
-        if not self.exists():
-            return []
-        holding = self._rows_of(batch).selectExpr(SHARD, _FILE).distinct()
-        return [f"{self.path}/shard={shard}/{name}" for shard, name in holding.collect()]
+        return [file for (file,) in batch.keep(_in_range(rows, batch)).select(FILE).distinct().collect()]
 
     def _rewrite(self, files: Sequence[str], rows: DataFrame) -> None:
-        """Give each of the files the rows that name it. Nothing changes until all of them are written."""
-        with draft_folder(self.spark, self.path) as drafts:
-            sharded = define(rows, _lane=f"if({_FILE} = '{_NEW_FILE}', submission_id, 0)")
-            self._write(sharded.repartition(_FILE, "_lane").drop("_lane"), f"{drafts}/rows", _FILE)
-            emptied = set(files)
-            for draft in matching_paths(self.spark, drafts, "rows/*/*/*.parquet"):
-                shard, folder, own_name = draft.split("/")[-3:]
-                name = folder.removeprefix(f"{_FILE}=")
-                path = f"{self.path}/{shard}/{own_name if name == _NEW_FILE else name}"
-                put_in_place(self.spark, draft, path)
-                emptied.discard(path)
-            if emptied:
-                empty_frame(self.spark, self.schema).write.parquet(f"{drafts}/no_rows")
-                (blank,) = matching_paths(self.spark, drafts, "no_rows/*.parquet")
-                for path in emptied:
-                    put_in_place(self.spark, blank, path, keep_draft=True)
+        """Give each of the files the rows that name it, oldest first. Nothing changes until all of them are written."""
+        with draft_folder(self.spark, self.path) as folder:
+            self._write(rows.repartition(FILE), f"{folder}/rows", FILE)
+            drafts = {
+                unquote(draft.split("/")[-2].removeprefix(f"{FILE}=")): draft
+                for draft in matching_paths(self.spark, folder, "rows/*/*.parquet")
+            }
+            blank = None
+            if len(drafts) < len(files):
+                empty_frame(self.spark, self._stored_schema).write.parquet(f"{folder}/no_rows")
+                (blank,) = matching_paths(self.spark, folder, "no_rows/*.parquet")
+            for file in sorted(files, key=Segment.at):
+                put_in_place(self.spark, drafts.get(file, blank), f"{self.path}/{file}", file not in drafts)
+
+    def _remove_if_own(self, file: str) -> bool:
+        segment = Segment.at(file)
+        if segment.write not in _own_writes or not f"{self.path}/".startswith(f"{_own_writes[segment.write]}/"):
+            return False
+        file_system, location = hadoop_path(self.spark, f"{self.path}/{file}")
+        removed = file_system.delete(location, False)
+        if not visible_names(self.spark, f"{self.path}/{segment.folder}"):
+            file_system.delete(location.getParent(), True)
+        return removed
+
+    def _note(self) -> _Note:
+        return _Note(**read_note(self.spark, f"{self.path}/_table.json"))
+
+    def _save(self, note: _Note) -> None:
+        write_note(self.spark, f"{self.path}/_table.json", note._asdict())
+
+    def _hide(self, hidden: Sequence[str]) -> None:
+        self._save(self._note()._replace(hidden=hidden))
+
+    def _begin_write(self, extent: Extent) -> str:
+        """Raise the high-water mark, and name a write so that it sorts after all earlier ones whatever the clock."""
+        note = self._note()
+        number = max(note.last_write + 1, time.time_ns() // 1000)
+        self._save(note._replace(last_write=number, highest_id=max(note.highest_id, extent.highest)))
+        write = f"{number}-{uuid.uuid4().hex[:8]}"
+        _own_writes[write] = self.path
+        return write
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _write(self, rows: DataFrame, folder: str, *by_file: str) -> None:
-        ordered = define(rows, shard=SHARD).sortWithinPartitions("shard", *by_file, "submission_id", *self.order)
-        writer = ordered.write.options(maxRecordsPerFile=0 if by_file else self.file_rows, **PARQUET_OPTIONS)
-        writer.partitionBy("shard", *by_file).parquet(folder, "append")
+    def _write(self, rows: DataFrame, folder: str, *partitions: str) -> None:
+        options = {
+            **PARQUET_OPTIONS,
+            "maxRecordsPerFile": 0 if FILE in partitions else self.file_rows,
+            # A work folder of its own keeps this job from committing the finished tasks of one whose driver died.
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        }
+        ordered = rows.sortWithinPartitions(*partitions, "submission_id", *self.order)
+        ordered.write.options(**options).partitionBy(*partitions).parquet(folder, "append")
+
+
+def _with_file(scan: DataFrame, **more: Column) -> DataFrame:
+    return scan.withColumns({FILE: F.substring_index(scan.metadataColumn("_metadata").file_path, "/", -3), **more})
+
+
+def _in_range(rows: DataFrame, batch: Batch) -> DataFrame:
+    return rows.where(f"submission_id BETWEEN {batch.extent.lowest}L AND {batch.extent.highest}L")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.catalog import Catalog, TableSpec
 from tablegate.functions.sql import identifier, literal
 from tablegate.operators.frames import empty_frame, union_all
+from tablegate.paths import folder_name
 from tablegate.runtime import concurrently
-from tablegate.store.layout import folder_name
+from tablegate.store.batch import Batch
 from tablegate.store.tables import SubmissionTable
 
 
@@ -53,6 +54,6 @@ class Target:
 
         def add(spec: TableSpec) -> None:
             own = rows.where(f"table_name = {literal(spec.table_name)}")
-            self.table(spec).append(own.withColumn(spec.pk_name, own.public_id), clustered=True)
+            self.table(spec).append(own.withColumn(spec.pk_name, own.public_id), Batch.none(self.spark), clustered=True)
 
         concurrently(self.spark, [partial(add, spec) for spec in self.catalog.tables if spec.pk_name is not None])

@@ -2,7 +2,7 @@
 
 Each function starts a query and returns it. With an ``interval`` such as ``"1 minute"`` the query runs until it
 is stopped. Without one it works off what has arrived and ends, and the next start with the same ``checkpoint``
-folder goes on from there.
+folder goes on from there. Every batch adds small files, so a stream compacts the store from time to time.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablegate.catalog import Catalog
 from tablegate.functions.wire import DEFAULT_FORMAT, ExchangeFormat
 from tablegate.plans.checking import Policy, check_workbooks
+from tablegate.plans.compaction import compact
 from tablegate.plans.imports import ImportOptions, import_documents
 from tablegate.plans.ledger import record_events
 from tablegate.plans.staging import stage_documents
@@ -25,6 +26,7 @@ from tablegate.sources.schemas import SCHEMAS
 from tablegate.store import Store
 
 FILES_PER_BATCH = 100_000
+BATCHES_PER_COMPACTION = 50
 
 
 def parquet_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -42,7 +44,7 @@ def stream_documents(
 ) -> StreamingQuery:
     """Keep each submission's newest well-formed document staged, from a stream of ``exchange_documents`` rows."""
     stream = documents_from_table(documents)
-    return _start(stream, lambda batch, _: stage_documents(store, batch, wire), checkpoint, interval)
+    return _start(store, stream, lambda batch, _: stage_documents(store, batch, wire), checkpoint, interval)
 
 
 def stream_parts(
@@ -57,13 +59,16 @@ def stream_parts(
 
     Parts wait in the store and not in the stream's state, so a set may be of any size and take any time to come.
     """
-    stream = documents_from_parts(parts)
-    return _start(stream, lambda batch, _: import_documents(store, catalog, batch, options), checkpoint, interval)
+
+    def job(batch: DataFrame, _: int) -> None:
+        import_documents(store, catalog, batch, options)
+
+    return _start(store, documents_from_parts(parts), job, checkpoint, interval)
 
 
 def stream_ledger(store: Store, events: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep headers and activity current, from a stream of ``submission_log`` rows."""
-    return _start(events, lambda batch, _: record_events(store, batch), checkpoint, interval)
+    return _start(store, events, lambda batch, _: record_events(store, batch), checkpoint, interval)
 
 
 def stream_workbook_checks(
@@ -90,15 +95,17 @@ def stream_workbook_checks(
     if not (overlooked := underscored_files(spark, folder)).isEmpty():
         with scratch_scope(spark):
             check_workbooks(store, catalog, as_uploads(overlooked, folder), policy)
-    return _start(stream_files(spark, folder, files_per_batch), check, checkpoint, interval)
+    return _start(store, stream_files(spark, folder, files_per_batch), check, checkpoint, interval)
 
 
 def _start(
-    stream: DataFrame, job: Callable[[DataFrame, int], object], checkpoint: str, interval: str | None
+    store: Store, stream: DataFrame, job: Callable[[DataFrame, int], object], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             job(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(store)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

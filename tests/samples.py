@@ -65,6 +65,10 @@ INVALID: Sheets = {"sites": [["system_id", "site_id", "site_name"], [1, None, No
 
 
 def catalog(spark: SparkSession) -> Catalog:
+    return Catalog.load(*catalog_relations(spark))
+
+
+def catalog_relations(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     classes = {table[0]: table[2] for table in TABLES}
     keys = {table[0]: table[1] for table in TABLES}
     rows = []
@@ -76,7 +80,7 @@ def catalog(spark: SparkSession) -> Catalog:
             flags = (not required, name == keys[table], parent is not None)
             wire_type = classes[parent] if parent else WIRE_TYPES[data_type]
             rows.append((table, name, tag, position, data_type, *limits, *flags, parent, keys.get(parent), wire_type))
-    return Catalog.load(frame(spark, "catalog_tables", TABLES), frame(spark, "catalog_columns", rows))
+    return frame(spark, "catalog_tables", TABLES), frame(spark, "catalog_columns", rows)
 
 
 def cell_rows(submissions: dict[int, Sheets]) -> list[tuple]:

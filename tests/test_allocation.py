@@ -1,9 +1,10 @@
 from __future__ import annotations
 
-from tablegate import Bundle
+from tablegate import Bundle, Store, Target
 from tablegate.plans.allocation import allocate_ids, screen_helper_cells
+from tablegate.plans.sequences import ids_beyond, reserve_ids
 from tests import samples
-from tests.helpers import data_files, frame, listed
+from tests.helpers import data_files, frame, listed, plan_totals
 
 HEADER = ["(system_id, species, is_extinct)"]
 # The third cell is malformed on purpose.
@@ -33,3 +34,22 @@ def test_ids_are_new_dense_and_stable_and_rows_are_inserted_once(spark, catalog,
         (43, "Salix", False),
     ]
     assert listed(store.malformed_cells.read()) == [(5, "taxa", 4, "(3, 'cut")]
+
+
+def test_ranges_never_overlap_and_a_second_run_reads_only_the_ids_beyond_the_mark(spark, catalog, store, monkeypatch):
+    target = Target(spark, f"{store.path}-target", catalog)
+
+    def insert_taxa(start: int, stop: int) -> None:
+        target.adopt(spark.range(start, stop).selectExpr("'taxa' AS table_name", "id AS public_id"))
+
+    def n_read() -> int:
+        return sum(plan_totals(ids_beyond(target.keys(), store.public_id_marks()), "Scan", "numOutputRows"))
+
+    insert_taxa(1, 50_001)
+    first = reserve_ids(store, {"taxa": 3, "sites": 2}, target.keys())
+    assert first == {"taxa": range(50_001, 50_004), "sites": range(1, 3)}
+    monkeypatch.delattr(Store, "allocated_ids")
+    assert n_read() == 0 and reserve_ids(store, {"taxa": 1}, target.keys()) == {"taxa": range(50_004, 50_005)}
+    insert_taxa(70_000, 70_002)
+    assert n_read() == 2 and reserve_ids(store, {"taxa": 1}, target.keys()) == {"taxa": range(70_002, 70_003)}
+    assert store.public_id_marks() == {"taxa": 70_002, "sites": 2}

@@ -3,7 +3,7 @@ from __future__ import annotations
 from tablegate.cli import main
 from tablegate.sources.jdbc import Database
 from tests import samples
-from tests.helpers import listed
+from tests.helpers import data_files, listed
 
 
 def test_check_import_explode_and_remove(spark, data_dir, store, tmp_path, capsys):
@@ -27,6 +27,10 @@ def test_check_import_explode_and_remove(spark, data_dir, store, tmp_path, capsy
     assert "nothing" in capsys.readouterr().out
     assert store.headers.read().isEmpty() and store.entity_ids().isEmpty()
 
+    assert main(["compare", str(tmp_path / "differences"), "--store", store.path], spark) == 0
+    assert main(["compact", "--store", store.path], spark) == 0
+    assert not data_files(store.entity_tables.path)
+
 
 def test_load_csv(spark, tmp_path):
     (tmp_path / "depths.csv").write_text("core;depth\nA;1.5\n")

@@ -9,7 +9,7 @@ import pytest
 from tablegate import Batch, ImportOptions, Store, explode_submissions, import_documents, remove, resume_import
 from tablegate.plans import explode
 from tablegate.plans.explode import evolve_entities
-from tablegate.plans.reports import stored_counts
+from tablegate.plans.reports import added_column_fill, stored_counts
 from tablegate.plans.staging import archive_documents, stage_documents
 from tablegate.store import SubmissionTable
 from tests.helpers import bag, data_files, frame, listed
@@ -56,7 +56,7 @@ def test_a_newer_version_replaces_all_and_an_older_or_broken_one_nothing(spark,
     assert listed(filled.quarantine.read(), "document_id", "status", "string(content)") == [(5, "malformed", "<cut")]
 
 
-@pytest.mark.parametrize("failing_table", ["staging/values", "versions", "entities/sites"])
+@pytest.mark.parametrize("failing_table", ["staging/values", "versions", "entities"])
 def test_an_interrupted_import_is_never_pending_and_can_be_resumed(spark, catalog, filled, monkeypatch, failing_table):
     write, calls = SubmissionTable._write, []
 
@@ -156,6 +156,25 @@ def test_a_flood_of_new_fields_is_reported_and_stops_nobody(spark, catalog, stor
     import_documents(store, catalog, sent, ImportOptions(add_missing_columns=True))
     assert listed(store.entities(catalog, "taxa"), "shelf_mark") == [(None,), ("B 12",), ("B 12",)]
     assert listed(store.refused_columns.read()) == [(1, "taxa", "aa"), (1, "taxa", "bb")]
+    assert listed(store.entities(catalog, "taxa"), "explode(overflow_fields)") == [("aa", None), ("bb", None)]
+
+
+def test_the_field_after_the_last_added_column_can_be_read_from_the_entity_table(spark, catalog, store):
+    last = explode.MAX_ADDED_COLUMNS + 1
+    fields = "".join(f"<f{number:05}>{number}</f{number:05}>" for number in range(1, last + 1))
+    sent = documents(spark, (1, 1, 1, f'<a><Taxa><r id="1"><f{last:05}>beaten</f{last:05}>{fields}</r></Taxa></a>'))
+    import_documents(store, catalog, sent, ImportOptions(add_missing_columns=True))
+    wanted = "f00001", f"f{last - 1:05}", f"overflow_fields['f{last:05}']"
+    assert listed(store.entities(catalog, "taxa"), *wanted) == [("1", str(last - 1), str(last))]
+
+
+def test_overflowing_fields_outlast_a_rebuild_and_are_reported_like_columns(spark, catalog, filled, monkeypatch):
+    monkeypatch.setattr(explode, "MAX_ADDED_COLUMNS", 0)
+    monkeypatch.setattr(explode, "COLUMNS_PER_WRITE", 8)
+    assert evolve_entities(filled, catalog, Batch.of_ids(spark, [1, 2])) == ["taxa"]
+    assert explode_submissions(filled, catalog) == ["sites", "taxa"]
+    assert listed(added_column_fill(filled, catalog)) == [("taxa", "shelf_mark", "string", 1, 1)]
+    assert site_names(filled, catalog) == [(1, "gone"), (1, "old"), (2, "other")]
 
 
 def test_removing_a_submission_that_is_only_staged_counts_as_a_match(spark, catalog, store):

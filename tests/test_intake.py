@@ -21,9 +21,9 @@ from tablegate import (
 )
 from tablegate.plans.checking import check_workbooks
 from tablegate.plans.ledger import register
-from tablegate.plans.staging import screen_documents
+from tablegate.plans.staging import screen_documents, stage_documents
 from tests import models, samples
-from tests.helpers import frame, listed
+from tests.helpers import count_jobs, data_files, frame, listed
 from tests.samples import site_document
 
 UPLOADS = "submission_id bigint, document_id bigint, file_name string, sent_at timestamp_ntz, content binary"
@@ -102,3 +102,29 @@ def test_parts_wait_for_their_set_however_they_are_spread_over_runs(spark, catal
     assert listed(store.headers.read(), "source_name", "status_text") == [("12.xml", "Pending")]
     assert listed(store.missing_parts.read()) == [(1, day(2), 4, 1, 2), (1, day(2), 4, 4, 4)]
     assert listed(store.quarantine.read(), "status") == [("malformed",), ("misnumbered",), ("missing",)]
+
+
+def test_split_uploads_of_one_name_without_an_id_never_mix_or_replace_each_other(spark, store, tmp_path):
+    (tmp_path / "in").mkdir()
+
+    def arrive(**texts: str) -> list[tuple]:
+        for part, text in texts.items():
+            (tmp_path / "in" / f"data.part-{part[-1]}-of-2.xml").write_text(text)
+        stage_documents(store, documents_from_folder(spark, str(tmp_path / "in")))
+        return listed(store.staged().values, "submission_id", "column_value")
+
+    first = arrive(part1=site_document("a1"), part2=site_document("a2"))
+    assert first == [(1, "a1"), (1, "a2")]
+    # The cut-off part is made up for the test. It takes id 2 into quarantine.
+    assert arrive(part2=site_document("b2")) == arrive(part1="<cut") == first
+    assert arrive(part1=site_document("b1")) == [*first, (3, "b1"), (3, "b2")]
+    before = data_files(store.staging["values"].path)
+    arrive(part1=site_document("a1"), part2=site_document("a2"))
+    assert data_files(store.staging["values"].path) == before
+    assert listed(store.quarantine.read(), "submission_id", "status") == [(2, "malformed")]
+
+
+def test_the_highest_submission_id_is_known_without_a_job_and_outlasts_removal(spark, catalog, store):
+    register(store, Batch.of_ids(spark, [40, 10**9]))
+    remove(store, catalog, [10**9], clear_header=True)
+    assert count_jobs(spark, store.highest_submission_id) == 0 and store.highest_submission_id() == 10**9

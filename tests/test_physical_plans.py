@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
-from tablegate import Bundle, import_cells
+from tablegate import Bundle, explode_submissions, import_cells
+from tablegate.operators.entities import CROWDED_VALUES, pivot_entities
+from tablegate.operators.frames import union_all
 from tablegate.operators.keys import resolve_foreign_keys
+from tablegate.operators.staging import adopt_values
 from tablegate.operators.unpivot import unpivot
 from tablegate.plans.checking import check_cells
 from tablegate.queries import checks, exchange, keys
-from tests import samples
-from tests.helpers import CLUSTER_IN_MINIATURE, data_files, executed_plan, settings
+from tablegate.queries.inputs import Inputs
+from tablegate.sources.schemas import SCHEMAS
+from tests import awkward, samples
+from tests.helpers import CLUSTER_IN_MINIATURE, bag, count_jobs, data_files, executed_plan, listed, settings
 
 
 @pytest.mark.parametrize(
@@ -66,3 +73,37 @@ def test_cells_are_stored_once_while_they_are_checked_and_not_at_all_afterwards(
     check_cells(store, catalog, cells)
     stored = [row for path, _ in data_files(scratch) - before for row in pq.read_table(path).to_pylist()]
     assert [row.get("text") for row in stored].count("Bog & <fen>") == 1
+
+
+def test_validation_takes_at_most_35_jobs(spark, data_dir):
+    assert count_jobs(spark, lambda: checks.validate(spark, str(data_dir / "sf0.01")).collect()) <= 35
+
+
+def test_an_import_takes_at_most_65_jobs_and_types_rows_as_a_pivot_would(spark, data_dir, store, tmp_path):
+    awkward.write_tables(data_dir / "sf0.01", tmp_path)
+    inputs = Inputs(spark, str(tmp_path))
+    catalog = inputs.catalog()
+
+    def entity_rows() -> Counter:
+        tables = (store.entities(catalog, table.table_name) for table in catalog.tables)
+        return bag(union_all(rows.selectExpr("to_json(struct(*)) AS row") for rows in tables))
+
+    assert count_jobs(spark, lambda: import_cells(store, catalog, inputs.table("sheet_cells"))) <= 65
+    assert len({path.parent.name.split("_")[2] for path, _ in data_files(store.entity_tables.path)}) == 1
+    typed_directly = entity_rows()
+    explode_submissions(store, catalog)
+    assert typed_directly and entity_rows() == typed_directly
+
+
+def test_the_pivot_has_no_sort_aggregate_and_thins_out_a_crowded_id(spark, catalog):
+    values = spark.range(0, 3 * CROWDED_VALUES, 1, 4).selectExpr(
+        "id AS value_id",
+        "1L AS submission_id",
+        "'Sites' AS class_name",
+        "least(id, 2) AS system_id",
+        "elt(int(id % 3) + 1, 'siteName', 'latitude', 'other') AS column_name",
+        "string(id % 100) AS column_value",
+    )
+    sites = pivot_entities(adopt_values(values.to(StructType.fromDDL(SCHEMAS["staged_values"]))), catalog.find("sites"))
+    assert "SortAggregate" not in (plan := executed_plan(sites)) and ", 1, Partial" in plan
+    assert listed(sites, "local_db_id", "site_name", "int(latitude)") == [(0, "0", None), (1, None, 1), (2, "97", 98)]

@@ -5,8 +5,8 @@ import pytest
 from tablegate import Batch
 from tablegate.paths import put_in_place
 from tablegate.store import SubmissionTable, tables
-from tablegate.store.tables import IDS_PER_SHARD
-from tests.helpers import data_files, frame, listed
+from tablegate.store.index import IDS_PER_SHARD
+from tests.helpers import count_jobs, data_files, frame, listed
 
 SCHEMA = "submission_id bigint, text string"
 FAR = 3 * IDS_PER_SHARD
@@ -44,7 +44,7 @@ def test_replacing_rewrites_only_the_shards_concerned(spark, table):
 @pytest.mark.parametrize("ids", [[], [2], [FAR], [1, FAR], [1, 2, FAR]])
 def test_deleted_rows_are_gone_from_the_files(spark, table, ids):
     table.delete(Batch.of_ids(spark, ids))
-    assert listed(spark.read.parquet(table.path).drop("shard")) == [row for row in ROWS if row[0] not in ids]
+    assert listed(spark.read.parquet(table.path).drop("shard", "ids")) == [row for row in ROWS if row[0] not in ids]
 
 
 def test_replacing_can_empty_one_shard_and_refill_another(spark, table):
@@ -110,3 +110,29 @@ def test_files_are_rewritten_on_a_file_system_that_is_not_the_local_one(spark, t
     table.delete(Batch.of_ids(spark, [1, FAR]))
     table.update(Batch.of_ids(spark, [2, 9000]), frame(spark, SCHEMA, [(2, "new"), (9000, "added")]))
     assert listed(table.read()) == [(2, "new"), (9000, "added")]
+
+
+def test_shards_have_no_upper_limit(spark, table):
+    ids = [10**8, 10**8 + IDS_PER_SHARD, 10**14, -(10**14)]
+    table.append(frame(spark, SCHEMA, zip(ids)))
+    assert all(len(data_files(f"{table.path}/shard={number // IDS_PER_SHARD}")) == 1 for number in ids)
+    assert len(table.read(Batch.of_ids(spark, [10**14])).inputFiles()) == 1 and table.highest_id() == 10**14
+
+
+def test_the_index_tells_hashed_ids_apart(spark, table):
+    for ids in ([-(2**63)], [2**62, 2**62 + 9], [2**63 - 1]):
+        table.append(frame(spark, SCHEMA, zip(ids)))
+    ends = Batch.of_ids(spark, [-(2**63), 2**63 - 1])
+    assert [segment.lowest for segment in table.index(ends)] == [-(2**63), 2**63 - 1]
+    table.delete(ends)
+    assert listed(table.read().where("text IS NULL"), "submission_id") == [(2**62,), (2**62 + 9,)]
+
+
+def test_looking_for_new_submissions_takes_no_job(spark, table):
+    new = Batch.of_ids(spark, [FAR + 1, FAR + 2])
+    assert count_jobs(spark, lambda: (table.delete(new), table.read(new).collect())) == 0
+
+
+def test_a_row_outside_the_batch_that_was_named_is_still_found(spark, table):
+    table.append(frame(spark, SCHEMA, [(FAR + 5, "named"), (FAR + 9, "stray")]), Batch.of_ids(spark, [FAR + 5]))
+    assert listed(table.read(Batch.of_ids(spark, [FAR + 9])), "text") == [("stray",)]

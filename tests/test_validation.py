@@ -4,11 +4,13 @@ from dataclasses import replace
 
 import pytest
 
-from tablegate import Bundle, Policy, ValidationError, validate
+from tablegate import Bundle, Policy, ValidationError, repair, validate
 from tablegate.operators import checks, row_checks
+from tablegate.operators.profile import profile_columns, whole_profile
 from tablegate.plans.checking import check_cells
+from tablegate.queries.inputs import Inputs
 from tests import samples
-from tests.helpers import executed_plan, frame, listed
+from tests.helpers import bag, executed_plan, frame, listed
 
 FINDING = ("table_name", "column_name", "code", "severity")
 
@@ -117,3 +119,9 @@ def test_stored_messages_name_their_offenders(spark, catalog, store):
         ("2 rows share their system id with another row: 1",),
         ("3 value(s) are not numbers; see row 2: few many",),
     ]
+
+
+def test_both_plans_give_the_same_profile(spark, data_dir):
+    bundle = repair(Inputs(spark, str(data_dir / "sf0.001")).bundle())
+    joined = profile_columns(bundle)
+    assert bag(whole_profile(bundle).select(joined.columns)) == bag(joined)
