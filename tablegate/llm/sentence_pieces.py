@@ -6,7 +6,7 @@ keeps punctuation and numbers from multiplying the words. The corpus is cut at t
 distinct chunk is segmented once, and its ids are joined back to each position that it has.
 
 The commonest chunks, which would be the hot keys of that join, are broadcast up to a fixed size. All others go
-through a shuffle join, once per document that has them.
+through a shuffle join. Texts are never shuffled: a document travels as the numbers of its common chunks.
 """
 
 from __future__ import annotations
@@ -26,12 +26,15 @@ from tablegate.llm.documents import row_key, texts
 from tablegate.llm.piece_model import MARKER, PieceModel, load_piece_model
 from tablegate.llm.ragged import binary_array, flat_bytes, list_array, offsets_of, text_slices
 from tablegate.operators.frames import aggregate, lookup, row_sized
-from tablegate.runtime import materialize
+from tablegate.runtime import materialize, scratch_folder, scratch_scope
 
 # A chunk has at most one id of four bytes per byte, so the broadcast stays under 45 MB and is usually a fifth of that.
 COMMON_CHUNKS = 2**18
 COMMON_CHUNK_BYTES = 32
+# A task expands about this many chunks or ids at a time, or those of one document.
+SLICE_ELEMENTS = 2**19
 
+_RARE = -1
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -42,26 +45,25 @@ def encode(docs: DataFrame, model_file: str, with_decoded: bool = False, n_commo
     an empty table gives no rows. A text of any length is encoded whole, in one task. ``n_common`` chunks are
     broadcast; it changes the cost and never the result.
     """
-    model = load_piece_model(model_file)
-    marked = _marked_texts(docs, model).select("*", row_key())
-    table = materialize(_chunk_table(marked, model))
-    short = table.where(f"length(chunk) <= {COMMON_CHUNK_BYTES}")
-    commonest = short.orderBy(F.desc("n"), "chunk").limit(n_common).select("chunk", "ids")
-    common = docs.sparkSession.sparkContext.broadcast(commonest.toArrow())
+    spark, model = docs.sparkSession, load_piece_model(model_file)
+    marked, folder = _marked_texts(docs, model).select("text", row_key()), scratch_folder(spark)
+    with scratch_scope(spark):
+        table = materialize(_chunk_table(marked, model))
+        common = spark.sparkContext.broadcast(_commonest(table, n_common))
+        numbered = _number_chunks(marked, model, common)
+        rare = materialize(_rare_ids(numbered, table), into=folder)
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            chunks, offsets = _cut(model, batch["text"])
-            own = pa.Table.from_arrays(batch["rare"].flatten().flatten(), ["chunk", "ids"])
-            known = pa.concat_tables([common.value, own.cast(common.value.schema)])
-            entries = pc.index_in(chunks.dictionary, known["chunk"].cast(pa.large_binary()))
-            placed = known["ids"].take(entries).combine_chunks().take(chunks.indices)
-            ids = list_array(placed.flatten(), offsets_of(placed.value_lengths().to_numpy())[offsets])
+        for batch in (few for batch in batches for few in _list_slices(batch, "entries")):
+            entries = batch["entries"].flatten().to_numpy().copy()
+            own = batch["rare_ids"].flatten().cast(common.value["ids"].type)
+            entries[entries == _RARE] = len(common.value) + np.arange(len(own))
+            placed = pa.concat_arrays([*common.value["ids"].chunks, own]).take(entries)
+            ids = list_array(placed.flatten(), _offsets(placed)[_offsets(batch["entries"])])
             decoded = {"decoded": _decode(model, ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-    rare = materialize(_rare_chunks(marked, model, table, common))
-    supplied = lookup(marked, row_sized(rare), ["row_key"], "left").drop("row_key")
+    supplied = lookup(numbered, row_sized(rare), ["row_key"], "left").select("row_key.doc_id", "entries", "rare_ids")
     return supplied.mapInArrow(assemble, "doc_id bigint, ids array<int>" + ", decoded string" * with_decoded)
 
 
@@ -74,7 +76,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     model = load_piece_model(model_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (few for batch in batches for few in _list_slices(batch, "ids")):
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": _decode(model, batch["ids"])})
 
     known = f"filter(coalesce(ids, array()), id -> id BETWEEN 0 AND {len(model.surfaces) - 1})"
@@ -118,28 +120,50 @@ def _chunk_table(marked: DataFrame, model: PieceModel) -> DataFrame:
     return counts.mapInArrow(segment, "chunk binary, n bigint, ids array<int>")
 
 
-def _rare_chunks(marked: DataFrame, model: PieceModel, table: DataFrame, common: Broadcast) -> DataFrame:
-    """Per ``row_key``, the entries of the table that the text needs beyond the common ones, as the list ``rare``."""
+def _commonest(table: DataFrame, n_common: int) -> pa.Table:
+    """The short chunks from the count up at which there are at most ``n_common``, which a histogram tells."""
+    short = table.where(f"length(chunk) <= {COMMON_CHUNK_BYTES}")
+    histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(n_common).toArrow()
+    admitted = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= n_common]
+    return short.where(f"n >= {admitted[-1]}" if len(admitted) else "false").select("chunk", "ids").toArrow()
+
+
+def _number_chunks(marked: DataFrame, model: PieceModel, common: Broadcast) -> DataFrame:
+    """Per text: ``entries``, the place of each of its chunks among the common ones, and its other chunks, ``rare``."""
 
-    def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             chunks, offsets = _cut(model, batch["text"])
-            distinct = chunks.dictionary.cast(pa.binary())
-            is_rare = ~np.asarray(pc.is_in(distinct, common.value["chunk"]))[chunks.indices]
-            wanted = list_array(distinct.take(chunks.indices.filter(is_rare)), offsets_of(is_rare)[offsets])
-            yield pa.record_batch({"row_key": batch["row_key"], "chunks": wanted})
+            distinct, indices = chunks.dictionary.cast(pa.binary()), chunks.indices.to_numpy()
+            entries = pc.index_in(distinct, common.value["chunk"]).fill_null(_RARE).to_numpy()[indices]
+            rare = list_array(distinct.take(indices[entries == _RARE]), offsets_of(entries == _RARE)[offsets])
+            yield pa.record_batch({"row_key": batch["row_key"], "entries": list_array(entries, offsets), "rare": rare})
+
+    key_type = marked.schema["row_key"].dataType.simpleString()
+    return marked.mapInArrow(number, f"row_key {key_type}, entries array<int>, rare array<binary>")
+
+
+def _rare_ids(numbered: DataFrame, table: DataFrame) -> DataFrame:
+    """Per ``row_key``, the ids of each rare chunk in the order of the text. Repeated rows share one list."""
+    wanted = numbered.selectExpr("row_key", "posexplode(rare) AS (position, chunk)")
+    found = materialize(wanted.join(row_sized(table), "chunk").select("row_key", "position", "ids"))
+    return aggregate(found, ["row_key"], rare_ids="sort_array(collect_set(struct(position, ids))).ids")
+
+
+def _list_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    cuts = np.flatnonzero(np.diff(_offsets(batch[column])[1:] // SLICE_ELEMENTS, prepend=-1))
+    return (batch[start:stop] for start, stop in pairwise([*cuts, len(batch)]))
+
 
-    schema = f"row_key {marked.schema['row_key'].dataType.simpleString()}, chunks array<binary>"
-    # Repeated rows share a key, so without ``distinct`` a list would grow with their number.
-    wanted = marked.mapInArrow(request, schema).selectExpr("row_key", "explode(chunks) AS chunk").distinct()
-    return aggregate(lookup(wanted, row_sized(table), ["chunk"]), ["row_key"], rare="collect_list(struct(chunk, ids))")
+def _offsets(lists: pa.Array) -> np.ndarray:
+    return offsets_of(lists.value_lengths().to_numpy())
 
 
 def _decode(model: PieceModel, lists: pa.Array) -> pa.Array:
     ids = lists.flatten().to_numpy()
     data, starts = flat_bytes(model.surfaces.take(ids))
     decoded = []
-    for first, end in pairwise(offsets_of(lists.value_lengths().to_numpy())):
+    for first, end in pairwise(_offsets(lists)):
         is_control = model.is_control[ids[first:end]]
         # Bytes on the two sides of a control id do not join into one character.
         cuts = starts[[first, *(first + np.flatnonzero(is_control)), end]]
