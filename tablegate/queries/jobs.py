@@ -25,6 +25,7 @@ from tablegate.plans.reports import (
     rows_per_table,
     stored_counts,
 )
+from tablegate.plans.revisions import compare_revisions
 from tablegate.plans.staging import adopt_staged, stage_documents
 from tablegate.queries.inputs import Inputs, scratch_output, scratch_store, scratch_target
 from tablegate.runtime import concurrently, materialize
@@ -192,6 +193,14 @@ def remove_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def diff_stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The public ids in which each stored submission differs from the one it revises, found by stored digests."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    adopt = partial(adopt_staged, store, inputs.table("staged_records"), inputs.table("staged_values"))
+    concurrently(spark, [adopt, partial(ledger.record_events, store, inputs.table("submission_log"))])
+    return compare_revisions(store)
+
+
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a store in several runs, carry out the logged removals, and compact it.
 

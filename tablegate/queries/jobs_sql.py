@@ -138,3 +138,15 @@ SELECT submission_id, bool_or(item = 'header' AND header_gone IS NOT TRUE) AS ha
        count(*) FILTER (item = 'entity' AND entities_gone IS NOT TRUE) AS n_entity_rows
 FROM holdings LEFT JOIN removals USING (submission_id) GROUP BY ALL
 """
+
+DIFF_STORED_RECORDS = """
+WITH staged AS (SELECT submission_id FROM staged_records UNION SELECT submission_id FROM staged_values),
+pairs AS (
+    SELECT DISTINCT previous_id AS prev_id, submission_id AS next_id FROM submission_log
+    WHERE event_type = 'register' AND previous_id IN (FROM staged) AND submission_id IN (FROM staged)),
+ids AS (FROM staged_records WHERE public_id IS NOT NULL),
+older AS (SELECT prev_id, next_id, class_name, public_id FROM pairs JOIN ids ON submission_id = prev_id),
+newer AS (SELECT prev_id, next_id, class_name, public_id FROM pairs JOIN ids ON submission_id = next_id)
+SELECT *, 'added' AS change FROM (FROM newer EXCEPT FROM older)
+UNION ALL SELECT *, 'removed' FROM (FROM older EXCEPT FROM newer)
+"""
