@@ -72,13 +72,15 @@ def upload_as_tsv(store: Store, documents: DataFrame, folder: str, wire: Exchang
 
 def upload_relations(store: Store, staging: Staging, folder: str, database: Database | None = None) -> Staging:
     """:func:`upload_as_tsv` for any staging relations. With a ``database``, the upload tables are kept there."""
-    load = store.replace_upload if database is None else partial(send_upload, database)
 
-    def transfer(name: str, relation: DataFrame) -> DataFrame:
+    def through_files(name: str, relation: DataFrame) -> DataFrame:
         write_tsv(relation, f"{folder}/{name}")
-        return load(name, read_tsv(store.spark, f"{folder}/{name}", relation.columns))
+        texts = read_tsv(store.spark, f"{folder}/{name}", relation.columns)
+        return store.replace_upload(name, texts) if database is None else texts
 
-    return Staging(*concurrently(store.spark, [partial(transfer, *named) for named in staging._asdict().items()]))
+    uploads = concurrently(store.spark, [partial(through_files, *named) for named in staging._asdict().items()])
+    # One table at a time, so that the database's limit on connections holds.
+    return Staging(*(uploads if database is None else map(partial(send_upload, database), Staging._fields, uploads)))
 
 
 def typed_uploads(store: Store, uploads: Staging) -> Staging:
