@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.operators.shred import current_versions, winning_parts
-from tablegate.runtime import materialize
+from tablegate.runtime import BULKY_OPTIONS, materialize
 from tablegate.sources.documents import BLOCK_KEY, DELIVERY_KEY, DOCUMENT_COLUMNS, DOCUMENT_KEY, distinct_documents
 from tablegate.store import Batch, Store
 
@@ -35,7 +35,8 @@ def match_loose_parts(store: Store, parts: DataFrame) -> DataFrame:
     so the next sender who uses the name starts afresh. Content that is in a set already can join another only in the
     run that delivers it again. The ``document_id`` of a set is a hash of the digests of all its parts.
     """
-    arrived = materialize(distinct_documents(define(parts, submission_id="xxhash64(file_name, n_parts)")))
+    filed = define(parts, submission_id="xxhash64(file_name, n_parts)")
+    arrived = materialize(distinct_documents(filed), options=BULKY_OPTIONS)
     names = Batch.mentioned_in(arrived)
     store.loose_parts.insert_new(arrived, BLOCK_KEY, names)
     held = store.loose_parts.read(names)

@@ -14,7 +14,7 @@ from tablegate.operators.staging import Staging, adopt, annotate
 from tablegate.plans.ledger import reopen
 from tablegate.plans.parts import hold_parts
 from tablegate.plans.uploads import DOCUMENT, with_submission_ids
-from tablegate.runtime import concurrently, materialize, materialize_observing, scratch_folder
+from tablegate.runtime import BULKY_OPTIONS, concurrently, materialize, observed, scratch_folder
 from tablegate.sources.documents import BLOCK_KEY, DELIVERY_KEY, DOCUMENT_KEY, distinct_documents, parse_documents
 from tablegate.store import Batch, Store
 
@@ -58,12 +58,13 @@ def screen_documents(store: Store, documents: DataFrame, keep_content: bool = Fa
     folder = scratch_folder(store.spark)
     unusable, split = "status != 'ok'", "status = 'ok' AND n_parts > 1 AND piece = 0"
     parsed = parse_documents(with_submission_ids(store, documents, DOCUMENT), keep_content)
-    parsed, seen = materialize_observing(parsed, folder, unusable=f"any({unusable})", split=f"any({split})")
-    if seen["unusable"]:
+    parsed, seen = observed(parsed, unusable=f"any({unusable})", split=f"any({split})")
+    parsed = materialize(parsed, into=folder, options=BULKY_OPTIONS)
+    if seen.get["unusable"]:
         store.set_aside(parsed.where(unusable), BLOCK_KEY)
-    if seen["split"]:
+    if seen.get["split"]:
         earlier = hold_parts(store, parsed.where(split))
-        parsed = materialize(parse_documents(earlier, keep_content), into=folder)
+        parsed = materialize(parse_documents(earlier, keep_content), into=folder, options=BULKY_OPTIONS)
     return parsed
 
 

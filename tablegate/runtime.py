@@ -26,6 +26,8 @@ MAX_CONCURRENT_JOBS = 8
 PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 1}
 # Small row groups let a later scan split a scratch file even though its rows expand a lot when decoded.
 SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.block.size": 16 * 2**20, "parquet.block.row.count.limit": 100_000}
+# A scan decodes thousands of rows of a row group at once. That is too many when each is megabytes that compress well.
+BULKY_OPTIONS = {**SCRATCH_OPTIONS, "parquet.block.row.count.limit": 32}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
@@ -74,7 +76,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(location)
 
 
-def materialize(frame: DataFrame, partition_by: Iterable[str] = (), into: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame,
+    partition_by: Iterable[str] = (),
+    into: str | None = None,
+    options: Mapping[str, int] = SCRATCH_OPTIONS,
+) -> DataFrame:
     """Compute a frame once into a shared scratch table and return a scan of it.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike a cache, it also gives
@@ -84,7 +91,7 @@ def materialize(frame: DataFrame, partition_by: Iterable[str] = (), into: str |
     spark = frame.sparkSession
     folder = into or scratch_folder(spark)
     with _releasing_shuffles(spark):
-        frame.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(folder, "append")
+        frame.write.options(**options).partitionBy(*partition_by).parquet(folder, "append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -34,7 +34,7 @@ ONE_BLOCK = {"block": "0", "n_blocks": "1"}
 # What the blocks of one delivery share, even before it has ids.
 SOURCE = f"xxhash64({', '.join(DELIVERY_KEY)}, file_name, sent_at)"
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 2**20
 # A task parses about this much XML before it hands the records on.
 PIECE_BYTES = 2**20
 

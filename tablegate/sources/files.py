@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 from tablegate.functions.sql import literal
 from tablegate.operators.frames import define, empty_frame
 from tablegate.paths import listed_files, matching_paths, path_exists, qualified_path
-from tablegate.runtime import materialize, materialize_if_any, materialize_observing
+from tablegate.runtime import BULKY_OPTIONS, materialize, materialize_if_any, materialize_observing
 
 MANIFEST = ".manifest/names"
 # With two ids and a time before it, an encoded name of this length stays within the usual 255 bytes.
 MAX_NAME_BYTES = 190
-# A task reads about this much of the files that are cut into blocks.
+# A file of up to this many blocks is not cut, which spares it a shuffle. A task reads about this much of longer ones.
+WHOLE_FILE_BLOCKS = 6
 TASK_BYTES = 128 * 2**20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -73,14 +74,15 @@ def read_uploads(spark: SparkSession, folder: str, block_bytes: int | None = Non
     """Every file in a folder: ``submission_id, document_id, part, n_parts, file_name, sent_at, content``.
 
     Both ids are null if the name has no submission id. The ``delivery_id`` of a part is the time of its file.
-    With ``block_bytes``, a longer file has a row for each ``block`` of its ``n_blocks``, read in parallel.
+    With ``block_bytes``, a long file has a row for each ``block`` of its ``n_blocks``, read in parallel.
     """
     files = spark.read.format("binaryFile").load(folder)
-    listed = with_empty_files(files, listed_files(files)).unionByName(underscored_files(spark, folder, block_bytes))
+    whole_bytes = block_bytes and block_bytes * WHOLE_FILE_BLOCKS
+    listed = with_empty_files(files, listed_files(files)).unionByName(underscored_files(spark, folder, whole_bytes))
     if block_bytes is None:
         return as_uploads(listed, folder)
-    blocks = define(listed.where(f"length <= {block_bytes}"), block="0", n_blocks="1")
-    long, seen = materialize_observing(listed.where(f"length > {block_bytes}").drop("content"), n_bytes="sum(length)")
+    blocks = define(listed.where(f"length <= {whole_bytes}"), block="0", n_blocks="1")
+    long, seen = materialize_observing(listed.where(f"length > {whole_bytes}").drop("content"), n_bytes="sum(length)")
     if seen["n_bytes"]:
         blocks = blocks.unionByName(_read_blocks(long, folder, block_bytes, -(-seen["n_bytes"] // TASK_BYTES)))
     return as_uploads(blocks, folder, "block", "n_blocks")
@@ -197,4 +199,5 @@ def _read_blocks(files: DataFrame, folder: str, block_bytes: int, n_tasks: int)
 
     counted = define(files, n_blocks=f"int((length - 1) DIV {block_bytes}) + 1")
     blocks = define(counted, block="explode(sequence(0, n_blocks - 1))").repartition(n_tasks, "path", "block")
-    return materialize(blocks.mapInArrow(read, StructType([*blocks.schema]).add("content", "binary")))
+    filled = blocks.mapInArrow(read, StructType([*blocks.schema]).add("content", "binary"))
+    return materialize(filled, options=BULKY_OPTIONS)

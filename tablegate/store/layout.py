@@ -74,7 +74,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS) -> None:
         self.spark, self.path, self.file_rows = spark, path.rstrip("/"), file_rows
         self.upload_ids = self._table("upload_ids", "submission_id bigint, upload_kind string, upload_id bigint")
-        self.loose_parts = self._table("loose_parts", _DOCUMENT)
+        self.loose_parts = self._table("loose_parts", _DOCUMENT, bulky=True)
         self.matched_parts = self._table(
             "matched_parts",
             "submission_id bigint, document_id bigint, n_parts int, part int, delivery_id bigint, set_id bigint",
@@ -119,12 +119,13 @@ class Store:
             "quarantine",
             """submission_id bigint, document_id bigint, part int, file_name string, status string, error string,
             block int, content binary, fingerprint bigint""",
+            bulky=True,
         )
-        self.parts = self._table("parts", _DOCUMENT)
+        self.parts = self._table("parts", _DOCUMENT, bulky=True)
         self.missing_parts = self._table(
             "missing_parts", "submission_id bigint, sent_at timestamp_ntz, n_parts int, from_part int, to_part int"
         )
-        self.archive = self._table("archive", _DOCUMENT)
+        self.archive = self._table("archive", _DOCUMENT, bulky=True)
         self.deliveries = self._table("deliveries", "submission_id bigint, document_id bigint")
         self.staging = {name: self._table(f"staging/{name}", schema) for name, schema in _STAGING_SCHEMAS.items()}
         self.versions = self._ledger(
@@ -264,8 +265,8 @@ class Store:
         names = visible_names(self.spark, f"{self.path}/lookups")
         return [self._table(f"lookups/{name}", f"submission_id bigint, allocation {_ALLOCATION}") for name in names]
 
-    def _table(self, name: str, schema: str, order: tuple[str, ...] = ()) -> SubmissionTable:
-        return SubmissionTable(self.spark, f"{self.path}/{name}", schema, order, self.file_rows)
+    def _table(self, name: str, schema: str, order: tuple[str, ...] = (), bulky: bool = False) -> SubmissionTable:
+        return SubmissionTable(self.spark, f"{self.path}/{name}", schema, order, self.file_rows, bulky)
 
     def _ledger(self, name: str, schema: str) -> Ledger:
         return Ledger(self.spark, f"{self.path}/{name}", schema, (), self.file_rows)

@@ -33,7 +33,7 @@ from tablegate.paths import (
     visible_names,
     write_note,
 )
-from tablegate.runtime import PARQUET_OPTIONS, materialize
+from tablegate.runtime import BULKY_OPTIONS, PARQUET_OPTIONS, materialize
 from tablegate.store.batch import Batch
 from tablegate.store.index import NO_IDS, SHARD, Extent, Segment, segment_name, segment_within, segments, write_of
 
@@ -66,13 +66,17 @@ class _Note(NamedTuple):
 
 @dataclass(frozen=True)
 class SubmissionTable:
-    """One table of a store. Its files are sorted by ``submission_id`` and then by ``order``."""
+    """One table of a store. Its files are sorted by ``submission_id`` and then by ``order``.
+
+    The rows of a ``bulky`` table hold the content of files.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     order: Sequence[str] = ()
     file_rows: int = FILE_ROWS
+    bulky: bool = False
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -274,7 +278,7 @@ class SubmissionTable:
 
     def _write(self, rows: DataFrame, folder: str, *partitions: str) -> None:
         options = {
-            **PARQUET_OPTIONS,
+            **(BULKY_OPTIONS if self.bulky else PARQUET_OPTIONS),
             "maxRecordsPerFile": 0 if FILE in partitions else self.file_rows,
             # A work folder of its own keeps this job from committing the finished tasks of one whose driver died.
             "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,

@@ -46,7 +46,7 @@ def test_blocks_and_pieces_give_the_rows_of_the_whole_and_none_for_a_malformed_d
 
 def test_long_files_are_archived_and_quarantined_whole_and_get_one_id(spark, catalog, store, folder, tmp_path):
     (tmp_path / "in box" / "_no id.xml").write_text(LONG)
-    sent = documents_from_folder(spark, folder, block_bytes=999)
+    sent = documents_from_folder(spark, folder, block_bytes=555)
     import_documents(store, catalog, sent, ImportOptions(explode=False))
     assert bag(store.staged().records, "submission_id") == {(1,): 102, (3,): 1, (4,): 102}
     for table, number, text in [(store.archive, 4, LONG), (store.quarantine, 2, LONG + "<")]:
