@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tablegate.operators.entities import (
 )
 from tablegate.operators.frames import aggregate, define
 from tablegate.plans.ledger import reopen, set_pending
-from tablegate.runtime import concurrently, materialize, materialize_observing, observed, scratch_scope
+from tablegate.runtime import materialize, materialize_observing, observed, scratch_scope
 from tablegate.store import Batch, Store
 from tablegate.store.index import LANE
 
@@ -85,9 +84,8 @@ def deal_by_table(records: DataFrame) -> DataFrame:
 
 def replace_entities(store: Store, layouts: Sequence[EntityLayout], batch: Batch, records: DataFrame) -> list[str]:
     """:func:`write_entities` for records that are gathered and dealt already. One write fills all the tables."""
-    stale = [table for table in map(store.entity_table, layouts) if table.index(batch)]
-    concurrently(store.spark, [partial(table.delete, batch) for table in stale])
     columns = {layout.table.table_name: typed_columns(layout, "added" in records.columns) for layout in layouts}
+    store.entity_tables.delete_typed(batch, columns)
     writes, filled = list(_share_out(columns)), []
     if len(writes) > 1:
         records = materialize(records, partition_by=["table_name"])

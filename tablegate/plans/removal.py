@@ -51,10 +51,8 @@ def apply_removals(store: Store, catalog: Catalog, requests: DataFrame) -> DataF
     # These go first, so that a run that stops midway leaves nothing to resume or that passes for completely staged.
     store.archive.delete(removed)
     store.versions.delete(removed)
-    deletions = [clear_headers]
     staged = (*store.staging.values(), *store.conclusions(), store.parts, store.missing_parts)
-    deletions += [partial(table.delete, removed) for table in staged]
-    entity_tables = map(store.entity_table, store.entity_layouts(catalog))
-    deletions += [partial(table.delete, without_entities) for table in entity_tables]
-    concurrently(store.spark, deletions)
+    table_names = {table.table_name for table in catalog.tables}
+    clear_entities = partial(store.entity_tables.delete_typed, without_entities, table_names)
+    concurrently(store.spark, [clear_headers, clear_entities, *(partial(table.delete, removed) for table in staged)])
     return resolved.where("n_matches = 0")

@@ -6,12 +6,14 @@ in the files of the other tables, where Parquet spends next to nothing on it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Container, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from tablegate.functions.sql import constant, identifier, literal
+from tablegate.operators.entities import REJECTED
 from tablegate.paths import folder_name, visible_names
 from tablegate.store.batch import Batch
 from tablegate.store.index import SHARD, segment_within
@@ -44,6 +46,8 @@ class EntityTable(SubmissionTable):
 class EntityTables(SubmissionTable):
     """The folder of all entity tables."""
 
+    _depth = 4
+
     def table(self, table_name: str, schema: str) -> EntityTable:
         """One of the tables, to be read with these columns."""
         # Spark escapes the percent signs of a partition value once more.
@@ -51,7 +55,17 @@ class EntityTables(SubmissionTable):
 
     def written_tables(self) -> list[EntityTable]:
         """The tables that were ever given rows, with only the columns that all of them have."""
-        return [self._table_at(name, self.schema) for name in visible_names(self.spark, self.path)]
+        return [self._table_at(name, f"{REJECTED} array<string>") for name in visible_names(self.spark, self.path)]
+
+    def delete_typed(self, batch: Batch, table_names: Container[str]) -> None:
+        """Delete the rows of a batch from these tables, all in one job."""
+        entries = [
+            segment._replace(folder=f"{posixpath.basename(table.path)}/{segment.folder}")
+            for table in self.written_tables()
+            if table.table_name in table_names
+            for segment in table.index(batch)
+        ]
+        self._delete_from(entries, batch)
 
     def append_typed(self, batch: Batch, records: DataFrame, columns: Mapping[str, Mapping[str, str]]) -> None:
         """Add clustered rows of ``submission_id, table_name, system_id`` to their tables, in one job.

@@ -9,6 +9,7 @@ job to keep and cannot fall out of step with the data.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ _SHARD_START = f"(bigint(submission_id) - pmod(submission_id, {IDS_PER_SHARD}))"
 SHARD = f"if({_IS_COUNTED}, {_SHARD_START} DIV {IDS_PER_SHARD}, {HASHED_IDS // IDS_PER_SHARD})"
 # Rows are dealt to writing tasks by lane, so that a task writes large files to few shards and not small ones to all.
 LANE = f"submission_id DIV {IDS_PER_SHARD // 8}"
+_SEGMENT = re.compile(r".*/ids=(?P<lowest>-?\d+)_(?P<highest>-?\d+)_(?P<write>[^_]+)_\d+")
 
 
 class Extent(NamedTuple):
@@ -59,11 +61,9 @@ class Segment(NamedTuple):
     @classmethod
     def at(cls, path: str) -> Segment:
         """The segment that a path within a table names or lies in."""
-        shard, name, *_ = path.split("/")
-        if not name.startswith("ids="):
+        if not (found := _SEGMENT.match(path)):
             raise ValueError(f"{path} does not state its range of submission ids.")
-        lowest, highest, write, _ = name.removeprefix("ids=").split("_")
-        return cls(write, int(lowest), int(highest), f"{shard}/{name}")
+        return cls(found["write"], int(found["lowest"]), int(found["highest"]), found[0])
 
 
 def segments(spark: SparkSession, table: str, extent: Extent) -> Iterator[Segment]:

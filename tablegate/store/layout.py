@@ -136,7 +136,7 @@ class Store:
         self.digests = self._table(
             "digests", "submission_id bigint, class_name string, digest decimal(38), n_classes bigint"
         )
-        self.entity_tables = EntityTables(spark, f"{self.path}/entities", f"{REJECTED} array<string>", (), file_rows)
+        self.entity_tables = EntityTables(spark, f"{self.path}/entities", "submission_id bigint", (), file_rows)
         self.refused_columns = self._table(
             "refused_columns", "submission_id bigint, table_name string, column_name string"
         )

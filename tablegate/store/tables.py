@@ -12,9 +12,9 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha1
 from itertools import batched
-from typing import NamedTuple
-from urllib.parse import unquote
+from typing import ClassVar, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +78,9 @@ class SubmissionTable:
     file_rows: int = FILE_ROWS
     bulky: bool = False
 
+    # How many names the path of a file has below the table's own.
+    _depth: ClassVar[int] = 3
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
@@ -123,9 +126,7 @@ class SubmissionTable:
 
     def delete(self, batch: Batch) -> None:
         """Delete the rows of the batch, from superseded files as well."""
-        for some in batched(self.index(batch), SEGMENTS_PER_PASS):
-            if files := self._files_of(batch, self._scan([segment.folder for segment in some])):
-                self._rewrite(files, lookup(self._scan(files), batch.ids, ["submission_id"], "left_anti"))
+        self._delete_from(self.index(batch), batch)
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         """Like :meth:`replace`, for a few rows per submission that may be computed from this table.
@@ -150,7 +151,7 @@ class SubmissionTable:
         """``FILE, n_bytes, submission_id, is_row`` for each row in use, and once more without a row for each file."""
         listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
         ids = self.spark.read.schema("submission_id bigint").parquet(self.path, recursiveFileLookup=True)
-        files, rows = (_with_file(scan, n_bytes=scan.metadataColumn("_metadata").file_size) for scan in (listing, ids))
+        files, rows = (self._with_file(scan, n_bytes=F.col("_metadata.file_size")) for scan in (listing, ids))
         files = files.selectExpr(FILE, "n_bytes", "bigint(NULL) AS submission_id", "false AS is_row")
         return self._in_use(files.unionByName(define(rows, is_row="true")))
 
@@ -170,10 +171,9 @@ class SubmissionTable:
         if plan:
             write = self._begin_write(NO_IDS)
             self._hide([*hidden, write])
-            # The files' own columns are read, so that none is lost that the table's present schema does not name.
-            rows = self.spark.read.parquet(*(f"{self.path}/{entry[FILE]}" for entry in plan), mergeSchema=True)
+            rows = self._scan_as_written([entry[FILE] for entry in plan])
             # The caller bounds the number of files, and so the size of the plan.
-            planned = _with_file(rows).join(F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(plan))), FILE)
+            planned = rows.join(F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(plan))), FILE)
             named = define(planned, ids=segment_name("_lowest", "_highest", write, "_merge")).drop(*plan[0])
             self._write(define(self._worth_keeping(named.repartition("ids")), shard=SHARD), self.path, "shard", "ids")
         self._hide([*hidden, *(file for merge in merges for file in merge.files)])
@@ -220,12 +220,25 @@ class SubmissionTable:
         if not paths:
             return empty_frame(self.spark, f"{self._stored_schema}, {FILE} string")
         reader = self.spark.read.schema(self._stored_schema)
-        return _with_file(reader.parquet(*(f"{self.path}/{path}" for path in paths), recursiveFileLookup=True))
+        return self._with_file(reader.parquet(*(f"{self.path}/{path}" for path in paths), recursiveFileLookup=True))
+
+    def _scan_as_written(self, files: Sequence[str]) -> DataFrame:
+        """Read the files' own columns, so that rewriting them loses none that the present schema does not name."""
+        return self._with_file(self.spark.read.parquet(*(f"{self.path}/{file}" for file in files), mergeSchema=True))
+
+    def _with_file(self, scan: DataFrame, **more: Column) -> DataFrame:
+        path = F.substring_index(scan.metadataColumn("_metadata").file_path, "/", -self._depth)
+        return scan.withColumns({FILE: F.replace(path, F.lit("%25"), F.lit("%")), **more})
 
     def _in_use(self, rows: DataFrame) -> DataFrame:
         hidden = self._note().hidden
         return rows.where(f"NOT {one_of(FILE, hidden)} AND NOT {one_of(write_of(FILE), hidden)}") if hidden else rows
 
+    def _delete_from(self, entries: Sequence[Segment], batch: Batch) -> None:
+        for some in batched(entries, SEGMENTS_PER_PASS):
+            if files := self._files_of(batch, self._scan([segment.folder for segment in some])):
+                self._rewrite(files, lookup(self._scan_as_written(files), batch.ids, ["submission_id"], "left_anti"))
+
     def _files_of(self, batch: Batch, rows: DataFrame) -> list[str]:
         """The files that hold rows of the batch, which are some of those that Spark has just listed."""
         return [file for (file,) in batch.keep(_in_range(rows, batch)).select(FILE).distinct().collect()]
@@ -233,14 +246,13 @@ class SubmissionTable:
     def _rewrite(self, files: Sequence[str], rows: DataFrame) -> None:
         """Give each of the files the rows that name it, oldest first. Nothing changes until all of them are written."""
         with draft_folder(self.spark, self.path) as folder:
-            self._write(rows.repartition(FILE), f"{folder}/rows", FILE)
-            drafts = {
-                unquote(draft.split("/")[-2].removeprefix(f"{FILE}=")): draft
-                for draft in matching_paths(self.spark, folder, "rows/*/*.parquet")
-            }
+            self._write(rows.withColumn(FILE, F.sha1(FILE)).repartition(FILE), f"{folder}/rows", FILE)
+            named = {f"{FILE}={sha1(file.encode()).hexdigest()}": file for file in files}
+            written = matching_paths(self.spark, folder, "rows/*/*.parquet")
+            drafts = {named[draft.split("/")[-2]]: draft for draft in written}
             blank = None
             if len(drafts) < len(files):
-                empty_frame(self.spark, self._stored_schema).write.parquet(f"{folder}/no_rows")
+                rows.drop(FILE).limit(0).write.parquet(f"{folder}/no_rows")
                 (blank,) = matching_paths(self.spark, folder, "no_rows/*.parquet")
             for file in sorted(files, key=Segment.at):
                 put_in_place(self.spark, drafts.get(file, blank), f"{self.path}/{file}", file not in drafts)
@@ -287,9 +299,5 @@ class SubmissionTable:
         ordered.write.options(**options).partitionBy(*partitions).parquet(folder, "append")
 
 
-def _with_file(scan: DataFrame, **more: Column) -> DataFrame:
-    return scan.withColumns({FILE: F.substring_index(scan.metadataColumn("_metadata").file_path, "/", -3), **more})
-
-
 def _in_range(rows: DataFrame, batch: Batch) -> DataFrame:
     return rows.where(f"submission_id BETWEEN {batch.extent.lowest}L AND {batch.extent.highest}L")

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tablegate import Batch, ImportOptions, Store, explode_submissions, import_documents, remove, resume_import
+from tablegate import Batch, ImportOptions, Store, compact, explode_submissions, import_documents, remove, resume_import
 from tablegate.plans import explode
 from tablegate.plans.explode import evolve_entities
 from tablegate.plans.reports import added_column_fill, stored_counts
@@ -196,6 +196,18 @@ def test_removal_by_id_and_by_name(spark, catalog, filled):
     assert listed(filled.archive.read(), "submission_id") == [(2,)]
 
 
+def test_a_table_of_any_name_is_written_emptied_and_compacted(spark, catalog, filled):
+    name = "_odd/nämé 5%.x"
+    renamed = replace(catalog, tables=(replace(catalog.find("sites"), table_name=name),))
+    for number in (1, 2):
+        explode_submissions(filled, renamed, Batch.of_ids(spark, [number]))
+    filled.entity_tables.delete_typed(Batch.of_ids(spark, [1]), [name])
+    compact(filled)
+    assert listed(filled.entities(renamed, name), "site_name") == [("other",)]
+    files = {table.table_name: len(data_files(table.path)) for table in filled.entity_tables.written_tables()}
+    assert files == {name: 1, "sites": 1, "taxa": 1} and len(site_names(filled, catalog)) == 3
+
+
 def test_the_archive_keeps_the_newest_text_whatever_the_order(spark, store):
     # The malformed text is made up for the test.
     for sent in [(2, 1, 5, "not\r\nxml å"), (1, 1, 5, "<older/>"), (2, 1, 5, "not\r\nxml å"), (3, 1, 9, None)]:
