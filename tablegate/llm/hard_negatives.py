@@ -8,6 +8,8 @@ shards are dealt by id, so a label or a vector that most rows share is spread ov
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,16 +99,19 @@ def _search(
             columns = [asking.ids[found.anchors], band_ids, asked.ids[found.rows], found.scores]
         return pa.table(columns, ["anchor_id", "band_id", "vec_id", "score"])
 
-    # Labels are never null here, so the search across labels has all rows in one scope.
-    anchors, rows = (define(side, scope="label" if same_label else "isnull(label)") for side in (anchors, rows))
-    blocks = aggregate(anchors, ["scope"], n_blocks=f"ceil(count(*) / {block_anchors})")
-    grid = materialize(blocks.join(aggregate(rows, ["scope"], n_shards=f"ceil(count(*) / {shard_rows})"), "scope"))
+    scope = ["label"] if same_label else []
+    blocks = aggregate(anchors, scope, n_blocks=f"count(*) DIV {block_anchors} + 1")
+    shards = aggregate(rows, scope, n_shards=f"count(*) DIV {shard_rows} + 1")
+    if same_label:
+        with_grid = partial(lookup, other=materialize(blocks.join(shards, scope)), keys=scope)
+    else:
+        with_grid = partial(define, n_blocks=f"{blocks.first()[0]}L", n_shards=f"{shards.first()[0]}L")
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         places = {own: f"pmod(xxhash64(vec_id), n_{own}s)", other: f"explode(sequence(0L, n_{other}s - 1))"}
-        return define(lookup(side, grid, ["scope"]), **places).drop("n_blocks", "n_shards")
+        return define(with_grid(side), **places).drop("n_blocks", "n_shards")
 
-    tile = ["scope", "block", "shard"]
+    tile = [*scope, "block", "shard"]
     tiles = tiled(anchors, "block", "shard").groupBy(tile).cogroup(tiled(rows, "shard", "block").groupBy(tile))
     leaders = tiles.applyInArrow(search_tile, "anchor_id bigint, band_id bigint, vec_id bigint, score bigint")
     rank = "row_number() OVER (PARTITION BY anchor_id, band_id ORDER BY score DESC, vec_id)"
