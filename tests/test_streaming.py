@@ -12,7 +12,7 @@ from tablegate.plans import ledger
 from tablegate.plans.reports import awaited_parts, staged_classes
 from tablegate.streaming import intake
 from tests import samples
-from tests.helpers import frame, listed
+from tests.helpers import data_files, frame, listed
 
 
 def event(event_id: int, kind: str, hour: int, submission_id: int, name: str | None = None) -> tuple:
@@ -104,3 +104,13 @@ def test_workbooks_get_one_verdict_each_even_if_empty_or_old(spark, catalog, sto
     (inbox / "_no id.xlsx").write_bytes(samples.workbook(samples.VALID))
     assert run() == [(1, "passed"), (2, "unreadable"), (3, "passed"), (30, "failed")]
     assert listed(store.quarantine.read(), "submission_id") == [(1,), (2,)]
+
+
+def test_a_stream_compacts_the_files_of_its_batches(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "BATCHES_PER_COMPACTION", 2)
+    for logged in (event(1, "register", 1, 7, "bog"), event(2, "pending", 2, 7)):
+        frame(spark, "submission_log", [logged]).coalesce(1).write.parquet(str(tmp_path / "inbox"), "append")
+    log = intake.parquet_stream(spark, str(tmp_path / "inbox"), "submission_log", files_per_batch=1)
+    intake.stream_ledger(store, log, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [len(data_files(table.path)) for table in (store.events, store.headers, store.activity)] == [1, 1, 1]
+    assert listed(store.headers.read(), "submission_name", "status_text") == [("bog", "Pending")]

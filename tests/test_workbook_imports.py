@@ -16,12 +16,13 @@ from tablegate import (
     import_documents,
     import_workbooks,
     read_uploads,
+    remove,
 )
 from tablegate.operators.encode import encode_records
 from tablegate.plans.exports import export_xml
 from tablegate.plans.staging import stage_documents
 from tests import models, samples
-from tests.helpers import bag, frame, listed
+from tests.helpers import bag, data_files, frame, listed
 
 UNCHECKED = Policy(rules=(), checks=())
 
@@ -142,6 +143,15 @@ def test_an_import_that_is_given_the_target_warns_of_unknown_keys_and_goes_on(sp
     assert listed(store.headers.read(), "status_text") == [("Pending",)]
 
 
+def test_a_batch_may_be_spread_over_many_shards(spark, catalog, store):
+    ids = [-1, 5, 10**8, 10**12, 2**62]
+    import_cells(store, catalog, samples.cells(spark, {7: samples.INVALID} | dict.fromkeys(ids, samples.VALID)))
+    assert listed(store.headers.read(), "submission_id", "status_text") == [(number, "Pending") for number in ids]
+    assert len(data_files(store.staging["values"].path)) == len(ids)
+    remove(store, catalog, [10**12, 2**62])
+    assert bag(store.entity_ids(), "submission_id") == {(number,): 4 for number in ids[:3]}
+
+
 def test_new_records_can_end_in_an_empty_update_stamp(spark, catalog):
     records = encode_records(samples.bundle(spark, catalog, **samples.VALID), ExchangeFormat(stamp_updates=True))
     ((stamped,),) = listed(records.where("contains(record_xml, 'dateUpdated')"), "record_xml")
