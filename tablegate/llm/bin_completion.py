@@ -8,16 +8,28 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import repeat
+from typing import NamedTuple
 
 Bin = tuple[int, ...]
 
-# The search may look at this many fillings, and so many more per item, before it settles for its best packing.
-BASE_EFFORT, EFFORT_PER_ITEM = 20_000, 1
+# By default the search looks at this many fillings, and one more per item, before it settles for its best packing.
+EFFORT = 20_000
 
 
-def fewest_bins(lengths: Sequence[int], capacity: int) -> list[Bin]:
+class Packing(NamedTuple):
+    """Bins, and a proven ``bound`` below which no packing of the same items can go."""
+
+    bins: list[Bin]
+    bound: int
+
+
+def fewest_bins(lengths: Sequence[int], capacity: int, effort: int | None = EFFORT) -> Packing:
     """Group lengths from 1 to ``capacity`` into bins: never more than best fit, and the fewest if the search ends.
 
+    The search stops after ``effort`` fillings and one more per item. With None it goes on until it has proven its
+    packing the best, which can take exponential time.
+
     Each level of the search fills the bin of the largest item left. A branch is cut when its bins waste more room
     than a packing with one bin fewer than the incumbent has to spare. Whenever the search gets deeper than before
     and has to turn back, best fit finishes its bins, and that packing becomes the incumbent if it is better.
@@ -27,7 +39,7 @@ def fewest_bins(lengths: Sequence[int], capacity: int) -> list[Bin]:
     bins: list[Bin] = []
     branches: list[Iterator[Bin | None]] = []
     waste = deepest = 0
-    for _ in range(BASE_EFFORT + EFFORT_PER_ITEM * len(lengths)):
+    for _ in repeat(None) if effort is None else range(effort + len(lengths)):
         if len(incumbent) == floor:
             break
         spare = (len(incumbent) - 1) * capacity - total - waste
@@ -45,13 +57,14 @@ def fewest_bins(lengths: Sequence[int], capacity: int) -> list[Bin]:
             deepest = len(bins)
             incumbent = min(incumbent, bins + best_fit(list(stock.elements()), capacity), key=len)
         if not bins:
+            floor = len(incumbent)
             break
         branches.pop()
         stock.update(bins[-1])
         waste -= capacity - sum(bins.pop())
     else:
         incumbent = min(incumbent, bins + best_fit(list(stock.elements()), capacity), key=len)
-    return incumbent
+    return Packing(incumbent, floor)
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:

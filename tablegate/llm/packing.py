@@ -8,19 +8,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablegate.llm.bin_completion import fewest_bins
+from tablegate.llm.bin_completion import EFFORT, fewest_bins
 from tablegate.llm.bpe import encode_texts
 from tablegate.llm.documents import texts
 from tablegate.llm.ragged import binary_array, offsets_of, owners, ranges, text_slices
 from tablegate.llm.vocabulary import load_vocabulary
-from tablegate.operators.frames import aggregate
+from tablegate.operators.frames import aggregate, row_sized
 from tablegate.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
 # A shard of this size has every common length many times over, so packing shards apart costs under a sequence each.
 SHARD_PIECES = 16_384
+PLACEMENT = ("sequence_id", "offset", "shard_bound", "shard_gap")
+# Where a piece is stored, which tells even equal rows apart.
+ADDRESS = ("file", "row_index")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
@@ -52,32 +54,42 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
     return texts(docs).mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES) -> DataFrame:
-    """Give every piece a ``sequence_id`` and its ``offset`` there, in place of any columns of those names.
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES, effort: int | None = EFFORT
+) -> DataFrame:
+    """Give every piece a ``sequence_id`` and its ``offset`` there, in place of any columns of the names it adds.
 
     Pieces are dealt by hash into shards of about ``shard_pieces``, and each shard is packed by bin completion in
-    one task. Repeated rows are all packed, and are dealt out too. Equal lengths take their places in order of
-    ``doc_id`` and ``piece``, so the sequences do not depend on how the input is partitioned.
+    one task, with the given ``effort`` (None: until proven best). ``shard_bound`` is the fewest sequences that the
+    piece's shard could need, and ``shard_gap`` how many more it has; a gap of 0 proves its packing the best.
+    Only lengths go to the search. The other columns, such as token ids, are joined to their placements afterwards.
+
+    Repeated rows are all packed, and are dealt out too. Equal lengths take their places in order of ``doc_id`` and
+    ``piece``, so the sequences do not depend on how the input is partitioned. An empty table gives no rows.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = materialize(pieces.drop(*PLACEMENT))
     n_pieces, n_fitting = stored.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity})").first()
     if n_fitting < n_pieces:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
     n_shards = max(1, -(-n_pieces // shard_pieces))
 
     def run(shard: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-        bins = fewest_bins(rows["length"].to_pylist(), capacity)
+        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", *ADDRESS)])
+        bins, bound = fewest_bins(rows["length"].to_pylist(), capacity, effort)
         bounds = offsets_of([len(items) for items in bins])
         lengths, sequences = np.concatenate(bins), owners(bounds).astype(np.int64)
         before, by_length = offsets_of(lengths), np.argsort(lengths, kind="stable")
         offsets = before[:-1] - before[bounds[sequences]]
         sequence_ids = sequences * n_shards + shard[0].as_py()
-        return pa.table({"row": rows["row"], "sequence_id": sequence_ids[by_length], "offset": offsets[by_length]})
+        proof = (np.full(len(rows), number, np.int64) for number in (bound, len(bins) - bound))
+        placements = [*rows.select(ADDRESS).columns, sequence_ids[by_length], offsets[by_length], *proof]
+        return pa.table(placements, names=[*ADDRESS, *PLACEMENT])
 
-    schema = StructType().add("row", stored.schema).add("sequence_id", "long").add("offset", "long")
-    sharded = _deal(stored, n_shards, shard_pieces).groupBy("shard")
-    return sharded.applyInArrow(run, schema).select("row.*", "sequence_id", "offset")
+    address = ("xxhash64(_metadata.file_name) AS file", "_metadata.row_index")
+    addressed = stored.selectExpr("doc_id", "piece", "length", *address, "struct(*) AS row")
+    sharded = _deal(addressed.drop("row"), n_shards, shard_pieces).groupBy("shard")
+    placed = sharded.applyInArrow(run, ", ".join(f"{name} bigint" for name in (*ADDRESS, *PLACEMENT)))
+    return addressed.join(row_sized(placed), list(ADDRESS)).select("row.*", *PLACEMENT)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -87,16 +99,9 @@ def assemble(packed: DataFrame) -> DataFrame:
     return parts.selectExpr("sequence_id", "n_tokens", f"{ids} AS ids", "parts.offset AS offsets")
 
 
-def _deal(stored: DataFrame, n_shards: int, shard_pieces: int) -> DataFrame:
-    """Choose shards by identity, and by place in the stored file for pieces that repeat too often for one shard."""
-    rows = stored.select(
-        "doc_id",
-        "piece",
-        "length",
-        F.struct("*").alias("row"),
-        F.xxhash64("doc_id", "piece", "length").alias("identity"),
-        F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place"),
-    )
+def _deal(lengths: DataFrame, n_shards: int, shard_pieces: int) -> DataFrame:
+    """Choose shards by identity, and by address for pieces that repeat too often for one shard."""
+    rows = lengths.withColumn("identity", F.xxhash64("doc_id", "piece", "length"))
     crowded = materialize(rows.groupBy("identity").count().where(F.col("count") > max(1, shard_pieces // 16)))
-    shard = F.expr(f"pmod(if(count IS NULL, identity, place), {n_shards})")
-    return rows.join(crowded, "identity", "left").select(shard.alias("shard"), "doc_id", "piece", "length", "row")
+    shard = F.expr(f"pmod(if(count IS NULL, identity, xxhash64(file, row_index)), {n_shards})")
+    return rows.join(crowded, "identity", "left").select(shard.alias("shard"), *lengths.columns)

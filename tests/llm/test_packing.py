@@ -31,9 +31,9 @@ def test_small_problems_are_solved_exactly():
     chance, improved = random.Random(0), 0
     for _ in range(400):
         lengths = [chance.randint(*chance.choice([(1, 40), (7, 20), (7, 20)])) for _ in range(chance.randint(1, 10))]
-        bins = fewest_bins(lengths, 40)
+        bins, bound = fewest_bins(lengths, 40)
         assert sorted(chain(*bins)) == sorted(lengths) and max(map(sum, bins)) <= 40
-        assert lower_bound(Counter(lengths), 40) <= len(bins) == fewest_by_brute_force(lengths, 40)
+        assert lower_bound(Counter(lengths), 40) <= len(bins) == bound == fewest_by_brute_force(lengths, 40)
         improved += len(bins) < len(best_fit(lengths, 40))
     assert improved
 
@@ -42,9 +42,9 @@ def test_a_large_problem_that_defeats_best_fit_is_improved():
     chance = random.Random(1)
     pairs = [(chance.randint(760, 980), chance.randint(513, 530)) for _ in range(300)]
     lengths = [length for first, second in pairs for length in (first, second, 2048 - first - second)]
-    bins = fewest_bins(lengths, 2048)
+    bins, bound = fewest_bins(lengths, 2048)
     assert sorted(chain(*bins)) == sorted(lengths) and max(map(sum, bins)) <= 2048
-    assert len(bins) <= 310 < len(best_fit(lengths, 2048))
+    assert 300 == bound <= len(bins) <= 310 < len(best_fit(lengths, 2048))
 
 
 def test_only_undominated_fillings_are_offered_fullest_first():
@@ -92,3 +92,23 @@ def test_no_documents_give_no_pieces_and_oversized_pieces_are_refused(spark):
     assert packing.pack(packing.cut_pieces(documents(spark, []), tokenizer_file(BYTE_TOKENIZER))).isEmpty()
     with pytest.raises(ValueError, match="from 1 to 10"):
         packing.pack(frame(spark, PIECES, [(1, 0, 11)]), 10)
+
+
+def test_unlimited_effort_closes_the_gap_that_a_short_search_reports(spark):
+    chance = random.Random(2)
+    problems = ([chance.randint(20, 45) for _ in range(13)] for _ in range(5000))
+    lengths = next(own for own in problems if len((hasty := fewest_bins(own, 100, 0)).bins) > hasty.bound)
+    pieces = frame(spark, PIECES, [(number, 0, length) for number, length in enumerate(lengths)])
+    assert packing.pack(pieces, 100, effort=0).first().shard_gap > 0
+    proven, fewest = packing.pack(pieces, 100, effort=None), fewest_by_brute_force(lengths, 100)
+    assert bag(proven, "shard_bound", "shard_gap") == {(fewest, 0): 13} and len(bag(proven, "sequence_id")) == fewest
+
+
+def test_very_long_and_repeated_documents_are_packed_whole_without_their_ids_entering_the_search(spark):
+    pieces = packing.cut_pieces(documents(spark, [(1, " a" * 300_000)] * 2), tokenizer_file(BYTE_TOKENIZER))
+    packed = packing.pack(pieces)
+    search = next(line for line in packed._jdf.queryExecution().toString().splitlines()[::-1] if "InArrow" in line)
+    assert "ids#" not in search and "row#" not in search
+    rows = packed.collect()
+    assert sum(len(row.ids) for row in rows) == 2 * 4 * 300_001
+    assert len({(row.sequence_id, row.offset) for row in rows}) == len(rows)
