@@ -78,12 +78,19 @@ class TranscriptModel:
         return list(path)[::-1]
 
 
-def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES, max_values: int = 2000) -> TranscriptModel:
-    """Estimate the model by counting over all transcripts with a ``text`` and ``openings``.
+def sample_transcripts(labelled: DataFrame, max_transcripts: int) -> DataFrame:
+    """The labelled rows that a model is fitted on: those whose texts have the smallest hashes."""
+    return labelled.dropna(subset=["text", "openings"]).orderBy(F.xxhash64("text", "openings")).limit(max_transcripts)
+
+
+def fit_transcript_model(
+    labelled: DataFrame, roles: Sequence[str] = ROLES, max_transcripts: int = 10_000
+) -> TranscriptModel:
+    """Estimate the model by counting over at most ``max_transcripts`` of the rows with a ``text`` and ``openings``.
 
     ``openings`` lists the ``line`` (from 0) and ``role`` with which each turn starts. Lines of other or null roles
-    teach nothing. The model keeps the ``max_values`` most frequent feature values, which bounds its size whatever
-    the number of speaker names; the rest, and those seen only once, are pooled as unknown.
+    teach nothing. The sample bounds the size of the model, which knows every speaker label that the sample has twice;
+    those seen once stand for the unknown ones. An empty table gives a model under which all roles are alike.
     """
     schema = pa.schema({"feature": pa.string(), "value": pa.string(), "state": pa.int32(), "n": pa.int64()})
 
@@ -92,15 +99,14 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES, max_
             events = Counter(event for row in batch.to_pylist() for event in _events(**row, roles=roles))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, n))) for key, n in events.items()], schema)
 
-    rows = labelled.selectExpr("make_valid_utf8(text) AS text", "openings").dropna()
+    rows = sample_transcripts(labelled, max_transcripts).selectExpr("make_valid_utf8(text) AS text", "openings")
     counts = aggregate(rows.mapInArrow(run, from_arrow_schema(schema)), ["feature", "value", "state"], n="sum(n)")
     counts = materialize(counts)
     n_states = 2 * len(roles)
     by_state = f"array({', '.join(f'sum(if(state = {state}, n, 0))' for state in range(n_states))})"
     totals = dict(aggregate(counts, ["feature"], counts=by_state).collect())
     values = aggregate(counts, ["feature", "value"], counts=by_state, n="sum(n)").where("feature <> 'label' OR n > 1")
-    ordered = values.orderBy(F.col("feature") == "label", F.desc("n"), "feature", "value")
-    known = {(row.feature, row.value): np.array(row.counts) for row in ordered.limit(max_values).collect()}
+    known = {(row.feature, row.value): np.array(row.counts) for row in values.collect()}
 
     emissions = {}
     for feature in FEATURES:
@@ -117,7 +123,8 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel, keys: Seq
 
     The spans are the characters to train on: what the assistant says, with its end marker. Turn markers inside a
     message lose their bars, so that no message can forge a turn. Null and blank transcripts have no turns, and
-    repeated rows each give a row. Of equally likely roles, the one listed first wins. Nothing is shuffled.
+    repeated rows each give a row. Of equally likely roles, the one listed first wins. A transcript of any length is
+    parsed whole, other columns are not read, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,3 +80,12 @@ def test_empty_tables_give_a_usable_model_and_no_rows(spark):
     untaught = chat.fit_transcript_model(frame(spark, LABELLED, []))
     assert [turn["text"] for turn in untaught.parse("User: hello")] == ["hello"]
     assert chat.format_transcripts(frame(spark, LABELLED, []), untaught).isEmpty()
+
+
+def test_the_sample_bounds_the_model_and_no_recurring_label_of_it_is_lost(spark):
+    # Made-up speakers, each of whom has two turns.
+    openings = [{"line": 0, "role": "user"}, {"line": 1, "role": "user"}]
+    labelled = frame(spark, LABELLED, [(n, f"guest{n}: hello\nguest{n}: anyone?", openings) for n in range(3000)])
+    for bound in (3000, 50):
+        known = chat.fit_transcript_model(labelled, max_transcripts=bound).emissions
+        assert sum(feature == "label" and value is not None for feature, value in known) == bound
