@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import product
 
 # Common given names by Unicode script and gender, without those that are also everyday words.
 GIVEN_NAMES = {
@@ -15,6 +16,10 @@ GIVEN_NAMES = {
     ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей",
     ("Greek", "female"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Γεώργιος Δημήτρης Ιωάννης Κώστας Νίκος",
+    ("Arabic", "female"): "خديجة زينب سارة عائشة فاطمة ليلى مريم",
+    ("Arabic", "male"): "إبراهيم أحمد حسين خالد محمد محمود مصطفى يوسف",
+    ("Han", "female"): "芳 娜 敏 静 丽 秀英 桂英 玉兰",
+    ("Han", "male"): "伟 强 磊 军 勇 建国 志明 俊杰",
 }
 # Common surnames. Those under the gender "any" have one form for everyone.
 SURNAMES = {
@@ -24,15 +29,34 @@ SURNAMES = {
     ("Cyrillic", "male"): "Волков Иванов Кузнецов Морозов Петров Попов Смирнов Соколов",
     ("Greek", "female"): "Βλάχου Καραγιάννη Μακρή Παπαδοπούλου Παππά",
     ("Greek", "male"): "Βλάχος Καραγιάννης Μακρής Παπαδόπουλος Παππάς",
+    ("Arabic", "any"): "الحداد الحسيني الخطيب الشامي العلي القحطاني المصري النجار",
+    ("Han", "any"): "王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙 朱 胡 郭 林",
 }
 # Forms of address, by the gender they imply.
 TITLES = {
-    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra Госпожа Κυρία",
-    "male": "Herr Monsieur Mr Señor Sr Господин Κύριος",
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra Госпожа Κυρία السيدة الدكتورة",
+    "male": "Herr Monsieur Mr Señor Sr Господин Κύριος السيد الدكتور",
     "any": "Dr Mx Prof",
 }
 # Small words that may stand before a surname.
-PARTICLES = "af al bin da de del den der di dos du la le ten ter van von zu"
+PARTICLES = "af al bin da de del den der di dos du la le ten ter van von zu بن بنت"
+# Forms of address that follow a Han name.
+HAN_HONORIFICS = "先生 女士 小姐 教授 博士 医生 老师"
+# Words that have a capital only because they open a sentence, and that a name may follow.
+OPENERS = (
+    "About After Also An And As Ask At Before But By Call Contact Dear For From Hello Hi However If In Later Meet Of "
+    "On Please Regards Since So Thanks Then To Today When Where While With Yesterday"
+)
+# Words that show a run of capitalised words to be a thing, a place, an organisation or a date.
+EVERYDAY_WORDS = (
+    "All Das Der Die El La Le Les Los My No Our That The These This Your "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February September October November December "
+    "North South East West Central Great New Saint San Santa United National International General Public Free Open "
+    "Airport Avenue Bay Bridge City County Drive Island Kingdom Lake Mount Ocean Republic River Road Square Street "
+    "Agency Association Bank Center Centre Church College Commons Company Corp Council Court Department Foundation "
+    "Group Hospital Hotel Inc Institute Library Ltd Ministry Museum Office Press School Society Union University "
+    "Act Agreement Chapter Code Copyright Figure Licence License Policy Rights Section Software Table Terms Version"
+)
 
 
 @dataclass(frozen=True)
@@ -43,6 +67,8 @@ class Gazetteer:
     surnames: Mapping[tuple[str, str], str] = field(default_factory=SURNAMES.copy)
     titles: Mapping[str, str] = field(default_factory=TITLES.copy)
     particles: str = PARTICLES
+    openers: str = OPENERS
+    everyday_words: str = EVERYDAY_WORDS
 
     def scripts(self) -> list[str]:
         """The scripts that have names."""
@@ -61,7 +87,16 @@ class Gazetteer:
         pools = {}
         for role, lists in (("given", self.given_names), ("surname", self.surnames)):
             for script in {script for script, _ in lists}:
-                everyone = " ".join(names for (other, _), names in lists.items() if other == script)
+                everyone = " ".join(of_script(lists, script))
                 for gender in ("female", "male", "any"):
                     pools[f"{role} {script} {gender}"] = lists.get((script, gender), everyone).lower().split()
+        # A Han name is written as one word, so it is replaced whole.
+        for gender in ("female", "male", "any"):
+            if whole := [*product(pools.get(f"surname Han {gender}", ()), pools.get(f"given Han {gender}", ()))]:
+                pools[f"surname Han {gender}"] = [*map("".join, whole)]
         return pools
+
+
+def of_script(lists: Mapping[tuple[str, str], str], script: str) -> list[str]:
+    """The names of one script, whatever their gender."""
+    return [name for (own, _), names in lists.items() if own == script for name in names.split()]

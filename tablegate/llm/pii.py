@@ -1,83 +1,87 @@
 """Replace personal data by realistic surrogates, in built-in Spark functions only.
 
 Identifiers (see :data:`~tablegate.llm.surrogates.KINDS`) get one surrogate across the whole corpus, however they are
-spelled. People are recognised by a title or a known given name before up to three capitalised words, with any initials
-and particles such as "van der" among them. Each capitalised word of such a name gets one surrogate of its gender and
-script within the document, also where it later stands alone.
+spelled. Each word and initial of a person's name (see :mod:`~tablegate.llm.person_names`) gets one surrogate of its
+gender and script within the document, also where it later stands alone.
 
-Only the documents that mention something are shuffled. The others are passed on by a second scan.
+Only the documents that may mention something are shuffled. The others are passed on by a second scan.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.documents import keyed_rows, row_key, with_text
 from tablegate.llm.people import Gazetteer
-from tablegate.llm.surrogates import ENTITY, KINDS, assign_surrogates, by_kind, map_literal
+from tablegate.llm.person_names import NAME_WORD, find_people, han_name_pattern, name_words
+from tablegate.llm.surrogates import ENTITY, KINDS, LETTER_OR_DIGIT, WORD_END, WORD_START, assign_surrogates, by_kind
 from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.runtime import materialize, materialize_result
 
-LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
-WORD_START, WORD_END = f"(?<!{LETTER_OR_DIGIT})", f"(?!{LETTER_OR_DIGIT})"
-CAPITALISED = r"\p{Lu}\p{Ll}\p{L}{0,40}+"
-
 
 def _whole_words(*patterns: str) -> str:
     return f"{WORD_START}(?:{'|'.join(patterns)}){WORD_END}"
 
 
 IDENTIFIERS = _whole_words(*(kind.pattern for kind in KINDS))
-# In a document that names people, any word with a capital may be one of them.
-IDENTIFIERS_AND_NAMES = _whole_words(*(kind.pattern for kind in KINDS), r"\p{Lu}\p{L}{1,41}+")
 
 
-def surrogate_report(docs: DataFrame, secret: str, gazetteer: Gazetteer = Gazetteer()) -> DataFrame:
+def surrogate_report(
+    docs: DataFrame, secret: str, gazetteer: Gazetteer = Gazetteer(), given_names: DataFrame | None = None
+) -> DataFrame:
     """For every row ``doc_id``, the ``text`` with surrogates, ``n_replaced`` mentions and the ``kinds`` among them.
 
-    Equal input and ``secret`` give equal output. Text outside the mentions is not touched, and null stays null.
-    Repeated rows each give a row, with the same surrogates. A hash of the secret is part of the query plan, so
-    guard Spark's event logs as you do the secret.
+    ``given_names`` is a table of any size with ``name`` and ``gender`` ("female", "male" or anything else). It is
+    joined to the possible names, to confirm doubtful ones and to tell their gender.
+
+    Equal input and ``secret`` give equal output, and an empty secret is refused. Texts of any length are searched
+    whole. Text outside the mentions is not touched, so null and empty texts stay as they are. Repeated rows each give
+    a row, with the same surrogates. Other columns may have any name, and an empty table gives no rows. A hash of the
+    secret is part of the query plan, so guard Spark's event logs as you do the secret.
     """
-    return _with_replacements(docs, secret, gazetteer).selectExpr(
+    return _with_replacements(docs, secret, gazetteer, given_names).selectExpr(
         "bigint(row.doc_id) AS doc_id", "text", "n_replaced", "kinds"
     )
 
 
-def replace_personal_data(docs: DataFrame, secret: str, gazetteer: Gazetteer = Gazetteer()) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, secret: str, gazetteer: Gazetteer = Gazetteer(), given_names: DataFrame | None = None
+) -> DataFrame:
     """All rows and columns, with the text of :func:`surrogate_report`."""
-    return with_text(_with_replacements(docs, secret, gazetteer), F.col("text"))
+    return with_text(_with_replacements(docs, secret, gazetteer, given_names), F.col("text"))
 
 
-def _with_replacements(docs: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFrame:
-    person = _person_pattern(gazetteer)
+def _with_replacements(docs: DataFrame, secret: str, gazetteer: Gazetteer, given_names: DataFrame | None) -> DataFrame:
+    if not secret:
+        raise ValueError("Surrogates need a secret. Without one, anybody could test a guess at what they stand for.")
+    with_names = f"{_whole_words(*(kind.pattern for kind in KINDS), NAME_WORD)}|{han_name_pattern(gazetteer)}"
+    people = find_people(F.col("row.text"), gazetteer)
 
     def rewritten() -> DataFrame:
-        found = materialize(_detect(docs, person))
-        replacements = _replacements(found.drop("row").dropDuplicates(["row_key"]), secret, gazetteer)
+        found = materialize(_detect(docs, people, with_names))
+        replacements = _replacements(found.drop("row").dropDuplicates(["row_key"]), secret, gazetteer, given_names)
         joined = lookup(found, row_sized(replacements), ["row_key"])
-        return joined.select("row", _rewritten().alias("text"), "n_replaced", "kinds")
+        return joined.select("row", _rewritten(with_names).alias("text"), "n_replaced", "kinds")
 
-    mentions = F.col("text").rlike(f"{WORD_START}(?:{person}|{'|'.join(kind.pattern for kind in KINDS)}){WORD_END}")
-    others = keyed_rows(docs.where(~F.coalesce(mentions, F.lit(False)))).selectExpr("row", "row.text", "0", "array()")
+    mentions = F.col("row.text").rlike(IDENTIFIERS) | (F.size(people) > 0)
+    others = keyed_rows(docs).where(~F.coalesce(mentions, F.lit(False))).selectExpr("row", "row.text", "0", "array()")
     return materialize_result(docs.sparkSession, rewritten).union(others)
 
 
-def _rewritten() -> Column:
+def _rewritten(with_names: str) -> Column:
     """Split the text at its mentions, and put the replacements in between."""
-    around = F.when(F.col("names_people"), F.split("row.text", IDENTIFIERS_AND_NAMES))
-    around = around.otherwise(F.split("row.text", IDENTIFIERS))
+    around = F.when(F.col("names_people"), F.split("row.text", with_names)).otherwise(F.split("row.text", IDENTIFIERS))
     return F.concat_ws("", F.zip_with(around, "replacements", lambda part, mention: F.concat_ws("", part, mention)))
 
 
-def _replacements(found: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFrame:
+def _replacements(found: DataFrame, secret: str, gazetteer: Gazetteer, given_names: DataFrame | None) -> DataFrame:
     """For each document with personal data, the new spelling of all its mentions in order."""
     mentions = materialize(_classify(found))
     identifiers = define(mentions.where("kind <> 'name'").select(*ENTITY).distinct(), pool="string(NULL)")
-    surrogates = assign_surrogates(identifiers.unionByName(_name_words(found, gazetteer)), secret, gazetteer)
+    people = found.selectExpr("xxhash64(row_key) AS scope", "explode(people) AS person")
+    entities = identifiers.unionByName(name_words(people, gazetteer, given_names))
+    surrogates = assign_surrogates(entities, secret, gazetteer)
     spelled = define(lookup(mentions, surrogates, ENTITY, "left"), replacement=_in_format_of_mention())
     return aggregate(
         spelled,
@@ -88,32 +92,22 @@ def _replacements(found: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFr
     )
 
 
-def _person_pattern(gazetteer: Gazetteer) -> str:
-    """A name goes on until its words run out, or until the title or given name of the next person."""
-    lists = (gazetteer.title_genders(), gazetteer.name_genders(), gazetteer.particles.split())
-    title, known, particle = (f"(?:{'|'.join(map(re.escape, words)) or '(?!)'})" for words in lists)
-    given = f"(?:{known}(?:-{CAPITALISED})?|{CAPITALISED}-{known})"
-    opening = rf"(?:(?:{title}\.? ){{1,2}}(?:{given} ){{0,3}}|(?:{given} ){{1,3}})"
-    part = rf"(?:\p{{Lu}}\. ){{0,2}}(?:{particle} ){{0,2}}(?:[OdD]['’])?{CAPITALISED}(?:-{CAPITALISED})?"
-    return rf"(?=\p{{Lu}}){opening}{part}(?: (?!{opening}{part}){part}){{0,2}}"
-
-
-def _detect(docs: DataFrame, person: str) -> DataFrame:
-    """The rows that mention anything, with the ``people`` that they name and all their possible ``mentions``."""
+def _detect(docs: DataFrame, people: Column, with_names: str) -> DataFrame:
+    """The rows that may mention anything, with the ``people`` that they name and all their possible ``mentions``."""
 
     def matches(pattern: str) -> Column:
         return F.regexp_extract_all("row.text", F.lit(pattern), 0)
 
-    peopled = keyed_rows(docs, row_key()).withColumn("people", matches(r"(?=\p{Lu})" + _whole_words(person)))
-    mentions = F.when(F.size("people") > 0, matches(IDENTIFIERS_AND_NAMES)).otherwise(matches(IDENTIFIERS))
-    # As a generator, the search runs once and not again inside the filter.
+    # As generators, the searches run once and not again inside the filter.
+    peopled = keyed_rows(docs, row_key()).withColumn("people", F.explode(F.array(people)))
+    mentions = F.when(F.size("people") > 0, matches(with_names)).otherwise(matches(IDENTIFIERS))
     return peopled.withColumn("mentions", F.explode(F.array(mentions))).where("size(mentions) > 0")
 
 
 def _classify(found: DataFrame) -> DataFrame:
     """A row per mention, with the entity that it refers to."""
     tests = [F.when(F.col("mention").rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS]
-    is_name = F.col("names_people") & F.col("mention").rlike(r"^\p{Lu}\p{L}+$")
+    is_name = F.col("names_people") & F.col("mention").rlike(r"^[\p{Lu}\p{Lo}]\p{L}*$")
     each = "posexplode(mentions) AS (place, mention)"
     mentions = found.selectExpr("row_key", "size(people) > 0 AS names_people", each)
     mentions = mentions.withColumn("kind", F.coalesce(*tests, F.when(is_name, "name"), F.lit(KINDS[-1].name)))
@@ -123,28 +117,11 @@ def _classify(found: DataFrame) -> DataFrame:
     return define(mentions, value=by_kind(lambda kind: kind.value, "lower(body)"), scope=scope)
 
 
-def _name_words(found: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """The distinct words of the names in each document, with the pool that each draws its surrogate from."""
-    titles, given = map_literal(gazetteer.title_genders()), map_literal(gazetteer.name_genders())
-    people = found.selectExpr("xxhash64(row_key) AS scope", "explode(people) AS person")
-    people = define(people, words=f"regexp_extract_all(person, r'{CAPITALISED}', 0)")
-    genders = F.transform("words", lambda word: F.nullif(F.coalesce(titles[word], given[word]), F.lit("any")))
-    words = people.select("scope", "person", F.get(F.array_compact(genders), 0).alias("gender"), F.explode("words"))
-    word = F.col("col")
-    is_last = F.contains(F.substring_index("person", " ", -1), word)
-    script = F.coalesce(*(F.when(word.rlike(rf"^\p{{Is{name}}}"), name) for name in gazetteer.scripts()))
-    pool = F.concat_ws(" ", F.when(is_last, "surname").otherwise("given"), script, F.coalesce("gender", F.lit("any")))
-    named = words.where(F.isnull(titles[word]))
-    named = named.withColumns({"kind": F.lit("name"), "value": F.lower(word), "pool": pool})
-    return aggregate(named, ENTITY, pool="min((gender IS NULL AS unknown, pool)).pool")
-
-
 def _in_format_of_mention() -> str:
     """Write the surrogate's letters and digits over the mention's, keeping its punctuation and capitals."""
     old, new = (f"regexp_extract_all({text}, r'{LETTER_OR_DIGIT}', 0)" for text in ("body", "surrogate"))
     cased = f"zip_with({old}, {new}, (old, new) -> if(old <> lower(old), upper(new), new))"
     between = f"split(body, r'{LETTER_OR_DIGIT}')"
     identifier = f"concat_ws('', prefix, zip_with({between}, {cased}, (gap, new) -> concat_ws('', gap, new)))"
-    capitalised = "concat_ws('-', transform(split(surrogate, '-'), part -> initcap(part)))"
-    name = f"if(mention = upper(mention), upper(surrogate), {capitalised})"
+    name = "if(mention = upper(mention), upper(surrogate), initcap(surrogate))"
     return f"CASE WHEN surrogate IS NULL THEN mention WHEN kind = 'name' THEN {name} ELSE {identifier} END"

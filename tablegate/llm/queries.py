@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +20,10 @@ from tablegate.llm import (
     sentence_pieces,
     token_counts,
 )
+from tablegate.paths import hadoop_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-SECRET_SETTING = "spark.tablegate.surrogates.secret"
+SECRET_SETTING, SECRET_FILE = "spark.tablegate.surrogates.secret", "_surrogate_secret"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -34,8 +37,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The session's secret for surrogates. Without one, anybody can test a guess at what a surrogate stands for."""
-    return spark.conf.get(SECRET_SETTING, "")
+    """The secret that the session sets. Without one, a random secret is made and kept in the warehouse for reruns."""
+    if configured := spark.conf.get(SECRET_SETTING, ""):
+        return configured
+    file_system, location = hadoop_path(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{SECRET_FILE}")
+    if not file_system.exists(location):
+        with closing(file_system.create(location, False)) as stream:
+            file_system.setPermission(location, spark._jvm.org.apache.hadoop.fs.permission.FsPermission("600"))
+            stream.writeBytes(f"{secrets.token_hex(32)}\n")
+    with closing(file_system.open(location)) as stream:
+        return stream.readLine()
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.llm.people import Gazetteer
@@ -15,8 +15,13 @@ from tablegate.operators.frames import aggregate, define, lookup
 from tablegate.runtime import materialize
 
 ENTITY = ["scope", "kind", "value"]
-# After this many collisions the format is taken to be full, and every further attempt is one digit or name longer.
-ATTEMPTS_IN_FORMAT = 6
+# After this many collisions a format is taken to be crowded, and its remaining values are permuted.
+DRAWS_BEFORE_PERMUTING = 6
+# A permutation is made of cycles of about this many values, each of which one task sorts.
+CYCLE_VALUES = 1000
+LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+WORD_START, WORD_END = f"(?<!{LETTER_OR_DIGIT})", f"(?!{LETTER_OR_DIGIT})"
+CAPITALISED = r"\p{Lu}\p{Ll}\p{L}{0,40}+"
 # The first and last character that stand in for a letter of each script. Any other letter becomes one from a to z.
 ALPHABETS = {
     "Arabic": "اغ",
@@ -34,6 +39,12 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = r"\p{XDigit}{1,4}"
 KEY_PREFIX = "(?i:akia|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abprs]-)"
 ASSIGNED_SECRET = r"""(?<=[=:]["' ]{0,2})(?<=(?i:token|secret|password|passwd|[_ -]key|apikey)["']? ?[=:] ?["']?)"""
+KEY_HEADER, BASE64 = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----", "A-Za-z0-9+/="
+# Words for a street that follow its name, that precede it, and that are joined to it.
+STREET_AFTER = "Avenue|Ave|Boulevard|Blvd|Close|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Terrace|Way"
+STREET_BEFORE = "[Aa]venida|[Aa]venue|[Bb]oulevard|[Cc]alle|[Pp]laza|[Rr]ue"
+STREET_JOINED = "allee|gasse|platz|strasse|straße|weg"
+STREET_PARTICLE = "de|del|des|du|la"
 
 
 @dataclass(frozen=True)
@@ -108,6 +119,20 @@ def _email_address() -> str:
     return f"concat({_scrambled("regexp_replace(value, '[^.]*$', '')")}, substring_index(value, '.', -1))"
 
 
+def _street_address() -> str:
+    """The word for the street and any particles stay."""
+    generic = f"(?iu)(?:^(?:{STREET_AFTER}|{STREET_BEFORE}|{STREET_PARTICLE})|{STREET_JOINED})$"
+    word = _given("kept", f"regexp_extract(real, r'{generic}', 0)", "left(new, length(real) - length(kept)) || kept")
+    return f"concat_ws(' ', zip_with(split(value, ' '), split({_scrambled('value')}, ' '), (real, new) -> {word}))"
+
+
+def _street_pattern() -> str:
+    number = r"\d{1,5}[A-Za-z]?"
+    romance = f"(?:{STREET_BEFORE})(?: (?:{STREET_PARTICLE})){{0,2}}(?: {CAPITALISED}){{1,3}}"
+    joined = rf"\p{{Lu}}\p{{Ll}}{{5,40}}+(?<={STREET_JOINED})"
+    return f"{number},? (?:(?:{CAPITALISED} ){{1,3}}(?:{STREET_AFTER})|{romance})|(?:{romance},?|{joined}) {number}"
+
+
 _COMPACT = "lower(regexp_replace(body, '[^0-9A-Za-z]', ''))"
 
 # Where patterns overlap, the earlier kind wins. A secret is told by what precedes it, so it must come last.
@@ -126,14 +151,28 @@ KINDS = (
         _scrambled("value"),
     ),
     Kind("card", r"\d{4}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _COMPACT, _card_number()),
-    Kind("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", _COMPACT, _bank_account()),
+    Kind(
+        "iban",
+        r"[A-Z]{2}\d\d ?[A-Z\d]{4} ?\d{4}(?: ?[A-Z\d]{4}){0,5} ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}",
+        _COMPACT,
+        _bank_account(),
+    ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _COMPACT, _scrambled("value")),
     Kind(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ()-]{0,2}\d){7,14}(?!\.\d)",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ()-]{0,2}\d){7,14}(?!\.\d)"
+        r"|(?:0\d{1,4}[ /-]|\(0\d{1,4}\) ?)\d{3,4}[ -]?\d{3,4}|0\d(?:[ .]\d\d){4}",
         _COMPACT,
         _scrambled("value"),
-        prefix=r"\+(?:\d{1,3}(?!\d)|\d)",
+        prefix=r"\+(?:\d{1,3}(?!\d)|\d)|\(?0",
+    ),
+    Kind("street", _street_pattern(), "lower(body)", _street_address()),
+    Kind(
+        "private_key",
+        rf"{KEY_HEADER}\s++[A-Za-z][{BASE64}]{{15,}}+(?:[{BASE64}\s]++(?=-----END|\z)|(?:\s++[{BASE64}]{{16,}}+)*+)",
+        r"lower(regexp_replace(body, r'\s', ''))",
+        _scrambled("value"),
+        prefix=KEY_HEADER,
     ),
     Kind(
         "secret",
@@ -150,27 +189,37 @@ def by_kind(part: Callable[[Kind], str], otherwise: str) -> str:
     return f"CASE kind {' '.join(f"WHEN '{kind.name}' THEN {part(kind)}" for kind in KINDS)} ELSE {otherwise} END"
 
 
-def map_literal(values: Mapping[str, object]) -> Column:
+def word_array(words: Iterable[str]) -> Column:
+    """Words without blanks as one constant of the plan."""
+    return F.split(F.lit(" ".join(words)), " ")
+
+
+def map_literal(values: Mapping[str, str | Column]) -> Column:
     """A small dictionary as a constant of the plan."""
-    return F.create_map(*(F.lit(part) for entry in sorted(values.items()) for part in entry))
+    return F.create_map(*(F.lit(part) for key in sorted(values) for part in (key, values[key])))
 
 
 def assign_surrogates(entities: DataFrame, secret: str, gazetteer: Gazetteer) -> DataFrame:
     """Add a ``surrogate`` to each distinct ``scope``, ``kind`` and ``value``; names also bring their ``pool``.
 
-    Within a scope and kind, no surrogate equals another or any real value. Each attempt is drawn from a keyed hash
+    Within a scope and kind, no surrogate equals another or its own value. Each attempt is drawn from a keyed hash
     of the value alone, so a value gets the same surrogate in every scope and run unless it collides. Where two
-    values draw the same surrogate, the smaller keeps it and the other draws again.
+    values draw the same surrogate, the smaller keeps it and the other draws again, as does one that draws a real value.
+
+    No surrogate leaves its format. Names are invented once a pool runs short. In a format too crowded to draw from,
+    values go by a keyed permutation of its real values, which no draw can have taken.
     """
-    key, pools = sha256(secret.encode()).hexdigest(), map_literal(gazetteer.pools())
+    key = sha256(secret.encode()).hexdigest()
+    pools = map_literal({name: word_array(words) for name, words in gazetteer.pools().items()})
+    in_format = by_kind(lambda kind: kind.surrogate, _scrambled("value"))
     table = define(entities, surrogate="string(NULL)")
     for attempt in count():
-        extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
-        names = [f"names[{_draw('size(names)', str(part))}]" for part in range(1 + extra)]
-        digits = "".join(f" || {_draw(10, str(-1 - part))}" for part in range(extra))
-        in_format = by_kind(lambda kind: kind.surrogate, _scrambled("value"))
+        if attempt == DRAWS_BEFORE_PERMUTING:
+            # Values are of one format if the same seed gives them the same surrogate.
+            formats = F.when(F.isnull(pools[F.col("pool")]), F.expr(in_format))
+            table = _permute_rest(materialize(define(table, seed="''").withColumn("format", formats)), key)
         seed = f"sha2('{key}' || sha2(concat_ws(':', '{key}', kind, '{attempt}', value), 256), 256)"
-        proposal = f"if(names IS NULL, {in_format}{digits}, concat_ws('-', {', '.join(names)}))"
+        proposal = f"if(names IS NULL, {in_format}, {_name(attempt)})"
         proposed = define(table, seed=seed).withColumn("names", pools[F.col("pool")])
         proposed = materialize(define(proposed, claim=f"coalesce(surrogate, {proposal})").drop("seed", "names"))
         # Real values and settled surrogates are claimed under the empty name, which beats every other.
@@ -184,3 +233,25 @@ def assign_surrogates(entities: DataFrame, secret: str, gazetteer: Gazetteer) ->
         if table.where("surrogate IS NULL").isEmpty():
             break
     return table.drop("pool")
+
+
+def _name(attempt: int) -> str:
+    """At first one of ``names``. Later, the beginnings of ever more of them before an ending, which shows gender."""
+    *heads, last = (f"names[{_draw('size(names)', str(part))}]" for part in range(1 + attempt // 3))
+    if not heads:
+        return last
+    beginnings = (_given("name", head, "left(name, least(3, int(ceil(length(name) / 2))))") for head in heads)
+    return " || ".join([*beginnings, _given("name", last, "right(name, int(ceil(length(name) / 2)))")])
+
+
+def _permute_rest(table: DataFrame, key: str) -> DataFrame:
+    """Give each value without a surrogate the next value of its ``format``, in a cycle ordered by a keyed hash."""
+    group = ["scope", "kind", "format"]
+    sizes = aggregate(table, group, n="count(*)", n_open="count_if(surrogate IS NULL)").where("n > 1 AND n_open > 0")
+    crowded = define(lookup(table, sizes, group), place=f"sha2('{key}' || value, 256)")
+    crowded = define(crowded, cycle=f"pmod(xxhash64(place), ceil(n / {CYCLE_VALUES}))")
+    cycle = Window.partitionBy(*group, "cycle").orderBy("place")
+    following = F.coalesce(F.lead("value").over(cycle), F.first("value").over(cycle))
+    successors = crowded.withColumn("successor", following).where("surrogate IS NULL AND successor <> value")
+    joined = lookup(table, successors.select(*ENTITY, "successor"), ENTITY, "left")
+    return joined.selectExpr(*ENTITY, "pool", "coalesce(surrogate, successor) AS surrogate")
