@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+SPDX_TAG = "SPDX-License-Identifier:"
 
 
 class Template(NamedTuple):
@@ -23,16 +26,21 @@ class Template(NamedTuple):
 LICENSES = {
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3", "the GNU AGPL v3", "AGPL-3.0"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License", "Apache-2.0"),
+    "Artistic-1.0-Perl": ("permissive", "the Perl Artistic License"),
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "CC0-1.0": ("public_domain", "CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
+    "GFDL-1.2": ("copyleft", "the GNU Free Documentation License, Version 1.2"),
     "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, Version 1.3"),
+    "GPL-1.0": ("copyleft", "the GNU General Public License, version 1", "GPL-1.0"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU GPL v2", "GPL-2.0"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU GPL v3", "GPL-3.0"),
     "ISC": ("permissive", "the ISC License"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2", "LGPL-2.0"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3", "LGPL-3.0"),
     "MIT": ("permissive", "the MIT License"),
+    "MPL-1.1": ("copyleft", "the Mozilla Public License, version 1.1", "MPL-1.1"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0", "MPL-2.0"),
     "Unlicense": ("public_domain", "the Unlicense"),
 }
@@ -96,7 +104,9 @@ purpose, commercial or non-commercial, and by any means."""
 
 
 def standard_templates() -> Iterator[Template]:
-    """Whole texts of the short licences, file headers of the long ones, and one-line notices of all."""
+    """Whole texts of common licences, file headers of the long ones, and one-line notices of all."""
+    categories = {identifier: category for identifier, (category, *_) in LICENSES.items()}
+    yield from read_templates(files(__package__) / "license_texts", categories)
     texts = {
         "Apache-2.0": APACHE_HEADER,
         "BSD-2-Clause": BSD.format(third_clause=""),
@@ -109,15 +119,23 @@ def standard_templates() -> Iterator[Template]:
     for identifier, (category, *names) in (LICENSES | dict(_commons_licenses())).items():
         family, _, version = identifier.partition("-")
         if family in GNU_FAMILIES:
-            yield Template(identifier, category, GNU_HEADER.format(family=GNU_FAMILIES[family], version=version))
+            called = "Library General" if identifier == "LGPL-2.0" else GNU_FAMILIES[family]
+            yield Template(identifier, category, GNU_HEADER.format(family=called, version=version.removesuffix(".0")))
         if identifier in texts:
             yield Template(identifier, category, texts[identifier])
         for name in names:
             yield from (Template(identifier, category, f"{opening} {name}", name) for opening in NOTICE_OPENINGS)
-        yield Template(identifier, category, f"SPDX-License-Identifier: {identifier}", identifier)
+        yield Template(identifier, category, f"{SPDX_TAG} {identifier}", identifier)
     yield Template("All-Rights-Reserved", "proprietary", "All rights reserved")
 
 
+def read_templates(folder: Traversable, categories: Mapping[str, str]) -> Iterator[Template]:
+    """The whole texts in a folder of ``<identifier>.txt`` files. A licence without a category counts as restricted."""
+    for file in sorted(folder.iterdir(), key=lambda file: file.name):
+        if (identifier := file.name.removesuffix(".txt")) != file.name:
+            yield Template(identifier, categories.get(identifier, "restricted"), file.read_text("utf-8").strip())
+
+
 def _commons_licenses() -> Iterator[tuple[str, tuple[str, ...]]]:
     for elements, category in COMMONS.items():
         spelled = "-".join(COMMONS_ELEMENTS[element] for element in elements.split("-"))

@@ -1,37 +1,39 @@
 """Find licences in documents by the Dice coefficient between the word bigrams of a passage and of a template.
 
-A passage is any run of whole sentences or lines, so a notice is found anywhere in a text of any length. Sets of n and
-m bigrams can reach a coefficient t only if the smaller has at least t / (2 - t) times the size of the larger. That
-bound rules out templates for a whole document, then for each passage, and says when a passage has grown too long.
-Passages grow by distinct bigrams and skip the sentences that bring none, so repeated lines keep a scan linear.
+A passage is a window of words, so a notice is found anywhere, also in the middle of a sentence. Taking in one more of
+a template's bigrams never lowers the coefficient, so windows begin and end with a whole run of them.
+
+Sets of n and m bigrams can reach a coefficient t only if the smaller has at least t / (2 - t) times the size of the
+larger. That bound rules out templates for a whole document, and says when a window has grown too long. Windows grow by
+distinct bigrams and skip the words that bring none, so repeated lines keep a scan linear.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 import unicodedata
-from bisect import bisect_left
-from collections import Counter, OrderedDict, defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice, pairwise
-from operator import itemgetter
+from itertools import chain, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablegate.llm.documents import texts
-from tablegate.llm.license_templates import CATEGORIES, Template, standard_templates
+from tablegate.llm.license_templates import CATEGORIES, SPDX_TAG, Template, standard_templates
 from tablegate.llm.ragged import text_slices
 
-WORD = re.compile(r"[^\W_]+")
-SENTENCE_END = re.compile(r"[.!?](?=\s)|\n")
+Bigram = tuple[str, str]
+
+WORD, UNSPACED = re.compile(r"[^\W_]+"), re.compile(r"\S+")
+SPDX_LINE, SPDX_OPERATOR = re.compile(f"{SPDX_TAG}.*"), re.compile(r"(?<= )(?:AND|OR)(?= )")
 
 
 class Match(NamedTuple):
-    """A passage that matches a template, from character ``start`` to ``stop``."""
+    """A passage that matches a template, from character ``start`` to ``stop``, with the punctuation at its ends."""
 
     license: str
     category: str
@@ -40,21 +42,13 @@ class Match(NamedTuple):
     stop: int
 
 
-class Sentence(NamedTuple):
-    """A sentence or line that has words, from character ``start`` to ``stop`` without outer white space."""
-
-    start: int
-    stop: int
-    words: list[str]
-
-
-class Passages(NamedTuple):
-    """Equally good matches that begin with sentence ``first`` and end with any from ``earliest`` to ``last``."""
+class Passage(NamedTuple):
+    """The words from ``first`` to ``last``, which have ``shared`` distinct bigrams in common with a template."""
 
     template: Template
     dice: float
+    shared: int
     first: int
-    earliest: int
     last: int
 
 
@@ -65,9 +59,11 @@ SCANNED = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(MATCH)})
 def scan_licenses(docs: DataFrame, templates: Iterable[Template] | None = None, min_percent: int = 80) -> DataFrame:
     """For every row ``doc_id``, its distinct ``licenses``, their most restrictive ``category``, and the ``matches``.
 
-    Where matches overlap, the higher coefficient wins, then the longer and the earlier passage, then the licence that
-    sorts first. A text without any, or a null one, has empty lists and a null category. Repeated rows each give a
-    row. The templates go to every task, and nothing is shuffled.
+    Where matches overlap, the highest product of coefficient and shared bigrams wins, so that a whole licence beats
+    a notice that it quotes. Ties go to the shorter and the earlier passage, then to the licence that sorts first.
+    Texts of any length are scanned whole. One without a match, or a null or empty one, has empty lists and a null
+    category. Repeated rows each give a row, other columns are not read, and an empty table gives no rows. The
+    templates go to every task, and nothing is shuffled.
     """
     index = TemplateIndex(standard_templates() if templates is None else templates, min_percent)
 
@@ -83,8 +79,44 @@ def scan_licenses(docs: DataFrame, templates: Iterable[Template] | None = None,
 
 
 def normalized_words(text: str) -> list[str]:
-    """Runs of letters and digits, without regard to case, compatibility forms or the spelling of "licence"."""
-    return WORD.findall(unicodedata.normalize("NFKC", text).lower().replace("licenc", "licens"))
+    """Runs of letters and digits, without regard to case, compatibility forms or the spelling of "licence".
+
+    An SPDX expression is read as one tag for each of its licences.
+    """
+    tagged = SPDX_LINE.sub(lambda line: SPDX_OPERATOR.sub(SPDX_TAG, line[0]), text) if SPDX_TAG in text else text
+    return WORD.findall(unicodedata.normalize("NFKC", tagged).lower().replace("licenc", "licens"))
+
+
+class LocatedText:
+    """The normalised words of a text with their character spans, and where each of its bigrams occurs."""
+
+    def __init__(self, text: str) -> None:
+        lines = SPDX_LINE.finditer(text)
+        operators = {found.start() for line in lines for found in SPDX_OPERATOR.finditer(text, *line.span())}
+        self.words: list[str] = []
+        self.spans: list[tuple[int, int]] = []
+        for chunk in UNSPACED.finditer(text):
+            words = normalized_words(SPDX_TAG if chunk.start() in operators else chunk[0])
+            self.words += words
+            self.spans += [chunk.span()] * len(words)
+        self._places: dict[Bigram, list[int]] = defaultdict(list)
+        previous = []
+        for place, bigram in enumerate(pairwise(self.words)):
+            earlier = self._places[bigram]
+            previous.append(earlier[-1] if earlier else -1)
+            earlier.append(place)
+        self.previous = np.array(previous)
+
+    def holds(self, bigrams: set[Bigram]) -> np.ndarray:
+        """For each place, whether the bigram that starts there is one of these."""
+        held = np.zeros(len(self.previous), bool)
+        held[[place for bigram in bigrams for place in self._places.get(bigram, ())]] = True
+        return held
+
+    def starts_of(self, name: list[str]) -> np.ndarray:
+        """Where the words of a name follow each other, and then the end of the text."""
+        places = self._places.get(tuple(name[:2]), ()) if len(name) > 1 else range(len(self.words))
+        return np.array([*(at for at in places if self.words[at : at + len(name)] == name), len(self.words) + 1])
 
 
 class TemplateIndex:
@@ -94,94 +126,57 @@ class TemplateIndex:
         if not 0 < min_percent <= 100:
             raise ValueError("The least coefficient must be above 0 and at most 100 percent.")
         self._templates, self._percent = list(templates), min_percent
-        bigrams = [set(pairwise(normalized_words(template.text))) for template in self._templates]
-        self._sizes = [len(own) for own in bigrams]
+        self._bigrams = [set(pairwise(normalized_words(template.text))) for template in self._templates]
         self._names = [normalized_words(template.name) for template in self._templates]
-        self._holders: dict[tuple[str, str], list[int]] = defaultdict(list)
-        for number, own in enumerate(bigrams):
+        self._holders: dict[Bigram, list[int]] = defaultdict(list)
+        for number, own in enumerate(self._bigrams):
             for bigram in own:
                 self._holders[bigram].append(number)
         self._known = frozenset(self._holders)
 
     def scan(self, text: str) -> list[Match]:
         """The best matches that do not overlap, in the order of the text."""
-        overlaps = self._overlaps(pairwise(normalized_words(text)))
-        candidates = {number for number, overlap in overlaps.items() if self._suffices(overlap, self._sizes[number])}
+        known = self._known.intersection(pairwise(normalized_words(text)))
+        candidates = [
+            number
+            for number, shared in Counter(chain.from_iterable(map(self._holders.get, known))).items()
+            if shared * (200 - self._percent) >= len(self._bigrams[number]) * self._percent
+        ]
         if not candidates:
             return []
-        sentences = list(_sentences(text))
-        return _best_apart(sentences, self._passages(sentences, candidates))
-
-    def _passages(self, sentences: list[Sentence], candidates: set[int]) -> Iterator[Passages]:
-        """Grow a passage from each sentence, for as long as some candidate could still match it."""
-        largest = max(self._sizes[number] for number in candidates) * (200 - self._percent) // self._percent
-        mentions: dict[int, list[tuple[int, int]]] = {}
-        for first, steps in _growth(sentences, largest + 1):
-            size, overlaps, alive = 0, Counter(), candidates
-            for (earliest, added), (following, _) in pairwise(chain(steps, [(len(sentences), [])])):
-                size += len(added)
-                overlaps.update(self._overlaps(added))
-                # At best a passage goes on to take in the whole template, and nothing else.
-                alive = [n for n in alive if self._suffices(self._sizes[n], self._sizes[n] + size - overlaps[n])]
-                if not alive:
-                    break
-                for number in (n for n in alive if 200 * overlaps[n] >= self._percent * (size + self._sizes[n])):
-                    if number not in mentions:
-                        mentions[number] = _mentions(sentences, self._names[number])
-                    _, named = mentions[number][bisect_left(mentions[number], first, key=itemgetter(0))]
-                    if named < following:
-                        dice = 2 * overlaps[number] / (size + self._sizes[number])
-                        yield Passages(self._templates[number], dice, first, max(earliest, named), following - 1)
-
-    def _overlaps(self, bigrams: Iterable[tuple[str, str]]) -> Counter[int]:
-        return Counter(chain.from_iterable(map(self._holders.get, self._known.intersection(bigrams))))
-
-    def _suffices(self, smaller: int, larger: int) -> bool:
-        return smaller * (200 - self._percent) >= larger * self._percent
-
-
-def _sentences(text: str) -> Iterator[Sentence]:
-    for start, stop in pairwise([0, *(end.end() for end in SENTENCE_END.finditer(text)), len(text)]):
-        if words := normalized_words(sentence := text[start:stop]):
-            yield Sentence(stop - len(sentence.lstrip()), start + len(sentence.rstrip()), words)
-
-
-def _growth(sentences: list[Sentence], n_bigrams: int) -> Iterator[tuple[int, Iterator[tuple[int, list]]]]:
-    """For each sentence, last first: the next ``n_bigrams`` distinct bigrams, by the sentence that brings them."""
-    ahead: OrderedDict[tuple[str, str], int] = OrderedDict()
-    next_word: list[str] = []
-    for first in reversed(range(len(sentences))):
-        words = sentences[first].words
-        for place, bigram in reversed(list(enumerate(pairwise(words + next_word), 1))):
-            ahead[bigram] = first + (place == len(words))
-            ahead.move_to_end(bigram, last=False)
-        next_word = words[:1]
-        yield first, ((number, list(added)) for number, added in groupby(islice(ahead, n_bigrams), ahead.get))
-
-
-def _mentions(sentences: list[Sentence], name: list[str]) -> list[tuple[int, int]]:
-    """The sentences in which each occurrence of a name starts and ends, followed by one beyond the text."""
-    words = [word for sentence in sentences for word in sentence.words]
-    numbers = [number for number, sentence in enumerate(sentences) for _ in sentence.words]
-    places = (place for place in range(len(words)) if words[place : place + len(name)] == name)
-    return [*((numbers[place], numbers[place + max(len(name), 1) - 1]) for place in places), (len(sentences),) * 2]
-
-
-def _best_apart(sentences: list[Sentence], offered: Iterable[Passages]) -> list[Match]:
-    """Take the best passage again and again. One that runs into a taken one is offered anew, ending before that."""
-
-    def ranked(passages: Passages) -> tuple:
-        start, stop = sentences[passages.first].start, sentences[passages.last].stop
-        match = Match(passages.template.license, passages.template.category, passages.dice, start, stop)
-        return -match.dice, start - stop, start, match, passages
-
-    queue, taken, chosen = sorted(map(ranked, offered)), bytearray(len(sentences)), []
-    while queue:
-        *_, match, passages = heapq.heappop(queue)
-        clash = taken.find(1, passages.first, passages.last + 1)
-        if clash < 0:
-            taken[passages.first : passages.last + 1] = b"\1" * (passages.last + 1 - passages.first)
-            chosen.append(match)
-        elif clash > passages.earliest:
-            heapq.heappush(queue, ranked(passages._replace(last=clash - 1)))
+        located = LocatedText(text)
+        return _best_apart(located, chain.from_iterable(self._passages(located, number) for number in candidates))
+
+    def _passages(self, text: LocatedText, number: int) -> Iterator[Passage]:
+        """Grow a window from each run, last first, through the places ``ahead`` that bring a new bigram."""
+        name, size = self._names[number], len(self._bigrams[number])
+        name_starts = text.starts_of(name)
+        if len(name_starts) == 1:
+            return
+        held = text.holds(self._bigrams[number])
+        firsts, lasts = np.flatnonzero(np.diff(held, prepend=False, append=False)).reshape(-1, 2).T
+        largest, ahead = size * (200 - self._percent) // self._percent, np.empty(0, int)
+        for following, first in pairwise([len(held), *reversed(firsts.tolist())]):
+            ahead = np.append(np.arange(first, following), ahead)
+            ahead = ahead[text.previous[ahead] < first][:largest]
+            hits = ahead[held[ahead]]
+            if len(hits) * (200 - self._percent) < size * self._percent:
+                continue
+            ends = np.unique(lasts[np.searchsorted(lasts, hits, "right")])
+            shared, total = np.searchsorted(hits, ends), np.searchsorted(ahead, ends) + size
+            named = ends >= name_starts[np.searchsorted(name_starts, first)] + len(name) - 1
+            matching = named & (200 * shared >= self._percent * total)
+            for common, both, last in np.column_stack([shared, total, ends])[matching].tolist():
+                yield Passage(self._templates[number], 2 * common / both, common, first, last)
+
+
+def _best_apart(text: LocatedText, offered: Iterable[Passage]) -> list[Match]:
+    def rank(passage: Passage) -> tuple:
+        return -passage.dice * passage.shared, passage.last - passage.first, passage.first, passage.template.license
+
+    taken, chosen = bytearray(len(text.words)), []
+    for template, dice, _, first, last in sorted(offered, key=rank):
+        if taken.find(1, first, last + 1) < 0:
+            taken[first : last + 1] = b"\1" * (last + 1 - first)
+            chosen.append(Match(template.license, template.category, dice, text.spans[first][0], text.spans[last][1]))
     return sorted(chosen, key=lambda match: match.start)

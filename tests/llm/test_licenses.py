@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import textwrap
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations, pairwise
+
+import pytest
 
 from tablegate.llm import license_templates as wording
 from tablegate.llm.licenses import TemplateIndex, scan_licenses
@@ -52,18 +54,20 @@ def test_pruning_finds_what_comparing_every_passage_with_every_template_does():
     templates = [wording.Template(str(number), "permissive", f"a {line(14)}") for number in range(12)]
     index = TemplateIndex(templates, 70)
     for _ in range(100):
-        lines = [line(5) for _ in range(7)]
-        text, every = "\n".join(lines), []
-        for first, last in combinations_with_replacement(range(7), 2):
-            start, stop = len("\n".join([*lines[:first], ""])), len("\n".join(lines[: last + 1]))
+        text, every = "\n".join(line(5) for _ in range(7)), []
+        bigrams = [*pairwise(text.split()), None]
+        for first, last in combinations(range(len(bigrams)), 2):
             for template in templates:
-                a, b = set(pairwise(text[start:stop].split())), set(pairwise(template.text.split()))
+                a, b = set(bigrams[first:last]), set(pairwise(template.text.split()))
                 if 200 * len(a & b) >= 70 * (len(a) + len(b)):
-                    every.append((-2 * len(a & b) / (len(a) + len(b)), start - stop, start, stop, template.license))
-        expected = []
-        for dice, _, start, stop, name in sorted(every):
+                    dice, is_whole = 2 * len(a & b) / (len(a) + len(b)), not {bigrams[first - 1], bigrams[last]} & b
+                    every.append((-dice * len(a & b), last - first, 2 * first, template.license, dice, is_whole))
+        whole, expected = sorted(window for window in every if window[-1]), []
+        assert not every or whole[0][0] == min(every)[0]
+        for _, n_bigrams, start, name, dice, _ in whole:
+            stop = start + 2 * n_bigrams + 1
             if all(stop <= other[0] or other[1] <= start for other in expected):
-                expected.append((start, stop, name, -dice))
+                expected.append((start, stop, name, dice))
         assert [(m.start, m.stop, m.license, m.dice) for m in index.scan(text)] == sorted(expected)
         n_matches += len(expected)
     assert n_matches > 100
@@ -86,3 +90,27 @@ def test_the_name_must_lie_inside_the_passage():
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Copyright 2020 Acme Inc, all rights reserved.", ["All-Rights-Reserved"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("Photo by a friend, released under CC BY-SA 4.0, via an archive", ["CC-BY-SA-4.0"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later AND ISC)\nHARVARD OR MIT", ["GPL-2.0", "ISC"]),
+    ],
+)
+def test_notices_are_found_inside_sentences_and_expressions(text, expected):
+    assert [match.license for match in TemplateIndex(wording.standard_templates(), 80).scan(text)] == expected
+
+
+def test_a_long_licence_is_known_without_its_end_and_not_taken_for_what_it_quotes():
+    templates = list(wording.standard_templates())
+    index, long = TemplateIndex(templates, 80), [template for template in templates if len(template.text) > 5000]
+    assert len(long) == 13
+    for template in long:
+        reworded = " ".join("other" if n % 100 == 50 else word for n, word in enumerate(template.text.split()))
+        for text in (template.text.partition("END OF TERMS AND CONDITIONS")[0], reworded):
+            assert [match.license for match in index.scan(f"{prose(1, 50)} {text}")] == [template.license]
