@@ -5,31 +5,35 @@ projection to m dimensions then scales every squared distance by a chi-square va
 A query takes points from a kd-tree of the projections in widening shells, and verifies each on the original vectors.
 It stops once a point as near as its k-th best would, with the wanted confidence, have been inside the last shell.
 
-The shards of the index are searched in ever larger waves. Each query brings its k-th best score from the waves before,
-so later shards stop sooner and return only what improves on it.
+The top levels of the tree divide the index into cells. A query first searches the cell in which it lies. Its k-th best
+score then sets the radius of the stopping test, and it goes only to the cells within that radius, the near ones first.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.frames import aggregate, define, empty_frame, row_sized
-from tablegate.runtime import materialize
+from tablegate.llm.kd_tree import Cells, KdTree
+from tablegate.operators.frames import aggregate, define, empty_frame, lookup, row_sized
+from tablegate.runtime import materialize, materialize_observing, materialize_result
 
-LEAF_POINTS = 256
 # The squared radius of each shell is at most so many times that of the one before; the first is this share of the last.
 SHELL_GROWTH, FIRST_SHELL = 4, 4**-4
 # Matrix products differ in their last bits with the shape of the matrices, so they only shortlist, with this margin.
 SHORTLIST_MARGIN = 1e-9
-# Each wave multiplies the number of shards searched by this.
-WAVE_GROWTH = 8
+# After its own cell, a query visits the cells within these shares of its squared radius, which shrinks in between.
+WAVES = (1 / 1024, 1 / 32, 1)
+SAMPLED_PER_CELL = 8
+CELL, SHARD = ["length", "cell"], ["length", "cell", "part"]
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -44,40 +48,52 @@ class Search:
     """An even number of dimensions to project to."""
     shard_rows: int = 16_384
     block_rows: int = 2_048
+    sample_rows: int = 262_144
+    """The most projections that are collected to choose the splits between cells."""
     seed: int = 0
 
 
-def nearest_neighbors(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbors(
+    queries: DataFrame, vectors: DataFrame, search: Search = Search(), verified: Accumulator | None = None
+) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and exact ``score`` of the best k that each query finds.
 
-    Both frames have ``vec_id`` and ``embedding``. A query never finds its own id, nor vectors of another length, and
-    ties go to the smaller id. Rows take no part if the id is null or the vector is null, zero, or has a null or
-    non-finite component. Of usable rows that share an id, the one with the smallest vector counts.
+    Both frames have ``vec_id`` and ``embedding``; other columns are not read. A query never finds its own id, nor
+    vectors of another length, and ties go to the smaller id. Rows take no part if the id is null or the vector is null,
+    zero, or has a null or non-finite component. Of usable rows that share an id, the one with the smallest vector
+    counts. If either table is empty, so is the result.
 
-    All vectors are indexed, in shards by a hash of the id. Each block of queries searches each shard in a task of
-    its own, so memory is bounded by ``shard_rows`` and ``block_rows``, and equal vectors do not crowd together.
+    A cell of more than ``shard_rows`` vectors is split by hash, and so are its visitors beyond ``block_rows``, which
+    bounds the memory of a task. ``verified`` counts the pairs that are compared on their original vectors.
     """
-    asked, indexed = materialize(_usable(queries)), materialize(_usable(vectors))
-    n_blocks = max(1, math.ceil(asked.count() / search.block_rows))
-    n_shards = max(1, math.ceil(indexed.count() / search.shard_rows))
-    asked = define(asked, length="size(embedding)", block=f"int(pmod(xxhash64(vec_id), {n_blocks}))")
-    indexed = define(indexed, length="size(embedding)", shard=f"int(pmod(xxhash64(vec_id), {n_shards}))")
-
-    def run(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.table(_search_shard(block, shard, search), names=["query_id", "vec_id", "score"])
-
+    spark, quantile = vectors.sparkSession, chi_square_quantile(search.confidence, search.projections)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    cell, best, searched = ("length", "block", "shard"), empty_frame(vectors.sparkSession, f"{FOUND}, rank int"), 0
-    while searched < n_shards:
-        first, searched = searched, min(n_shards, WAVE_GROWTH * max(searched, 1))
-        floors = best.where(f"rank = {search.k}").selectExpr("query_id AS vec_id", "score AS floor")
-        blocks = asked.join(row_sized(floors), "vec_id", "left")
-        blocks = define(blocks, shard=f"explode(sequence({first}, {searched - 1}))")
-        shards = indexed.where(f"shard BETWEEN {first} AND {searched - 1}")
-        shards = define(shards, block=f"explode(sequence(0, {n_blocks - 1}))")
-        found = blocks.groupBy(*cell).cogroup(shards.groupBy(*cell)).applyInArrow(run, FOUND)
-        best = materialize(found.union(best.drop("rank")).withColumn("rank", rank).where(f"rank <= {search.k}"))
-    return best.select("query_id", "rank", "vec_id", "score")
+    own_part = "pmod(xxhash64(vec_id, 'part'), n_parts)"
+
+    def ranked() -> DataFrame:
+        usable, facts = materialize_observing(_contenders(_usable(vectors), search.k), n_rows="count(*)")
+        scales = materialize(aggregate(usable, ["length"], scale="max(norm)"))
+        scaled = lookup(usable, scales, ["length"])
+        cells = _fit_cells(scaled, facts["n_rows"], search)
+        indexed = materialize(_locate(scaled, "scale", cells, search))
+        sizes = materialize(aggregate(indexed, CELL, n_parts=f"ceil(count(*) / {search.shard_rows})"))
+        shards = define(lookup(indexed, sizes, CELL), part=own_part)
+
+        asked = _locate(lookup(_usable(queries), scales, ["length"]), "norm", cells, search)
+        asked = materialize(define(asked, home="cell", floor="double('-Infinity')", reach="-1D"))
+        found = _visit(define(lookup(asked, sizes, CELL), part=own_part), shards, search, verified)
+        for share in WAVES:
+            best = materialize(found.withColumn("rank", rank).where(f"rank <= {search.k}"))
+            floors = best.where(f"rank = {search.k}").selectExpr("query_id AS vec_id", "score")
+            asked = define(asked.join(row_sized(floors), "vec_id", "left"), floor="coalesce(score, floor)")
+            radius = f"{share * quantile}D * (2 - 2 * (floor / norm / scale - {SHORTLIST_MARGIN}))"
+            asked = materialize(define(asked, searched="reach", reach=radius).drop("score", "cell"))
+            visits = define(lookup(_route(asked, cells), sizes, CELL), part="explode(sequence(0, n_parts - 1))")
+            visits = visits.where(f"cell <> home OR part <> {own_part}")
+            found = _visit(visits, shards, search, verified).union(best.drop("rank"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {search.k}")
+
+    return materialize_result(spark, ranked)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -92,39 +108,6 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-class KdTree:
-    """A kd-tree that many queries descend together."""
-
-    def __init__(self, points: np.ndarray, rows: np.ndarray) -> None:
-        own = points[rows]
-        self._low, self._high = own.min(axis=0), own.max(axis=0)
-        self._children: list[KdTree] = []
-        if len(rows) > LEAF_POINTS:
-            order = np.argpartition(own[:, np.argmax(self._high - self._low)], len(rows) // 2)
-            self._children = [KdTree(points, half) for half in np.split(rows[order], [len(rows) // 2])]
-        else:
-            self._rows, self._points = rows, own
-
-    def shell(
-        self, centers: np.ndarray, inner: np.ndarray, outer: np.ndarray, asking: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Leaf by leaf: queries, points, and which of their pairs have a squared distance in ``(inner, outer]``."""
-        at = centers[asking]
-        reached = np.square(at - np.clip(at, self._low, self._high)).sum(axis=1) <= outer[asking]
-        asking, at = asking[reached], at[reached]
-        if not len(asking):
-            return
-        for child in self._children:
-            yield from child.shell(centers, inner, outer, asking)
-        if not self._children:
-            distances = at @ (-2 * self._points.T)
-            distances += np.square(at).sum(axis=1)[:, None]
-            distances += np.square(self._points).sum(axis=1)
-            within = (distances > inner[asking, None]) & (distances <= outer[asking, None])
-            if (hit := within.any(axis=1)).any():
-                yield asking[hit], self._rows, within[hit]
-
-
 class _Best:
     """The k best verified points of each query, best first."""
 
@@ -142,35 +125,99 @@ class _Best:
         self.scores[touched], self.points[touched] = scores[kept], points[kept]
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, search: Search) -> list[np.ndarray]:
+def _fit_cells(scaled: DataFrame, n_rows: int, search: Search) -> Cells:
+    """As many cells as there are full shards, or as the sample can place."""
+    undivided = Cells(np.empty((0, search.projections)), 0)
+    thinned = scaled.where(f"pmod(xxhash64(vec_id), {max(1, math.ceil(n_rows / search.sample_rows))}) = 0")
+    located = _locate(thinned, "scale", undivided, search).select("vec_id", "point")
+    sample = located.orderBy(F.xxhash64("vec_id")).limit(search.sample_rows).toArrow()
+    n_cells = min(n_rows / search.shard_rows, len(sample) / SAMPLED_PER_CELL)
+    return Cells(_matrix(sample["point"]), math.ceil(math.log2(n_cells))) if n_cells > 1 else undivided
+
+
+def _locate(rows: DataFrame, radius: str, cells: Cells, search: Search) -> DataFrame:
+    """Lift each vector onto the sphere of the given ``radius``, and add its projected ``point`` and its ``cell``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length in batch["length"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["length"], length))
+                projection = np.random.default_rng(search.seed).standard_normal((length + 1, search.projections))
+                radii = own[radius].to_numpy()
+                heights = np.sqrt(1 - np.square(own["norm"].to_numpy() / radii))
+                points = np.column_stack([_matrix(own["embedding"]) / radii[:, None], heights]) @ projection
+                listed = pa.ListArray.from_arrays(np.arange(len(own) + 1) * search.projections, points.ravel())
+                yield own.append_column("point", listed).append_column("cell", pa.array(cells.holding(points)))
+
+    return rows.mapInArrow(run, define(rows, point="array(double(NULL))", cell="bigint(NULL)").schema.toNullable())
+
+
+def _route(asked: DataFrame, cells: Cells) -> DataFrame:
+    """A copy of each query for each ``cell`` that lies beyond what it has ``searched`` and within its ``reach``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ring = (batch[name].to_numpy() for name in ("searched", "reach"))
+            for cell, rows in cells.reached(_matrix(batch["point"]), *ring):
+                yield batch.take(rows).append_column("cell", pa.repeat(cell, len(rows)))
+
+    return asked.mapInArrow(run, define(asked, cell="bigint(NULL)").schema)
+
+
+def _visit(visits: DataFrame, shards: DataFrame, search: Search, verified: Accumulator | None) -> DataFrame:
+    """What the queries find in the shards that they visit. A shard without visitors is not searched."""
+
+    def run(block: pa.Table, shard: pa.Table) -> pa.Table:
+        columns, n_verified = _search_shard(block, shard, search)
+        if verified is not None:
+            verified.add(n_verified)
+        return pa.table(columns, names=["query_id", "vec_id", "score"])
+
+    demand = aggregate(visits, SHARD, n_blocks=f"ceil(count(*) / {search.block_rows})")
+    demand, facts = materialize_observing(demand, n_shards="count(*)")
+    if not facts["n_shards"]:
+        return empty_frame(visits.sparkSession, FOUND)
+    blocks = define(lookup(visits, demand, SHARD), block="pmod(xxhash64(vec_id, 'block'), n_blocks)")
+    blocks = blocks.select(*SHARD, "block", "vec_id", "embedding", "point", "norm", "scale", "floor")
+    copies = define(lookup(shards, demand, SHARD), block="explode(sequence(0, n_blocks - 1))")
+    copies = copies.select(*SHARD, "block", "vec_id", "embedding", "point")
+    return blocks.groupBy(*SHARD, "block").cogroup(copies.groupBy(*SHARD, "block")).applyInArrow(run, FOUND)
+
+
+def _search_shard(block: pa.Table, shard: pa.Table, search: Search) -> tuple[list[np.ndarray], int]:
+    """The columns of what improves on each query's ``floor``, and the number of pairs that were verified."""
     if not len(block) or not len(shard):
-        return [np.empty(0, kind) for kind in (np.int64, np.int64, np.float64)]
-    (query_ids, queries), (ids, vectors) = _as_matrix(block), _as_matrix(shard.sort_by("vec_id"))
-    query_norms, norms = np.hypot.reduce(np.abs(queries), axis=1), np.hypot.reduce(np.abs(vectors), axis=1)
-    directions, scaled = queries / query_norms[:, None], vectors / norms.max()
-    projection = np.random.default_rng(search.seed).standard_normal((vectors.shape[1] + 1, search.projections))
-    lifted = np.column_stack([scaled, np.sqrt(1 - np.square(norms / norms.max()))])
-    tree, centers = KdTree(lifted @ projection, np.arange(len(ids))), directions @ projection[:-1]
+        return [np.empty(0, kind) for kind in (np.int64, np.int64, np.float64)], 0
+    shard, scale = shard.sort_by("vec_id"), block["scale"][0].as_py()
+    query_ids, norms, floors = (block[name].to_numpy() for name in ("vec_id", "norm", "floor"))
+    queries, centers = _matrix(block["embedding"]), _matrix(block["point"])
+    ids, vectors, points = shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), _matrix(shard["point"])
+    directions, scaled, tree = queries / norms[:, None], vectors / scale, KdTree(points, np.arange(len(ids)))
     best, quantile = _Best(len(queries), search.k), chi_square_quantile(search.confidence, search.projections)
-    floors = block["floor"].fill_null(-np.inf).to_numpy()
 
     def cosines_to_beat() -> np.ndarray:
-        return np.maximum(floors, best.scores[:, -1]) / query_norms / norms.max() - SHORTLIST_MARGIN
+        return np.maximum(floors, best.scores[:, -1]) / norms / scale - SHORTLIST_MARGIN
+
+    def enough() -> np.ndarray:
+        return np.minimum(quantile * (2 - 2 * cosines_to_beat()), farthest)
 
-    inner, outer = np.full(len(queries), -np.inf), np.full(len(queries), 4 * quantile * FIRST_SHELL)
-    farthest = 4.01 * np.linalg.norm(projection, 2) ** 2
-    asking = np.arange(len(queries))
+    farthest = 4.01 * np.square(np.vstack([centers, points])).sum(axis=1).max()
+    inner, outer = np.full(len(queries), -np.inf), np.minimum(4 * quantile * FIRST_SHELL, enough())
+    asking, n_verified = np.arange(len(queries)), 0
     while len(asking):
         for near, rows, within in tree.shell(centers, inner, outer, asking):
-            first, second = np.nonzero(within & (directions[near] @ scaled[rows].T >= cosines_to_beat()[near, None]))
-            others = query_ids[near[first]] != ids[rows[second]]
-            first, second = near[first[others]], rows[second[others]]
-            best.offer(first, second, _inner_products(queries, first, vectors, second))
-        enough = np.minimum(quantile * (2 - 2 * cosines_to_beat()), farthest)
-        asking = asking[outer[asking] < enough[asking]]
-        inner, outer = outer - SHORTLIST_MARGIN, np.minimum(SHELL_GROWTH * outer, enough)
+            reached = np.flatnonzero(within.any(axis=0))
+            askers = [near[own] for own in within.T[reached]]
+            cosines = np.concatenate([directions.take(own, 0) @ scaled[row] for own, row in zip(askers, rows[reached])])
+            first, second = np.concatenate(askers), np.repeat(rows[reached], [*map(len, askers)])
+            kept = np.flatnonzero(cosines >= cosines_to_beat()[first])
+            kept = kept[query_ids[first[kept]] != ids[second[kept]]]
+            best.offer(first[kept], second[kept], _inner_products(queries, first[kept], vectors, second[kept]))
+            n_verified += len(cosines)
+        asking = asking[outer[asking] < enough()[asking]]
+        inner, outer = outer - SHORTLIST_MARGIN, np.minimum(SHELL_GROWTH * outer, enough())
     found = best.points >= 0
-    return [np.repeat(query_ids, found.sum(axis=1)), ids[best.points[found]], best.scores[found]]
+    return [np.repeat(query_ids, found.sum(axis=1)), ids[best.points[found]], best.scores[found]], n_verified
 
 
 def _inner_products(left: np.ndarray, first: np.ndarray, right: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -179,13 +226,19 @@ def _inner_products(left: np.ndarray, first: np.ndarray, right: np.ndarray, seco
     return np.concatenate([(left[first[part]] * right[second[part]]).sum(axis=1) for part in parts])
 
 
-def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)
+
+
+def _contenders(usable: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so their first k + 1 ids stand for them all. Each task drops the rest before the shuffle."""
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return usable.withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
     usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-    return aggregate(usable, ["vec_id"], embedding="min(embedding)")
+    distinct = aggregate(usable, ["vec_id"], embedding="min(embedding)")
+    return define(distinct, length="size(embedding)", norm="aggregate(embedding, 0D, (norm, x) -> hypot(norm, x))")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tablegate.llm.neighbors import KdTree, Search, chi_square_quantile, nearest_neighbors
+from tablegate.llm.kd_tree import Cells, KdTree
+from tablegate.llm.neighbors import Search, chi_square_quantile, nearest_neighbors
 from tests.helpers import frame, listed
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, shard string, score string"
 
 
-@pytest.mark.parametrize("shard_rows", [1500, 40], ids=["one wave", "three waves"])
+@pytest.mark.parametrize("shard_rows", [1500, 40], ids=["few cells", "many cells"])
 @pytest.mark.parametrize("shape", ["directions", "clusters", "lengths"])
 def test_recall_is_high_and_scores_are_exact(spark, shape, shard_rows):
     chance = np.random.default_rng(0)
@@ -42,7 +43,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert nearest_neighbors(rows, rows.limit(0)).isEmpty() and nearest_neighbors(rows.limit(0), rows).isEmpty()
 
 
-@pytest.mark.parametrize("shard_rows", [700, 50], ids=["one wave", "two waves"])
+@pytest.mark.parametrize("shard_rows", [700, 50], ids=["large shards", "small shards"])
 def test_a_crowd_of_equal_vectors_ties_by_id(spark, shard_rows):
     vector = np.random.default_rng(1).normal(size=64).tolist()
     rows = frame(spark, EMBEDDINGS, [(number, vector) for number in range(1500)])
@@ -63,3 +64,25 @@ def test_the_tree_gives_exactly_the_points_of_a_shell():
 
 def test_chi_square_quantiles_equal_the_tables():
     assert [chi_square_quantile(0.95, degrees) for degrees in (2, 12)] == pytest.approx([5.991, 21.026], abs=1e-3)
+
+
+def test_clustered_vectors_need_far_fewer_products_than_brute_force(spark):
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(6000, 32)) + 8 * chance.normal(size=(100, 32))[chance.integers(100, size=6000)]
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    rows, verified = frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), spark.sparkContext.accumulator(0)
+    found = nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, Search(shard_rows=200), verified)
+    order = np.argsort(-vectors[::20] @ vectors.T)
+    truth = {(20 * number, int(other)) for number, others in enumerate(order[:, 1:21]) for other in others}
+    assert len(truth & set(listed(found, "query_id", "vec_id"))) >= 0.93 * len(truth)
+    assert len(truth) <= verified.value < 0.03 * order.size
+
+
+def test_a_query_is_sent_to_every_cell_with_a_point_in_reach_and_to_few_others():
+    chance = np.random.default_rng(4)
+    points, centers = chance.normal(size=(5000, 3)), chance.normal(size=(40, 3))
+    cells, rings = Cells(points[:1000], 6), [np.full(40, radius) for radius in (-1, 0.02, 0.2)]
+    visits = [(row, cell) for n in (0, 1) for cell, rows in cells.reached(centers, *rings[n : n + 2]) for row in rows]
+    asking, near = np.nonzero(np.square(centers[:, None] - points).sum(axis=2) <= 0.2)
+    assert set(zip(asking, cells.holding(points)[near])) <= set(visits)
+    assert len(set(visits)) == len(visits) < 0.2 * 40 * 64
