@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, replace personal data, tokenise and pack.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents, whatever they are
+called. Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -17,27 +18,42 @@ PASSAGE_BYTES = 256
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, null and empty ones among them, and all of a rejected host."""
+    """Drop the documents that fail a quality rule, null and empty ones among them, and all of a rejected host.
+
+    Repeated rows stay or go together.
+    """
     return quality.keep_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, and all without words."""
+    """Keep the document with the smallest id of each group of copies and near copies, and all without words.
+
+    Of repeated rows, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs more than once. All rows stay, even if nothing is left of their text."""
-    return repeats.remove_repeats(docs, PASSAGE_BYTES)
+    """Cut every long passage that occurs more than once, and drop the rows that are then without text.
+
+    Null and empty texts go too, and so do long texts in repeated rows, which repeat each other.
+    """
+    return repeats.remove_repeats(docs, PASSAGE_BYTES).where("text <> ''")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of names, addresses, numbers and secrets. Other texts, null ones too, do not change."""
+    """Put surrogates in place of names, addresses, numbers and secrets, the same ones in repeated rows.
+
+    Other texts, null and empty ones too, do not change.
+    """
     return pii.replace_personal_data(docs, queries.surrogate_secret(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. Null text counts as empty."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just its end token, and repeated rows are all packed.
+    """
     return packing.pack(packing.cut_pieces(docs, queries.tokenizer_file(queries.BYTE_TOKENIZER)))
 
 

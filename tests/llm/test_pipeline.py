@@ -8,12 +8,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tablegate.llm import queries
 from tests.helpers import bag
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 
 
 def test_near_duplicate_groups_equal_their_sql(spark, data_dir):
@@ -56,3 +57,26 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     rest, surrogate = packed.pop(7).rsplit(" ", 1)
     assert rest == prose(6, 60) and "@" in surrogate and surrogate != address
     assert packed == {0: texts[0], 5: texts[5].replace(passage, ""), 6: texts[6].replace(passage, "")}
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", {None: 1, 3: 2, 4: 1}),
+        ("near_duplicates", {None: 1, 1: 1, 2: 1, 3: 1, 4: 1}),
+        ("repeated_passages", {None: 1, 4: 1}),
+        ("personal_data", {None: 1, 1: 1, 2: 1, 3: 2, 4: 1}),
+        ("packing", {None: 1, 1: 1, 2: 1, 3: 2, 4: 1}),
+    ],
+)
+def test_each_stage_has_a_result_for_odd_rows_and_for_none(spark, name, ids):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    rows = [(None, prose(1, 70)), (1, None), (2, ""), (3, prose(2, 70)), (3, prose(2, 70)), (4, prose(3, 60_000))]
+    docs = documents(spark, rows)
+    result = stage(spark, docs, "")
+    if name == "packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == ids
+    assert stage(spark, documents(spark, []), "").isEmpty()
