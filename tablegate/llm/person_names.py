@@ -35,10 +35,12 @@ def find_people(text: Column, gazetteer: Gazetteer) -> Column:
         return F.transform(_words(run), lambda word: F.lower(word))
 
     def is_plausible(run: Column) -> Column:
-        words = lower_words(run)
-        is_short = F.size(words).between(2, 3) & (F.size(F.array_distinct(words)) == F.size(words))
-        starts_later = (F.size(words) == 3) & F.array_contains(given, F.get(words, 1)) & (run != F.upper(run))
-        return is_short & ~starts_later & ~F.arrays_overlap(words, everyday)
+        def by_words(words: Column) -> Column:
+            is_short = F.size(words).between(2, 3) & (F.size(F.array_distinct(words)) == F.size(words))
+            starts_later = (F.size(words) == 3) & F.array_contains(given, F.get(words, 1)) & (run != F.upper(run))
+            return is_short & ~starts_later & ~F.arrays_overlap(words, everyday)
+
+        return _with(lower_words(run), by_words)
 
     def without_common_words(runs: Column) -> Column:
         in_lower_case = F.regexp_extract_all(text, F.lit(r" (\p{Ll}++)(?![.,;:!?]?\S)"))
