@@ -103,5 +103,7 @@ def _deal(lengths: DataFrame, n_shards: int, shard_pieces: int) -> DataFrame:
     """Choose shards by identity, and by address for pieces that repeat too often for one shard."""
     rows = lengths.withColumn("identity", F.xxhash64("doc_id", "piece", "length"))
     crowded = materialize(rows.groupBy("identity").count().where(F.col("count") > max(1, shard_pieces // 16)))
-    shard = F.expr(f"pmod(if(count IS NULL, identity, xxhash64(file, row_index)), {n_shards})")
-    return rows.join(crowded, "identity", "left").select(shard.alias("shard"), *lengths.columns)
+    shard = F.expr(f"int(pmod(if(count IS NULL, identity, xxhash64(file, row_index)), {n_shards}))")
+    dealt = rows.join(crowded, "identity", "left").select(shard.alias("shard"), *lengths.columns)
+    # Lengths are few bytes but much work, so adaptive execution must not merge their shards by size.
+    return dealt.repartitionById(n_shards, "shard")

@@ -112,3 +112,10 @@ def test_very_long_and_repeated_documents_are_packed_whole_without_their_ids_ent
     rows = packed.collect()
     assert sum(len(row.ids) for row in rows) == 2 * 4 * 300_001
     assert len({(row.sequence_id, row.offset) for row in rows}) == len(rows)
+
+
+def test_each_shard_is_searched_in_a_task_of_its_own(spark):
+    lengths = frame(spark, f"{PIECES}, file bigint, row_index bigint", [(number, 0, 5) for number in range(500)])
+    shards = packing._deal(lengths.drop("count", "shard"), 5, 100).groupBy("shard")
+    searched = shards.applyInArrow(lambda rows: rows.select(["shard"]).slice(0, 1), "shard int")
+    assert bag(searched, "shard", "spark_partition_id()") == {(shard, shard): 1 for shard in range(5)}
