@@ -39,6 +39,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = r"\p{XDigit}{1,4}"
 KEY_PREFIX = "(?i:akia|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abprs]-)"
 ASSIGNED_SECRET = r"""(?<=[=:]["' ]{0,2})(?<=(?i:token|secret|password|passwd|[_ -]key|apikey)["']? ?[=:] ?["']?)"""
+SECRET_SIGNS = "+/!@#$%^&*-"
 KEY_HEADER, BASE64 = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----", "A-Za-z0-9+/="
 # Words for a street that follow its name, that precede it, and that are joined to it.
 STREET_AFTER = "Avenue|Ave|Boulevard|Blvd|Close|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Terrace|Way"
@@ -53,7 +54,10 @@ class Kind:
 
     name: str
     pattern: str
-    """A Java regular expression. Its repeats are bounded or possessive, so that a scan takes linear time."""
+    """A Java regular expression. Its repeats are bounded or possessive, so that a scan takes linear time.
+
+    Every match must have a letter or digit to replace, or no draw could ever differ from it.
+    """
     value: str
     """What all the spellings of one identifier have in common."""
     surrogate: str
@@ -139,7 +143,7 @@ _COMPACT = "lower(regexp_replace(body, '[^0-9A-Za-z]', ''))"
 KINDS = (
     Kind(
         "email",
-        r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}][\p{L}\p{N}-]{0,62}+\.){1,8}\p{L}{2,24}",
         "lower(body)",
         _email_address(),
     ),
@@ -176,7 +180,8 @@ KINDS = (
     ),
     Kind(
         "secret",
-        rf"{KEY_PREFIX}(?=[\w-]{{0,40}}[A-Z\d])[\w-]{{16,}}+|{ASSIGNED_SECRET}\w[\w+/!@#$%^&*-]{{7,}}+",
+        rf"{KEY_PREFIX}(?=[\w-]{{0,40}}[A-Z\d])[\w-]{{16,}}+"
+        rf"|{ASSIGNED_SECRET}(?=[_{SECRET_SIGNS}]*+[A-Za-z\d])\w[\w{SECRET_SIGNS}]{{7,}}+",
         "lower(body)",
         _scrambled("value"),
         prefix=rf"{KEY_PREFIX}(?=.{{16}})",
