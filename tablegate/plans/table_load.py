@@ -12,7 +12,7 @@ from tablegate.functions.sql import constant, identifier, literal, one_of
 from tablegate.functions.values import as_boolean, as_id, as_type, is_number
 from tablegate.operators.frames import aggregate, define
 from tablegate.paths import folder_name, path_exists
-from tablegate.runtime import concurrently, materialize, scratch_scope
+from tablegate.runtime import concurrently, scratch_scope
 from tablegate.sources.delimited import DelimitedSource, Quoting, csv_line, read_delimited
 
 # Field texts that are read as null, quoted or not.
@@ -43,7 +43,7 @@ def load_table(
     integers = all(source.quoting != Quoting.NON_NUMERIC for source in sources)
     with scratch_scope(spark):
         named = "transform(header, (name, position) -> if(name != '', name, concat('column_', position + 1)))"
-        records = materialize(define(read_delimited(spark, sources), header=named))
+        records = define(read_delimited(spark, sources), header=named)
         columns = _commonest_columns(records, integers, max_columns)
         if max_columns is not None and len(columns) > max_columns:
             allowed = constant([column.name for column in columns[:max_columns]], "array<string>")
