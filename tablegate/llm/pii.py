@@ -4,7 +4,7 @@ Identifiers (see :data:`~tablegate.llm.surrogates.KINDS`) get one surrogate acro
 spelled. Each word and initial of a person's name (see :mod:`~tablegate.llm.person_names`) gets one surrogate of its
 gender and script within the document, also where it later stands alone.
 
-Only the documents that may mention something are shuffled. The others are passed on by a second scan.
+Every text is searched once and stored by whether it may mention something. Only those that may are shuffled.
 """
 
 from __future__ import annotations
@@ -56,16 +56,15 @@ def _with_replacements(docs: DataFrame, secret: str, gazetteer: Gazetteer, given
     if not secret:
         raise ValueError("Surrogates need a secret. Without one, anybody could test a guess at what they stand for.")
     with_names = f"{_whole_words(*(kind.pattern for kind in KINDS), NAME_WORD)}|{han_name_pattern(gazetteer)}"
-    people = find_people(F.col("row.text"), gazetteer)
+    searched = materialize(_detect(docs, find_people(F.col("row.text"), gazetteer), with_names), ["has_mentions"])
 
     def rewritten() -> DataFrame:
-        found = materialize(_detect(docs, people, with_names))
+        found = searched.where("has_mentions")
         replacements = _replacements(found.drop("row").dropDuplicates(["row_key"]), secret, gazetteer, given_names)
         joined = lookup(found, row_sized(replacements), ["row_key"])
         return joined.select("row", _rewritten(with_names).alias("text"), "n_replaced", "kinds")
 
-    mentions = F.col("row.text").rlike(IDENTIFIERS) | (F.size(people) > 0)
-    others = keyed_rows(docs).where(~F.coalesce(mentions, F.lit(False))).selectExpr("row", "row.text", "0", "array()")
+    others = searched.where("NOT has_mentions").selectExpr("row", "row.text", "0", "array()")
     return materialize_result(docs.sparkSession, rewritten).union(others)
 
 
@@ -93,15 +92,16 @@ def _replacements(found: DataFrame, secret: str, gazetteer: Gazetteer, given_nam
 
 
 def _detect(docs: DataFrame, people: Column, with_names: str) -> DataFrame:
-    """The rows that may mention anything, with the ``people`` that they name and all their possible ``mentions``."""
+    """Every row with the ``people`` that it names, all its possible ``mentions``, and whether it has any."""
 
     def matches(pattern: str) -> Column:
         return F.regexp_extract_all("row.text", F.lit(pattern), 0)
 
-    # As generators, the searches run once and not again inside the filter.
+    # As generators, the searches run once and not again wherever their result is used.
     peopled = keyed_rows(docs, row_key()).withColumn("people", F.explode(F.array(people)))
     mentions = F.when(F.size("people") > 0, matches(with_names)).otherwise(matches(IDENTIFIERS))
-    return peopled.withColumn("mentions", F.explode(F.array(mentions))).where("size(mentions) > 0")
+    searched = peopled.withColumn("mentions", F.explode(F.array(mentions)))
+    return define(searched, has_mentions="coalesce(size(mentions) > 0, false)")
 
 
 def _classify(found: DataFrame) -> DataFrame:
