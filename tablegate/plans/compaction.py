@@ -13,6 +13,7 @@ from tablegate.functions.sql import literal
 from tablegate.operators.frames import aggregate, define, empty_frame, union_all
 from tablegate.runtime import concurrently
 from tablegate.store import Store, SubmissionTable
+from tablegate.store.index import FEW_SHARDS, shard_of, span_of
 from tablegate.store.tables import FILE, Merge
 
 FILE_BYTES = 128 * 2**20
@@ -79,12 +80,16 @@ def _plan_merges(files: DataFrame, file_bytes: int, file_rows: int) -> DataFrame
     """``table_path`` and the fields of a merge, for each group of small or of empty files.
 
     The small files of a shard are laid end to end, and those that start within the same half of a full file go
-    together. As each is less than half full, no group is more than full.
+    together. As each is less than half full, no group is more than full. Where one write would have filled a span
+    and not its shards, they count as one shard.
     """
-    shard = "table_path, substring_index(file, '/', 1), n_rows = 0"
     fill = f"greatest(n_bytes / {file_bytes}, n_rows / {file_rows}, 0.5D / {FILES_PER_MERGE})"
+    small = define(define(files, fill=fill, shard=shard_of("file")).where("fill < 0.5"), span=span_of("shard"))
+    spread = define(small, shards="collect_set(shard) OVER (PARTITION BY table_path, span, n_rows = 0)")
+    pooled = define(spread, shard=f"if(size(shards) > {FEW_SHARDS} OR array_contains(shards, span), span, shard)")
+    shard = "table_path, shard, n_rows = 0"
     start = f"sum(fill) OVER (PARTITION BY {shard} ORDER BY lowest, highest, file) - fill"
-    placed = define(define(files, fill=fill).where("fill < 0.5"), start=start)
+    placed = define(pooled, start=start)
     groups = aggregate(
         define(placed, place=f"struct({shard}, floor(2 * start))"),
         ["table_path", "place"],

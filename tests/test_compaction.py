@@ -128,3 +128,23 @@ def test_imports_and_removals_go_on_in_a_compacted_store(spark, catalog, store):
 
 def test_an_empty_store_has_nothing_to_compact(store):
     assert compact(store) == (0, 0, []) and not Path(store.path).exists()
+
+
+def test_small_files_in_many_shards_become_as_few_as_one_write_would_leave(spark, store):
+    table = store.deliveries
+    for shard in range(4):
+        deliver(table, shard * IDS_PER_SHARD)
+    rows = bag(table.read())
+    assert compact(store) == (4, 1, []) and bag(table.read()) == rows
+    deliver(table, 9)
+    assert compact(store) == (2, 1, []) and compact(store) == (0, 0, [])
+    assert listed(table.read(Batch.of_ids(spark, [9, IDS_PER_SHARD])), "submission_id") == [(9,), (IDS_PER_SHARD,)]
+
+
+def test_an_import_of_far_apart_ids_leaves_one_file_per_table(spark, catalog, store):
+    ids = [shard * IDS_PER_SHARD for shard in range(12)]
+    import_documents(store, catalog, documents(spark, *((number, number, 1, site_document("fen")) for number in ids)))
+    assert len(data_files(store.entity_tables.path)) == len(data_files(store.staging["values"].path)) == 1
+    remove(store, catalog, ids[1:-1])
+    compact(store)
+    assert listed(store.entities(catalog, "sites"), "submission_id", "site_name") == [(0, "fen"), (ids[-1], "fen")]

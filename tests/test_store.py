@@ -136,3 +136,12 @@ def test_looking_for_new_submissions_takes_no_job(spark, table):
 def test_a_row_outside_the_batch_that_was_named_is_still_found(spark, table):
     table.append(frame(spark, SCHEMA, [(FAR + 5, "named"), (FAR + 9, "stray")]), Batch.of_ids(spark, [FAR + 5]))
     assert listed(table.read(Batch.of_ids(spark, [FAR + 9])), "text") == [("stray",)]
+
+
+def test_a_write_into_many_shards_makes_one_file_per_span_that_the_index_finds(spark, table):
+    before, ids = data_files(table.path), [number * IDS_PER_SHARD + 7 for number in range(-40, 40)]
+    table.append(frame(spark, SCHEMA, zip(ids)))
+    assert len(data_files(table.path) - before) == 2
+    assert listed(table.read(Batch.of_ids(spark, [2, ids[0], FAR + 7]))) == [(ids[0], None), (2, "c"), (FAR + 7, None)]
+    table.delete(Batch.of_ids(spark, [1, *ids[1:]]))
+    assert listed(table.read()) == [(ids[0], None), (2, "c"), (FAR, "d")]
