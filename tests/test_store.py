@@ -145,3 +145,12 @@ def test_a_write_into_many_shards_makes_one_file_per_span_that_the_index_finds(s
     assert listed(table.read(Batch.of_ids(spark, [2, ids[0], FAR + 7]))) == [(ids[0], None), (2, "c"), (FAR + 7, None)]
     table.delete(Batch.of_ids(spark, [1, *ids[1:]]))
     assert listed(table.read()) == [(ids[0], None), (2, "c"), (FAR, "d")]
+
+
+def test_a_deletion_from_many_shards_rewrites_one_file(spark, tmp_path):
+    table = SubmissionTable(spark, str(tmp_path / "table"), SCHEMA)
+    table.append(spark.range(0, 20 * IDS_PER_SHARD, 512).toDF("submission_id"))
+    before = data_files(table.path)
+    table.delete(Batch.of_ids(spark, range(0, 20 * IDS_PER_SHARD, 1024)))
+    assert len(before - data_files(table.path)) == 1
+    assert listed(table.read(), "submission_id") == [*zip(range(512, 20 * IDS_PER_SHARD, 1024))]
