@@ -13,6 +13,7 @@ from tablegate.functions.sql import literal, one_of
 from tablegate.operators.frames import aggregate, define, lookup, row_sized, union_all
 from tablegate.operators.graph import reachable
 from tablegate.operators.keys import foreign_key_values
+from tablegate.operators.reduction import possibly_among
 from tablegate.runtime import materialize
 
 
@@ -105,10 +106,14 @@ def closure(bundle: Bundle, start: DataFrame) -> DataFrame:
 
 
 def reduced_cells(sheet_cells: DataFrame, catalog: Catalog, kept: DataFrame) -> DataFrame:
-    """The cells of the kept rows and the header cells of their sheets, in the layout of ``sheet_cells``."""
+    """The cells of the kept rows and the header cells of their sheets, in the layout of ``sheet_cells``.
+
+    Nearly all other cells are dropped in the scanning tasks, so the shuffle follows the slice and not the sheets.
+    """
     headers = define(kept.select(TABLE_KEY).distinct(), row_no="1L")
     wanted = kept.select(ROW_KEY).union(headers)
-    return lookup(submitted_cells(sheet_cells, catalog), wanted, ROW_KEY, "left_semi").select(sheet_cells.columns)
+    candidates = possibly_among(submitted_cells(sheet_cells, catalog), wanted, ROW_KEY)
+    return lookup(candidates, row_sized(wanted), ROW_KEY, "left_semi").select(sheet_cells.columns)
 
 
 def _roles(catalog: Catalog, references: DataFrame) -> DataFrame:
