@@ -10,7 +10,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from tablegate.operators.frames import aggregate, define, lookup
+from tablegate.operators.frames import aggregate, define, lookup, row_sized
 from tablegate.runtime import materialize, scratch_folder
 
 # Most walks end within the depth of the schema. Shortcuts are only worth building for those that do not.
@@ -84,7 +84,7 @@ def reachable(seeds: DataFrame, edges: DataFrame, upward: bool, chains: DataFram
     """The distinct ``node`` values that can be reached from the seeds, themselves included.
 
     The walk goes from child to parent if ``upward``, else from parent to child. ``chains`` names the edges that
-    may form long paths; by default all may.
+    may form long paths; by default all may. Nodes are never broadcast, as each pass would fetch them to the driver.
     """
     source, target = ("child", "parent") if upward else ("parent", "child")
     visits, shortcuts = scratch_folder(seeds.sparkSession), scratch_folder(seeds.sparkSession)
@@ -97,11 +97,12 @@ def reachable(seeds: DataFrame, edges: DataFrame, upward: bool, chains: DataFram
         if frontier.isEmpty():
             break
         if passes >= PASSES_WITHOUT_SHORTCUTS:
-            doubled = lookup(strides, strides.selectExpr("child AS parent", "parent AS beyond"), ["parent"])
+            onward = row_sized(strides.selectExpr("child AS parent", "parent AS beyond"))
+            doubled = lookup(strides, onward, ["parent"])
             known = materialize(doubled.selectExpr("child", "beyond AS parent", f"{passes} AS pass_no"), into=shortcuts)
             strides, routes = known.where(f"pass_no = {passes}"), edges.unionByName(known.drop("pass_no"))
-        neighbours = lookup(routes, frontier, [source], "left_semi").selectExpr(f"{target} AS node")
-        found = neighbours.distinct().join(reached, "node", "left_anti")
+        neighbours = lookup(routes, row_sized(frontier), [source], "left_semi").selectExpr(f"{target} AS node")
+        found = neighbours.distinct().join(row_sized(reached), "node", "left_anti")
     return reached.select("node")
 
 

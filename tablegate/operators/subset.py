@@ -98,7 +98,7 @@ def closure(bundle: Bundle, start: DataFrame) -> DataFrame:
     bundle = bundle.map_frames(lambda frame: lookup(frame, concerned, ["submission_id"], "left_semi"))
     references = (
         bundle.rows.where("row_no IS NOT NULL")
-        .join(start, ROW_KEY, "left")
+        .join(row_sized(start), ROW_KEY, "left")
         .join(row_sized(foreign_key_values(bundle)), ROW_KEY, "left")
         .selectExpr(*ROW_KEY, "chosen IS NOT NULL AS is_start", "system_id", "parent_table", "key_id")
     )
@@ -128,11 +128,12 @@ def _roles(catalog: Catalog, references: DataFrame) -> DataFrame:
 
     def marked(rows: DataFrame, column: str, seeds: DataFrame, upward: bool) -> DataFrame:
         nodes = reachable(seeds.where("node IS NOT NULL"), edges, upward, chains)
-        return lookup(rows, nodes.selectExpr(f"node AS {column}"), [column], "left_semi")
+        return lookup(rows, row_sized(nodes.selectExpr(f"node AS {column}")), [column], "left_semi")
 
     starts = references.where("is_start")
     below = marked(references.where("NOT is_start"), "parent", starts.selectExpr("child AS node"), upward=False)
-    core = materialize(lookup(references, starts.unionByName(below).select(ROW_KEY), ROW_KEY, "left_semi"))
+    core_rows = row_sized(starts.unionByName(below).select(ROW_KEY))
+    core = materialize(lookup(references, core_rows, ROW_KEY, "left_semi"))
     above = marked(references, "child", core.selectExpr("parent AS node"), upward=True)
     ranked = core.selectExpr(*ROW_KEY, "if(is_start, 1, 2) AS rank").union(above.selectExpr(*ROW_KEY, "3 AS rank"))
     return aggregate(ranked, ROW_KEY, role="elt(min(rank), 'start', 'descendant', 'ancestor')")

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
-from tablegate.operators import subset
-from tests.helpers import plan_totals, settings
+from tablegate.operators import graph, subset
+from tablegate.runtime import materialize
+from tests.helpers import executed_plan, frame, listed, plan_totals, settings
 
 
 def test_only_the_cells_of_a_slice_are_shuffled(spark, catalog):
@@ -13,3 +14,16 @@ def test_only_the_cells_of_a_slice_are_shuffled(spark, catalog):
         reduced = subset.reduced_cells(cells, catalog, kept)
         assert sum(plan_totals(reduced, "Exchange", "shuffleRecordsWritten")) < 100
     assert sorted(int(row.cell_text) for row in reduced.collect()) == [0, 4, 100, 104, 200, 204]
+
+
+def test_no_pass_of_a_walk_broadcasts_its_nodes(spark, monkeypatch):
+    plans = []
+
+    def noting_plan(rows, into):
+        plans.append(executed_plan(rows))
+        return materialize(rows, into=into)
+
+    monkeypatch.setattr(graph, "materialize", noting_plan)
+    edges = frame(spark, "child bigint, parent bigint", [(2, 1), (3, 2), (9, 8)])
+    assert listed(graph.reachable(frame(spark, "node bigint", [(1,)]), edges, upward=False)) == [(1,), (2,), (3,)]
+    assert len(plans) == 4 and not any("Broadcast" in plan for plan in plans)
