@@ -19,6 +19,7 @@ from tablegate.operators.unpivot import unpivot
 from tablegate.plans.checking import check_cells
 from tablegate.queries import checks, exchange, keys
 from tablegate.queries.inputs import Inputs
+from tablegate.runtime import materialize
 from tablegate.sources.schemas import SCHEMAS
 from tests import awkward, samples
 from tests.helpers import CLUSTER_IN_MINIATURE, bag, count_jobs, data_files, executed_plan, listed, settings
@@ -107,3 +108,17 @@ def test_the_pivot_has_no_sort_aggregate_and_thins_out_a_crowded_id(spark, catal
     sites = pivot_entities(adopt_values(values.to(StructType.fromDDL(SCHEMAS["staged_values"]))), catalog.find("sites"))
     assert "SortAggregate" not in (plan := executed_plan(sites)) and ", 1, Partial" in plan
     assert listed(sites, "local_db_id", "site_name", "int(latitude)") == [(0, "0", None), (1, None, 1), (2, "97", 98)]
+
+
+def test_values_are_stored_by_section_without_being_sorted(spark, catalog, monkeypatch):
+    plans, bundle = [], Bundle.from_cells(samples.cells(spark, {1: samples.VALID}), catalog)
+
+    def noting_plan(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("tablegate.bundle.materialize", noting_plan)
+    stored = bundle.stored().values
+    assert plans and not any("Sort" in plan for plan in plans) and bag(stored) == bag(bundle.values)
+    kinds = bag(stored, "_metadata.file_path", "is_key")
+    assert len({path for path, _ in kinds}) == len(kinds) > 1
