@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tablegate import Bundle, explode_submissions, import_cells
+from tablegate.bundle import by_row
 from tablegate.operators.entities import CROWDED_VALUES, pivot_entities
 from tablegate.operators.frames import union_all
 from tablegate.operators.keys import resolve_foreign_keys
@@ -122,3 +123,10 @@ def test_values_are_stored_by_section_without_being_sorted(spark, catalog, monke
     assert plans and not any("Sort" in plan for plan in plans) and bag(stored) == bag(bundle.values)
     kinds = bag(stored, "_metadata.file_path", "is_key")
     assert len({path for path, _ in kinds}) == len(kinds) > 1
+
+
+def test_texts_are_gathered_without_a_sort_in_the_scanning_tasks(spark, catalog):
+    bundle = Bundle.from_cells(samples.cells(spark, {1: samples.VALID}), catalog)
+    rows = by_row(bundle.values.where("table_name = 'sites'"), catalog, texts=("text", lambda _: ["none", "site_name"]))
+    assert "Sort" not in executed_plan(rows).partition("Exchange")[2]
+    assert (None, "Bog & <fen>") in {texts for (texts,) in bag(rows, "texts")}
