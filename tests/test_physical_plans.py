@@ -18,6 +18,7 @@ from tablegate.operators.keys import resolve_foreign_keys
 from tablegate.operators.staging import adopt_values
 from tablegate.operators.unpivot import unpivot
 from tablegate.plans.checking import check_cells
+from tablegate.plans.exports import export_xml
 from tablegate.queries import checks, exchange, keys
 from tablegate.queries.inputs import Inputs
 from tablegate.runtime import materialize
@@ -130,3 +131,9 @@ def test_texts_are_gathered_without_a_sort_in_the_scanning_tasks(spark, catalog)
     rows = by_row(bundle.values.where("table_name = 'sites'"), catalog, texts=("text", lambda _: ["none", "site_name"]))
     assert "Sort" not in executed_plan(rows).partition("Exchange")[2]
     assert (None, "Bog & <fen>") in {texts for (texts,) in bag(rows, "texts")}
+
+
+def test_encoded_records_are_stored_with_a_codec_that_suits_their_tags(spark, catalog, tmp_path):
+    bundle = Bundle.from_cells(samples.cells(spark, {1: samples.VALID}), catalog).stored()
+    files = export_xml(bundle, str(tmp_path / "documents")).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
