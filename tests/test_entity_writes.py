@@ -5,9 +5,11 @@ import re
 from pyspark.sql.types import StructType
 
 from tablegate import Batch
-from tablegate.operators.entities import pivot_entities
+from tablegate.operators import entities
+from tablegate.operators.entities import CROWDED_VALUES, pivot_entities
 from tablegate.operators.staging import adopt_values
 from tablegate.plans.explode import deal_by_table
+from tablegate.runtime import materialize_if_any
 from tablegate.sources.schemas import SCHEMAS
 from tablegate.sources.xml_records import RecordReader
 from tests.helpers import CLUSTER_IN_MINIATURE, bag, executed_plan, listed, settings
@@ -27,6 +29,27 @@ def test_values_are_cleaned_before_the_aggregate_that_gathers_them(spark, catalo
     assert listed(sites, "local_db_id", "site_name") == [(0, None), (1, "Bog")]
 
 
+def test_crowded_ids_are_found_without_reading_any_text(spark, catalog, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(executed_plan(rows))
+        return materialize_if_any(rows)
+
+    monkeypatch.setattr(entities, "materialize_if_any", noting_plan)
+    spark.range(CROWDED_VALUES + 4).selectExpr(
+        "id AS value_id",
+        "1L AS submission_id",
+        "if(id < 4, 'Sites', 'Other') AS class_name",
+        "if(id < 2, 1L, 2L) AS system_id",
+        "'siteName' AS column_name",
+        "string(id) AS column_value",
+    ).to(StructType.fromDDL(SCHEMAS["staged_values"])).write.parquet(folder := str(tmp_path / "values"))
+    sites = pivot_entities(adopt_values(spark.read.parquet(folder)), catalog.find("sites"))
+    assert plans and not any("class_name" in plan for plan in plans)
+    assert listed(sites, "local_db_id", "site_name") == [(1, "1"), (2, "3")]
+
+
 def test_one_table_of_consecutive_submissions_is_shared_among_tasks(spark):
     records = spark.range(0, 60_000, 1, 1).selectExpr("id AS submission_id", "'sites' AS table_name")
     with settings(spark, CLUSTER_IN_MINIATURE):
