@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablegate import ImportOptions, import_documents
 from tablegate.operators.shred import shred_columns
 from tablegate.plans import staging
 from tablegate.runtime import materialize
+from tablegate.sources import documents as reading
 from tablegate.sources.documents import documents_from_parts, parse_documents
 from tests.helpers import executed_plan, frame, listed
 from tests.samples import documents, site_document
@@ -44,6 +46,27 @@ def test_a_part_is_parsed_once_and_only_when_its_set_is_complete(spark, catalog,
     assert listed(store.quarantine.read(), "submission_id", "status", "string(content)") == [(2, "malformed", "<cut")]
 
 
+def test_a_stored_part_is_not_checked_again_when_its_set_is_completed(spark, store, monkeypatch):
+    checked, judge, day = [], reading._judged, datetime(2024, 1, 1)
+
+    def noting_parts(blocks):
+        checked.extend(listed(blocks, "part"))
+        return judge(blocks)
+
+    monkeypatch.setattr(reading, "_judged", noting_parts)
+    for part, name in enumerate(["first", "second"], start=1):
+        table = frame(spark, "document_parts", [(part, 1, part, 2, "split.xml", day, day, site_document(name))])
+        staging.stage_documents(store, documents_from_parts(table))
+    assert checked == [(1,), (2,)]
+    assert listed(store.staged().values, "part", "column_value") == [(1, "first"), (2, "second")]
+
+
+def test_a_stored_document_that_lacks_a_block_is_not_taken_as_ok(spark):
+    whole = documents(spark, (1, 1, 1, site_document("whole")))
+    cut = documents(spark, (2, 2, 1, "<data-upload>")).withColumn("n_blocks", F.lit(2))
+    assert listed(reading.recheck_documents(whole.union(cut)), "document_id", "status") == [(1, "ok"), (2, "malformed")]
+
+
 def test_superseded_late_and_repeated_documents_are_not_parsed(spark, store, parsed_texts):
     newest = (2, 1, 5, site_document("newest"))
     staging.stage_documents(store, documents(spark, (1, 1, 4, site_document("superseded")), newest))
